@@ -1,0 +1,94 @@
+"""Turning order lines into baskets, and counting what they hold."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from salesmart.functions.sets import after
+
+MULTI_ITEM = 2
+
+
+def baskets(lines: DataFrame, owner: Sequence[str], item: str, quantity: str) -> DataFrame:
+    """One sorted ``basket`` per owner: the items whose quantities, net of returns, are positive.
+
+    An owner whose items all cancel out keeps an empty basket. Quantities are summed first, so an
+    order with any number of lines contributes at most one row per item of the catalogue.
+    """
+    net = (
+        lines.dropna(subset=[*owner, item])
+        .groupBy(*owner, item)
+        .agg(F.sum(quantity).alias("_net"))
+    )
+    held = F.collect_list(F.when(F.col("_net") > 0, F.col(item)))
+    return net.groupBy(*owner).agg(F.sort_array(held).alias("basket"))
+
+
+def basket_matrix(
+    lines: DataFrame, order: str, item: str, quantity: str, items: Sequence[str]
+) -> DataFrame:
+    """One row per order, with a net quantity ``qty_<item>`` and a flag ``has_<item>`` per item."""
+    net = {
+        name.lower(): F.coalesce(F.sum(F.when(F.col(item) == name, F.col(quantity))), F.lit(0))
+        for name in items
+    }
+    return (
+        lines.dropna(subset=[order, item])
+        .groupBy(order)
+        .agg(
+            *[amount.alias(f"qty_{name}") for name, amount in net.items()],
+            *[(amount > 0).alias(f"has_{name}") for name, amount in net.items()],
+        )
+    )
+
+
+def one_hot_baskets(df: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
+    """Add a flag per item that says whether the basket holds it; ``outputs`` names the flags."""
+    return df.withColumns({out: F.array_contains("basket", item) for item, out in outputs.items()})
+
+
+def multi_item_baskets(df: DataFrame, min_items: int = MULTI_ITEM) -> DataFrame:
+    return df.where(F.size("basket") >= min_items)
+
+
+def tally_baskets(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each distinct basket with its number of ``orders``. All mining starts from this tally."""
+    return df.groupBy(*by, "basket").agg(F.count("*").alias("orders"))
+
+
+def basket_counts(tally: DataFrame) -> DataFrame:
+    """One row with ``total_orders`` and ``multi_item_orders``."""
+    multi_item = F.when(F.size("basket") >= MULTI_ITEM, F.col("orders"))
+    return tally.agg(
+        F.sum("orders").alias("total_orders"), F.sum(multi_item).alias("multi_item_orders")
+    ).fillna(0)
+
+
+def pair_counts(tally: DataFrame) -> DataFrame:
+    """For ``item_a`` < ``item_b``, the number of baskets that hold both."""
+    return _co_occurrences(tally).where(F.col("item_a") < F.col("item_b"))
+
+
+def pair_counts_with_margins(tally: DataFrame) -> DataFrame:
+    """:func:`pair_counts`, plus the number of multi-item baskets that hold each of the two."""
+    alone = F.max(F.when(F.col("item_a") == F.col("item_b"), F.col("basket_count")))
+    margins = {f"baskets_{side}": alone.over(Window.partitionBy(f"item_{side}")) for side in "ab"}
+    return _co_occurrences(tally).withColumns(margins).where(F.col("item_a") < F.col("item_b"))
+
+
+def _co_occurrences(tally: DataFrame) -> DataFrame:
+    """The upper triangle of the item-by-item count matrix, diagonal included.
+
+    Each task adds its baskets straight into its own copy of the matrix, so what is shuffled is
+    bounded by the catalogue and not by the number or size of the baskets.
+    """
+    rows = multi_item_baskets(tally).select("*", F.posexplode("basket").alias("place", "item_a"))
+    partners = F.explode(after(F.col("basket"), F.col("place") - 1)).alias("item_b")
+    return (
+        rows.select("item_a", partners, "orders")
+        .groupBy("item_a", "item_b")
+        .agg(F.sum("orders").alias("basket_count"))
+    )

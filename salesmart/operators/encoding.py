@@ -1,0 +1,90 @@
+"""Numbering categories for the models."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from salesmart.functions.lookups import constant, translate_code
+from salesmart.operators.groups import union_all
+from salesmart.operators.joins import join_dimensions
+from salesmart.operators.keys import surrogate_key
+from salesmart.runtime.scratch import materialize
+from salesmart.sources.tables import literal_table
+
+# Up to this many codes are searched inside an expression; more are joined as a table.
+_INLINE_CODES = 256
+
+
+def encode_fixed(df: DataFrame, column: str, values: Sequence[str], out: str) -> DataFrame:
+    """Add a value's position in ``values``; null for any other value."""
+    codes = {value: code for code, value in enumerate(values)}
+    return df.withColumn(out, translate_code(df[column], codes))
+
+
+@dataclass(frozen=True)
+class Codebook:
+    """Value-to-code lists, held as a table of ``column_name``, ``value`` and ``code``.
+
+    A column's values are numbered from 0 in code point order, and null takes the next number.
+    Save ``table`` with a model and pass it back in to encode new rows the same way.
+    """
+
+    table: DataFrame
+
+    @classmethod
+    def fit(cls, df: DataFrame, columns: Sequence[str]) -> Codebook:
+        """Find the values of the text ``columns``."""
+        cells = df.unpivot([], list(columns), "column_name", "value")
+        nulls = literal_table(df.sparkSession, [(name, None) for name in columns], cells.schema)
+        values = cells.union(nulls).distinct()
+        head = values.take(_INLINE_CODES + 1)
+        if len(head) > _INLINE_CODES:
+            return cls(_number_values(materialize(values, "categories"), columns))
+        rows = []
+        for name in columns:
+            found = sorted(value for column, value in head if column == name and value is not None)
+            rows += [(name, value, code) for code, value in enumerate([*found, None])]
+        schema = "column_name string, value string, code int"
+        return cls(literal_table(df.sparkSession, rows, schema))
+
+    def encode(self, df: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
+        """Add the code of each column in ``outputs``; null for a value that was never seen."""
+        for column, out in outputs.items():
+            if self._inline_codes is not None:
+                codes = constant(self._inline_codes[column], "map<string,int>")
+                df = df.withColumn(out, F.try_element_at(codes, _tagged(column)))
+                continue
+            listed = self.table.where(F.col("column_name") == column)
+            lookup = listed.select(_tagged("value").alias("_tag"), F.col("code").alias(out))
+            tagged = df.withColumn("_tag", _tagged(column))
+            df = join_dimensions(tagged, {"_tag": lookup}, df.columns, "left").drop("_tag")
+        return df
+
+    @cached_property
+    def _inline_codes(self) -> dict[str, dict[str, int]] | None:
+        head = self.table.select("column_name", _tagged("value"), "code").take(_INLINE_CODES + 1)
+        if len(head) > _INLINE_CODES:
+            return None
+        codes: dict[str, dict[str, int]] = {}
+        for column, tag, code in head:
+            codes.setdefault(column, {})[tag] = code
+        return codes
+
+
+def _number_values(values: DataFrame, columns: Sequence[str]) -> DataFrame:
+    order = [F.asc_nulls_last("value")]
+    numbered = union_all(
+        surrogate_key(values.where(F.col("column_name") == name), order, "code", start=0)
+        for name in columns
+    )
+    return numbered.select("column_name", "value", F.col("code").cast("int"))
+
+
+def _tagged(column: str) -> Column:
+    """The value as a key that is never null and keeps null apart from every text."""
+    return F.coalesce(F.concat(F.lit("="), column), F.lit(""))

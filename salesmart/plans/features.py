@@ -1,0 +1,108 @@
+"""The numeric inputs of the coffee type tree and of the sales model."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from salesmart.operators.encoding import Codebook, encode_fixed
+from salesmart.plans.view import joined_lines
+from salesmart.runtime.scratch import materialize
+from salesmart.sources.tables import Tables
+from salesmart.vocabulary import COFFEE_CLASSES, NO_LOYALTY_CARD
+
+# The inputs and targets of the two models. Category codes enter as plain, ordered numbers.
+TREE_LABEL = "coffee_enc"
+TREE_FEATURES = (
+    "roast_enc",
+    "size_kg",
+    "unit_price",
+    "quantity",
+    "country_enc",
+    "loyalty_enc",
+    "price_per_100g",
+)
+SALES_LABEL = "sales_amount"
+SALES_FEATURES = (
+    "quantity",
+    "size_kg",
+    "coffee_enc",
+    "roast_enc",
+    "cal_month",
+    "loyalty_enc",
+    "price_per_100g",
+)
+
+# The columns of the joined lines that the models and their reports read.
+MODEL_COLUMNS = (
+    "sale_id",
+    "product_sk",
+    "coffee_type",
+    "roast_type",
+    "country",
+    "loyalty_card",
+    "ship_country",
+    "cal_year",
+    "cal_month",
+    "size_kg",
+    "price_per_100g",
+    "unit_price",
+    "quantity",
+    "sales_amount",
+)
+
+_CATEGORIES = {"roast_type": "roast_enc", "country": "country_enc", "loyalty_card": "loyalty_enc"}
+_SHARED_INPUTS = ("coffee_enc", "size_kg", "price_per_100g", "quantity")
+
+
+@dataclass(frozen=True)
+class ModelLines:
+    """Joined lines with their categories encoded, and the codes that were used."""
+
+    rows: DataFrame
+    codebook: Codebook
+
+    @classmethod
+    def from_lines(cls, stored_lines: DataFrame) -> ModelLines:
+        codebook = Codebook.fit(with_loyalty_default(stored_lines), list(_CATEGORIES))
+        return cls(encode_categories(stored_lines, codebook), codebook)
+
+    @classmethod
+    def from_warehouse(cls, warehouse: Tables) -> ModelLines:
+        """Joins the star once, into a table, because fitting reads the lines several times."""
+        return cls.from_lines(materialize(joined_lines(warehouse).select(*MODEL_COLUMNS), "lines"))
+
+    @property
+    def tree_rows(self) -> DataFrame:
+        return self.rows.where(is_tree_row())
+
+    @property
+    def regression_rows(self) -> DataFrame:
+        return self.rows.where(is_regression_row())
+
+
+def with_loyalty_default(lines: DataFrame) -> DataFrame:
+    return lines.fillna({"loyalty_card": NO_LOYALTY_CARD})
+
+
+def encode_categories(lines: DataFrame, codebook: Codebook) -> DataFrame:
+    """Add the coffee type's fixed code, and the learned code of each category that lines have."""
+    typed = encode_fixed(with_loyalty_default(lines), "coffee_type", COFFEE_CLASSES, "coffee_enc")
+    present = {name: out for name, out in _CATEGORIES.items() if name in lines.columns}
+    return codebook.encode(typed, present)
+
+
+def is_tree_row() -> Column:
+    """Whether a line has the tree's label and all its inputs. Nothing is imputed."""
+    return all_filled([*_SHARED_INPUTS, "unit_price"])
+
+
+def is_regression_row() -> Column:
+    return all_filled([*_SHARED_INPUTS, SALES_LABEL])
+
+
+def all_filled(columns: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))

@@ -1,0 +1,72 @@
+"""The all-or-nothing load, for when a doubtful extract must not reach the warehouse at all."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from salesmart.operators import cleaning
+from salesmart.operators.conform import OUT_OF_RANGE, REFUSAL, TOO_LONG, refused
+from salesmart.operators.constraints import check_unique
+from salesmart.operators.groups import labelled, union_all
+from salesmart.plans import staging
+from salesmart.plans.refresh import refresh_warehouse
+from salesmart.schemas import CUSTOMERS, ORDERS, PRODUCTS
+from salesmart.sources.parquet_store import ParquetStore
+from salesmart.sources.tables import Tables, literal_table
+
+CONFLICTING_ID = "conflicting_id"
+
+# An order line without a date is merely dropped, so it does not hold up a load.
+_BLOCKING = {
+    ORDERS.name: (TOO_LONG, OUT_OF_RANGE),
+    CUSTOMERS.name: (TOO_LONG, CONFLICTING_ID),
+    PRODUCTS.name: (TOO_LONG, staging.NOT_A_NUMBER, OUT_OF_RANGE, CONFLICTING_ID),
+}
+
+
+def strict_load(extracts: Tables, warehouse: ParquetStore) -> DataFrame:
+    """Refresh the warehouse only if no record breaks a constraint; returns the counts and verdict.
+
+    The ordinary refresh sets such records aside and lets an id's latest record win. This one
+    treats two different records for an id as an error, like a database's unique constraint.
+    """
+    counts = count_violations(extracts)
+    allowed = not any(counts.values())
+    if allowed:
+        refresh_warehouse(extracts, warehouse)
+    rows = [(source, reason, count, allowed) for (source, reason), count in counts.items()]
+    schema = "source_name string, reason string, violations bigint, load_allowed boolean"
+    return literal_table(extracts.spark, rows, schema)
+
+
+def count_violations(extracts: Tables) -> dict[tuple[str, str], int]:
+    """The number of records, or of ids in conflict, for each extract and blocking reason."""
+    orders = staging.stage_orders(extracts.read(ORDERS.table_name))
+    customers = staging.stage_customers(extracts.read(CUSTOMERS.table_name))
+    # Prices conflict as they were sent, even where they would round to the same cents.
+    unrounded = {f"exact_{name}": F.col(name) for name in staging.PRODUCT_NUMBERS}
+    price_list = extracts.read(PRODUCTS.table_name).withColumns(unrounded)
+    products = staging.stage_products(cleaning.coerce_numeric(price_list, unrounded))
+
+    findings = {
+        ORDERS.name: _refusals(orders),
+        CUSTOMERS.name: _refusals(customers).union(_conflicts(customers, "customer_id")),
+        PRODUCTS.name: _refusals(products).union(_conflicts(products, "product_id")),
+    }
+    listed = union_all(labelled(found, source_name=name) for name, found in findings.items())
+    counts = {row[:2]: row[2] for row in listed.groupBy("source_name", "reason").count().collect()}
+    return {
+        (source, reason): counts.get((source, reason), 0)
+        for source, reasons in _BLOCKING.items()
+        for reason in reasons
+    }
+
+
+def _refusals(staged: DataFrame) -> DataFrame:
+    return refused(staged).select("line_no", f"{REFUSAL}.reason").distinct().select("reason")
+
+
+def _conflicts(staged: DataFrame, natural_key: str) -> DataFrame:
+    records = staging.usable(staged).drop("line_no", "received_at").distinct()
+    return check_unique(records, natural_key).select(F.lit(CONFLICTING_ID).alias("reason"))

@@ -1,0 +1,84 @@
+"""Adding new extracts to a stored warehouse while every stored key stays valid."""
+
+from __future__ import annotations
+
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from salesmart.operators.groups import union_all
+from salesmart.operators.history import versions
+from salesmart.operators.keys import next_key
+from salesmart.operators.merge import upsert_changes
+from salesmart.plans import integrity, ledger, staging, star
+from salesmart.runtime.parallel import concurrently
+from salesmart.runtime.scratch import materialize
+from salesmart.schemas import CUSTOMERS, DIM_DATE, FACT_SALES, ORDERS
+from salesmart.sources.parquet_store import Change, ParquetStore
+from salesmart.sources.tables import Tables
+from salesmart.sources.updates import rewrite_rows
+
+
+class _Merge(NamedTuple):
+    changes: DataFrame
+    rejects: DataFrame
+
+
+def load_increment(extracts: Tables, warehouse: ParquetStore) -> None:
+    """Merge the dimensions and append each new order line once, as one version.
+
+    Stored facts are neither rewritten nor compared with the new lines. Lines that were loaded
+    before are skipped, so extracts may overlap and a stopped load can simply be run again.
+    """
+    with warehouse.change() as change:
+        lines, *merges = concurrently(
+            warehouse.spark,
+            partial(_number_new_lines, change, extracts),
+            *[partial(_merge_dimension, change, data, extracts) for data in star.MASTER_DATA],
+        )
+        usable = staging.usable(lines)
+        new_days = star.dim_date(lines).join(change.read(DIM_DATE.name), DIM_DATE.key, "left_anti")
+        rejects = union_all([staging.rejects(lines, ORDERS), *[merge.rejects for merge in merges]])
+        new_facts, *_ = concurrently(
+            warehouse.spark,
+            lambda: change.append(FACT_SALES.name, star.fact_rows(usable, change)),
+            partial(change.append, DIM_DATE.name, new_days),
+            partial(ledger.record_loaded, change, usable),
+            partial(ledger.quarantine, change, rejects),
+        )
+        integrity.enforce_constraints(change, new_facts)
+
+
+def upsert_dimension(extracts: Tables, warehouse: ParquetStore, data: star.MasterData) -> DataFrame:
+    """Merge one extract into its dimension; returns all merged rows with their ``outcome``."""
+    with warehouse.change() as change:
+        merge = _merge_dimension(change, data, extracts)
+        ledger.quarantine(change, merge.rejects)
+    outcomes = merge.changes.select(data.table.key, "outcome")
+    merged = change.read(data.table.name).join(outcomes, data.table.key, "left")
+    return merged.fillna({"outcome": "unchanged"})
+
+
+def customer_history(raw_customers: DataFrame) -> DataFrame:
+    """Every successive state of each customer, with the period in which it held."""
+    records = staging.usable(staging.stage_customers(raw_customers)).dropna(subset="customer_id")
+    return versions(records, "customer_id", CUSTOMERS.cells, "received_at", "line_no")
+
+
+def _merge_dimension(change: Change, data: star.MasterData, extracts: Tables) -> _Merge:
+    table, staged = data.table, data.staged(extracts)
+    incoming = materialize(data.current(staged), "incoming")
+    changes = upsert_changes(change.read(table.name), incoming, table.key, table.natural_key)
+    changes = materialize(changes, "changes")
+    updated = changes.where(F.col("outcome") == "updated")
+    rewrite_rows(change, table.name, [table.key], stale=updated, fresh=changes.drop("outcome"))
+    return _Merge(changes, staging.rejects(staged, data.extract))
+
+
+def _number_new_lines(change: Change, extracts: Tables) -> DataFrame:
+    raw = extracts.read(ORDERS.table_name)
+    staged = ledger.not_yet_loaded(change, raw, staging.once(staging.stage_orders(raw)))
+    first_id = next_key(change.read(FACT_SALES.name), FACT_SALES.key)
+    return star.number_lines(staged, first_id)

@@ -1,0 +1,64 @@
+"""The star schema's key constraints: enforced before a load is published, or audited after."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from salesmart.operators.constraints import check_references, check_unique, count_versions
+from salesmart.operators.groups import labelled, union_all
+from salesmart.runtime.scratch import materialize
+from salesmart.schemas import DIMENSIONS, FACT_SALES, STAR, Table
+from salesmart.sources.tables import Tables, literal_table
+
+_EXAMPLES = 5
+
+
+class ConstraintViolation(ValueError):
+    """A load would have published repeated, missing or dangling keys."""
+
+
+def unique_columns(table: Table) -> list[str]:
+    return [table.key, table.natural_key] if table.natural_key else [table.key]
+
+
+def orphan_keys(facts: DataFrame, warehouse: Tables) -> DataFrame:
+    """The foreign keys of ``facts`` that point to no row of the warehouse's dimensions."""
+    dimensions = {table.key: warehouse.read(table.name) for table in DIMENSIONS}
+    return check_references(facts, dimensions, FACT_SALES.key)
+
+
+def enforce_constraints(warehouse: Tables, new_facts: DataFrame) -> None:
+    """Raise unless the dimensions and ``new_facts`` have unique keys and sound foreign keys."""
+    checks = [orphan_keys(new_facts, warehouse).withColumn("problem", F.lit("points to no row"))]
+    for table in STAR:
+        rows = new_facts if table is FACT_SALES else warehouse.read(table.name)
+        for column in unique_columns(table):
+            repeated = check_unique(rows, column, nullable=column != table.key)
+            problem = f"does not identify one row of {table.name}"
+            checks.append(labelled(repeated, column_name=column, problem=problem))
+    sentence = F.format_string("%s %s %s", "column_name", "key_value", "problem")
+    if found := union_all(check.select(sentence.alias("text")) for check in checks).take(_EXAMPLES):
+        raise ConstraintViolation("; ".join(row.text for row in found))
+
+
+def audit_unique_keys(
+    tables: Mapping[str, DataFrame], keys: Sequence[tuple[str, str]]
+) -> DataFrame:
+    """The repeated values of each pair of table and column, with their rows and versions.
+
+    Only the key columns are read at first; whole rows are compared only where a key repeats.
+    """
+    checks = (
+        labelled(check_unique(tables[table], column), table_name=table, column_name=column)
+        for table, column in keys
+    )
+    repeated = materialize(union_all(checks), "repeated-keys")
+    findings = [literal_table(repeated.sparkSession, [], f"{repeated.schema.toDDL()}, versions long")]
+    for table, column in repeated.select("table_name", "column_name").distinct().collect():
+        own = repeated.where((F.col("table_name") == table) & (F.col("column_name") == column))
+        versions = count_versions(tables[table], column, own.select("key_value"))
+        findings.append(labelled(versions, table_name=table, column_name=column))
+    return union_all(findings)

@@ -1,0 +1,114 @@
+"""Reports on what the extracts hold, and on what loading them would lose."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from salesmart.functions.dates import to_day
+from salesmart.functions.lookups import translate_code
+from salesmart.functions.numbers import to_number, total
+from salesmart.functions.text import null_if_missing
+from salesmart.operators.cleaning import nullify
+from salesmart.operators.groups import labelled, union_all
+from salesmart.operators.profiling import cell_counts, text_profile
+from salesmart.plans import staging, star
+from salesmart.schemas import EXTRACTS, ORDERS
+from salesmart.sources.tables import Tables, literal_table
+
+# The numeric order cells, each with the character that cleaning removes before reading it.
+_IGNORED_IN_NUMBERS = {
+    "quantity": "",
+    "size_kg": "",
+    "unit_price": "",
+    "sales_amount": "",
+    "profit": ",",
+    "profit_margin": "%",
+}
+
+
+def column_profile(extracts: Tables) -> DataFrame:
+    """Size, missing cells, distinct values and longest value of every column, as delivered."""
+    return union_all(
+        labelled(
+            text_profile(nullify(extracts.read(extract.table_name), extract.cells), extract.cells),
+            table_name=extract.table_name,
+        )
+        for extract in EXTRACTS
+    )
+
+
+def year_distribution(raw_orders: DataFrame) -> DataFrame:
+    """Order lines per year, and those whose date is ``missing`` or ``unreadable``."""
+    cell = F.col("order_date")
+    undated = F.when(null_if_missing(cell).isNull(), "missing").otherwise("unreadable")
+    bucket = F.coalesce(F.year(to_day(cell)).cast("string"), undated)
+    spellings = staging.once(raw_orders).groupBy(cell).count()
+    counts = spellings.select(bucket.alias("bucket"), "count")
+    always = literal_table(counts.sparkSession, [("missing", 0), ("unreadable", 0)], counts.schema)
+    return counts.union(always).groupBy("bucket").agg(F.sum("count").alias("line_count"))
+
+
+def coercion_losses(raw_orders: DataFrame) -> DataFrame:
+    """Per numeric column, the cells that cleaning cannot read and the commonest of them."""
+    columns = list(_IGNORED_IN_NUMBERS)
+    spellings = cell_counts(nullify(staging.once(raw_orders), columns), columns)
+    cell, lines = F.col("value"), F.col("count")
+    number = to_number(F.replace(cell, translate_code(F.col("column_name"), _IGNORED_IN_NUMBERS)))
+    verdict = (
+        F.when(cell.isNull(), "missing").when(number.isNull(), "unreadable").otherwise("parsed")
+    )
+    is_unreadable = F.col("verdict") == "unreadable"
+    worst = F.min(F.when(is_unreadable, F.struct(-lines, cell, lines)))
+    return (
+        spellings.withColumn("verdict", verdict)
+        .groupBy("column_name")
+        .agg(
+            *[
+                F.sum(F.when(F.col("verdict") == kind, lines).otherwise(0)).alias(f"{kind}_cells")
+                for kind in ("missing", "parsed", "unreadable")
+            ],
+            worst["value"].alias("top_unreadable"),
+            F.coalesce(worst["count"], F.lit(0)).alias("top_count"),
+        )
+    )
+
+
+def distinct_lines(raw_orders: DataFrame) -> DataFrame:
+    """One row per distinct set of cells, with how often it was keyed in and how often delivered."""
+    deliveries = nullify(raw_orders, ORDERS.cells).groupBy("line_no", *ORDERS.cells).count()
+    groups = deliveries.groupBy(*ORDERS.cells).agg(
+        F.min("line_no").alias("first_line_no"),
+        F.count("*").alias("line_count"),
+        F.sum("count").alias("delivery_count"),
+    )
+    return groups.select(
+        "first_line_no", "order_id", "customer_id", "product_id", "line_count", "delivery_count"
+    )
+
+
+def lookup_misses(extracts: Tables) -> DataFrame:
+    """The ids and countries that orders use but a refresh would not know, with their sales."""
+    dimensions = {
+        "customer": (staging.usable(star.CUSTOMER_DATA.staged(extracts)), "customer_id"),
+        "product": (staging.usable(star.PRODUCT_DATA.staged(extracts)), "product_id"),
+        "location": (star.dim_location(extracts.spark), "country"),
+    }
+    known = union_all(
+        labelled(rows.select(F.col(key).alias("lookup_value")).distinct(), dimension=name)
+        for name, (rows, key) in dimensions.items()
+    )
+    lookups = [F.col(key).alias(name) for name, (_, key) in dimensions.items()]
+    used = (
+        staging.order_lines(extracts.read(ORDERS.table_name))
+        .unpivot(["order_date", "sales_amount"], lookups, "dimension", "lookup_value")
+        .dropna(subset="lookup_value")
+        .groupBy("dimension", "lookup_value")
+        .agg(
+            F.count("*").alias("line_count"),
+            total("sales_amount").alias("total_sales"),
+            F.min("order_date").alias("first_date"),
+            F.max("order_date").alias("last_date"),
+        )
+    )
+    return used.join(known, ["dimension", "lookup_value"], "left_anti")

@@ -1,0 +1,76 @@
+"""Checking and loading the order files that shops drop."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from salesmart.functions import csv_text
+from salesmart.operators.cleaning import nullify
+from salesmart.operators.joins import join_dimensions
+from salesmart.runtime.scratch import materialize
+from salesmart.schemas import ORDERS
+from salesmart.sources import order_files
+from salesmart.sources.parquet_store import ParquetStore
+
+REJECTED_RECORDS = "rejected_records"
+TOO_MANY_FIELDS = "too_many_fields"
+
+
+def read_order_folder(folder: str, quarantine: ParquetStore) -> DataFrame:
+    """The order cells of all files as text, with missing cells as null.
+
+    Records with too many fields, whose cells may have shifted, are set aside in ``quarantine``.
+    """
+    listing = order_files.list_folder(quarantine.spark, folder)
+    records = materialize(order_files.read_records(listing), "records")
+    quarantine.replace({REJECTED_RECORDS: overlong_records(records)})
+    return nullify(aligned_records(records), ORDERS.cells).drop("record_no")
+
+
+def aligned_records(records: DataFrame) -> DataFrame:
+    fitting = records.where(F.col("surplus_fields") <= 0)
+    return fitting.select("file_name", "record_no", *ORDERS.cells)
+
+
+def overlong_records(records: DataFrame) -> DataFrame:
+    overlong = records.where(F.col("surplus_fields") > 0)
+    return overlong.select("file_name", "record_no", F.lit(TOO_MANY_FIELDS).alias("reason"), "record")
+
+
+def audit_files(archive: DataFrame) -> DataFrame:
+    """Each file's shape, its absent and extra columns, and the earlier file it is a copy of.
+
+    Texts are reduced to counts and a SHA-256 digest where they lie, and never shuffled.
+    """
+    text, names, widths = F.col("csv_text"), F.col("names"), F.col("widths")
+    expected = F.lit(list(ORDERS.headers.values()))
+    parsed = archive.withColumns(
+        {
+            "names": F.coalesce(order_files.header_names(csv_text.first_record(text)), F.array()),
+            "widths": F.transform(csv_text.records(text), lambda r: F.size(csv_text.fields(r))),
+        }
+    )
+    shapes = parsed.select(
+        "file_name",
+        F.size(names).alias("header_fields"),
+        F.size(F.array_except(expected, names)).alias("absent_columns"),
+        F.size(F.filter(names, lambda n: ~F.array_contains(expected, n))).alias("extra_columns"),
+        F.greatest(F.size(widths) - 1, F.lit(0)).cast("long").alias("record_count"),
+        F.size(F.filter(widths, lambda w: w < F.size(names))).cast("long").alias("short_records"),
+        F.size(F.filter(widths, lambda w: w > F.size(names))).cast("long").alias("long_records"),
+        "received_at",
+        F.sha2(text, 256).alias("digest"),
+    )
+    shapes = materialize(shapes, "file-shapes")
+    originals = (
+        shapes.where(F.col("record_count") > 0)
+        .groupBy("digest")
+        .agg(F.min(F.struct("received_at", "file_name")).alias("first"), F.count("*").alias("sent"))
+        .where(F.col("sent") > 1)
+        .select("digest", F.col("first.file_name").alias("original"))
+    )
+    return join_dimensions(shapes, {"digest": originals}, ["file_name"], "left").select(
+        *shapes.drop("received_at", "digest").columns,
+        F.nullif(F.col("original"), F.col("file_name")).alias("copy_of"),
+    )

@@ -1,0 +1,134 @@
+"""The rules by which raw records are cleaned, typed and accepted or refused.
+
+Staging works row by row and drops nothing, so full loads, increments and streams share it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType
+
+from salesmart.functions.dates import date_key
+from salesmart.functions.text import MISSING_TOKENS, null_if_missing
+from salesmart.operators import cleaning
+from salesmart.operators.conform import REFUSAL, accepted, conform, refused
+from salesmart.schemas import (
+    CUSTOMERS,
+    DELIVERY,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    FACT_SALES,
+    MEASURES,
+    MONEY,
+    ORDERS,
+    PRODUCTS,
+    Extract,
+)
+from salesmart.sources.documents import as_json
+from salesmart.vocabulary import COFFEE_NAMES, NO_EMAIL, ROAST_NAMES
+
+BAD_DATE = "bad_date"
+MISSING_ID = "missing_id"
+NOT_A_NUMBER = "not_a_number"
+
+PRODUCT_NUMBERS = ("size_kg", "unit_price", "price_per_100g", "profit")
+
+# The cells as they were delivered. Staging keeps them for refused records only.
+_DELIVERED = "delivered"
+
+_ORDER_TYPES = {
+    "order_date": DateType(),
+    **{name: FACT_SALES.types[name] for name in ("order_id", *MEASURES)},
+}
+_CUSTOMER_TYPES = {name: DIM_CUSTOMER.types[name] for name in CUSTOMERS.cells}
+_PRODUCT_TYPES = {name: {**DIM_PRODUCT.types, "profit": MONEY}[name] for name in PRODUCTS.cells}
+
+
+def clean_orders(raw: DataFrame) -> DataFrame:
+    """Read order cells as dates and exact numbers. An unreadable profit or margin counts as 0."""
+    return (
+        raw.transform(cleaning.nullify, ["order_id", "customer_id", "product_id", "country"])
+        .transform(cleaning.nullify, ["email"], (*MISSING_TOKENS, NO_EMAIL))
+        .transform(cleaning.parse_dates, "order_date")
+        .transform(cleaning.coerce_numeric, ["quantity", "size_kg", "unit_price", "sales_amount"])
+        .transform(cleaning.parse_amount, "profit")
+        .transform(cleaning.parse_percent, "profit_margin")
+        .transform(cleaning.normalize_ratio, "profit_margin")
+    )
+
+
+def stage_orders(raw: DataFrame) -> DataFrame:
+    """Order records in the fact table's types. One without a date is refused before all else."""
+    cleaned = clean_orders(_keep_delivered(raw, ORDERS)).drop("email", "size_kg")
+    undated = F.when(F.col("order_date").isNull(), BAD_DATE)
+    staged = _conform(cleaned, _ORDER_TYPES, {"order_date": undated})
+    return staged.withColumn("date_id", date_key(F.col("order_date")))
+
+
+def stage_customers(raw: DataFrame, require_id: bool = False) -> DataFrame:
+    """Customer records with missing cells as null and all others untouched."""
+    cleaned = cleaning.nullify(_keep_delivered(raw, CUSTOMERS), CUSTOMERS.cells)
+    anonymous = F.when(F.col("customer_id").isNull(), MISSING_ID)
+    return _conform(cleaned, _CUSTOMER_TYPES, {"customer_id": anonymous} if require_id else {})
+
+
+def stage_products(raw: DataFrame) -> DataFrame:
+    """Typed and named price-list entries. An unreadable price is null; such a size is refused."""
+    texts = cleaning.nullify(_keep_delivered(raw, PRODUCTS), PRODUCTS.cells)
+    cleaned = cleaning.coerce_numeric(texts, PRODUCT_NUMBERS)
+    has_size = null_if_missing(F.col(_DELIVERED)["size_kg"]).isNotNull()
+    bad_size = F.when(has_size & F.col("size_kg").isNull(), NOT_A_NUMBER)
+    return (
+        _conform(cleaned, _PRODUCT_TYPES, {"size_kg": bad_size})
+        .withColumnRenamed("profit", "profit_per_unit")
+        .transform(cleaning.decode, "coffee_type", COFFEE_NAMES, "coffee_name")
+        .transform(cleaning.decode, "roast_type", ROAST_NAMES, "roast_name")
+    )
+
+
+def once(records: DataFrame) -> DataFrame:
+    """Each record once. Rows with the same ``line_no`` are repeated deliveries of one record."""
+    return records.dropDuplicates(["line_no"])
+
+
+def usable(staged: DataFrame) -> DataFrame:
+    """The staged records that were not refused."""
+    return accepted(staged).drop(_DELIVERED)
+
+
+def order_lines(raw: DataFrame) -> DataFrame:
+    """The order lines that the warehouse takes, each once."""
+    return usable(once(stage_orders(raw)))
+
+
+def rejects(
+    staged: DataFrame, extract: Extract, identity: Sequence[str] = tuple(DELIVERY)
+) -> DataFrame:
+    """Each refused record once: the column, reason and cell at fault, and all cells as JSON."""
+    delivered = F.col(_DELIVERED)
+    cells = F.map_from_arrays(F.lit(extract.cells), F.array(f"{_DELIVERED}.*"))
+    return (
+        refused(staged)
+        .select(
+            F.lit(extract.name).alias("source_name"),
+            *identity,
+            f"{REFUSAL}.*",
+            cells[F.col(REFUSAL)["column_name"]].alias("raw_value"),
+            as_json(delivered).alias("record"),
+        )
+        .distinct()
+    )
+
+
+def _keep_delivered(raw: DataFrame, extract: Extract) -> DataFrame:
+    return raw.withColumn(_DELIVERED, F.struct(*extract.cells))
+
+
+def _conform(
+    cleaned: DataFrame, types: Mapping[str, DataType], faults: Mapping[str, Column]
+) -> DataFrame:
+    if_refused = F.when(F.col(REFUSAL).isNotNull(), F.col(_DELIVERED))
+    return conform(cleaned, types, faults).withColumn(_DELIVERED, if_refused)

@@ -1,0 +1,105 @@
+"""Building the rows of the star schema from staged records."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from salesmart.functions import dates
+from salesmart.operators.conform import REFUSAL
+from salesmart.operators.joins import join_dimensions, key_lookup
+from salesmart.operators.keys import surrogate_key
+from salesmart.operators.merge import FIRST_SEEN, latest_records
+from salesmart.plans import staging
+from salesmart.schemas import (
+    CUSTOMERS,
+    DIM_CUSTOMER,
+    DIM_LOCATION,
+    DIM_PRODUCT,
+    FACT_SALES,
+    PRODUCTS,
+    RECENCY,
+    Extract,
+    Table,
+)
+from salesmart.sources.tables import Tables, literal_table
+from salesmart.vocabulary import LOCATIONS
+
+# The dimensions whose key an order line has to look up. The date key is computed instead.
+LOOKED_UP = (DIM_CUSTOMER, DIM_PRODUCT, DIM_LOCATION)
+
+
+@dataclass(frozen=True)
+class MasterData:
+    """A dimension that is fed by an extract of its own."""
+
+    table: Table
+    extract: Extract
+    stage: Callable[[DataFrame], DataFrame]
+
+    def staged(self, extracts: Tables) -> DataFrame:
+        return self.stage(extracts.read(self.extract.table_name))
+
+    def current(self, staged: DataFrame) -> DataFrame:
+        """The latest accepted record of each id, without a surrogate key."""
+        records = staging.usable(staged)
+        table = self.table
+        return latest_records(records, table.natural_key, table.attributes, RECENCY, "line_no")
+
+    def dimension(self, staged: DataFrame) -> DataFrame:
+        """The current records, keyed from 1 in the order their ids were first loaded."""
+        keyed = surrogate_key(self.current(staged), [FIRST_SEEN], self.table.key)
+        return keyed.select(*self.table.columns)
+
+
+CUSTOMER_DATA = MasterData(DIM_CUSTOMER, CUSTOMERS, staging.stage_customers)
+PRODUCT_DATA = MasterData(DIM_PRODUCT, PRODUCTS, staging.stage_products)
+MASTER_DATA = (CUSTOMER_DATA, PRODUCT_DATA)
+
+
+def dim_location(
+    spark: SparkSession, hierarchy: Sequence[tuple[str, str, str]] = LOCATIONS
+) -> DataFrame:
+    """The countries with their region and continent, keyed from 1 in the order given."""
+    rows = [(key, *place) for key, place in enumerate(hierarchy, 1)]
+    return literal_table(spark, rows, DIM_LOCATION.schema)
+
+
+def dim_date(orders: DataFrame, column: str = "order_date") -> DataFrame:
+    """One calendar row for each day that occurs. Gaps are not filled."""
+    day = F.col(column)
+    days = orders.select(day).distinct().dropna()
+    return days.select(
+        dates.date_key(day).alias("date_id"),
+        day.alias("full_date"),
+        F.dayofmonth(day).alias("cal_day"),
+        F.month(day).alias("cal_month"),
+        dates.month_name(day).alias("month_name"),
+        F.quarter(day).alias("cal_quarter"),
+        F.year(day).alias("cal_year"),
+        dates.weekday_name(day).alias("weekday_name"),
+        dates.is_weekend(day).alias("is_weekend"),
+    )
+
+
+def number_lines(staged: DataFrame, first_id: int = 1) -> DataFrame:
+    """Give distinct staged order lines consecutive sale ids in load order.
+
+    Refused lines are sorted last. They then take no ids from the accepted ones, and one written
+    table serves the facts, the calendar and the quarantine, so the extract is parsed once.
+    """
+    refused_last = [F.col(REFUSAL).isNotNull(), "line_no"]
+    return surrogate_key(staged, refused_last, FACT_SALES.key, first_id)
+
+
+def fact_rows(lines: DataFrame, warehouse: Tables, row_id: str = FACT_SALES.key) -> DataFrame:
+    """Order lines with dimension keys for their natural ids. A failed lookup gives a null key."""
+    lookups = {
+        table.natural_key: key_lookup(warehouse.read(table.name), table.natural_key, table.key)
+        for table in LOOKED_UP
+    }
+    keyed = join_dimensions(lines, lookups, spread_by=[row_id], how="left")
+    return keyed.select(row_id, *FACT_SALES.attributes)

@@ -1,0 +1,111 @@
+"""Monthly summaries that are stored once and then answer questions without the facts."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from salesmart.functions.dates import month_label
+from salesmart.functions.numbers import total
+from salesmart.plans import ledger, staging
+from salesmart.plans.view import facts_with
+from salesmart.runtime.parallel import concurrently
+from salesmart.runtime.scratch import materialize
+from salesmart.schemas import DELIVERY, DIM_DATE
+from salesmart.sources.parquet_store import ParquetStore
+from salesmart.sources.tables import Tables
+from salesmart.sources.updates import KeyedTable
+
+_MONTH = ("cal_year", "cal_month")
+MONTHLY_SALES = KeyedTable("monthly_sales", _MONTH)
+MONTHLY_SKETCHES = "monthly_sketches"
+
+# 2^14 registers: 16 KiB per sketch and a standard error of 0.8%.
+_SKETCH_BITS = 14
+
+
+def summarize_months(warehouse: Tables, store: ParquetStore) -> None:
+    """Start the monthly sales summary afresh from the warehouse's facts."""
+    with store.change() as change:
+        change.drop(MONTHLY_SALES.name)
+        MONTHLY_SALES.upsert(change, _monthly_totals(facts_with(warehouse, DIM_DATE)))
+
+
+def restate_months(raw_orders: DataFrame, store: ParquetStore) -> DataFrame:
+    """Add order lines to the months they fall in, each line once; returns before and after.
+
+    The summary needs a store of its own, since that store's ledger says which lines it counts.
+    """
+    before = store.snapshot()
+    lines = staging.order_lines(raw_orders).select(
+        *DELIVERY,
+        F.year("order_date").alias("cal_year"),
+        F.month("order_date").alias("cal_month"),
+        "sales_amount",
+    )
+    with store.change() as change:
+        new_lines = materialize(ledger.not_yet_loaded(change, raw_orders, lines), "new-lines")
+        concurrently(
+            store.spark,
+            lambda: MONTHLY_SALES.add(change, _monthly_totals(new_lines)),
+            lambda: ledger.record_loaded(change, new_lines),
+        )
+
+    stored = MONTHLY_SALES.read(before).toDF(*_MONTH, "stored_rows", "stored_sales")
+    added = F.col("total_rows") - F.col("stored_rows")
+    outcome = (
+        F.when(F.col("stored_rows") == 0, "inserted")
+        .when(added > 0, "restated")
+        .otherwise("unchanged")
+    )
+    compared = MONTHLY_SALES.read(change).join(stored, list(_MONTH), "left")
+    return compared.fillna({"stored_rows": 0}).select(
+        *_MONTH,
+        "stored_rows",
+        added.alias("added_rows"),
+        "stored_sales",
+        "total_sales",
+        outcome.alias("outcome"),
+    )
+
+
+def sketch_months(warehouse: Tables, store: ParquetStore) -> None:
+    """Store each month's line count and HyperLogLog sketches of its customers and orders."""
+
+    def sketch(column: str) -> Column:
+        # Hashed first, because a sketch would ignore an id that is the empty string.
+        hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+        return F.hll_sketch_agg(hashed, _SKETCH_BITS)
+
+    months = (
+        facts_with(warehouse, DIM_DATE)
+        .groupBy(*_MONTH)
+        .agg(
+            F.count("*").alias("total_rows"),
+            sketch("customer_sk").alias("customers"),
+            sketch("order_id").alias("orders"),
+        )
+    )
+    store.replace({MONTHLY_SKETCHES: months})
+
+
+def distinct_buyers(summaries: Tables) -> DataFrame:
+    """Estimated distinct customers and orders per month, per year and overall."""
+    year, month = map(F.col, _MONTH)
+    estimates = [
+        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}")
+        for name in ("customers", "orders")
+    ]
+    periods = (
+        summaries.read(MONTHLY_SKETCHES)
+        .rollup(*_MONTH)
+        .agg(F.sum("total_rows").alias("total_rows"), *estimates)
+    )
+    name = F.coalesce(month_label(year, month), year.cast("string"), F.lit("all"))
+    return periods.select(name.alias("period_name"), "*").drop(*_MONTH)
+
+
+def _monthly_totals(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*_MONTH).agg(
+        F.count("*").alias("total_rows"), total("sales_amount").alias("total_sales")
+    )

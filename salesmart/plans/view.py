@@ -1,0 +1,85 @@
+"""The star joined into order lines, which is where all mining starts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from salesmart.functions.numbers import total_or_zero
+from salesmart.operators.joins import join_dimensions
+from salesmart.schemas import (
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_LOCATION,
+    DIM_PRODUCT,
+    DIMENSIONS,
+    FACT_SALES,
+    Table,
+)
+from salesmart.sources.tables import Tables
+
+VIEW_COLUMNS = (
+    "order_id",
+    "customer_id",
+    "loyalty_card",
+    "coffee_type",
+    "coffee_name",
+    "roast_type",
+    "size_kg",
+    "unit_price",
+    "price_per_100g",
+    "quantity",
+    "sales_amount",
+    "profit",
+    "profit_margin",
+    "country",
+    "cal_year",
+    "cal_month",
+)
+
+# What each dimension adds to a line. Plain ``country`` is where the customer lives.
+_CONTRIBUTIONS = {
+    DIM_DATE.name: ("cal_year", "cal_quarter", "cal_month"),
+    DIM_LOCATION.name: ("country AS ship_country", "region_name", "continent"),
+    DIM_CUSTOMER.name: ("customer_id", "loyalty_card", "country"),
+    DIM_PRODUCT.name: ("coffee_type", "coffee_name", "roast_type", "size_kg", "price_per_100g"),
+}
+
+
+def attributes(warehouse: Tables, dimension: Table) -> DataFrame:
+    """A dimension's key and the columns that analyses use."""
+    return warehouse.read(dimension.name).selectExpr(dimension.key, *_CONTRIBUTIONS[dimension.name])
+
+
+def facts_with(warehouse: Tables, *dimensions: Table) -> DataFrame:
+    """The facts that have a row in each of these dimensions, with those rows' attributes."""
+    joined = {table.key: attributes(warehouse, table) for table in dimensions}
+    return join_dimensions(warehouse.read(FACT_SALES.name), joined, spread_by=[FACT_SALES.key])
+
+
+def joined_lines(warehouse: Tables) -> DataFrame:
+    """The facts that match all four dimensions."""
+    return facts_with(warehouse, *DIMENSIONS)
+
+
+def sales_view(warehouse: Tables) -> DataFrame:
+    """The joined lines as analysts see them, without warehouse keys."""
+    return joined_lines(warehouse).select(*VIEW_COLUMNS)
+
+
+def attrition(warehouse: Tables) -> DataFrame:
+    """Per year, the lines and sales that count in the yearly report but not in the mining."""
+    optional = {"customer": DIM_CUSTOMER, "product": DIM_PRODUCT, "location": DIM_LOCATION}
+    markers = {
+        table.key: warehouse.read(table.name).select(table.key, F.lit(True).alias(name))
+        for name, table in optional.items()
+    }
+    marked = join_dimensions(facts_with(warehouse, DIM_DATE), markers, [FACT_SALES.key], "left")
+    is_joined = F.expr(" AND ".join(optional)).isNotNull()
+    return marked.groupBy("cal_year").agg(
+        F.count("*").alias("total_rows"),
+        *[F.count_if(F.col(name).isNull()).alias(f"no_{name}") for name in optional],
+        F.count_if(is_joined).alias("joined_rows"),
+        total_or_zero(F.when(is_joined, F.col("sales_amount"))).alias("joined_sales"),
+        total_or_zero(F.when(~is_joined, F.col("sales_amount"))).alias("dropped_sales"),
+    )
