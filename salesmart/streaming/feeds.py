@@ -51,9 +51,12 @@ class Replay:
         return cls(watch_table(spark, arrived, name), waiting, arrived)
 
     def deliver(self, number: int) -> None:
+        """Let a delivery arrive. One that was dealt no rows comes as an empty file."""
         spark, delivery = self.stream.sparkSession, f"{self.waiting}/delivery={number}"
         if files.exists(spark, delivery):
             files.move(spark, delivery, f"{self.arrived}/{number}")
+        else:
+            files.write_text(spark, f"{self.arrived}/{number}", "")
 
 
 def replay(feeds: Sequence[Replay], start_job: Callable[..., StreamingQuery]) -> None:
