@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesmart.functions.text import strip
+from salesmart.functions.text import padded
 
 DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy", "yyyy-MM-dd HH:mm:ss")
 
@@ -35,12 +35,7 @@ def to_day(cell: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     separators. Spark's own pattern parser goes through a zoned timestamp, which moves days that
     the session's zone skipped, so the fields are put in ISO order and cast instead.
     """
-    text = strip(cell)
-    readings = [
-        F.when(text.rlike(shape), F.regexp_replace(text, shape, "${year}-${month}-${day}"))
-        for shape in map(_shape, formats)
-    ]
-    return F.coalesce(*readings).try_cast("date")
+    return F.coalesce(*[_in_iso_order(cell, form) for form in formats]).try_cast("date")
 
 
 def date_key(day: Column) -> Column:
@@ -69,9 +64,12 @@ def month_label(year: Column, month: Column) -> Column:
     return F.concat(year.cast("string"), F.lit("-"), F.lpad(month.cast("string"), 2, "0"))
 
 
-def _shape(date_format: str) -> str:
+def _in_iso_order(cell: Column, date_format: str) -> Column:
+    """The cell with its year, month and day first; null unless it has the format's shape."""
     pieces = re.split(f"({'|'.join(_FIELD_PATTERNS)})", date_format)
-    shape = "".join(_FIELD_PATTERNS.get(piece) or re.escape(piece) for piece in pieces)
+    shape = padded("".join(_FIELD_PATTERNS.get(piece) or re.escape(piece) for piece in pieces))
     if any(shape.count(f"(?<{field}>") != 1 for field in ("year", "month", "day")):
         raise ValueError(f"{date_format!r} must name the year, the month and the day once each")
-    return rf"\A{shape}\z"
+    if date_format.split(" ")[0] == "yyyy-MM-dd":
+        return F.when(cell.rlike(shape), cell)
+    return F.when(cell.rlike(shape), F.regexp_replace(cell, shape, "${year}-${month}-${day}"))

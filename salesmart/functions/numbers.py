@@ -9,17 +9,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from salesmart.functions.text import strip
+from salesmart.functions.text import padded
 from salesmart.schemas import MONEY_TOTAL
 
 # Holds every magnitude below 1e18. Text is never read through a double, because 1.005 has to
 # round up to 1.01.
 EXACT = DecimalType(38, 20)
 
-_SCIENTIFIC = r"[+-]?(?:\d++\.?\d*+|\.\d++)[eE][+-]?\d++"
-# Digits past the scale of EXACT are cut rather than rounded, so a value is only rounded once.
-_PLAIN = r"[+-]?(?:\d++(?:\.\d{0,20}+)?|\.\d{1,20}+)"
-_NUMBER = rf"\A(?:{_PLAIN}(?=\d*+\z)|{_SCIENTIFIC}\z)"
+_NUMBER = padded(r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?")
+
+# Nearly every number is of this form, which a cast reads as it stands.
+_EVERYDAY = padded(r"-?\d++\.?\d{0,20}+")
+
+# The part of any other number that a cast may see: a zero without its exponent, an exponent
+# without the digits that would take minutes to apply, and a fraction cut at the scale of EXACT so
+# that it is only ever rounded once.
+_CASTABLE = r"[+-]?(?:[0.]++(?=[eE])|[\d.]++[eE][+-]?0*\d{1,4}|\d*+\.\d{0,20}|\d++)"
 
 
 def to_number(cell: Column, ignoring: str = "") -> Column:
@@ -28,10 +33,9 @@ def to_number(cell: Column, ignoring: str = "") -> Column:
     A number is ASCII digits with an optional sign, point and exponent. ``inf``, ``nan`` and
     ``1d``, which a cast to double lets through, are not.
     """
-    text = strip(F.replace(cell, F.lit(ignoring)) if ignoring else cell)
-    # Values such as 0e99 are zero although no decimal type takes their exponent.
-    vanishing = F.when(text.rlike(rf"\A{_SCIENTIFIC}\z"), text.cast("double") == 0)
-    return F.when(vanishing, "0").otherwise(F.regexp_substr(text, F.lit(_NUMBER))).try_cast(EXACT)
+    text = F.replace(cell, F.lit(ignoring)) if ignoring else cell
+    unusual = F.when(text.rlike(_NUMBER), F.regexp_extract(text, _CASTABLE, 0))
+    return F.when(text.rlike(_EVERYDAY), text).otherwise(unusual).try_cast(EXACT)
 
 
 def percent_to_ratio(value: Column) -> Column:

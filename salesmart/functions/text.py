@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+PADDING = " \t\r\n"
+
 # What spreadsheets and data-frame exports write for an empty cell.
 MISSING_TOKENS = (
     "",
@@ -38,4 +40,9 @@ def null_if_missing(cell: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Col
 
 def strip(cell: Column) -> Column:
     """The cell without the spaces, tabs and line breaks around it."""
-    return F.btrim(cell, F.lit(" \t\r\n"))
+    return F.btrim(cell, F.lit(PADDING))
+
+
+def padded(pattern: str) -> str:
+    """A regular expression for whole cells that match ``pattern`` once they are stripped."""
+    return rf"\A[{PADDING}]*+{pattern}[{PADDING}]*+\z"

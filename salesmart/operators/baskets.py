@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.sets import after
@@ -12,17 +12,27 @@ from salesmart.functions.sets import after
 MULTI_ITEM = 2
 
 
-def baskets(lines: DataFrame, owner: Sequence[str], item: str, quantity: str) -> DataFrame:
+def baskets(
+    lines: DataFrame,
+    owner: Sequence[str],
+    item: str,
+    quantity: str,
+    catalogue: Sequence | None = None,
+) -> DataFrame:
     """One sorted ``basket`` per owner: the items whose quantities, net of returns, are positive.
 
     An owner whose items all cancel out keeps an empty basket. Quantities are summed first, so an
-    order with any number of lines contributes at most one row per item of the catalogue.
+    order with any number of lines contributes at most one row per item of the catalogue. If the
+    items are few, listing them all as ``catalogue`` saves one of the two shuffles.
     """
-    net = (
-        lines.dropna(subset=[*owner, item])
-        .groupBy(*owner, item)
-        .agg(F.sum(quantity).alias("_net"))
-    )
+    known = lines.dropna(subset=[*owner, item])
+    if catalogue:
+        parts = [
+            F.when(_net_quantity(item, quantity, name) > 0, F.lit([name])).otherwise(F.array())
+            for name in sorted(catalogue)
+        ]
+        return known.groupBy(*owner).agg(F.concat(*parts).alias("basket"))
+    net = known.groupBy(*owner, item).agg(F.sum(quantity).alias("_net"))
     held = F.collect_list(F.when(F.col("_net") > 0, F.col(item)))
     return net.groupBy(*owner).agg(F.sort_array(held).alias("basket"))
 
@@ -31,10 +41,7 @@ def basket_matrix(
     lines: DataFrame, order: str, item: str, quantity: str, items: Sequence[str]
 ) -> DataFrame:
     """One row per order, with a net quantity ``qty_<item>`` and a flag ``has_<item>`` per item."""
-    net = {
-        name.lower(): F.coalesce(F.sum(F.when(F.col(item) == name, F.col(quantity))), F.lit(0))
-        for name in items
-    }
+    net = {name.lower(): _net_quantity(item, quantity, name) for name in items}
     return (
         lines.dropna(subset=[order, item])
         .groupBy(order)
@@ -79,6 +86,10 @@ def pair_counts_with_margins(tally: DataFrame) -> DataFrame:
     return _co_occurrences(tally).withColumns(margins).where(F.col("item_a") < F.col("item_b"))
 
 
+def _net_quantity(item: str, quantity: str, name: object) -> Column:
+    return F.coalesce(F.sum(F.when(F.col(item) == name, F.col(quantity))), F.lit(0))
+
+
 def _co_occurrences(tally: DataFrame) -> DataFrame:
     """The upper triangle of the item-by-item count matrix, diagonal included.
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, VarcharType
 
+from salesmart.operators.groups import computed_once
+
 # A struct of ``column_name`` and ``reason``; null for a row that fits.
 REFUSAL = "refusal"
 
@@ -15,40 +18,51 @@ TOO_LONG = "too_long"
 OUT_OF_RANGE = "out_of_range"
 
 
+class Fault(NamedTuple):
+    """A reason to refuse a row, and the condition under which it applies."""
+
+    reason: str
+    applies: Column
+
+
 def conform(
-    df: DataFrame, types: Mapping[str, DataType], faults: Mapping[str, Column] | None = None
+    df: DataFrame, types: Mapping[str, DataType], faults: Mapping[str, Fault] | None = None
 ) -> DataFrame:
     """Cast columns the way a database does on insert, and add the ``REFUSAL`` column.
 
     Numbers are rounded half away from zero. Nothing is cut or wrapped to fit: the row is refused
-    for the first column, in the order of ``types``, that overflows or is too long. ``faults``
-    adds the caller's own checks, each an expression that gives a reason or null.
+    for the first column, in the order of ``types``, that overflows, is too long or has one of the
+    caller's own ``faults``.
     """
     present = {field.name: field.dataType for field in df.schema}
-    typed, refusals = {}, []
+    typed, refusal = {}, F.when(F.lit(False), _refusal("", ""))
     for name, wanted in types.items():
-        typed[name], reason = _cast(df[name], present[name], wanted)
-        if faults and name in faults:
-            reason = F.coalesce(faults[name], reason)
-        refusal = F.struct(F.lit(name).alias("column_name"), reason.alias("reason"))
-        refusals.append(F.when(reason.isNotNull(), refusal))
-    return df.withColumns({**typed, REFUSAL: F.coalesce(*refusals)})
+        checks = [faults[name]] if faults and name in faults else []
+        if present[name] != wanted:
+            typed[name], misfit = _cast(df[name], present[name], wanted)
+            checks.append(misfit)
+        for fault in checks:
+            refusal = refusal.when(fault.applies, _refusal(name, fault.reason))
+    return computed_once(df.withColumns({**typed, REFUSAL: refusal}), REFUSAL)
 
 
 def accepted(conformed: DataFrame) -> DataFrame:
-    return conformed.where(F.col(REFUSAL).isNull()).drop(REFUSAL)
+    return conformed.where(F.isnull(REFUSAL)).drop(REFUSAL)
 
 
 def refused(conformed: DataFrame) -> DataFrame:
-    return conformed.where(F.col(REFUSAL).isNotNull())
+    return conformed.where(F.isnotnull(REFUSAL))
 
 
-def _cast(value: Column, present: DataType, wanted: DataType) -> tuple[Column, Column]:
-    """The value in the wanted type, and the reason if it does not fit."""
+def _cast(value: Column, present: DataType, wanted: DataType) -> tuple[Column, Fault]:
     if isinstance(wanted, VarcharType):
         text = value.cast("string")
-        return text, F.when(F.length(text) > wanted.length, TOO_LONG)
+        return text, Fault(TOO_LONG, F.length(text) > wanted.length)
     # A cast to a decimal type rounds, but a cast to an integer type would truncate.
     truncates = isinstance(present, FractionalType) and isinstance(wanted, IntegralType)
     typed = (F.round(value) if truncates else value).try_cast(wanted)
-    return typed, F.when(value.isNotNull() & typed.isNull(), OUT_OF_RANGE)
+    return typed, Fault(OUT_OF_RANGE, F.isnotnull(value) & F.isnull(typed))
+
+
+def _refusal(column: str, reason: str) -> Column:
+    return F.named_struct(*map(F.lit, ("column_name", column, "reason", reason)))

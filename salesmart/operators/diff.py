@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.groups import computed_once
+
 
 def compare_copy(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
     """One row per key on which the tables disagree. ``key`` is unique in ``source``.
@@ -21,7 +23,9 @@ def compare_copy(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
         F.count("*").alias("copy_rows"), *[_extremes(name) for name in values]
     )
     both = source.withColumn("_in_source", F.lit(True)).join(folded, key, "full")
-    differing = F.concat_ws(",", *[F.when(_differs(name), name) for name in values])
+    listed = F.concat_ws(",", *[F.when(_differs(name), name) for name in values])
+    compared = computed_once(both.withColumn("_differing", listed), "_differing")
+    differing = F.col("_differing")
     finding = (
         F.when(F.col("copy_rows").isNull(), "absent")
         .when(F.col("_in_source").isNull(), "extra")
@@ -29,7 +33,7 @@ def compare_copy(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
         .when(F.col("copy_rows") > 1, "repeated")
     )
     return (
-        both.withColumn("finding", finding)
+        compared.withColumn("finding", finding)
         .dropna(subset="finding")
         .select(
             *source.columns,
@@ -46,6 +50,8 @@ def _extremes(name: str) -> Column:
 
 
 def _differs(name: str) -> Column:
-    value, copied = F.col(name), F.col(f"_copy_{name}")
-    expected_filled = F.when(value.isNull(), 0).otherwise(F.col("copy_rows"))
-    return (copied.filled != expected_filled) | (copied.low != value) | (copied.high != value)
+    copied = f"_copy_{name}"
+    return F.expr(
+        f"{copied}.low != {name} OR {copied}.high != {name}"
+        f" OR {copied}.filled != if({name} IS NULL, 0, copy_rows)"
+    )

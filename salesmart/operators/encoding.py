@@ -13,7 +13,7 @@ from salesmart.functions.lookups import constant, translate_code
 from salesmart.operators.groups import union_all
 from salesmart.operators.joins import join_dimensions
 from salesmart.operators.keys import surrogate_key
-from salesmart.runtime.scratch import materialize
+from salesmart.runtime.scratch import FEW_ROWS, materialize
 from salesmart.sources.tables import literal_table
 
 # Up to this many codes are searched inside an expression; more are joined as a table.
@@ -39,26 +39,25 @@ class Codebook:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> Codebook:
         """Find the values of the text ``columns``."""
-        cells = df.unpivot([], list(columns), "column_name", "value")
-        nulls = literal_table(df.sparkSession, [(name, None) for name in columns], cells.schema)
-        values = cells.union(nulls).distinct()
-        head = values.take(_INLINE_CODES + 1)
-        if len(head) > _INLINE_CODES:
-            return cls(_number_values(materialize(values, "categories"), columns))
-        rows = []
-        for name in columns:
-            found = sorted(value for column, value in head if column == name and value is not None)
-            rows += [(name, value, code) for code, value in enumerate([*found, None])]
+        combinations = df.select(*columns).distinct()
+        head = combinations.take(FEW_ROWS + 1)
+        if len(head) > FEW_ROWS:
+            stored = materialize(combinations, "categories")
+            return cls(union_all(_number_values(stored, name) for name in columns))
+        rows = [
+            (name, value, code)
+            for name in columns
+            for code, value in enumerate([*sorted({row[name] for row in head} - {None}), None])
+        ]
         schema = "column_name string, value string, code int"
         return cls(literal_table(df.sparkSession, rows, schema))
 
     def encode(self, df: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
         """Add the code of each column in ``outputs``; null for a value that was never seen."""
+        if self._short_lists is not None:
+            lists = self._short_lists
+            return df.withColumns({out: _look_up(name, lists[name]) for name, out in outputs.items()})
         for column, out in outputs.items():
-            if self._inline_codes is not None:
-                codes = constant(self._inline_codes[column], "map<string,int>")
-                df = df.withColumn(out, F.try_element_at(codes, _tagged(column)))
-                continue
             listed = self.table.where(F.col("column_name") == column)
             lookup = listed.select(_tagged("value").alias("_tag"), F.col("code").alias(out))
             tagged = df.withColumn("_tag", _tagged(column))
@@ -66,23 +65,26 @@ class Codebook:
         return df
 
     @cached_property
-    def _inline_codes(self) -> dict[str, dict[str, int]] | None:
-        head = self.table.select("column_name", _tagged("value"), "code").take(_INLINE_CODES + 1)
+    def _short_lists(self) -> dict[str, dict[str | None, int]] | None:
+        head = self.table.take(_INLINE_CODES + 1)
         if len(head) > _INLINE_CODES:
             return None
-        codes: dict[str, dict[str, int]] = {}
-        for column, tag, code in head:
-            codes.setdefault(column, {})[tag] = code
-        return codes
-
-
-def _number_values(values: DataFrame, columns: Sequence[str]) -> DataFrame:
-    order = [F.asc_nulls_last("value")]
-    numbered = union_all(
-        surrogate_key(values.where(F.col("column_name") == name), order, "code", start=0)
-        for name in columns
-    )
-    return numbered.select("column_name", "value", F.col("code").cast("int"))
+        lists: dict[str, dict[str | None, int]] = {}
+        for column, value, code in head:
+            lists.setdefault(column, {})[value] = code
+        return lists
+
+
+def _look_up(column: str, codes: Mapping[str | None, int]) -> Column:
+    of_texts = constant({k: code for k, code in codes.items() if k is not None}, "map<string,int>")
+    return F.when(F.isnull(column), codes[None]).otherwise(F.try_element_at(of_texts, column))
+
+
+def _number_values(df: DataFrame, column: str) -> DataFrame:
+    null = literal_table(df.sparkSession, [(None,)], "value string")
+    values = null.union(df.select(column)).distinct()
+    numbered = surrogate_key(values, [F.asc_nulls_last("value")], "code", start=0)
+    return numbered.select(F.lit(column).alias("column_name"), "value", F.col("code").cast("int"))
 
 
 def _tagged(column: str) -> Column:

@@ -44,6 +44,15 @@ def top_rows(
     return df.withColumn("rank_no", rank).where(F.col("rank_no") <= n)
 
 
+def computed_once(df: DataFrame, column: str) -> DataFrame:
+    """Keep later filters on a costly column from computing it again.
+
+    Spark pushes a filter down to the scan, with a copy of every expression that leads to the
+    column for each time it is mentioned. It cannot push one through a generator.
+    """
+    return df.withColumn(column, F.explode(F.array(column)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -84,15 +84,20 @@ class ModelLines:
         return self.rows.where(is_regression_row())
 
 
+def usable_keys(warehouse: Tables, is_usable: Column) -> DataFrame:
+    """Only the key and the class of the lines that a model can use, which is all a split reads."""
+    lines = _with_class(joined_lines(warehouse)).where(is_usable)
+    return materialize(lines.select("sale_id", TREE_LABEL), "keys")
+
+
 def with_loyalty_default(lines: DataFrame) -> DataFrame:
     return lines.fillna({"loyalty_card": NO_LOYALTY_CARD})
 
 
 def encode_categories(lines: DataFrame, codebook: Codebook) -> DataFrame:
     """Add the coffee type's fixed code, and the learned code of each category that lines have."""
-    typed = encode_fixed(with_loyalty_default(lines), "coffee_type", COFFEE_CLASSES, "coffee_enc")
     present = {name: out for name, out in _CATEGORIES.items() if name in lines.columns}
-    return codebook.encode(typed, present)
+    return codebook.encode(_with_class(with_loyalty_default(lines)), present)
 
 
 def is_tree_row() -> Column:
@@ -106,3 +111,7 @@ def is_regression_row() -> Column:
 
 def all_filled(columns: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+
+
+def _with_class(lines: DataFrame) -> DataFrame:
+    return encode_fixed(lines, "coffee_type", COFFEE_CLASSES, TREE_LABEL)

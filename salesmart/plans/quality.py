@@ -43,7 +43,7 @@ def year_distribution(raw_orders: DataFrame) -> DataFrame:
     cell = F.col("order_date")
     undated = F.when(null_if_missing(cell).isNull(), "missing").otherwise("unreadable")
     bucket = F.coalesce(F.year(to_day(cell)).cast("string"), undated)
-    spellings = staging.once(raw_orders).groupBy(cell).count()
+    spellings = staging.once(raw_orders.select("line_no", cell)).groupBy(cell).count()
     counts = spellings.select(bucket.alias("bucket"), "count")
     always = literal_table(counts.sparkSession, [("missing", 0), ("unreadable", 0)], counts.schema)
     return counts.union(always).groupBy("bucket").agg(F.sum("count").alias("line_count"))
@@ -52,7 +52,8 @@ def year_distribution(raw_orders: DataFrame) -> DataFrame:
 def coercion_losses(raw_orders: DataFrame) -> DataFrame:
     """Per numeric column, the cells that cleaning cannot read and the commonest of them."""
     columns = list(_IGNORED_IN_NUMBERS)
-    spellings = cell_counts(nullify(staging.once(raw_orders), columns), columns)
+    counted = cell_counts(staging.once(raw_orders.select("line_no", *columns)), columns)
+    spellings = nullify(counted, ["value"])
     cell, lines = F.col("value"), F.col("count")
     number = to_number(F.replace(cell, translate_code(F.col("column_name"), _IGNORED_IN_NUMBERS)))
     verdict = (
@@ -99,9 +100,10 @@ def lookup_misses(extracts: Tables) -> DataFrame:
         for name, (rows, key) in dimensions.items()
     )
     lookups = [F.col(key).alias(name) for name, (_, key) in dimensions.items()]
+    figures, keys = ["order_date", "sales_amount"], [key for _, key in dimensions.values()]
     used = (
-        staging.order_lines(extracts.read(ORDERS.table_name))
-        .unpivot(["order_date", "sales_amount"], lookups, "dimension", "lookup_value")
+        staging.order_lines(extracts.read(ORDERS.table_name), [*figures, *keys])
+        .unpivot(figures, lookups, "dimension", "lookup_value")
         .dropna(subset="lookup_value")
         .groupBy("dimension", "lookup_value")
         .agg(

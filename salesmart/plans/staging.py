@@ -7,14 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType
 
 from salesmart.functions.dates import date_key
 from salesmart.functions.text import MISSING_TOKENS, null_if_missing
 from salesmart.operators import cleaning
-from salesmart.operators.conform import REFUSAL, accepted, conform, refused
+from salesmart.operators.conform import REFUSAL, Fault, accepted, conform, refused
 from salesmart.schemas import (
     CUSTOMERS,
     DELIVERY,
@@ -63,7 +63,7 @@ def clean_orders(raw: DataFrame) -> DataFrame:
 def stage_orders(raw: DataFrame) -> DataFrame:
     """Order records in the fact table's types. One without a date is refused before all else."""
     cleaned = clean_orders(_keep_delivered(raw, ORDERS)).drop("email", "size_kg")
-    undated = F.when(F.col("order_date").isNull(), BAD_DATE)
+    undated = Fault(BAD_DATE, F.isnull("order_date"))
     staged = _conform(cleaned, _ORDER_TYPES, {"order_date": undated})
     return staged.withColumn("date_id", date_key(F.col("order_date")))
 
@@ -71,7 +71,7 @@ def stage_orders(raw: DataFrame) -> DataFrame:
 def stage_customers(raw: DataFrame, require_id: bool = False) -> DataFrame:
     """Customer records with missing cells as null and all others untouched."""
     cleaned = cleaning.nullify(_keep_delivered(raw, CUSTOMERS), CUSTOMERS.cells)
-    anonymous = F.when(F.col("customer_id").isNull(), MISSING_ID)
+    anonymous = Fault(MISSING_ID, F.isnull("customer_id"))
     return _conform(cleaned, _CUSTOMER_TYPES, {"customer_id": anonymous} if require_id else {})
 
 
@@ -80,7 +80,7 @@ def stage_products(raw: DataFrame) -> DataFrame:
     texts = cleaning.nullify(_keep_delivered(raw, PRODUCTS), PRODUCTS.cells)
     cleaned = cleaning.coerce_numeric(texts, PRODUCT_NUMBERS)
     has_size = null_if_missing(F.col(_DELIVERED)["size_kg"]).isNotNull()
-    bad_size = F.when(has_size & F.col("size_kg").isNull(), NOT_A_NUMBER)
+    bad_size = Fault(NOT_A_NUMBER, has_size & F.isnull("size_kg"))
     return (
         _conform(cleaned, _PRODUCT_TYPES, {"size_kg": bad_size})
         .withColumnRenamed("profit", "profit_per_unit")
@@ -90,8 +90,11 @@ def stage_products(raw: DataFrame) -> DataFrame:
 
 
 def once(records: DataFrame) -> DataFrame:
-    """Each record once. Rows with the same ``line_no`` are repeated deliveries of one record."""
-    return records.dropDuplicates(["line_no"])
+    """Each record once. A record that is delivered again repeats whole, ``line_no`` included.
+
+    Copies collapse before the shuffle, so it does not matter how many of them one record has.
+    """
+    return records.distinct()
 
 
 def usable(staged: DataFrame) -> DataFrame:
@@ -99,9 +102,9 @@ def usable(staged: DataFrame) -> DataFrame:
     return accepted(staged).drop(_DELIVERED)
 
 
-def order_lines(raw: DataFrame) -> DataFrame:
-    """The order lines that the warehouse takes, each once."""
-    return usable(once(stage_orders(raw)))
+def order_lines(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``line_no`` and these columns of the order lines that the warehouse takes, each once."""
+    return once(usable(stage_orders(raw)).select("line_no", *columns))
 
 
 def rejects(
@@ -128,7 +131,7 @@ def _keep_delivered(raw: DataFrame, extract: Extract) -> DataFrame:
 
 
 def _conform(
-    cleaned: DataFrame, types: Mapping[str, DataType], faults: Mapping[str, Column]
+    cleaned: DataFrame, types: Mapping[str, DataType], faults: Mapping[str, Fault]
 ) -> DataFrame:
     if_refused = F.when(F.col(REFUSAL).isNotNull(), F.col(_DELIVERED))
     return conform(cleaned, types, faults).withColumn(_DELIVERED, if_refused)

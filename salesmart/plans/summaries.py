@@ -37,7 +37,7 @@ def restate_months(raw_orders: DataFrame, store: ParquetStore) -> DataFrame:
     The summary needs a store of its own, since that store's ledger says which lines it counts.
     """
     before = store.snapshot()
-    lines = staging.order_lines(raw_orders).select(
+    lines = staging.order_lines(raw_orders, ["received_at", "order_date", "sales_amount"]).select(
         *DELIVERY,
         F.year("order_date").alias("cal_year"),
         F.month("order_date").alias("cal_month"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from salesmart.operators import baskets
 from salesmart.plans import market_basket
 from salesmart.plans.market_basket import basket_tally
 from salesmart.plans.view import joined_lines
+from salesmart.schemas import DIM_PRODUCT
 from salesmart.sources.tables import TableFolder
 from salesmart.vocabulary import COFFEE_CLASSES
 
@@ -19,7 +22,7 @@ def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coffee types of each order, net of returns."""
     size = F.size("basket")
     figures = {"basket_size": size, "is_multi_item": size >= baskets.MULTI_ITEM}
-    return market_basket.order_baskets(_lines(spark, data_dir)).withColumns(figures)
+    return _orders(spark, data_dir).withColumns(figures)
 
 
 def basket_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,32 +33,32 @@ def basket_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The multi-item orders, with a flag for each of the four coffee types."""
-    multi_item = baskets.multi_item_baskets(market_basket.order_baskets(_lines(spark, data_dir)))
+    multi_item = baskets.multi_item_baskets(_orders(spark, data_dir))
     flags = {name: f"has_{name.lower()}" for name in sorted(COFFEE_CLASSES)}
     return baskets.one_hot_baskets(multi_item, flags).drop("basket")
 
 
 def market_basket_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basket counts, the six strongest rules and the six commonest pairs of coffee types."""
-    return market_basket.analysis_table(market_basket.analyse_baskets(_lines(spark, data_dir)))
+    return market_basket.analysis_table(market_basket.analyse_baskets(_orders(spark, data_dir)))
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of coffee types found in at least 8% of the multi-item orders."""
-    itemsets = market_basket.type_itemsets(basket_tally(_lines(spark, data_dir)))
+    itemsets = market_basket.type_itemsets(basket_tally(_orders(spark, data_dir)))
     size = F.size("itemset").alias("itemset_size")
     return itemsets.select("itemset", size, "basket_count", "support")
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule between sets of coffee types that has enough support and lift."""
-    return market_basket.type_rules(basket_tally(_lines(spark, data_dir))).select(*_RULE_COLUMNS)
+    return market_basket.type_rules(basket_tally(_orders(spark, data_dir))).select(*_RULE_COLUMNS)
 
 
 def rules_by_location_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six strongest coffee type rules of each shipping country and year."""
     market = ["ship_country", "cal_year"]
-    rules = market_basket.type_rules(basket_tally(_lines(spark, data_dir), by=market), market)
+    rules = market_basket.type_rules(basket_tally(_orders(spark, data_dir, market), market), market)
     return market_basket.top_rules(rules, by=market).select(
         F.col("ship_country").alias("country"),
         "cal_year",
@@ -71,13 +74,13 @@ def rules_by_location_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of orders that hold each pair of coffee types."""
-    tally = baskets.tally_baskets(market_basket.order_baskets(_lines(spark, data_dir)))
+    tally = baskets.tally_baskets(_orders(spark, data_dir))
     return baskets.pair_counts(tally).withColumnsRenamed({"item_a": "type_a", "item_b": "type_b"})
 
 
 def product_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of orders that hold each pair of products, and each of the two."""
-    orders = market_basket.order_baskets(_lines(spark, data_dir), "product_sk")
+    orders = market_basket.product_baskets(_lines(spark, data_dir))
     pairs = baskets.pair_counts_with_margins(baskets.tally_baskets(orders))
     return pairs.withColumnsRenamed({"item_a": "product_a", "item_b": "product_b"})
 
@@ -94,3 +97,8 @@ def cross_sell_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined_lines(TableFolder(spark, data_dir))
+
+
+def _orders(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> DataFrame:
+    products = TableFolder(spark, data_dir).read(DIM_PRODUCT.name)
+    return market_basket.type_baskets(_lines(spark, data_dir), products, by)

@@ -34,16 +34,16 @@ def order_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dated order line once, with its cells read as values but not yet rounded."""
     raw = TableFolder(spark, data_dir).read(ORDERS.table_name)
-    lines = staging.once(staging.clean_orders(raw)).dropna(subset="order_date")
     numbers = ("quantity", "size_kg", "unit_price", "sales_amount", "profit", "profit_margin")
     doubles = [F.col(name).cast("double") for name in numbers]
-    return lines.select("line_no", "order_id", "order_date", *_LOOKUP_CELLS, "email", *doubles)
+    dated = staging.clean_orders(staging.once(raw)).dropna(subset="order_date")
+    return dated.select("line_no", "order_id", "order_date", *_LOOKUP_CELLS, "email", *doubles)
 
 
 def conform_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that fit the fact table, in its exact types."""
-    lines = staging.order_lines(TableFolder(spark, data_dir).read(ORDERS.table_name))
-    return lines.select("line_no", "order_id", "order_date", "date_id", *_LOOKUP_CELLS, *MEASURES)
+    columns = ["order_id", "order_date", "date_id", *_LOOKUP_CELLS, *MEASURES]
+    return staging.order_lines(TableFolder(spark, data_dir).read(ORDERS.table_name), columns)
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesmart.operators.tree import feature_importances
 from salesmart.plans import classification, regression
 from salesmart.plans.classification import TypeModel
-from salesmart.plans.features import ModelLines, is_regression_row, is_tree_row
+from salesmart.plans.features import ModelLines, is_regression_row, is_tree_row, usable_keys
 from salesmart.plans.regression import SalesModel
 from salesmart.queries.workspace import new_store
 from salesmart.sources.tables import TableFolder
@@ -38,20 +38,18 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regression rows, repeatably split into exactly 80% to train and 20% to test."""
-    rows = regression.with_split(_lines(spark, data_dir).regression_rows)
-    return rows.select("sale_id", "split_name")
+    keys = usable_keys(TableFolder(spark, data_dir), is_regression_row())
+    return regression.with_split(keys).select("sale_id", "split_name")
 
 
 def split_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree rows, split 80 to 20 with each coffee type keeping its share."""
-    rows = classification.with_split(_lines(spark, data_dir).tree_rows)
-    return rows.select("sale_id", "coffee_enc", "split_name")
+    return classification.with_split(usable_keys(TableFolder(spark, data_dir), is_tree_row()))
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree rows in five unshuffled folds that each keep the shares of the coffee types."""
-    rows = classification.with_folds(_lines(spark, data_dir).tree_rows)
-    return rows.select("sale_id", "coffee_enc", "fold")
+    return classification.with_folds(usable_keys(TableFolder(spark, data_dir), is_tree_row()))
 
 
 def coffee_type_classification(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who changes segment under the saved model once the new order lines are counted."""
     buyers, models = _buyers(spark, data_dir), new_store(spark, "models")
     Segmentation.fit(buyers).save(models)
-    new_lines = staging.order_lines(TableFolder(spark, data_dir).read(ORDERS.table_name))
+    raw = TableFolder(spark, data_dir).read(ORDERS.table_name)
+    new_lines = staging.order_lines(raw, ["customer_id", "order_id", "sales_amount"])
     return segmentation.migration(Segmentation.load(models.snapshot()), buyers, new_lines)
 
 

@@ -3,18 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from typing import NamedTuple
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-class FileInfo(NamedTuple):
-    name: str
-    size: int
-    modified_ms: int
-
-
 class TemporaryFolder:
     """A newly made folder with a unique name, removed at the latest when the application ends."""
 
@@ -40,15 +33,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toString()
 
 
-def list_files(spark: SparkSession, path: str) -> list[FileInfo]:
-    """The entries of a folder by name, or the file itself if ``path`` is one."""
-    system, target = _locate(spark, path)
-    return sorted(
-        FileInfo(status.getPath().getName(), status.getLen(), status.getModificationTime())
-        for status in system.listStatus(target)
-    )
-
-
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path in name order that matches a glob pattern."""
     system, target = _locate(spark, pattern)

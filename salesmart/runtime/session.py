@@ -2,29 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind every column expression makes building plans far slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Fitting repeats its plans, and a whole run has more of them than Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
-def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Cluster sizing is left to ``spark-submit`` and ``settings``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return builder.config(map=dict(settings or {})).getOrCreate()
 
+def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session. Cluster sizing is left to ``spark-submit`` and ``settings``.
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` inside the block and put the caller's values back afterwards."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    The library gives the same results in any other session.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()

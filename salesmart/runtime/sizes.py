@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A calendar or a price list is worth broadcasting even where automatic broadcasts are off.
+TINY_BYTES = 32 << 10
+
 
 def is_small(df: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
@@ -12,7 +15,8 @@ def is_small(df: DataFrame) -> bool:
     side after joins and filters, so materialize a derived table before asking about it.
     """
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= max(limit, TINY_BYTES)
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,7 +11,6 @@ from pyspark.sql import functions as F
 from salesmart.functions.csv_text import fields
 from salesmart.operators.cleaning import project, trim_headers
 from salesmart.operators.keys import surrogate_key
-from salesmart.runtime import files
 from salesmart.runtime.parallel import concurrently
 from salesmart.schemas import DELIVERY, EXTRACTS, Extract
 from salesmart.sources.tables import Tables
@@ -49,9 +47,9 @@ class CsvFolder:
 
     def fingerprint(self) -> str:
         """A short text that changes whenever a file is added, removed or written again."""
-        listings = [files.list_files(self.spark, self._location(extract)) for extract in EXTRACTS]
-        identity = repr((files.qualified(self.spark, self.path), listings))
-        return hashlib.sha256(identity.encode()).hexdigest()[:32]
+        listing = self.spark.read.load([self._location(each) for each in EXTRACTS], "binaryFile")
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return listing.agg(F.hex(digest)).first()[0]
 
     def _location(self, extract: Extract) -> str:
         return f"{self.path}/{extract.name}.csv"

@@ -13,10 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmart.operators import baskets
 from salesmart.operators.groups import union_all
 from salesmart.plans import customers
-from salesmart.plans.market_basket import order_baskets
+from salesmart.plans.market_basket import type_baskets
 from salesmart.plans.view import joined_lines
 from salesmart.runtime.scratch import materialize, settle
-from salesmart.schemas import FACT_SALES
+from salesmart.schemas import DIM_PRODUCT, FACT_SALES
 from salesmart.sources.parquet_store import Change, Snapshot
 from salesmart.sources.tables import Overlay, Tables
 from salesmart.sources.updates import KeyedTable
@@ -63,7 +63,8 @@ def track_pairs(facts: DataFrame, warehouse: Tables, sink: StreamSink) -> Stream
 
         def tally_now(sign: int) -> DataFrame:
             touched = NET_QUANTITIES.read(change, matching=added.select("order_id"))
-            return order_baskets(touched).withColumn("orders", F.lit(sign))
+            orders = type_baskets(touched, warehouse.read(DIM_PRODUCT.name))
+            return orders.withColumn("orders", F.lit(sign))
 
         taken_back = [tally_now(-1)] if NET_QUANTITIES.name in change else []
         NET_QUANTITIES.add(change, added)
