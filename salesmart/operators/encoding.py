@@ -54,9 +54,9 @@ class Codebook:
 
     def encode(self, df: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
         """Add the code of each column in ``outputs``; null for a value that was never seen."""
-        if self._short_lists is not None:
-            lists = self._short_lists
-            return df.withColumns({out: _look_up(name, lists[name]) for name, out in outputs.items()})
+        if lists := self._short_lists:
+            codes = {out: _look_up(name, lists[name]) for name, out in outputs.items()}
+            return df.withColumns(codes)
         for column, out in outputs.items():
             listed = self.table.where(F.col("column_name") == column)
             lookup = listed.select(_tagged("value").alias("_tag"), F.col("code").alias(out))

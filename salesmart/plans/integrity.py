@@ -56,7 +56,8 @@ def audit_unique_keys(
         for table, column in keys
     )
     repeated = materialize(union_all(checks), "repeated-keys")
-    findings = [literal_table(repeated.sparkSession, [], f"{repeated.schema.toDDL()}, versions long")]
+    schema = f"{repeated.schema.toDDL()}, versions bigint"
+    findings = [literal_table(repeated.sparkSession, [], schema)]
     for table, column in repeated.select("table_name", "column_name").distinct().collect():
         own = repeated.where((F.col("table_name") == table) & (F.col("column_name") == column))
         versions = count_versions(tables[table], column, own.select("key_value"))

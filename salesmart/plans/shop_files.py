@@ -35,7 +35,8 @@ def aligned_records(records: DataFrame) -> DataFrame:
 
 def overlong_records(records: DataFrame) -> DataFrame:
     overlong = records.where(F.col("surplus_fields") > 0)
-    return overlong.select("file_name", "record_no", F.lit(TOO_MANY_FIELDS).alias("reason"), "record")
+    reason = F.lit(TOO_MANY_FIELDS).alias("reason")
+    return overlong.select("file_name", "record_no", reason, "record")
 
 
 def audit_files(archive: DataFrame) -> DataFrame:

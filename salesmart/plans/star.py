@@ -17,6 +17,7 @@ from salesmart.plans import staging
 from salesmart.schemas import (
     CUSTOMERS,
     DIM_CUSTOMER,
+    DIM_DATE,
     DIM_LOCATION,
     DIM_PRODUCT,
     FACT_SALES,
@@ -96,10 +97,13 @@ def number_lines(staged: DataFrame, first_id: int = 1) -> DataFrame:
 
 
 def fact_rows(lines: DataFrame, warehouse: Tables, row_id: str = FACT_SALES.key) -> DataFrame:
-    """Order lines with dimension keys for their natural ids. A failed lookup gives a null key."""
+    """Order lines with dimension keys for their natural ids. A failed lookup gives a null key.
+
+    Each file is sorted by day, so that a report on a period can skip most of it.
+    """
     lookups = {
         table.natural_key: key_lookup(warehouse.read(table.name), table.natural_key, table.key)
         for table in LOOKED_UP
     }
     keyed = join_dimensions(lines, lookups, spread_by=[row_id], how="left")
-    return keyed.select(row_id, *FACT_SALES.attributes)
+    return keyed.select(row_id, *FACT_SALES.attributes).sortWithinPartitions(DIM_DATE.key)

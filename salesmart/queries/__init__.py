@@ -1,6 +1,7 @@
 """Every job as a function of ``(spark, data_dir)`` that returns its result.
 
-``data_dir`` holds the input tables as ``<name>.parquet``. A job that writes does so to a new store
-in the scratch space and returns what it wrote, so the input is never changed. To keep the output,
-call the job in :mod:`salesmart.plans` or :mod:`salesmart.streaming` with a store of your own.
+``data_dir`` is a warehouse that this library wrote, or holds the input tables as
+``<name>.parquet``. A job that writes does so to a new store in the scratch space and returns what
+it wrote, so the input is never changed. To keep the output, call the job in
+:mod:`salesmart.plans` or :mod:`salesmart.streaming` with a store of your own.
 """

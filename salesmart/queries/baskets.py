@@ -11,8 +11,8 @@ from salesmart.operators import baskets
 from salesmart.plans import market_basket
 from salesmart.plans.market_basket import basket_tally
 from salesmart.plans.view import joined_lines
+from salesmart.queries.workspace import open_tables
 from salesmart.schemas import DIM_PRODUCT
-from salesmart.sources.tables import TableFolder
 from salesmart.vocabulary import COFFEE_CLASSES
 
 _RULE_COLUMNS = ("antecedent", "consequent", "basket_count", "support", "confidence", "lift")
@@ -96,9 +96,9 @@ def cross_sell_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return joined_lines(TableFolder(spark, data_dir))
+    return joined_lines(open_tables(spark, data_dir))
 
 
 def _orders(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> DataFrame:
-    products = TableFolder(spark, data_dir).read(DIM_PRODUCT.name)
+    products = open_tables(spark, data_dir).read(DIM_PRODUCT.name)
     return market_basket.type_baskets(_lines(spark, data_dir), products, by)

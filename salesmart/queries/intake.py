@@ -9,11 +9,10 @@ from salesmart.operators.cleaning import nullify
 from salesmart.operators.groups import union_all
 from salesmart.operators.profiling import frequent_values
 from salesmart.plans import gate, ledger, quality, shop_files, staging, star
-from salesmart.queries.workspace import new_store
+from salesmart.queries.workspace import new_store, open_tables
 from salesmart.runtime.scratch import scratch_path
 from salesmart.schemas import MEASURES, ORDER_FILES, ORDERS
 from salesmart.sources import order_files
-from salesmart.sources.tables import TableFolder
 
 _LOOKUP_CELLS = ("customer_id", "product_id", "country")
 
@@ -21,19 +20,19 @@ _LOOKUP_CELLS = ("customer_id", "product_id", "country")
 def read_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the archived shop files as text, each file read by its own header."""
     folder = scratch_path(spark, "order-files")
-    order_files.unpack_archive(TableFolder(spark, data_dir).read(ORDER_FILES), folder)
+    order_files.unpack_archive(open_tables(spark, data_dir).read(ORDER_FILES), folder)
     records = shop_files.read_order_folder(folder, quarantine=new_store(spark, "quarantine"))
     return records.withColumn("file_name", order_files.archived_name(F.col("file_name")))
 
 
 def order_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop file's shape, absent and extra columns, ragged records and earlier original."""
-    return shop_files.audit_files(TableFolder(spark, data_dir).read(ORDER_FILES))
+    return shop_files.audit_files(open_tables(spark, data_dir).read(ORDER_FILES))
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dated order line once, with its cells read as values but not yet rounded."""
-    raw = TableFolder(spark, data_dir).read(ORDERS.table_name)
+    raw = open_tables(spark, data_dir).read(ORDERS.table_name)
     numbers = ("quantity", "size_kg", "unit_price", "sales_amount", "profit", "profit_margin")
     doubles = [F.col(name).cast("double") for name in numbers]
     dated = staging.clean_orders(staging.once(raw)).dropna(subset="order_date")
@@ -43,12 +42,12 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that fit the fact table, in its exact types."""
     columns = ["order_id", "order_date", "date_id", *_LOOKUP_CELLS, *MEASURES]
-    return staging.order_lines(TableFolder(spark, data_dir).read(ORDERS.table_name), columns)
+    return staging.order_lines(open_tables(spark, data_dir).read(ORDERS.table_name), columns)
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw record that a load sets aside, with the column, cell and reason."""
-    extracts = TableFolder(spark, data_dir)
+    extracts = open_tables(spark, data_dir)
     orders = staging.rejects(staging.stage_orders(extracts.read(ORDERS.table_name)), ORDERS)
     others = [staging.rejects(data.staged(extracts), data.extract) for data in star.MASTER_DATA]
     with new_store(spark, "quarantine").change() as change:
@@ -58,35 +57,35 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """What would break a constraint, per extract and reason; loads only if nothing would."""
-    return gate.strict_load(TableFolder(spark, data_dir), new_store(spark, "warehouse"))
+    return gate.strict_load(open_tables(spark, data_dir), new_store(spark, "warehouse"))
 
 
 def order_year_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming order lines per year, and those without a usable date."""
-    return quality.year_distribution(TableFolder(spark, data_dir).read(ORDERS.table_name))
+    return quality.year_distribution(open_tables(spark, data_dir).read(ORDERS.table_name))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing cells, distinct values and longest value of every column of the extracts."""
-    return quality.column_profile(TableFolder(spark, data_dir))
+    return quality.column_profile(open_tables(spark, data_dir))
 
 
 def coercion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric order cells that cleaning silently turns into null or 0."""
-    return quality.coercion_losses(TableFolder(spark, data_dir).read(ORDERS.table_name))
+    return quality.coercion_losses(open_tables(spark, data_dir).read(ORDERS.table_name))
 
 
 def distinct_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract's distinct lines, telling repeated deliveries from lines keyed in twice."""
-    return quality.distinct_lines(TableFolder(spark, data_dir).read(ORDERS.table_name))
+    return quality.distinct_lines(open_tables(spark, data_dir).read(ORDERS.table_name))
 
 
 def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and countries that would get no dimension key, with the sales at stake."""
-    return quality.lookup_misses(TableFolder(spark, data_dir))
+    return quality.lookup_misses(open_tables(spark, data_dir))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, products and countries that each hold 1% or more of the order extract."""
-    raw = TableFolder(spark, data_dir).read(ORDERS.table_name)
+    raw = open_tables(spark, data_dir).read(ORDERS.table_name)
     return frequent_values(nullify(raw, _LOOKUP_CELLS), _LOOKUP_CELLS, min_share=0.01)

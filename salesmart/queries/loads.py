@@ -9,7 +9,7 @@ from salesmart.operators.cleaning import nullify, parse_dates
 from salesmart.operators.groups import labelled, union_all
 from salesmart.operators.profiling import describe_columns
 from salesmart.plans import incremental, integrity, ledger, refresh, star, summaries
-from salesmart.queries.workspace import as_csv, new_store, working_copy
+from salesmart.queries.workspace import as_csv, new_store, open_tables, working_copy
 from salesmart.schemas import (
     CUSTOMERS,
     DIM_CUSTOMER,
@@ -20,18 +20,18 @@ from salesmart.schemas import (
     REPLICA_SALES,
     STAR,
 )
-from salesmart.sources.tables import TableFolder
+from salesmart.sources.tables import Tables
 
 
 def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a warehouse and its replica from CSV extracts; rows per table and sales per year."""
-    extracts = as_csv(TableFolder(spark, data_dir))
+    extracts = as_csv(open_tables(spark, data_dir))
     return refresh.run_etl(extracts, new_store(spark, "warehouse"), new_store(spark, "replica"))
 
 
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the five typed tables, fill them with the given ones, and describe their columns."""
-    source, warehouse = TableFolder(spark, data_dir), new_store(spark, "warehouse")
+    source, warehouse = open_tables(spark, data_dir), new_store(spark, "warehouse")
     refresh.create_warehouse(warehouse)
     refresh.append_keyed_rows(warehouse, {table.name: source.read(table.name) for table in STAR})
     stored = warehouse.snapshot()
@@ -42,17 +42,17 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension of a full refresh: each id's latest record, keyed in load order."""
-    return _build_dimension(TableFolder(spark, data_dir), star.CUSTOMER_DATA)
+    return _build_dimension(open_tables(spark, data_dir), star.CUSTOMER_DATA)
 
 
 def build_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension of a full refresh, with typed prices and decoded names."""
-    return _build_dimension(TableFolder(spark, data_dir), star.PRODUCT_DATA)
+    return _build_dimension(open_tables(spark, data_dir), star.PRODUCT_DATA)
 
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension: one row for each day on which an order was placed."""
-    orders = parse_dates(TableFolder(spark, data_dir).read(ORDERS.table_name), "order_date")
+    orders = parse_dates(open_tables(spark, data_dir).read(ORDERS.table_name), "order_date")
     with new_store(spark, "warehouse").change() as change:
         return change.replace(DIM_DATE.name, star.dim_date(orders))
 
@@ -60,20 +60,20 @@ def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of a full refresh. A line whose lookup fails stays, with a null key."""
     warehouse = new_store(spark, "warehouse")
-    refresh.refresh_warehouse(TableFolder(spark, data_dir), warehouse)
+    refresh.refresh_warehouse(open_tables(spark, data_dir), warehouse)
     return warehouse.snapshot().read(FACT_SALES.name)
 
 
 def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customers merged with the extract, each marked inserted, updated or unchanged."""
-    source = TableFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     warehouse = working_copy(source, [DIM_CUSTOMER])
     return incremental.upsert_dimension(source, warehouse, star.CUSTOMER_DATA)
 
 
 def upsert_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored products merged with the new price list, next to their former prices."""
-    source = TableFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     warehouse = working_copy(source, [DIM_PRODUCT])
     merged = incremental.upsert_dimension(source, warehouse, star.PRODUCT_DATA)
     old_price = F.col("unit_price").alias("old_unit_price")
@@ -84,7 +84,7 @@ def upsert_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the new extracts have been added to the stored warehouse."""
-    source = TableFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     warehouse = working_copy(source, STAR)
     incremental.load_increment(source, warehouse)
     return warehouse.snapshot().read(FACT_SALES.name)
@@ -92,21 +92,21 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every successive state of each customer, with its period of validity."""
-    raw = TableFolder(spark, data_dir).read(CUSTOMERS.table_name)
+    raw = open_tables(spark, data_dir).read(CUSTOMERS.table_name)
     with new_store(spark, "history").change() as change:
         return change.replace("customer_history", incremental.customer_history(raw))
 
 
 def restate_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly sales before and after the new and late order lines are added."""
-    source, store = TableFolder(spark, data_dir), new_store(spark, "summary")
+    source, store = open_tables(spark, data_dir), new_store(spark, "summary")
     summaries.summarize_months(source, store)
     return summaries.restate_months(source.read(ORDERS.table_name), store)
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values that repeat in the warehouse, the replica or the extracts' distinct records."""
-    source = TableFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     keys = [(table.name, key) for table in STAR for key in integrity.unique_columns(table)]
     keys.append((REPLICA_SALES, FACT_SALES.key))
     tables = {name: source.read(name) for name, _ in keys}
@@ -119,14 +119,14 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys in the fact table or its replica that point to no dimension row."""
-    source = TableFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     return union_all(
         labelled(integrity.orphan_keys(source.read(name), source), table_name=name)
         for name in (FACT_SALES.name, REPLICA_SALES)
     )
 
 
-def _build_dimension(extracts: TableFolder, data: star.MasterData) -> DataFrame:
+def _build_dimension(extracts: Tables, data: star.MasterData) -> DataFrame:
     with new_store(extracts.spark, "warehouse").change() as change:
         ledger.quarantine(change, refresh.write_dimension(change, data, extracts))
     return change.read(data.table.name)

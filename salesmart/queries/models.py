@@ -10,8 +10,7 @@ from salesmart.plans import classification, regression
 from salesmart.plans.classification import TypeModel
 from salesmart.plans.features import ModelLines, is_regression_row, is_tree_row, usable_keys
 from salesmart.plans.regression import SalesModel
-from salesmart.queries.workspace import new_store
-from salesmart.sources.tables import TableFolder
+from salesmart.queries.workspace import new_store, open_tables
 from salesmart.vocabulary import COFFEE_CLASSES
 
 
@@ -38,18 +37,18 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regression rows, repeatably split into exactly 80% to train and 20% to test."""
-    keys = usable_keys(TableFolder(spark, data_dir), is_regression_row())
+    keys = usable_keys(open_tables(spark, data_dir), is_regression_row())
     return regression.with_split(keys).select("sale_id", "split_name")
 
 
 def split_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree rows, split 80 to 20 with each coffee type keeping its share."""
-    return classification.with_split(usable_keys(TableFolder(spark, data_dir), is_tree_row()))
+    return classification.with_split(usable_keys(open_tables(spark, data_dir), is_tree_row()))
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree rows in five unshuffled folds that each keep the shares of the coffee types."""
-    return classification.with_folds(usable_keys(TableFolder(spark, data_dir), is_tree_row()))
+    return classification.with_folds(usable_keys(open_tables(spark, data_dir), is_tree_row()))
 
 
 def coffee_type_classification(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,4 +140,4 @@ def regression_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> ModelLines:
-    return ModelLines.from_warehouse(TableFolder(spark, data_dir))
+    return ModelLines.from_warehouse(open_tables(spark, data_dir))

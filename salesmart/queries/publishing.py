@@ -6,28 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import mining
 from salesmart.plans.results import DOCUMENT_SCHEMA
-from salesmart.queries.workspace import as_csv, new_store
+from salesmart.queries.workspace import as_csv, new_store, open_tables
 from salesmart.runtime.scratch import scratch_path
 from salesmart.sources.documents import read_json, write_json
-from salesmart.sources.tables import TableFolder
 
 
 def run_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric table of all four analyses of the stored warehouse."""
     published = new_store(spark, "published")
-    return mining.run_mining(TableFolder(spark, data_dir), published, _document_path(spark))
+    return mining.run_mining(open_tables(spark, data_dir), published, _document_path(spark))
 
 
 def results_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four analyses as one nested row, read back from the JSON file."""
     path = _document_path(spark)
-    write_json(mining.results_document(TableFolder(spark, data_dir)), path)
+    write_json(mining.results_document(open_tables(spark, data_dir)), path)
     return read_json(spark, path, DOCUMENT_SCHEMA)
 
 
 def raw_to_mining_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a warehouse from CSV extracts, mine it, and give the headline figures."""
-    extracts = as_csv(TableFolder(spark, data_dir))
+    extracts = as_csv(open_tables(spark, data_dir))
     warehouse, published = new_store(spark, "warehouse"), new_store(spark, "published")
     replica = new_store(spark, "replica")
     return mining.load_and_mine(extracts, warehouse, published, _document_path(spark), replica)

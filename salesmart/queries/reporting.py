@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import profiling
 from salesmart.plans import customers, reports, summaries, view
-from salesmart.queries.workspace import new_store
+from salesmart.queries.workspace import new_store, open_tables
 from salesmart.schemas import EXTRACTS, FACT_SALES, STAR
-from salesmart.sources.tables import TableFolder, read_query
+from salesmart.sources.tables import read_query
 
 WEEKDAY_SALES = """
     SELECT d.cal_year, d.weekday_name, d.is_weekend,
@@ -25,54 +25,54 @@ WEEKDAY_SALES = """
 
 def sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's order lines and sales per year."""
-    return reports.sales_by_year(TableFolder(spark, data_dir)).orderBy("cal_year")
+    return reports.sales_by_year(open_tables(spark, data_dir)).orderBy("cal_year")
 
 
 def sales_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star joined into one wide table of order lines."""
-    return view.sales_view(TableFolder(spark, data_dir))
+    return view.sales_view(open_tables(spark, data_dir))
 
 
 def view_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the lines and sales that each dimension join keeps out of the mining."""
-    return view.attrition(TableFolder(spark, data_dir))
+    return view.attrition(open_tables(spark, data_dir))
 
 
 def weekday_sales_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by year and weekday, asked as SQL text over the named warehouse tables."""
-    return read_query(TableFolder(spark, data_dir), [table.name for table in STAR], WEEKDAY_SALES)
+    return read_query(open_tables(spark, data_dir), [table.name for table in STAR], WEEKDAY_SALES)
 
 
 def calendar_location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, profit and buyers at every level of the calendar and location hierarchies."""
-    return reports.calendar_location_rollup(TableFolder(spark, data_dir))
+    return reports.calendar_location_rollup(open_tables(spark, data_dir))
 
 
 def product_mix_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity, sales, profit and margin by every combination of type, roast and size."""
-    return reports.product_mix_cube(TableFolder(spark, data_dir))
+    return reports.product_mix_cube(open_tables(spark, data_dir))
 
 
 def top_customers_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten biggest customers of each year and shipping country."""
-    return reports.top_customers_by_location(TableFolder(spark, data_dir))
+    return reports.top_customers_by_location(open_tables(spark, data_dir))
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customers and orders per month, year and overall, from stored monthly sketches."""
     store = new_store(spark, "sketches")
-    summaries.sketch_months(TableFolder(spark, data_dir), store)
+    summaries.sketch_months(open_tables(spark, data_dir), store)
     return summaries.distinct_buyers(store.snapshot())
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of customer spending, with and without a loyalty card."""
-    return customers.spend_quantiles(customers.account_spending(TableFolder(spark, data_dir)))
+    return customers.spend_quantiles(customers.account_spending(open_tables(spark, data_dir)))
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns of the three extracts, the five warehouse tables and the sales view."""
-    source = TableFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     names = [*[extract.table_name for extract in EXTRACTS], *[table.name for table in STAR]]
     tables = {name: source.read(name) for name in names}
     return profiling.table_counts({**tables, "sales_view": view.sales_view(source)})
@@ -80,10 +80,10 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that the mining sees, per year."""
-    return profiling.value_counts(view.sales_view(TableFolder(spark, data_dir)), "cal_year")
+    return profiling.value_counts(view.sales_view(open_tables(spark, data_dir)), "cal_year")
 
 
 def fact_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls in each column of the fact table: failed lookups and unreadable measures."""
-    described = profiling.describe_columns(TableFolder(spark, data_dir).read(FACT_SALES.name))
+    described = profiling.describe_columns(open_tables(spark, data_dir).read(FACT_SALES.name))
     return described.select("column_name", "total_rows", "null_rows")

@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.operators.scaling import fit_scales, standardize
 from salesmart.plans import customers, segmentation, staging
 from salesmart.plans.segmentation import POINT, SCALES_TABLE, Z_SCORES, Segmentation
-from salesmart.queries.workspace import new_store
+from salesmart.queries.workspace import new_store, open_tables
 from salesmart.schemas import ORDERS
-from salesmart.sources.tables import TableFolder
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's spending, number of order lines, mean line and loyalty code."""
-    features = customers.customer_features(customers.account_spending(TableFolder(spark, data_dir)))
+    features = customers.customer_features(customers.account_spending(open_tables(spark, data_dir)))
     return features.select("customer_id", *Z_SCORES)
 
 
@@ -67,10 +66,10 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who changes segment under the saved model once the new order lines are counted."""
     buyers, models = _buyers(spark, data_dir), new_store(spark, "models")
     Segmentation.fit(buyers).save(models)
-    raw = TableFolder(spark, data_dir).read(ORDERS.table_name)
+    raw = open_tables(spark, data_dir).read(ORDERS.table_name)
     new_lines = staging.order_lines(raw, ["customer_id", "order_id", "sales_amount"])
     return segmentation.migration(Segmentation.load(models.snapshot()), buyers, new_lines)
 
 
 def _buyers(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> DataFrame:
-    return segmentation.clusterable(customers.account_spending(TableFolder(spark, data_dir)), by)
+    return segmentation.clusterable(customers.account_spending(open_tables(spark, data_dir)), by)

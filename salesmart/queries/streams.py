@@ -1,4 +1,4 @@
-"""The streaming jobs, backfilled from stored tables. Each returns its table after the last batch."""
+"""The streaming jobs, backfilled from stored tables. Each returns its final table."""
 
 from __future__ import annotations
 
@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.plans.features import ModelLines
 from salesmart.plans.regression import SalesModel
-from salesmart.queries.workspace import new_store
+from salesmart.queries.workspace import new_store, open_tables
 from salesmart.schemas import CUSTOMERS, FACT_SALES, ORDER_FILES, ORDERS
 from salesmart.sources.order_files import archived_name
 from salesmart.sources.parquet_store import Snapshot
-from salesmart.sources.tables import TableFolder
+from salesmart.sources.tables import Tables
 from salesmart.streaming import customers, orders, sales
 from salesmart.streaming.feeds import Replay, replay
 from salesmart.streaming.runner import StreamSink
@@ -23,32 +23,32 @@ from salesmart.streaming.runner import StreamSink
 
 def stream_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed order lines of every file that arrives in a drop folder."""
-    output = _backfill(TableFolder(spark, data_dir), [ORDER_FILES], orders.load_order_files)
+    output = _backfill(open_tables(spark, data_dir), [ORDER_FILES], orders.load_order_files)
     return output.read(orders.FILE_LINES).withColumn("file_name", archived_name(F.col("file_name")))
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving order line once, with its keys from the stored dimensions."""
-    source = TableFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     job = partial(orders.load_facts, warehouse=source)
     return _backfill(source, [ORDERS.table_name], job).read(orders.STREAMED_SALES)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and sales per order day, with late arrivals shown apart."""
-    output = _backfill(TableFolder(spark, data_dir), [ORDERS.table_name], orders.track_daily_sales)
+    output = _backfill(open_tables(spark, data_dir), [ORDERS.table_name], orders.track_daily_sales)
     return orders.DAILY_SALES.read(output)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad dates, bad amounts, missing ids and unlisted countries per day of arrival."""
-    output = _backfill(TableFolder(spark, data_dir), [ORDERS.table_name], orders.monitor_quality)
+    output = _backfill(open_tables(spark, data_dir), [ORDERS.table_name], orders.monitor_quality)
     return orders.FEED_QUALITY.read(output)
 
 
 def stream_sales_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving order line's amount next to what the saved sales model expects."""
-    source, models = TableFolder(spark, data_dir), new_store(spark, "models")
+    source, models = open_tables(spark, data_dir), new_store(spark, "models")
     SalesModel.fit(ModelLines.from_warehouse(source)).save(models)
     job = partial(orders.score_sales, warehouse=source, model=SalesModel.load(models.snapshot()))
     return _backfill(source, [ORDERS.table_name], job).read(orders.SCORED_LINES)
@@ -56,14 +56,14 @@ def stream_sales_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's latest record, from changes that come out of order."""
-    source = TableFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     output = _backfill(source, [CUSTOMERS.table_name], customers.upsert_customers)
     return customers.CURRENT_CUSTOMERS.read(output)
 
 
 def stream_late_customer_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each line of a new customer, whether their record came first, in time or not at all."""
-    source = TableFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     job = partial(customers.match_late_customers, warehouse=source)
     output = _backfill(source, [ORDERS.table_name, CUSTOMERS.table_name], job)
     return customers.final_matches(output)
@@ -71,20 +71,20 @@ def stream_late_customer_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's running spend, line count and value label as facts are appended."""
-    source = TableFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     job = partial(sales.track_customers, warehouse=source)
     return sales.customer_values(_backfill(source, [FACT_SALES.name], job))
 
 
 def stream_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that hold each pair of coffee types, as their lines and returns trickle in."""
-    source = TableFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     job = partial(sales.track_pairs, warehouse=source)
     return sales.current_pairs(_backfill(source, [FACT_SALES.name], job))
 
 
 def _backfill(
-    source: TableFolder, names: Sequence[str], job: Callable[..., StreamingQuery]
+    source: Tables, names: Sequence[str], job: Callable[..., StreamingQuery]
 ) -> Snapshot:
     sink = StreamSink(new_store(source.spark, "stream"))
     replay([Replay.of(source, name) for name in names], partial(job, sink=sink))

@@ -1,4 +1,4 @@
-"""Stores that last as long as the application."""
+"""Where queries find their input, and stores for output that last as long as the application."""
 
 from __future__ import annotations
 
@@ -10,7 +10,13 @@ from salesmart.runtime.scratch import scratch_path
 from salesmart.schemas import Table
 from salesmart.sources.extracts import CsvFolder
 from salesmart.sources.parquet_store import ParquetStore
-from salesmart.sources.tables import Tables
+from salesmart.sources.tables import TableFolder, Tables
+
+
+def open_tables(spark: SparkSession, data_dir: str) -> Tables:
+    """The current version of the store at ``data_dir``, or else its plain Parquet tables."""
+    stored = ParquetStore(spark, data_dir).snapshot()
+    return stored if stored.version else TableFolder(spark, data_dir)
 
 
 def new_store(spark: SparkSession, label: str) -> ParquetStore:

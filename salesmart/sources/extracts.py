@@ -78,7 +78,8 @@ def read_csv(
     if "received_at" not in rows.columns:
         rows = rows.withColumn("received_at", F.col("_file.file_modification_time"))
     if "line_no" not in rows.columns:
-        place = F.struct("_file.file_path", "_file.file_block_start", F.monotonically_increasing_id())
+        in_block = F.monotonically_increasing_id()
+        place = F.struct("_file.file_path", "_file.file_block_start", in_block)
         rows = surrogate_key(rows.withColumn("_in_file", place), ["_in_file"], "line_no")
     typed = rows.withColumns({name: rows[name].cast(kind) for name, kind in DELIVERY.items()})
     return project(typed, {**{name: name for name in DELIVERY}, **extract.headers})

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from salesmart.runtime import files
 from salesmart.runtime.parallel import concurrently
+from salesmart.schemas import FACT_SALES
 from salesmart.sources.tables import literal_table
 
 
@@ -155,11 +156,20 @@ class ParquetStore:
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         with self.change() as change:
-            concurrently(self.spark, *[partial(change.replace, *item) for item in tables.items()])
+            self._write_each(change.replace, tables)
 
     def append(self, tables: Mapping[str, DataFrame]) -> None:
         with self.change() as change:
-            concurrently(self.spark, *[partial(change.append, *item) for item in tables.items()])
+            self._write_each(change.append, tables)
+
+    def _write_each(
+        self, write: Callable[[str, DataFrame], DataFrame], tables: Mapping[str, DataFrame]
+    ) -> None:
+        """The facts go last, so that a fault in a dimension shows before the long write begins."""
+        lesser = [name for name in tables if name != FACT_SALES.name]
+        concurrently(self.spark, *[partial(write, name, tables[name]) for name in lesser])
+        if FACT_SALES.name in tables:
+            write(FACT_SALES.name, tables[FACT_SALES.name])
 
     def _publish(self, change: Change) -> None:
         saved = {

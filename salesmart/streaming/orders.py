@@ -99,7 +99,8 @@ def score_sales(
     def append_scores(change: Change, lines: DataFrame) -> None:
         described = join_dimensions(lines, lookups, spread_by=["line_no"], how="left")
         scored = model.score(described.withColumn("cal_month", F.month("order_date")))
-        change.append(SCORED_LINES, scored.select("line_no", "sales_amount", "predicted", "residual"))
+        figures = scored.select("line_no", "sales_amount", "predicted", "residual")
+        change.append(SCORED_LINES, figures)
 
     return _for_new_lines(raw_orders, sink, append_scores)
 
