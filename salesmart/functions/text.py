@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from salesmart.functions.lookups import constant
+
 PADDING = " \t\r\n"
 
 # What spreadsheets and data-frame exports write for an empty cell.
@@ -35,7 +37,7 @@ MISSING_TOKENS = (
 
 def null_if_missing(cell: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """The cell, or null where it is exactly one of ``tokens``."""
-    return F.when(~cell.isin(*tokens), cell)
+    return F.when(~F.array_contains(constant(tokens, "array<string>"), cell), cell)
 
 
 def strip(cell: Column) -> Column:

@@ -45,10 +45,10 @@ def load_increment(extracts: Tables, warehouse: ParquetStore) -> None:
             warehouse.spark,
             lambda: change.append(FACT_SALES.name, star.fact_rows(usable, change)),
             partial(change.append, DIM_DATE.name, new_days),
-            partial(ledger.record_loaded, change, usable),
+            partial(ledger.record_seen, change, lines),
             partial(ledger.quarantine, change, rejects),
         )
-        integrity.enforce_constraints(change, new_facts)
+        integrity.enforce_references(new_facts, change)
 
 
 def upsert_dimension(extracts: Tables, warehouse: ParquetStore, data: star.MasterData) -> DataFrame:
@@ -79,6 +79,6 @@ def _merge_dimension(change: Change, data: star.MasterData, extracts: Tables) ->
 
 def _number_new_lines(change: Change, extracts: Tables) -> DataFrame:
     raw = extracts.read(ORDERS.table_name)
-    staged = ledger.not_yet_loaded(change, raw, staging.once(staging.stage_orders(raw)))
+    staged = ledger.unseen(change, raw, staging.once(staging.stage_orders(raw)))
     first_id = next_key(change.read(FACT_SALES.name), FACT_SALES.key)
     return star.number_lines(staged, first_id)

@@ -13,8 +13,6 @@ from salesmart.runtime.scratch import materialize
 from salesmart.schemas import DIMENSIONS, FACT_SALES, STAR, Table
 from salesmart.sources.tables import Tables, literal_table
 
-_EXAMPLES = 5
-
 
 class ConstraintViolation(ValueError):
     """A load would have published repeated, missing or dangling keys."""
@@ -30,18 +28,20 @@ def orphan_keys(facts: DataFrame, warehouse: Tables) -> DataFrame:
     return check_references(facts, dimensions, FACT_SALES.key)
 
 
-def enforce_constraints(warehouse: Tables, new_facts: DataFrame) -> None:
-    """Raise unless the dimensions and ``new_facts`` have unique keys and sound foreign keys."""
-    checks = [orphan_keys(new_facts, warehouse).withColumn("problem", F.lit("points to no row"))]
+def enforce_constraints(warehouse: Tables) -> None:
+    """Raise unless all five tables have unique keys and all facts have sound foreign keys."""
+    checks = [_dangling(warehouse.read(FACT_SALES.name), warehouse)]
     for table in STAR:
-        rows = new_facts if table is FACT_SALES else warehouse.read(table.name)
         for column in unique_columns(table):
-            repeated = check_unique(rows, column, nullable=column != table.key)
+            repeated = check_unique(warehouse.read(table.name), column, column != table.key)
             problem = f"does not identify one row of {table.name}"
             checks.append(labelled(repeated, column_name=column, problem=problem))
-    sentence = F.format_string("%s %s %s", "column_name", "key_value", "problem")
-    if found := union_all(check.select(sentence.alias("text")) for check in checks).take(_EXAMPLES):
-        raise ConstraintViolation("; ".join(row.text for row in found))
+    _raise_for_any(union_all(checks))
+
+
+def enforce_references(new_facts: DataFrame, warehouse: Tables) -> None:
+    """Raise unless the foreign keys of ``new_facts`` are sound. Stored rows are not judged."""
+    _raise_for_any(_dangling(new_facts, warehouse))
 
 
 def audit_unique_keys(
@@ -63,3 +63,18 @@ def audit_unique_keys(
         versions = count_versions(tables[table], column, own.select("key_value"))
         findings.append(labelled(versions, table_name=table, column_name=column))
     return union_all(findings)
+
+
+def _dangling(facts: DataFrame, warehouse: Tables) -> DataFrame:
+    orphans = orphan_keys(facts, warehouse).select("column_name", F.col("key_value").cast("string"))
+    return labelled(orphans, problem="points to no row")
+
+
+def _raise_for_any(violations: DataFrame) -> None:
+    found = violations.groupBy("column_name", "problem").agg(F.min("key_value"), F.count("*"))
+    complaints = [
+        f"{column} {example} {problem} ({count} in all)"
+        for column, problem, example, count in found.collect()
+    ]
+    if complaints:
+        raise ConstraintViolation("; ".join(sorted(complaints)))

@@ -1,4 +1,4 @@
-"""What a store remembers about its loads: the order lines it took and the records it refused.
+"""What a store remembers about its loads: the order lines it saw and the records it refused.
 
 Both tables are published in the same version as the rows they account for, so a load can be
 repeated or restarted at any point without taking anything twice.
@@ -12,24 +12,24 @@ from pyspark.sql import functions as F
 from salesmart.schemas import DELIVERY
 from salesmart.sources.parquet_store import Change, Snapshot
 
-LOADED_LINES = "loaded_lines"
+SEEN_LINES = "seen_lines"
 REJECTED_ROWS = "rejected_rows"
 
 
-def not_yet_loaded(store: Snapshot, raw_orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ``lines``, which were made from ``raw_orders``, that the store has not taken before.
+def unseen(store: Snapshot, delivery: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``lines``, which were made from ``delivery``, that the store has not seen before.
 
     Only the part of the ledger within the delivery's range of line numbers is read.
     """
-    if LOADED_LINES not in store:
+    if SEEN_LINES not in store:
         return lines
-    first, last = raw_orders.agg(F.min("line_no"), F.max("line_no")).first()
-    loaded = store.read(LOADED_LINES).where(F.col("line_no").between(F.lit(first), F.lit(last)))
-    return lines.join(loaded, list(DELIVERY), "left_anti")
+    first, last = delivery.agg(F.min("line_no"), F.max("line_no")).first()
+    seen = store.read(SEEN_LINES).where(F.col("line_no").between(F.lit(first), F.lit(last)))
+    return lines.join(seen, list(DELIVERY), "left_anti")
 
 
-def record_loaded(change: Change, lines: DataFrame) -> None:
-    change.append(LOADED_LINES, lines.select(*DELIVERY).sortWithinPartitions("line_no"))
+def record_seen(change: Change, lines: DataFrame) -> None:
+    change.append(SEEN_LINES, lines.select(*DELIVERY).sortWithinPartitions("line_no"))
 
 
 def quarantine(change: Change, rejects: DataFrame) -> None:

@@ -29,14 +29,12 @@ def read_order_folder(folder: str, quarantine: ParquetStore) -> DataFrame:
 
 
 def aligned_records(records: DataFrame) -> DataFrame:
-    fitting = records.where(F.col("surplus_fields") <= 0)
-    return fitting.select("file_name", "record_no", *ORDERS.cells)
+    return records.where(F.isnull("overlong")).drop("overlong")
 
 
 def overlong_records(records: DataFrame) -> DataFrame:
-    overlong = records.where(F.col("surplus_fields") > 0)
-    reason = F.lit(TOO_MANY_FIELDS).alias("reason")
-    return overlong.select("file_name", "record_no", reason, "record")
+    reason, record = F.lit(TOO_MANY_FIELDS).alias("reason"), F.col("overlong").alias("record")
+    return records.dropna(subset="overlong").select("file_name", "record_no", reason, record)
 
 
 def audit_files(archive: DataFrame) -> DataFrame:

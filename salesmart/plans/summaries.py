@@ -44,11 +44,11 @@ def restate_months(raw_orders: DataFrame, store: ParquetStore) -> DataFrame:
         "sales_amount",
     )
     with store.change() as change:
-        new_lines = materialize(ledger.not_yet_loaded(change, raw_orders, lines), "new-lines")
+        new_lines = materialize(ledger.unseen(change, raw_orders, lines), "new-lines")
         concurrently(
             store.spark,
             lambda: MONTHLY_SALES.add(change, _monthly_totals(new_lines)),
-            lambda: ledger.record_loaded(change, new_lines),
+            lambda: ledger.record_seen(change, new_lines),
         )
 
     stored = MONTHLY_SALES.read(before).toDF(*_MONTH, "stored_rows", "stored_sales")

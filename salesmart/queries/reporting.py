@@ -12,7 +12,7 @@ from salesmart.sources.tables import read_query
 
 WEEKDAY_SALES = """
     SELECT d.cal_year, d.weekday_name, d.is_weekend,
-           size(collect_set(f.date_id)) * 1L AS trading_days,
+           count(DISTINCT f.date_id) AS trading_days,
            count(*) AS total_rows,
            count(DISTINCT f.order_id) AS order_count,
            CAST(sum(f.sales_amount) AS DECIMAL(20, 2)) AS total_sales,

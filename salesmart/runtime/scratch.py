@@ -40,13 +40,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(df: DataFrame, label: str, session: SparkSession | None = None) -> DataFrame:
-    """Compute ``df`` once into a scratch table and return that table, read in ``session``.
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once into a scratch table and return that table.
 
     This cuts the lineage and outlives any executor. Unlike a cache or a checkpoint, the table
     also gives later steps column pruning, filter pushdown and a true size for choosing joins.
     """
-    spark = session or df.sparkSession
+    spark = df.sparkSession
     path = scratch_path(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -1,4 +1,4 @@
-"""Size checks that choose between a single-machine shortcut and the distributed way."""
+"""Size checks that choose between the plan for a small input and the one for a large input."""
 
 from __future__ import annotations
 
@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 # A calendar or a price list is worth broadcasting even where automatic broadcasts are off.
 TINY_BYTES = 32 << 10
 
+# Spark gives a scan task at least 4 MiB of a file, which is several seconds of cell parsing.
+_BYTES_PER_CORE = 2 << 20
+_WORTH_SPREADING = 512 << 10
+
 
 def is_small(df: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
@@ -15,10 +19,22 @@ def is_small(df: DataFrame) -> bool:
     side after joins and filters, so materialize a derived table before asking about it.
     """
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= max(limit, TINY_BYTES)
+    return _estimated_bytes(df) <= max(limit, TINY_BYTES)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a modest table over the cores before it is written, so that its readers get them all.
+
+    A large table makes enough files as it is, and is not shuffled.
+    """
+    enough = df.sparkSession.sparkContext.defaultParallelism * _BYTES_PER_CORE
+    return df.hint("rebalance") if _WORTH_SPREADING < _estimated_bytes(df) < enough else df
 
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that a shuffle spreads its rows over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

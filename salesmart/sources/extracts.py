@@ -12,6 +12,7 @@ from salesmart.functions.csv_text import fields
 from salesmart.operators.cleaning import project, trim_headers
 from salesmart.operators.keys import surrogate_key
 from salesmart.runtime.parallel import concurrently
+from salesmart.runtime.sizes import spread
 from salesmart.schemas import DELIVERY, EXTRACTS, Extract
 from salesmart.sources.tables import Tables
 
@@ -87,7 +88,7 @@ def read_csv(
 
 def write_csv(raw: DataFrame, path: str, extract: Extract) -> None:
     """Write a raw table so that :func:`read_csv` gives every cell back as it was."""
-    raw.withColumnsRenamed(dict(extract.headers)).write.csv(
+    spread(raw).withColumnsRenamed(dict(extract.headers)).write.csv(
         path,
         quoteAll=True,
         ignoreLeadingWhiteSpace=False,

@@ -49,8 +49,8 @@ def watch_folder(
 def read_records(listing: DataFrame) -> DataFrame:
     """The data records of the listed files, with the twelve order cells as they were written.
 
-    Also gives ``file_name``, ``record_no``, the ``record`` itself, and ``surplus_fields``: how many
-    more fields it has than its header. A cell that the header or the record lacks is null.
+    Also gives ``file_name``, ``record_no`` and, as ``overlong``, the text of a record that has more
+    fields than its header. A cell that the header or the record lacks is null.
     """
     records = split_records(listing.where(~F.col("is_large")))
     if large := [row.path for row in listing.where("is_large").select("path").collect()]:
@@ -59,8 +59,7 @@ def read_records(listing: DataFrame) -> DataFrame:
     return records.withColumn("values", csv_text.fields(F.col("record"))).select(
         "file_name",
         "record_no",
-        "record",
-        (F.size(values) - header["width"]).alias("surplus_fields"),
+        F.when(F.size(values) > header["width"], F.col("record")).alias("overlong"),
         *[F.get(values, header["places"][n]).alias(cell) for n, cell in enumerate(ORDERS.cells)],
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.runtime import files
 from salesmart.runtime.scratch import scratch_path
+from salesmart.runtime.sizes import spread
 from salesmart.schemas import ORDER_FILES, SCHEMAS
 from salesmart.sources import order_files
 from salesmart.sources.tables import Tables
@@ -43,7 +44,8 @@ class Replay:
         spark = tables.spark
         waiting, arrived = scratch_path(spark, "waiting"), scratch_path(spark, "arrived")
         files.make_folder(spark, arrived)
-        dealt = tables.read(name).withColumn("delivery", (F.rand(0) * DELIVERIES).cast("int"))
+        delivery = (F.rand(0) * DELIVERIES).cast("int")
+        dealt = spread(tables.read(name).withColumn("delivery", delivery))
         if name == ORDER_FILES:
             order_files.unpack_archive(dealt, waiting, F.format_string("delivery=%d", "delivery"))
             return cls(order_files.watch_folder(spark, arrived), waiting, arrived)

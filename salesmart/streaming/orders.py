@@ -22,6 +22,7 @@ from salesmart.plans.features import all_filled
 from salesmart.plans.regression import SalesModel
 from salesmart.runtime.parallel import concurrently
 from salesmart.runtime.scratch import materialize
+from salesmart.runtime.session import session_settings
 from salesmart.schemas import DIM_CUSTOMER, DIM_PRODUCT, MEASURES, ORDERS
 from salesmart.sources import order_files
 from salesmart.sources.parquet_store import Change
@@ -125,7 +126,9 @@ def monitor_quality(raw_orders: DataFrame, sink: StreamSink) -> StreamingQuery:
             F.count_if(~F.greatest(*faults)).alias("sound_rows"),
         )
     )
-    return sink.start(counts, FEED_QUALITY.upsert, output_mode="update")
+    # A query keeps the partitions it first started with, and commits each one in every batch.
+    with session_settings(raw_orders.sparkSession, {"spark.sql.shuffle.partitions": "4"}):
+        return sink.start(counts, FEED_QUALITY.upsert, output_mode="update")
 
 
 def _for_new_lines(
@@ -134,13 +137,12 @@ def _for_new_lines(
     """Pass on the accepted lines that no earlier batch had, and quarantine the refused ones."""
 
     def apply_batch(change: Change, staged: DataFrame) -> None:
-        distinct = staging.once(staging.usable(staged))
-        lines = materialize(ledger.not_yet_loaded(change, staged, distinct), "new-lines")
+        lines = materialize(ledger.unseen(change, staged, staging.once(staged)), "new-lines")
         concurrently(
             change.spark,
-            lambda: apply_lines(change, lines),
-            lambda: ledger.record_loaded(change, lines),
-            lambda: ledger.quarantine(change, staging.rejects(staged, ORDERS)),
+            lambda: apply_lines(change, staging.usable(lines)),
+            lambda: ledger.record_seen(change, lines),
+            lambda: change.append(ledger.REJECTED_ROWS, staging.rejects(lines, ORDERS)),
         )
 
     return sink.start(staging.stage_orders(raw_orders), apply_batch)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmart.runtime.scratch import materialize, scratch_scope
+from salesmart.runtime.scratch import scratch_scope
 from salesmart.sources.parquet_store import Change, ParquetStore
 
 
@@ -38,14 +38,16 @@ class StreamSink:
 
         def handle(batch: DataFrame, number: int) -> None:
             query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with scratch_scope(store.spark):
+            try:
                 # Also for a repeated batch, since reading it is what advances the query's state.
-                rows = materialize(batch, "batch", session=store.spark)
+                batch.persist().count()
                 if store.snapshot().progress.get(query_id, -1) >= number:
                     return
-                with store.change() as change:
-                    apply_batch(change, rows)
+                with scratch_scope(store.spark), store.change() as change:
+                    apply_batch(change, batch)
                     change.progress[query_id] = number
+            finally:
+                batch.unpersist()
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.operators import baskets
-from salesmart.operators.groups import union_all
 from salesmart.plans import customers
 from salesmart.plans.market_basket import type_baskets
 from salesmart.plans.view import joined_lines
+from salesmart.runtime.parallel import concurrently
 from salesmart.runtime.scratch import materialize, settle
 from salesmart.schemas import DIM_PRODUCT, FACT_SALES
 from salesmart.sources.parquet_store import Change, Snapshot
@@ -22,8 +22,10 @@ from salesmart.sources.tables import Overlay, Tables
 from salesmart.sources.updates import KeyedTable
 from salesmart.streaming.runner import StreamSink
 
+_ORDER_TYPE = ("order_id", "coffee_type")
+
 CUSTOMER_TOTALS = KeyedTable("customer_totals", ("customer_id",))
-NET_QUANTITIES = KeyedTable("net_quantities", ("order_id", "coffee_type"))
+NET_QUANTITIES = KeyedTable("net_quantities", _ORDER_TYPE)
 TYPE_PAIRS = KeyedTable("type_pairs", ("item_a", "item_b"))
 
 
@@ -54,22 +56,15 @@ def track_pairs(facts: DataFrame, warehouse: Tables, sink: StreamSink) -> Stream
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
         lines = joined_lines(Overlay(warehouse, {FACT_SALES.name: batch}))
-        added = (
-            lines.dropna(subset=NET_QUANTITIES.key)
-            .groupBy(*NET_QUANTITIES.key)
-            .agg(F.sum("quantity").alias("quantity"))
+        quantities = _before_and_after(change, lines)
+        changed = quantities.where("after != before").selectExpr(*_ORDER_TYPE, "after AS quantity")
+        signed = quantities.selectExpr("*", "stack(2, -1, before, 1, after) AS (orders, quantity)")
+        tally = type_baskets(signed, warehouse.read(DIM_PRODUCT.name), by=["orders"])
+        concurrently(
+            change.spark,
+            lambda: NET_QUANTITIES.upsert(change, changed),
+            lambda: TYPE_PAIRS.add(change, settle(baskets.pair_counts(tally), "pair-moves")),
         )
-        added = materialize(added, "quantities")
-
-        def tally_now(sign: int) -> DataFrame:
-            touched = NET_QUANTITIES.read(change, matching=added.select("order_id"))
-            orders = type_baskets(touched, warehouse.read(DIM_PRODUCT.name))
-            return orders.withColumn("orders", F.lit(sign))
-
-        taken_back = [tally_now(-1)] if NET_QUANTITIES.name in change else []
-        NET_QUANTITIES.add(change, added)
-        moves = baskets.pair_counts(union_all([*taken_back, tally_now(1)]))
-        TYPE_PAIRS.add(change, settle(moves, "pair-moves"))
 
     return sink.start(facts, apply_batch)
 
@@ -78,3 +73,22 @@ def current_pairs(store: Snapshot) -> DataFrame:
     """The pairs of coffee types that share at least one order."""
     pairs = TYPE_PAIRS.read(store).where(F.col("basket_count") > 0)
     return pairs.withColumnsRenamed({"item_a": "type_a", "item_b": "type_b"})
+
+
+def _before_and_after(store: Snapshot, lines: DataFrame) -> DataFrame:
+    """The net quantity of each type in the orders that ``lines`` touch, without and with them."""
+    added = (
+        lines.dropna(subset=[*_ORDER_TYPE, "quantity"])
+        .groupBy(*_ORDER_TYPE)
+        .agg(F.lit(0).cast("long").alias("before"), F.sum("quantity").alias("after"))
+    )
+    added = materialize(added, "added")
+    if NET_QUANTITIES.name not in store:
+        return added
+    stored = NET_QUANTITIES.read(store, matching=added.select("order_id"))
+    merged = (
+        added.union(stored.select(*_ORDER_TYPE, "quantity", "quantity"))
+        .groupBy(*_ORDER_TYPE)
+        .agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+    )
+    return materialize(merged, "quantities")

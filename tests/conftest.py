@@ -9,11 +9,11 @@ import pytest
 from salesmart.queries.catalog import all_queries
 from salesmart.queries.expected import expand
 from salesmart.runtime import sizes
-from salesmart.runtime.session import start_session
+from salesmart.runtime.session import session_settings, start_session
 from salesmart.schemas import SCHEMAS
 from salesmart.sources.parquet_store import ParquetStore
 from tests.support import odd_rows
-from tests.support.frames import duckdb_over, settings, write_tables
+from tests.support.frames import duckdb_over, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # The tests run thousands of tiny jobs, which the optimizing compiler only slows down.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
@@ -82,5 +84,5 @@ def as_if_large(spark, monkeypatch):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, changed):
+    with session_settings(spark, changed):
         yield

@@ -90,10 +90,10 @@ def test_strict_load_writes_nothing_unless_all_is_sound(store, extracts):
 
 
 def test_broken_keys_are_named(spark, odd_dir):
-    warehouse = TableFolder(spark, odd_dir)
-    with pytest.raises(integrity.ConstraintViolation, match="date_id 19990101 points to no row"):
-        facts = warehouse.read("fact_sales").where("date_id = 19990101")
-        integrity.enforce_constraints(warehouse, facts)
+    with pytest.raises(integrity.ConstraintViolation) as raised:
+        integrity.enforce_constraints(TableFolder(spark, odd_dir))
+    raised.match("date_id 19990101 points to no row")
+    raised.match("customer_id TWIN does not identify one row of dim_customer")
 
 
 def test_restating_the_same_lines_again_changes_nothing(spark, store, sample_dir, extracts):

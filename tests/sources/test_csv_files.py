@@ -8,11 +8,12 @@ from pyspark.errors import PySparkException
 
 from salesmart.operators.cleaning import nullify
 from salesmart.plans import shop_files
+from salesmart.runtime.session import session_settings
 from salesmart.schemas import EXTRACTS, PRODUCTS
 from salesmart.sources import order_files
 from salesmart.sources.extracts import CsvFolder, read_csv
 from salesmart.sources.tables import TableFolder
-from tests.support.frames import assert_same_rows, rows, settings
+from tests.support.frames import assert_same_rows, rows
 
 HEADER = "\ufeff Size ,Product ID,Coffee Type,Roast Type,Unit Price,Price per 100g,Profit,Note\r\n"
 
@@ -61,7 +62,7 @@ def test_a_large_file_read_in_blocks_equals_the_file_read_whole(spark, tmp_path)
         return [row[1:] for row in rows(found, "record_no", "file_name", "email", "order_id")]
 
     whole = records()
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
         assert records(whole_file_bytes=100) == whole
     assert len(whole) == 400
 

@@ -1,6 +1,9 @@
+import json
+
 import pytest
 
 from salesmart import cli
+from salesmart.plans import mining
 from salesmart.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from tests.support.frames import rows
 from tests.support.records import customer, order, product
@@ -30,6 +33,20 @@ def test_a_refreshed_warehouse_answers_queries_and_sql(spark, extracts, tmp_path
     assert "Arabica" in capsys.readouterr().out
 
 
+def test_a_run_stopped_in_mining_resumes_without_loading(spark, extracts, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    places = [str(tmp_path / name) for name in ("dw", "published", "results.json")]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(mining, "results_document", stop)
+        cli.main(["refresh-and-mine", extracts, *places])
+
+    monkeypatch.setattr(mining, "run_etl", stop)
+    cli.main(["refresh-and-mine", extracts, *places])
+    assert json.loads((tmp_path / "results.json").read_text())["association"]["total_orders"] == 2
+
+
 def test_strict_refresh_fails_with_the_reason(spark, extracts, tmp_path):
     with pytest.raises(SystemExit, match="1 orders out_of_range"):
         cli.main(["strict-refresh", extracts, str(tmp_path / "dw")])
