@@ -7,7 +7,7 @@ from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DataType, DecimalType
 
 from salesmart.functions.text import padded
 from salesmart.schemas import MONEY_TOTAL
@@ -19,7 +19,7 @@ EXACT = DecimalType(38, 20)
 _NUMBER = padded(r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?")
 
 # Nearly every number is of this form, which a cast reads as it stands.
-_EVERYDAY = padded(r"-?\d++\.?\d{0,20}+")
+_EVERYDAY = padded(r"-?\d{1,18}+(?!\d)\.?\d{0,20}+")
 
 # The part of any other number that a cast may see: a zero without its exponent, an exponent
 # without the digits that would take minutes to apply, and a fraction cut at the scale of EXACT so
@@ -27,15 +27,15 @@ _EVERYDAY = padded(r"-?\d++\.?\d{0,20}+")
 _CASTABLE = r"[+-]?(?:[0.]++(?=[eE])|[\d.]++[eE][+-]?0*\d{1,4}|\d*+\.\d{0,20}|\d++)"
 
 
-def to_number(cell: Column, ignoring: str = "") -> Column:
-    """The cell's exact value, or null if it is no number once ``ignoring`` is removed.
+def to_number(cell: Column, ignoring: str = "", kind: DataType = EXACT) -> Column:
+    """The cell's value, or null if it is no number once ``ignoring`` is removed.
 
-    A number is ASCII digits with an optional sign, point and exponent. ``inf``, ``nan`` and
-    ``1d``, which a cast to double lets through, are not.
+    A number is ASCII digits with an optional sign, point and exponent, and is below 1e18 in
+    magnitude. ``inf``, ``nan`` and ``1d``, which a cast to double lets through, are not numbers.
     """
     text = F.replace(cell, F.lit(ignoring)) if ignoring else cell
-    unusual = F.when(text.rlike(_NUMBER), F.regexp_extract(text, _CASTABLE, 0))
-    return F.when(text.rlike(_EVERYDAY), text).otherwise(unusual).try_cast(EXACT)
+    unusual = F.when(text.rlike(_NUMBER), F.regexp_extract(text, _CASTABLE, 0)).try_cast(EXACT)
+    return F.when(text.rlike(_EVERYDAY), text.try_cast(kind)).otherwise(unusual.cast(kind))
 
 
 def percent_to_ratio(value: Column) -> Column:

@@ -6,10 +6,11 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from salesmart.functions.dates import DATE_FORMATS, to_day
 from salesmart.functions.lookups import translate_code
-from salesmart.functions.numbers import percent_to_ratio, to_number
+from salesmart.functions.numbers import EXACT, percent_to_ratio, to_number
 from salesmart.functions.text import MISSING_TOKENS, null_if_missing
 
 
@@ -35,14 +36,15 @@ def parse_dates(df: DataFrame, column: str, formats: Sequence[str] = DATE_FORMAT
     return df.withColumn(column, to_day(df[column], formats))
 
 
-def coerce_numeric(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Read columns as exact numbers; anything else becomes null."""
-    return df.withColumns({name: to_number(df[name]) for name in columns})
+def coerce_numeric(df: DataFrame, columns: Iterable[str], kind: DataType = EXACT) -> DataFrame:
+    """Read columns as exact numbers or as doubles; anything else becomes null."""
+    return df.withColumns({name: to_number(df[name], kind=kind) for name in columns})
 
 
-def parse_amount(df: DataFrame, column: str, default: int = 0) -> DataFrame:
+def parse_amount(df: DataFrame, column: str, default: int = 0, kind: DataType = EXACT) -> DataFrame:
     """Read a column as numbers that may have thousands separators."""
-    return df.withColumn(column, F.coalesce(to_number(df[column], ignoring=","), F.lit(default)))
+    amount = to_number(df[column], ignoring=",", kind=kind)
+    return df.withColumn(column, F.coalesce(amount, F.lit(default)))
 
 
 def parse_percent(df: DataFrame, column: str, default: int = 0) -> DataFrame:

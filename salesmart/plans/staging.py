@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType
 
 from salesmart.functions.dates import date_key
+from salesmart.functions.numbers import EXACT
 from salesmart.functions.text import MISSING_TOKENS, null_if_missing
 from salesmart.operators import cleaning
 from salesmart.operators.conform import REFUSAL, Fault, accepted, conform, refused
@@ -35,6 +36,7 @@ MISSING_ID = "missing_id"
 NOT_A_NUMBER = "not_a_number"
 
 PRODUCT_NUMBERS = ("size_kg", "unit_price", "price_per_100g", "profit")
+_PLAIN_ORDER_NUMBERS = ("quantity", "size_kg", "unit_price", "sales_amount")
 
 # The cells as they were delivered. Staging keeps them for refused records only.
 _DELIVERED = "delivered"
@@ -47,14 +49,14 @@ _CUSTOMER_TYPES = {name: DIM_CUSTOMER.types[name] for name in CUSTOMERS.cells}
 _PRODUCT_TYPES = {name: {**DIM_PRODUCT.types, "profit": MONEY}[name] for name in PRODUCTS.cells}
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
-    """Read order cells as dates and exact numbers. An unreadable profit or margin counts as 0."""
+def clean_orders(raw: DataFrame, number_type: DataType = EXACT) -> DataFrame:
+    """Read order cells as dates and numbers. An unreadable profit or margin counts as 0."""
     return (
         raw.transform(cleaning.nullify, ["order_id", "customer_id", "product_id", "country"])
         .transform(cleaning.nullify, ["email"], (*MISSING_TOKENS, NO_EMAIL))
         .transform(cleaning.parse_dates, "order_date")
-        .transform(cleaning.coerce_numeric, ["quantity", "size_kg", "unit_price", "sales_amount"])
-        .transform(cleaning.parse_amount, "profit")
+        .transform(cleaning.coerce_numeric, _PLAIN_ORDER_NUMBERS, number_type)
+        .transform(cleaning.parse_amount, "profit", kind=number_type)
         .transform(cleaning.parse_percent, "profit_margin")
         .transform(cleaning.normalize_ratio, "profit_margin")
     )

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from salesmart.operators.cleaning import nullify
-from salesmart.operators.groups import union_all
+from salesmart.operators.groups import computed_once, union_all
 from salesmart.operators.profiling import frequent_values
 from salesmart.plans import gate, ledger, quality, shop_files, staging, star
 from salesmart.queries.workspace import new_store, open_tables
@@ -35,8 +36,9 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = open_tables(spark, data_dir).read(ORDERS.table_name)
     numbers = ("quantity", "size_kg", "unit_price", "sales_amount", "profit", "profit_margin")
     doubles = [F.col(name).cast("double") for name in numbers]
-    dated = staging.clean_orders(staging.once(raw)).dropna(subset="order_date")
-    return dated.select("line_no", "order_id", "order_date", *_LOOKUP_CELLS, "email", *doubles)
+    cleaned = computed_once(staging.clean_orders(raw, DoubleType()), "order_date")
+    lines = cleaned.select("line_no", "order_id", "order_date", *_LOOKUP_CELLS, "email", *doubles)
+    return staging.once(lines.dropna(subset="order_date"))
 
 
 def conform_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ class KeyedTable:
         return top_rows(rows, newest_first, 1, by=self.key).drop("rank_no", _VERSION)
 
     def upsert(self, change: Change, rows: DataFrame) -> DataFrame:
-        """Write ``rows``, at most one per key; returns them as written."""
+        """Write ``rows``, in which equal keys have equal values; returns them as written."""
         if self.name in change and len(change.tables[self.name].paths) > self.max_updates:
             change.replace(self.name, _stamped(self.read(change), change.version - 1))
         return change.append(self.name, _stamped(rows, change.version)).drop(_VERSION)

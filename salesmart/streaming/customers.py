@@ -14,6 +14,7 @@ from salesmart.operators.groups import top_rows
 from salesmart.operators.joins import join_dimensions
 from salesmart.plans import ledger, staging
 from salesmart.runtime.parallel import concurrently
+from salesmart.runtime.scratch import materialize
 from salesmart.schemas import CUSTOMERS, DELIVERY, DIM_CUSTOMER, RECENCY
 from salesmart.sources.parquet_store import Change, Snapshot
 from salesmart.sources.tables import Tables
@@ -62,7 +63,7 @@ def match_late_customers(
     events = dated.select("customer_id", *DELIVERY, F.lit(True).alias("is_order")).union(
         raw_customers.select("customer_id", *DELIVERY, F.lit(False))
     )
-    stored_ids = {"customer_id": warehouse.read(DIM_CUSTOMER.name).select("customer_id").distinct()}
+    stored_ids = warehouse.read(DIM_CUSTOMER.name).select("customer_id").distinct()
     wait = F.unix_micros("arrived_at") - F.unix_micros("received_at")
     outcome = (
         F.when(wait.isNull(), WAITING)
@@ -72,15 +73,20 @@ def match_late_customers(
     )
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        strangers = join_dimensions(batch.distinct(), stored_ids, ["line_no"], "left_anti")
-        advanced = _note_arrivals(change, strangers.where(~F.col("is_order")))
-        lines = strangers.where("is_order").select("line_no", "customer_id", "received_at")
+        distinct = materialize(batch.distinct(), "events")
+        strangers = _first_arrivals(change, distinct).join(stored_ids, "customer_id", "left_anti")
+        strangers = materialize(strangers, "strangers")
+        news = strangers.where("is_news").drop("is_news")
+        lines = distinct.where("is_order").drop("is_order")
         if LINE_MATCHES.name in change:
-            affected = LINE_MATCHES.read(change, matching=advanced.select("customer_id"))
-            lines = lines.union(affected.select(*lines.columns)).distinct()
-        arrivals = {"customer_id": FIRST_ARRIVALS.read(change)}
-        matched = join_dimensions(lines, arrivals, spread_by=["line_no"], how="left")
-        LINE_MATCHES.upsert(change, matched.withColumn("outcome", outcome))
+            affected = LINE_MATCHES.read(change, matching=news.select("customer_id"))
+            lines = lines.union(affected.select(*lines.columns))
+        matched = join_dimensions(lines, {"customer_id": strangers.drop("is_news")}, ["line_no"])
+        concurrently(
+            change.spark,
+            lambda: FIRST_ARRIVALS.upsert(change, news),
+            lambda: LINE_MATCHES.upsert(change, matched.withColumn("outcome", outcome)),
+        )
 
     return sink.start(nullify(events, ["customer_id"]).dropna(subset="customer_id"), apply_batch)
 
@@ -96,11 +102,14 @@ def final_matches(store: Snapshot) -> DataFrame:
     )
 
 
-def _note_arrivals(change: Change, records: DataFrame) -> DataFrame:
-    """Store and return the arrivals that are a customer's first, or earlier than the stored one."""
-    earliest = records.groupBy("customer_id").agg(F.min("received_at").alias("arrived_at"))
-    if FIRST_ARRIVALS.name in change:
-        stored = FIRST_ARRIVALS.read(change).withColumnRenamed("arrived_at", "stored_at")
-        is_news = F.col("stored_at").isNull() | (F.col("arrived_at") < F.col("stored_at"))
-        earliest = earliest.join(stored, "customer_id", "left").where(is_news).drop("stored_at")
-    return FIRST_ARRIVALS.upsert(change, earliest)
+def _first_arrivals(store: Snapshot, events: DataFrame) -> DataFrame:
+    """When each customer in ``events`` first arrived, if at all, and whether that ``is_news``."""
+    arrival = F.when(~F.col("is_order"), F.col("received_at"))
+    offered = events.groupBy("customer_id").agg(F.min(arrival).alias("offered_at"))
+    if FIRST_ARRIVALS.name in store:
+        both = offered.join(FIRST_ARRIVALS.read(store), "customer_id", "left")
+    else:
+        both = offered.withColumn("arrived_at", F.lit(None))
+    earliest = F.least("arrived_at", "offered_at")
+    is_news = ~earliest.eqNullSafe(F.col("arrived_at"))
+    return both.select("customer_id", earliest.alias("arrived_at"), is_news.alias("is_news"))

@@ -43,8 +43,9 @@ def load_order_files(listing: DataFrame, sink: StreamSink) -> StreamingQuery:
     columns = ["file_name", "order_id", "order_date", "customer_id", "product_id", "country"]
 
     def apply_batch(change: Change, arrived: DataFrame) -> None:
-        records = materialize(order_files.read_records(arrived), "records")
-        staged = materialize(staging.stage_orders(shop_files.aligned_records(records)), "staged")
+        texts = materialize(arrived, "files")
+        records = materialize(staging.stage_orders(order_files.read_records(texts)), "records")
+        staged = shop_files.aligned_records(records)
         refused = staging.rejects(staged, ORDERS, identity=["file_name", "record_no"])
         rejects = union_all([refused, shop_files.overlong_records(records)])
         concurrently(
@@ -136,8 +137,9 @@ def _for_new_lines(
 ) -> StreamingQuery:
     """Pass on the accepted lines that no earlier batch had, and quarantine the refused ones."""
 
-    def apply_batch(change: Change, staged: DataFrame) -> None:
-        lines = materialize(ledger.unseen(change, staged, staging.once(staged)), "new-lines")
+    def apply_batch(change: Change, batch: DataFrame) -> None:
+        staged = staging.once(staging.stage_orders(batch))
+        lines = materialize(ledger.unseen(change, batch, staged), "new-lines")
         concurrently(
             change.spark,
             lambda: apply_lines(change, staging.usable(lines)),
@@ -145,4 +147,4 @@ def _for_new_lines(
             lambda: change.append(ledger.REJECTED_ROWS, staging.rejects(lines, ORDERS)),
         )
 
-    return sink.start(staging.stage_orders(raw_orders), apply_batch)
+    return sink.start(raw_orders, apply_batch)

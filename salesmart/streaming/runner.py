@@ -38,16 +38,13 @@ class StreamSink:
 
         def handle(batch: DataFrame, number: int) -> None:
             query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            try:
-                # Also for a repeated batch, since reading it is what advances the query's state.
-                batch.persist().count()
-                if store.snapshot().progress.get(query_id, -1) >= number:
-                    return
-                with scratch_scope(store.spark), store.change() as change:
-                    apply_batch(change, batch)
-                    change.progress[query_id] = number
-            finally:
-                batch.unpersist()
+            if store.snapshot().progress.get(query_id, -1) >= number:
+                # Reading the batch is what advances the state of a query that has one.
+                batch.count()
+                return
+            with scratch_scope(store.spark), store.change() as change:
+                apply_batch(change, batch)
+                change.progress[query_id] = number
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
