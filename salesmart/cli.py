@@ -8,8 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import gate, incremental, mining, replication, reports
-from salesmart.plans.refresh import run_etl
+from salesmart.plans import jobs
+from salesmart.plans.loading import gate, incremental, replication
+from salesmart.plans.reporting import reports
 from salesmart.queries.catalog import all_queries
 from salesmart.queries.workspace import open_tables
 from salesmart.runtime.session import start_session
@@ -18,7 +19,7 @@ from salesmart.sources.database import Database
 from salesmart.sources.extracts import CsvFolder
 from salesmart.sources.order_files import watch_folder
 from salesmart.sources.parquet_store import ParquetStore
-from salesmart.sources.tables import Store, read_query
+from salesmart.sources.tables import Store, Tables, read_query
 from salesmart.streaming.orders import load_order_files
 from salesmart.streaming.runner import StreamSink
 
@@ -27,6 +28,7 @@ _A_STORE = "a folder, or 'jdbc' for the database in the spark.salesmart.jdbc.* s
 _ARGUMENT_HELP = {
     "extracts": "folder with orders.csv, customers.csv and products.csv",
     "warehouse": "folder of the warehouse",
+    "source": f"the warehouse to read: {_A_STORE}",
     "replica": f"second store: {_A_STORE}",
     "published": f"where the metric table goes: {_A_STORE}",
     "document": "path of the JSON result document",
@@ -44,7 +46,7 @@ def refresh(
 ) -> DataFrame:
     """Rebuild the warehouse from CSV extracts, setting aside the records that do not fit."""
     second = _store(spark, replica) if replica else None
-    return run_etl(CsvFolder(spark, extracts), ParquetStore(spark, warehouse), second)
+    return jobs.run_etl(CsvFolder(spark, extracts), ParquetStore(spark, warehouse), second)
 
 
 def strict_refresh(spark: SparkSession, extracts: str, warehouse: str) -> DataFrame:
@@ -63,16 +65,16 @@ def increment(spark: SparkSession, extracts: str, warehouse: str) -> DataFrame:
     return reports.load_report(store.snapshot())
 
 
-def replicate(spark: SparkSession, warehouse: str, replica: str) -> DataFrame:
+def replicate(spark: SparkSession, source: str, replica: str) -> DataFrame:
     """Make a second store equal to the warehouse."""
     second = _store(spark, replica)
-    replication.replicate(open_tables(spark, warehouse), second)
+    replication.replicate(_tables(spark, source), second)
     return reports.table_summary(second.snapshot())
 
 
-def mine(spark: SparkSession, warehouse: str, published: str, document: str) -> DataFrame:
+def mine(spark: SparkSession, source: str, published: str, document: str) -> DataFrame:
     """Run the four analyses and publish the metric table and the JSON document."""
-    metrics = mining.run_mining(open_tables(spark, warehouse), _store(spark, published), document)
+    metrics = jobs.run_mining(_tables(spark, source), _store(spark, published), document)
     return metrics.drop("detail")
 
 
@@ -87,7 +89,7 @@ def refresh_and_mine(
     """Go from CSV extracts to published results; a restart does not load the same files again."""
     stores = ParquetStore(spark, warehouse), _store(spark, published)
     second = _store(spark, replica) if replica else None
-    return mining.load_and_mine(CsvFolder(spark, extracts), *stores, document, second)
+    return jobs.load_and_mine(CsvFolder(spark, extracts), *stores, document, second)
 
 
 def watch(spark: SparkSession, folder: str, store: str, interval: str | None = None) -> None:
@@ -96,9 +98,9 @@ def watch(spark: SparkSession, folder: str, store: str, interval: str | None = N
     load_order_files(watch_folder(spark, folder), sink).awaitTermination()
 
 
-def sql(spark: SparkSession, warehouse: str, text: str) -> DataFrame:
+def sql(spark: SparkSession, source: str, text: str) -> DataFrame:
     """Answer a query over the five warehouse tables."""
-    return read_query(open_tables(spark, warehouse), [table.name for table in STAR], text)
+    return read_query(_tables(spark, source), [table.name for table in STAR], text)
 
 
 def query(spark: SparkSession, name: str, tables: str) -> DataFrame:
@@ -146,6 +148,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _tables(spark: SparkSession, place: str) -> Tables:
+    return _store(spark, place).snapshot() if place == "jdbc" else open_tables(spark, place)
+
+
 def _store(spark: SparkSession, place: str) -> Store:
     if place != "jdbc":
         return ParquetStore(spark, place)

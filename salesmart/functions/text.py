@@ -1,4 +1,4 @@
-"""Expressions over raw text cells."""
+"""Expressions over raw text cells and missing values."""
 
 from __future__ import annotations
 
@@ -40,6 +40,10 @@ def null_if_missing(cell: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Col
     return F.when(~F.array_contains(constant(tokens, "array<string>"), cell), cell)
 
 
+def all_filled(columns: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+
+
 def strip(cell: Column) -> Column:
     """The cell without the spaces, tabs and line breaks around it."""
     return F.btrim(cell, F.lit(PADDING))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, VarcharType
 
-from salesmart.operators.groups import computed_once
+from salesmart.operators.frames import computed_once
 
 # A struct of ``column_name`` and ``reason``; null for a row that fits.
 REFUSAL = "refusal"

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.groups import union_all
+from salesmart.operators.frames import union_all
 from salesmart.runtime.sizes import is_small
 
 

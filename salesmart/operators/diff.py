@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.groups import computed_once
+from salesmart.operators.frames import computed_once
 
 
 def compare_copy(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:

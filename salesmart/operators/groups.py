@@ -1,9 +1,8 @@
-"""Small helpers for combining tables and for working with groups of rows."""
+"""Giving rows what belongs to their group: parameters, overall figures and ranks."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,22 +41,3 @@ def top_rows(
         return best.withColumn("rank_no", (F.monotonically_increasing_id() + 1).cast("int"))
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order_by))
     return df.withColumn("rank_no", rank).where(F.col("rank_no") <= n)
-
-
-def computed_once(df: DataFrame, column: str) -> DataFrame:
-    """Keep later filters on a costly column from computing it again.
-
-    Spark pushes a filter down to the scan, with a copy of every expression that leads to the
-    column for each time it is mentioned. It cannot push one through a generator.
-    """
-    return df.withColumn(column, F.explode(F.array(column)))
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
-def labelled(df: DataFrame, **labels: str) -> DataFrame:
-    """Put constant columns in front, to tell the parts of a union apart."""
-    return df.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")

@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.frames import literal_table
 from salesmart.runtime.sizes import is_small, shuffle_width
-from salesmart.sources.tables import literal_table
 
 JoinKey = str | tuple[str, ...]
 

@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.lookups import constant, translate_code
-from salesmart.operators.groups import union_all
+from salesmart.operators.frames import literal_table, union_all
 from salesmart.operators.joins import join_dimensions
 from salesmart.operators.keys import surrogate_key
 from salesmart.runtime.scratch import FEW_ROWS, materialize
-from salesmart.sources.tables import literal_table
 
 # Up to this many codes are searched inside an expression; more are joined as a table.
 _INLINE_CODES = 256

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from salesmart.operators import cleaning
 from salesmart.operators.conform import OUT_OF_RANGE, REFUSAL, TOO_LONG, refused
 from salesmart.operators.constraints import check_unique
-from salesmart.operators.groups import labelled, union_all
-from salesmart.plans import staging
-from salesmart.plans.refresh import refresh_warehouse
+from salesmart.operators.frames import labelled, literal_table, union_all
+from salesmart.plans.loading import staging
+from salesmart.plans.loading.refresh import refresh_warehouse
 from salesmart.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from salesmart.sources.parquet_store import ParquetStore
-from salesmart.sources.tables import Tables, literal_table
+from salesmart.sources.tables import Tables
 
 CONFLICTING_ID = "conflicting_id"
 

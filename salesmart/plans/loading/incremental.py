@@ -8,11 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.groups import union_all
+from salesmart.operators.frames import union_all
 from salesmart.operators.history import versions
 from salesmart.operators.keys import next_key
 from salesmart.operators.merge import upsert_changes
-from salesmart.plans import integrity, ledger, staging, star
+from salesmart.plans.loading import integrity, ledger, staging, star
 from salesmart.runtime.parallel import concurrently
 from salesmart.runtime.scratch import materialize
 from salesmart.schemas import CUSTOMERS, DIM_DATE, FACT_SALES, ORDERS

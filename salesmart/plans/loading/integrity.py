@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.constraints import check_references, check_unique, count_versions
-from salesmart.operators.groups import labelled, union_all
+from salesmart.operators.frames import labelled, literal_table, union_all
 from salesmart.runtime.scratch import materialize
 from salesmart.schemas import DIMENSIONS, FACT_SALES, STAR, Table
-from salesmart.sources.tables import Tables, literal_table
+from salesmart.sources.tables import Tables
 
 
 class ConstraintViolation(ValueError):

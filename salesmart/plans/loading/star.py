@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import dates
 from salesmart.operators.conform import REFUSAL
+from salesmart.operators.frames import literal_table
 from salesmart.operators.joins import join_dimensions, key_lookup
 from salesmart.operators.keys import surrogate_key
 from salesmart.operators.merge import FIRST_SEEN, latest_records
-from salesmart.plans import staging
+from salesmart.plans.loading import staging
 from salesmart.schemas import (
     CUSTOMERS,
     DIM_CUSTOMER,
@@ -26,7 +27,7 @@ from salesmart.schemas import (
     Extract,
     Table,
 )
-from salesmart.sources.tables import Tables, literal_table
+from salesmart.sources.tables import Tables
 from salesmart.vocabulary import LOCATIONS
 
 # The dimensions whose key an order line has to look up. The date key is computed instead.

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from salesmart.operators.encoding import Codebook, encode_fixed
-from salesmart.plans.view import joined_lines
+from salesmart.functions.text import all_filled
+from salesmart.operators.mining.encoding import Codebook, encode_fixed
+from salesmart.plans.reporting.view import joined_lines
 from salesmart.runtime.scratch import materialize
 from salesmart.sources.tables import Tables
 from salesmart.vocabulary import COFFEE_CLASSES, NO_LOYALTY_CARD
@@ -109,9 +108,5 @@ def is_regression_row() -> Column:
     return all_filled([*_SHARED_INPUTS, SALES_LABEL])
 
 
-def all_filled(columns: Sequence[str]) -> Column:
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
-
-
 def _with_class(lines: DataFrame) -> DataFrame:
     return encode_fixed(lines, "coffee_type", COFFEE_CLASSES, TREE_LABEL)

@@ -10,11 +10,11 @@ from salesmart.functions.lookups import translate_code
 from salesmart.functions.numbers import to_number, total
 from salesmart.functions.text import null_if_missing
 from salesmart.operators.cleaning import nullify
-from salesmart.operators.groups import labelled, union_all
+from salesmart.operators.frames import labelled, literal_table, union_all
 from salesmart.operators.profiling import cell_counts, text_profile
-from salesmart.plans import staging, star
+from salesmart.plans.loading import staging, star
 from salesmart.schemas import EXTRACTS, ORDERS
-from salesmart.sources.tables import Tables, literal_table
+from salesmart.sources.tables import Tables
 
 # The numeric order cells, each with the character that cleaning removes before reading it.
 _IGNORED_IN_NUMBERS = {

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_label
 from salesmart.functions.numbers import total
-from salesmart.plans import ledger, staging
-from salesmart.plans.view import facts_with
+from salesmart.plans.loading import ledger, staging
+from salesmart.plans.reporting.view import facts_with
 from salesmart.runtime.parallel import concurrently
 from salesmart.runtime.scratch import materialize
 from salesmart.schemas import DELIVERY, DIM_DATE

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import baskets
-from salesmart.plans import market_basket
-from salesmart.plans.market_basket import basket_tally
-from salesmart.plans.view import joined_lines
+from salesmart.operators.mining import baskets
+from salesmart.plans.mining import market_basket
+from salesmart.plans.mining.market_basket import basket_tally
+from salesmart.plans.reporting.view import joined_lines
 from salesmart.queries.workspace import open_tables
 from salesmart.schemas import DIM_PRODUCT
 from salesmart.vocabulary import COFFEE_CLASSES

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from salesmart.operators.cleaning import nullify
-from salesmart.operators.groups import computed_once, union_all
+from salesmart.operators.frames import computed_once, union_all
 from salesmart.operators.profiling import frequent_values
-from salesmart.plans import gate, ledger, quality, shop_files, staging, star
+from salesmart.plans.loading import gate, ledger, shop_files, staging, star
+from salesmart.plans.reporting import quality
 from salesmart.queries.workspace import new_store, open_tables
 from salesmart.runtime.scratch import scratch_path
 from salesmart.schemas import MEASURES, ORDER_FILES, ORDERS

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.cleaning import nullify, parse_dates
-from salesmart.operators.groups import labelled, union_all
+from salesmart.operators.frames import labelled, union_all
 from salesmart.operators.profiling import describe_columns
-from salesmart.plans import incremental, integrity, ledger, refresh, star, summaries
+from salesmart.plans import jobs
+from salesmart.plans.loading import incremental, integrity, ledger, refresh, star
+from salesmart.plans.reporting import summaries
 from salesmart.queries.workspace import as_csv, new_store, open_tables, working_copy
 from salesmart.schemas import (
     CUSTOMERS,
@@ -26,7 +28,7 @@ from salesmart.sources.tables import Tables
 def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a warehouse and its replica from CSV extracts; rows per table and sales per year."""
     extracts = as_csv(open_tables(spark, data_dir))
-    return refresh.run_etl(extracts, new_store(spark, "warehouse"), new_store(spark, "replica"))
+    return jobs.run_etl(extracts, new_store(spark, "warehouse"), new_store(spark, "replica"))
 
 
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

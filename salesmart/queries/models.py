@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.tree import feature_importances
-from salesmart.plans import classification, regression
-from salesmart.plans.classification import TypeModel
-from salesmart.plans.features import ModelLines, is_regression_row, is_tree_row, usable_keys
-from salesmart.plans.regression import SalesModel
+from salesmart.operators.mining.tree import feature_importances
+from salesmart.plans.mining import classification, regression
+from salesmart.plans.mining.classification import TypeModel
+from salesmart.plans.mining.features import ModelLines, is_regression_row, is_tree_row, usable_keys
+from salesmart.plans.mining.regression import SalesModel
 from salesmart.queries.workspace import new_store, open_tables
 from salesmart.vocabulary import COFFEE_CLASSES
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import mining
-from salesmart.plans.results import DOCUMENT_SCHEMA
+from salesmart.plans import jobs
+from salesmart.plans.mining import analyses
+from salesmart.plans.mining.results import DOCUMENT_SCHEMA
 from salesmart.queries.workspace import as_csv, new_store, open_tables
 from salesmart.runtime.scratch import scratch_path
 from salesmart.sources.documents import read_json, write_json
@@ -14,13 +15,13 @@ from salesmart.sources.documents import read_json, write_json
 def run_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric table of all four analyses of the stored warehouse."""
     published = new_store(spark, "published")
-    return mining.run_mining(open_tables(spark, data_dir), published, _document_path(spark))
+    return jobs.run_mining(open_tables(spark, data_dir), published, _document_path(spark))
 
 
 def results_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four analyses as one nested row, read back from the JSON file."""
     path = _document_path(spark)
-    write_json(mining.results_document(open_tables(spark, data_dir)), path)
+    write_json(analyses.results_document(open_tables(spark, data_dir)), path)
     return read_json(spark, path, DOCUMENT_SCHEMA)
 
 
@@ -29,7 +30,7 @@ def raw_to_mining_results(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts = as_csv(open_tables(spark, data_dir))
     warehouse, published = new_store(spark, "warehouse"), new_store(spark, "published")
     replica = new_store(spark, "replica")
-    return mining.load_and_mine(extracts, warehouse, published, _document_path(spark), replica)
+    return jobs.load_and_mine(extracts, warehouse, published, _document_path(spark), replica)
 
 
 def _document_path(spark: SparkSession) -> str:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import profiling
-from salesmart.plans import customers, reports, summaries, view
+from salesmart.plans.mining import customers
+from salesmart.plans.reporting import reports, summaries, view
 from salesmart.queries.workspace import new_store, open_tables
 from salesmart.schemas import EXTRACTS, FACT_SALES, STAR
 from salesmart.sources.tables import read_query

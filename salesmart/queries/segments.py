@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators.scaling import fit_scales, standardize
-from salesmart.plans import customers, segmentation, staging
-from salesmart.plans.segmentation import POINT, SCALES_TABLE, Z_SCORES, Segmentation
+from salesmart.operators.mining.scaling import fit_scales, standardize
+from salesmart.plans.loading import staging
+from salesmart.plans.mining import customers, segmentation
+from salesmart.plans.mining.segmentation import POINT, SCALES_TABLE, Z_SCORES, Segmentation
 from salesmart.queries.workspace import new_store, open_tables
 from salesmart.schemas import ORDERS
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmart.plans.features import ModelLines
-from salesmart.plans.regression import SalesModel
+from salesmart.plans.mining.features import ModelLines
+from salesmart.plans.mining.regression import SalesModel
 from salesmart.queries.workspace import new_store, open_tables
 from salesmart.schemas import CUSTOMERS, FACT_SALES, ORDER_FILES, ORDERS
 from salesmart.sources.order_files import archived_name

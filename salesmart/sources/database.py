@@ -8,8 +8,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
+from salesmart.operators.frames import literal_table
 from salesmart.schemas import STAR
-from salesmart.sources.tables import literal_table
 
 _SETTINGS_PREFIX = "spark.salesmart.jdbc."
 _ROWS_PER_CALL = "10000"
@@ -39,11 +39,14 @@ class Database:
         return cls(spark, options) if options else None
 
     @classmethod
-    def embedded(cls, spark: SparkSession) -> Database:
-        """A new in-memory Derby database. Only this process sees it, so it suits local mode."""
+    def embedded(cls, spark: SparkSession, name: str) -> Database:
+        """An in-memory Derby database in this process, which executors elsewhere cannot reach."""
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise RuntimeError(f"on a cluster, name a database in {_SETTINGS_PREFIX}url")
         system = spark.sparkContext._jvm.java.lang.System
         system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(spark, {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"})
+        plain_name = uuid.uuid5(uuid.NAMESPACE_URL, name).hex
+        return cls(spark, {"url": f"jdbc:derby:memory:{plain_name};create=true"})
 
     def snapshot(self) -> Database:
         """A database is read live; it gives no lasting view across tables."""

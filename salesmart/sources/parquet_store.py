@@ -17,10 +17,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from salesmart.operators.frames import literal_table
 from salesmart.runtime import files
 from salesmart.runtime.parallel import concurrently
 from salesmart.schemas import FACT_SALES
-from salesmart.sources.tables import literal_table
 
 
 class ConcurrentChange(RuntimeError):

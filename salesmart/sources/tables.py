@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from typing import Any, Protocol
+from typing import Protocol
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from salesmart.schemas import SCHEMAS
 
@@ -64,15 +61,6 @@ class Overlay:
         return self.swapped[name] if name in self.swapped else self.base.read(name)
 
 
-def literal_table(
-    spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
-) -> DataFrame:
-    """A table of constants. Going through Arrow gives it a known size and needs no worker."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
 def read_query(tables: Tables, names: Iterable[str], sql: str) -> DataFrame:
     """Answer Spark SQL text in which the given tables go by their names.
 

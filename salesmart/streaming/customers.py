@@ -12,7 +12,7 @@ from salesmart.functions.dates import to_day
 from salesmart.operators.cleaning import nullify
 from salesmart.operators.groups import top_rows
 from salesmart.operators.joins import join_dimensions
-from salesmart.plans import ledger, staging
+from salesmart.plans.loading import ledger, staging
 from salesmart.runtime.parallel import concurrently
 from salesmart.runtime.scratch import materialize
 from salesmart.schemas import CUSTOMERS, DELIVERY, DIM_CUSTOMER, RECENCY

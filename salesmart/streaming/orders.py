@@ -14,12 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.dates import to_day, utc_day
 from salesmart.functions.numbers import to_number, total_or_zero
+from salesmart.functions.text import all_filled
 from salesmart.operators.cleaning import nullify
-from salesmart.operators.groups import union_all
+from salesmart.operators.frames import union_all
 from salesmart.operators.joins import join_dimensions, key_lookup
-from salesmart.plans import ledger, shop_files, staging, star
-from salesmart.plans.features import all_filled
-from salesmart.plans.regression import SalesModel
+from salesmart.plans.loading import ledger, shop_files, staging, star
+from salesmart.plans.mining.regression import SalesModel
 from salesmart.runtime.parallel import concurrently
 from salesmart.runtime.scratch import materialize
 from salesmart.runtime.session import session_settings

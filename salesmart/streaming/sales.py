@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmart.operators import baskets
-from salesmart.plans import customers
-from salesmart.plans.market_basket import type_baskets
-from salesmart.plans.view import joined_lines
+from salesmart.operators.mining import baskets
+from salesmart.plans.mining import customers
+from salesmart.plans.mining.market_basket import type_baskets
+from salesmart.plans.reporting.view import joined_lines
 from salesmart.runtime.parallel import concurrently
 from salesmart.runtime.scratch import materialize, settle
 from salesmart.schemas import DIM_PRODUCT, FACT_SALES

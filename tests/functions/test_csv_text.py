@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from salesmart.functions import csv_text
-from salesmart.sources.tables import literal_table
+from salesmart.operators.frames import literal_table
 
 
 def parse(spark, texts):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import DATE_FORMATS, to_day, utc_day
-from salesmart.sources.tables import literal_table
+from salesmart.operators.frames import literal_table
 
 
 def read(spark, cells, formats=DATE_FORMATS):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import at_least, mean_amount, to_number, wide
-from salesmart.sources.tables import literal_table
+from salesmart.operators.frames import literal_table
 
 NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 

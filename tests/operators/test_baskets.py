@@ -4,10 +4,10 @@ from itertools import combinations
 
 import pytest
 
-from salesmart.operators import baskets
-from salesmart.operators.itemsets import association_rules, frequent_itemsets
-from salesmart.plans.market_basket import analyse_baskets
-from salesmart.sources.tables import literal_table
+from salesmart.operators.frames import literal_table
+from salesmart.operators.mining import baskets
+from salesmart.operators.mining.itemsets import association_rules, frequent_itemsets
+from salesmart.plans.mining.market_basket import analyse_baskets
 from tests.support.frames import rows
 
 

@@ -6,8 +6,9 @@ from pyspark.sql.types import DecimalType, IntegerType, VarcharType
 
 from salesmart.operators import cleaning
 from salesmart.operators.conform import accepted, conform, refused
-from salesmart.plans import staging
-from salesmart.sources.tables import TableFolder, literal_table
+from salesmart.operators.frames import literal_table
+from salesmart.plans.loading import staging
+from salesmart.sources.tables import TableFolder
 from tests.support.frames import plan_of, rows
 
 

@@ -5,11 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators.constraints import check_references, check_unique
-from salesmart.operators.encoding import Codebook
+from salesmart.operators.frames import literal_table
 from salesmart.operators.history import versions
 from salesmart.operators.joins import join_dimensions
 from salesmart.operators.keys import surrogate_key
-from salesmart.sources.tables import literal_table
+from salesmart.operators.mining.encoding import Codebook
 from tests.support.frames import plan_of, rows, values
 
 

@@ -5,8 +5,8 @@ from itertools import count
 
 import pytest
 
-from salesmart.plans import gate, incremental, integrity, ledger, refresh, replication, star
-from salesmart.plans.summaries import restate_months, summarize_months
+from salesmart.plans.loading import gate, incremental, integrity, ledger, refresh, replication, star
+from salesmart.plans.reporting.summaries import restate_months, summarize_months
 from salesmart.schemas import FACT_SALES, STAR
 from salesmart.sources.parquet_store import ParquetStore
 from salesmart.sources.tables import TableFolder

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from salesmart.plans.features import TREE_FEATURES
+from salesmart.plans.mining.features import TREE_FEATURES
 from salesmart.vocabulary import COFFEE_CLASSES
 from tests.support import brute_force
 

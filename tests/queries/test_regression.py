@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from salesmart.plans.features import SALES_FEATURES
+from salesmart.plans.mining.features import SALES_FEATURES
 from tests.support.brute_force import least_squares, r2_rmse_mae
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from salesmart.operators.cleaning import nullify
-from salesmart.plans import shop_files
+from salesmart.plans.loading import shop_files
 from salesmart.runtime.session import session_settings
 from salesmart.schemas import EXTRACTS, PRODUCTS
 from salesmart.sources import order_files

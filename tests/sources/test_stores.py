@@ -1,13 +1,14 @@
 import pytest
 
-from salesmart.plans.replication import replicate
+from salesmart.operators.frames import literal_table
+from salesmart.plans.loading.replication import replicate
 from salesmart.runtime import files
 from salesmart.runtime.scratch import materialize, scratch_scope
 from salesmart.schemas import STAR
 from salesmart.sources.database import Database
 from salesmart.sources.documents import read_json, write_json
 from salesmart.sources.parquet_store import ConcurrentChange
-from salesmart.sources.tables import TableFolder, literal_table, read_query
+from salesmart.sources.tables import TableFolder, read_query
 from salesmart.sources.updates import KeyedTable, rewrite_rows
 from tests.support.frames import assert_same_rows, rows, values
 
@@ -59,7 +60,7 @@ def test_keyed_totals_stay_right_when_the_table_is_folded(spark, store):
 
 
 def test_database_keeps_every_value_and_a_second_copy_doubles_nothing(spark, odd_dir):
-    source, database = TableFolder(spark, odd_dir), Database.embedded(spark)
+    source, database = TableFolder(spark, odd_dir), Database.embedded(spark, "round trip")
     assert replicate(source, database) == replicate(source, database)
     for table in STAR:
         assert_same_rows(database.read(table.name).toArrow(), source.read(table.name).toArrow())

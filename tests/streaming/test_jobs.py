@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from salesmart.plans import ledger
+from salesmart.plans.loading import ledger
 from salesmart.sources.parquet_store import ParquetStore
 from salesmart.sources.tables import TableFolder
 from salesmart.streaming import customers, orders, sales

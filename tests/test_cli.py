@@ -3,7 +3,7 @@ import json
 import pytest
 
 from salesmart import cli
-from salesmart.plans import mining
+from salesmart.plans import jobs
 from salesmart.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from tests.support.frames import rows
 from tests.support.records import customer, order, product
@@ -39,10 +39,10 @@ def test_a_run_stopped_in_mining_resumes_without_loading(spark, extracts, tmp_pa
 
     places = [str(tmp_path / name) for name in ("dw", "published", "results.json")]
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(mining, "results_document", stop)
+        patch.setattr(jobs, "results_document", stop)
         cli.main(["refresh-and-mine", extracts, *places])
 
-    monkeypatch.setattr(mining, "run_etl", stop)
+    monkeypatch.setattr(jobs, "run_etl", stop)
     cli.main(["refresh-and-mine", extracts, *places])
     assert json.loads((tmp_path / "results.json").read_text())["association"]["total_orders"] == 2
 
