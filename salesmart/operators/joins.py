@@ -44,13 +44,30 @@ def join_dimensions(
     return joined
 
 
+def relevant_rows(table: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
+    """``table`` without the rows that a small, stored ``delivery`` cannot match on ``key``.
+
+    Spark cannot broadcast the side that an outer join preserves, so looking up a few rows would
+    otherwise shuffle all of a large table. Beside a large delivery the table is left whole.
+    """
+    keys = delivery.select(key)
+    if is_small(table) or not is_small(keys):
+        return table
+    return table.join(F.broadcast(keys), key, "left_semi")
+
+
 def key_lookup(
-    dimension: DataFrame, natural_key: str, key: str, attributes: Sequence[str] = ()
+    dimension: DataFrame,
+    delivery: DataFrame,
+    natural_key: str,
+    key: str,
+    attributes: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per natural key, of several the one with the smallest key, so lookups add no rows."""
-    known = dimension.where(F.col(natural_key).isNotNull())
+    """What a stored ``delivery`` can look up: per natural key, the row with the smallest key."""
+    known = dimension.select(natural_key, key, *attributes).dropna(subset=natural_key)
     described = [F.min_by(name, key).alias(name) for name in attributes]
-    return known.groupBy(natural_key).agg(F.min(key).alias(key), *described)
+    candidates = relevant_rows(known, delivery, natural_key)
+    return candidates.groupBy(natural_key).agg(F.min(key).alias(key), *described)
 
 
 def _pieces_of_hot_keys(facts: DataFrame, keys: list[list[str]]) -> list[dict[int, int]]:

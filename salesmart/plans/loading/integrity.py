@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesmart.operators.constraints import check_references, check_unique, count_versions
 from salesmart.operators.frames import labelled, literal_table, union_all
 from salesmart.runtime.scratch import materialize
-from salesmart.schemas import DIMENSIONS, FACT_SALES, STAR, Table
+from salesmart.schemas import DIMENSIONS, FACT_SALES, Table
 from salesmart.sources.tables import Tables
 
 
@@ -28,20 +28,20 @@ def orphan_keys(facts: DataFrame, warehouse: Tables) -> DataFrame:
     return check_references(facts, dimensions, FACT_SALES.key)
 
 
-def enforce_constraints(warehouse: Tables) -> None:
-    """Raise unless all five tables have unique keys and all facts have sound foreign keys."""
-    checks = [_dangling(warehouse.read(FACT_SALES.name), warehouse)]
-    for table in STAR:
+def enforce_unique_keys(warehouse: Tables, tables: Sequence[Table]) -> None:
+    """Raise if a primary key of these tables is null or repeats, or a natural key repeats."""
+    checks = []
+    for table in tables:
+        rows, problem = warehouse.read(table.name), f"does not identify one row of {table.name}"
         for column in unique_columns(table):
-            repeated = check_unique(warehouse.read(table.name), column, column != table.key)
-            problem = f"does not identify one row of {table.name}"
+            repeated = check_unique(rows, column, nullable=column != table.key)
             checks.append(labelled(repeated, column_name=column, problem=problem))
     _raise_for_any(union_all(checks))
 
 
-def enforce_references(new_facts: DataFrame, warehouse: Tables) -> None:
-    """Raise unless the foreign keys of ``new_facts`` are sound. Stored rows are not judged."""
-    _raise_for_any(_dangling(new_facts, warehouse))
+def enforce_references(facts: DataFrame, warehouse: Tables) -> None:
+    """Raise if a foreign key of ``facts`` points to no row of the warehouse's dimensions."""
+    _raise_for_any(labelled(orphan_keys(facts, warehouse), problem="points to no row"))
 
 
 def audit_unique_keys(
@@ -65,11 +65,6 @@ def audit_unique_keys(
     return union_all(findings)
 
 
-def _dangling(facts: DataFrame, warehouse: Tables) -> DataFrame:
-    orphans = orphan_keys(facts, warehouse).select("column_name", F.col("key_value").cast("string"))
-    return labelled(orphans, problem="points to no row")
-
-
 def _raise_for_any(violations: DataFrame) -> None:
     found = violations.groupBy("column_name", "problem").agg(F.min("key_value"), F.count("*"))
     complaints = [

@@ -103,8 +103,8 @@ def fact_rows(lines: DataFrame, warehouse: Tables, row_id: str = FACT_SALES.key)
     Each file is sorted by day, so that a report on a period can skip most of it.
     """
     lookups = {
-        table.natural_key: key_lookup(warehouse.read(table.name), table.natural_key, table.key)
-        for table in LOOKED_UP
+        dim.natural_key: key_lookup(warehouse.read(dim.name), lines, dim.natural_key, dim.key)
+        for dim in LOOKED_UP
     }
     keyed = join_dimensions(lines, lookups, spread_by=[row_id], how="left")
     return keyed.select(row_id, *FACT_SALES.attributes).sortWithinPartitions(DIM_DATE.key)

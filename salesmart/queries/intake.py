@@ -15,10 +15,18 @@ from salesmart.queries.workspace import new_store, open_tables
 from salesmart.runtime.scratch import scratch_path
 from salesmart.schemas import MEASURES, ORDER_FILES, ORDERS
 from salesmart.sources import order_files
+from salesmart.sources.extracts import read_csv, write_csv
 
 _LOOKUP_CELLS = ("customer_id", "product_id", "country")
 
 
+def orders_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order extract as it is read from its CSV files, with missing cells as null."""
+    path = scratch_path(spark, "orders")
+    write_csv(open_tables(spark, data_dir).read(ORDERS.table_name), path, ORDERS)
+    return nullify(read_csv(spark, path, ORDERS), ORDERS.cells)
+
+
 def read_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the archived shop files as text, each file read by its own header."""
     folder = scratch_path(spark, "order-files")

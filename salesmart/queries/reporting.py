@@ -26,7 +26,7 @@ WEEKDAY_SALES = """
 
 def sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's order lines and sales per year."""
-    return reports.sales_by_year(open_tables(spark, data_dir)).orderBy("cal_year")
+    return reports.sales_by_year(open_tables(spark, data_dir))
 
 
 def sales_view(spark: SparkSession, data_dir: str) -> DataFrame:

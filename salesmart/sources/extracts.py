@@ -88,7 +88,7 @@ def read_csv(
 
 def write_csv(raw: DataFrame, path: str, extract: Extract) -> None:
     """Write a raw table so that :func:`read_csv` gives every cell back as it was."""
-    spread(raw).withColumnsRenamed(dict(extract.headers)).write.csv(
+    spread(raw).withColumnsRenamed(dict(extract.headers)).write.option("timeZone", "UTC").csv(
         path,
         quoteAll=True,
         ignoreLeadingWhiteSpace=False,

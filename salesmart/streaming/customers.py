@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmart.functions.dates import to_day
 from salesmart.operators.cleaning import nullify
 from salesmart.operators.groups import top_rows
-from salesmart.operators.joins import join_dimensions
+from salesmart.operators.joins import join_dimensions, relevant_rows
 from salesmart.plans.loading import ledger, staging
 from salesmart.runtime.parallel import concurrently
 from salesmart.runtime.scratch import materialize
@@ -63,7 +63,7 @@ def match_late_customers(
     events = dated.select("customer_id", *DELIVERY, F.lit(True).alias("is_order")).union(
         raw_customers.select("customer_id", *DELIVERY, F.lit(False))
     )
-    stored_ids = warehouse.read(DIM_CUSTOMER.name).select("customer_id").distinct()
+    stored_ids = warehouse.read(DIM_CUSTOMER.name).select("customer_id")
     wait = F.unix_micros("arrived_at") - F.unix_micros("received_at")
     outcome = (
         F.when(wait.isNull(), WAITING)
@@ -74,7 +74,8 @@ def match_late_customers(
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
         distinct = materialize(batch.distinct(), "events")
-        strangers = _first_arrivals(change, distinct).join(stored_ids, "customer_id", "left_anti")
+        known = relevant_rows(stored_ids, distinct, "customer_id").distinct()
+        strangers = _first_arrivals(change, distinct).join(known, "customer_id", "left_anti")
         strangers = materialize(strangers, "strangers")
         news = strangers.where("is_news").drop("is_news")
         lines = distinct.where("is_order").drop("is_order")
@@ -107,7 +108,8 @@ def _first_arrivals(store: Snapshot, events: DataFrame) -> DataFrame:
     arrival = F.when(~F.col("is_order"), F.col("received_at"))
     offered = events.groupBy("customer_id").agg(F.min(arrival).alias("offered_at"))
     if FIRST_ARRIVALS.name in store:
-        both = offered.join(FIRST_ARRIVALS.read(store), "customer_id", "left")
+        stored = relevant_rows(FIRST_ARRIVALS.read(store), events, "customer_id")
+        both = offered.join(stored, "customer_id", "left")
     else:
         both = offered.withColumn("arrived_at", F.lit(None))
     earliest = F.least("arrived_at", "offered_at")

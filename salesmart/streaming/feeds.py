@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.runtime import files
 from salesmart.runtime.scratch import scratch_path
+from salesmart.runtime.session import session_settings
 from salesmart.runtime.sizes import spread
 from salesmart.schemas import ORDER_FILES, SCHEMAS
 from salesmart.sources import order_files
@@ -18,6 +19,8 @@ from salesmart.sources.tables import Tables
 
 DELIVERIES = 3
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def watch_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
@@ -63,7 +66,11 @@ class Replay:
 
 def replay(feeds: Sequence[Replay], start_job: Callable[..., StreamingQuery]) -> None:
     """Run a job over the feeds' streams, stopping after each delivery and resuming for the next."""
-    for number in range(DELIVERIES):
-        for feed in feeds:
-            feed.deliver(number)
-        start_job(*[feed.stream for feed in feeds]).awaitTermination()
+    spark = feeds[0].stream.sparkSession
+    # Spark would otherwise start a task for each file of a batch, just to look up its size.
+    cores = str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {_LISTING_TASKS: cores}):
+        for number in range(DELIVERIES):
+            for feed in feeds:
+                feed.deliver(number)
+            start_job(*[feed.stream for feed in feeds]).awaitTermination()

@@ -91,14 +91,15 @@ def score_sales(
 ) -> StreamingQuery:
     """Append each order line once, with the amount the model expects and how far it is off."""
     product_inputs = ["coffee_type", "roast_type", "size_kg", "price_per_100g"]
-    lookups = {
-        table.natural_key: key_lookup(
-            warehouse.read(table.name), table.natural_key, table.key, inputs
-        )
-        for table, inputs in ((DIM_PRODUCT, product_inputs), (DIM_CUSTOMER, ["loyalty_card"]))
-    }
+    inputs = ((DIM_PRODUCT, product_inputs), (DIM_CUSTOMER, ["loyalty_card"]))
 
     def append_scores(change: Change, lines: DataFrame) -> None:
+        lookups = {
+            dim.natural_key: key_lookup(
+                warehouse.read(dim.name), lines, dim.natural_key, dim.key, attributes
+            )
+            for dim, attributes in inputs
+        }
         described = join_dimensions(lines, lookups, spread_by=["line_no"], how="left")
         scored = model.score(described.withColumn("cal_month", F.month("order_date")))
         figures = scored.select("line_no", "sales_amount", "predicted", "residual")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from salesmart.operators.constraints import check_references, check_unique
 from salesmart.operators.frames import literal_table
 from salesmart.operators.history import versions
-from salesmart.operators.joins import join_dimensions
+from salesmart.operators.joins import join_dimensions, key_lookup
 from salesmart.operators.keys import surrogate_key
 from salesmart.operators.mining.encoding import Codebook
 from tests.support.frames import plan_of, rows, values
@@ -43,6 +43,12 @@ def test_a_dimension_is_broadcast_only_if_it_is_small(spark, skewed, dimension):
     assert "SortMergeJoin" in plan_of(join_dimensions(skewed, {"key": huge}, ["id"], "left"))
 
 
+def test_a_small_delivery_looks_up_only_its_own_keys_in_a_large_dimension(spark):
+    large = spark.range(2_000_000).selectExpr("id AS key", "id div 2 AS name", "-id AS attribute")
+    delivery = literal_table(spark, [(3,), (3,), (None,), (-1,)], "name bigint")
+    assert rows(key_lookup(large, delivery, "name", "key", ["attribute"])) == [(3, 6, -6)]
+
+
 def test_surrogate_keys_are_dense_and_in_order_across_partitions(spark, as_if_large):
     scattered = spark.range(3000).selectExpr("xxhash64(id) AS place").repartition(5)
     keyed = rows(surrogate_key(scattered, ["place"], "key", start=11), "place", "key")

@@ -89,11 +89,18 @@ def test_strict_load_writes_nothing_unless_all_is_sound(store, extracts):
     assert store.snapshot().read("fact_sales").count() == 1
 
 
-def test_broken_keys_are_named(spark, odd_dir):
-    with pytest.raises(integrity.ConstraintViolation) as raised:
-        integrity.enforce_constraints(TableFolder(spark, odd_dir))
-    raised.match("date_id 19990101 points to no row")
-    raised.match("customer_id TWIN does not identify one row of dim_customer")
+def test_repeated_natural_keys_are_named(spark, odd_dir):
+    complaint = "customer_id TWIN does not identify one row of dim_customer"
+    with pytest.raises(integrity.ConstraintViolation, match=complaint):
+        integrity.enforce_unique_keys(TableFolder(spark, odd_dir), STAR)
+
+
+def test_a_refresh_with_a_dangling_key_is_not_published(store, extracts, monkeypatch):
+    calendar = star.dim_date
+    monkeypatch.setattr(star, "dim_date", lambda lines: calendar(lines).limit(0))
+    with pytest.raises(integrity.ConstraintViolation, match="date_id 20240301 points to no row"):
+        refresh.refresh_warehouse(extracts([order(1)]), store)
+    assert store.snapshot().version == 0
 
 
 def test_restating_the_same_lines_again_changes_nothing(spark, store, sample_dir, extracts):
