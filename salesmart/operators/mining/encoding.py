@@ -29,7 +29,7 @@ def encode_fixed(df: DataFrame, column: str, values: Sequence[str], out: str) ->
 class Codebook:
     """Value-to-code lists, held as a table of ``column_name``, ``value`` and ``code``.
 
-    A column's values are numbered from 0 in code point order, and null takes the next number.
+    A column's values are numbered from 0 in code point order, with null, if it occurs, last.
     Save ``table`` with a model and pass it back in to encode new rows the same way.
     """
 
@@ -46,15 +46,15 @@ class Codebook:
         rows = [
             (name, value, code)
             for name in columns
-            for code, value in enumerate([*sorted({row[name] for row in head} - {None}), None])
+            for code, value in enumerate(sorted({row[name] for row in head}, key=_nulls_last))
         ]
         schema = "column_name string, value string, code int"
         return cls(literal_table(df.sparkSession, rows, schema))
 
     def encode(self, df: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
         """Add the code of each column in ``outputs``; null for a value that was never seen."""
-        if lists := self._short_lists:
-            codes = {out: _look_up(name, lists[name]) for name, out in outputs.items()}
+        if (lists := self._short_lists) is not None:
+            codes = {out: _look_up(name, lists.get(name, {})) for name, out in outputs.items()}
             return df.withColumns(codes)
         for column, out in outputs.items():
             listed = self.table.where(F.col("column_name") == column)
@@ -74,14 +74,17 @@ class Codebook:
         return lists
 
 
+def _nulls_last(value: str | None) -> tuple[bool, str | None]:
+    return value is None, value
+
+
 def _look_up(column: str, codes: Mapping[str | None, int]) -> Column:
     of_texts = constant({k: code for k, code in codes.items() if k is not None}, "map<string,int>")
-    return F.when(F.isnull(column), codes[None]).otherwise(F.try_element_at(of_texts, column))
+    return F.when(F.isnull(column), codes.get(None)).otherwise(F.try_element_at(of_texts, column))
 
 
 def _number_values(df: DataFrame, column: str) -> DataFrame:
-    null = literal_table(df.sparkSession, [(None,)], "value string")
-    values = null.union(df.select(column)).distinct()
+    values = df.select(F.col(column).alias("value")).distinct()
     numbered = surrogate_key(values, [F.asc_nulls_last("value")], "code", start=0)
     return numbered.select(F.lit(column).alias("column_name"), "value", F.col("code").cast("int"))
 

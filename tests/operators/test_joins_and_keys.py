@@ -75,6 +75,12 @@ def test_codes_follow_code_point_order_however_many_there_are(spark, categories)
     assert codes == {**{value: code for code, value in enumerate(known)}, "unseen": None}
 
 
+def test_null_has_no_code_unless_it_was_seen(spark):
+    table = literal_table(spark, [("a",), (None,)], "c string")
+    encoded = Codebook.fit(table.dropna(), ["c"]).encode(table, {"c": "code"})
+    assert rows(encoded) == [(None, None), ("a", 0)]
+
+
 @pytest.mark.parametrize("chance_of_change", [0.003, 0.5])
 def test_versions_of_a_key_that_spans_many_partitions(spark, as_if_large, chance_of_change):
     draw, records, state = random.Random(3), [], None
