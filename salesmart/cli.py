@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,6 +122,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, function in all_queries().items():
             print(f"{name:28} {function.__doc__.splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("salesmart").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or start_session(f"salesmart {job.__name__}")
     result = job(spark, **arguments)
     if result is None:

@@ -134,7 +134,10 @@ def _with_header(df: DataFrame, first_record: Column) -> DataFrame:
 
 
 def _split_large_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """What :func:`split_records` gives, for files that are read in blocks of lines."""
+    """What :func:`split_records` gives, for files that are read in blocks of lines.
+
+    This relies on sound quoting: after a stray quote, all lines up to the next one are one record.
+    """
     literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
     lines = spark.read.text(literal_paths, lineSep="\n").select(
         archived_name(F.col("_metadata.file_name")).alias("file_name"),

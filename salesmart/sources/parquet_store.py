@@ -8,6 +8,7 @@ version in place. Nothing is ever overwritten or deleted.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -22,6 +23,8 @@ from salesmart.runtime import files
 from salesmart.runtime.parallel import concurrently
 from salesmart.schemas import FACT_SALES
 
+_log = logging.getLogger(__name__)
+
 
 class ConcurrentChange(RuntimeError):
     """Another job published a version after this change began."""
@@ -90,6 +93,7 @@ class Change(Snapshot):
             return False
         note = files.read_text(self.spark, self._draft_note(name))
         self.tables[name] = StoredTable(**json.loads(note))
+        _log.info("%s: keeping %s from an earlier attempt", self.root, name)
         return True
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
@@ -183,3 +187,4 @@ class ParquetStore:
             files.write_text(self.spark, path, json.dumps(saved))
         except FileExistsError as error:
             raise ConcurrentChange(f"{self.root} already has version {change.version}") from error
+        _log.info("%s: published version %d", self.root, change.version)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmart.runtime.scratch import scratch_scope
 from salesmart.sources.parquet_store import Change, ParquetStore
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamSink:
@@ -39,6 +42,7 @@ class StreamSink:
         def handle(batch: DataFrame, number: int) -> None:
             query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             if store.snapshot().progress.get(query_id, -1) >= number:
+                _log.info("%s: batch %d was applied before the restart", store.root, number)
                 # Reading the batch is what advances the state of a query that has one.
                 batch.count()
                 return

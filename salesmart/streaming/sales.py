@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from salesmart.operators.joins import relevant_rows
 from salesmart.operators.mining import baskets
 from salesmart.plans.mining import customers
 from salesmart.plans.mining.market_basket import type_baskets
 from salesmart.plans.reporting.view import joined_lines
 from salesmart.runtime.parallel import concurrently
 from salesmart.runtime.scratch import materialize, settle
-from salesmart.schemas import DIM_PRODUCT, FACT_SALES
+from salesmart.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
 from salesmart.sources.parquet_store import Change, Snapshot
 from salesmart.sources.tables import Overlay, Tables
 from salesmart.sources.updates import KeyedTable
@@ -33,7 +34,7 @@ def track_customers(facts: DataFrame, warehouse: Tables, sink: StreamSink) -> St
     """Keep each customer's running spend and line count; read them with :func:`customer_values`."""
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        accounts = customers.account_spending(Overlay(warehouse, {FACT_SALES.name: batch}))
+        accounts = customers.account_spending(_with_facts(warehouse, batch))
         added = customers.add_spending(accounts.dropna(subset="customer_id"), ["customer_id"])
         CUSTOMER_TOTALS.add(change, materialize(added, "spending"))
 
@@ -55,7 +56,7 @@ def track_pairs(facts: DataFrame, warehouse: Tables, sink: StreamSink) -> Stream
     """
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        lines = joined_lines(Overlay(warehouse, {FACT_SALES.name: batch}))
+        lines = joined_lines(_with_facts(warehouse, batch))
         quantities = _before_and_after(change, lines)
         changed = quantities.where("after != before").selectExpr(*_ORDER_TYPE, "after AS quantity")
         signed = quantities.selectExpr("*", "stack(2, -1, before, 1, after) AS (orders, quantity)")
@@ -75,6 +76,12 @@ def current_pairs(store: Snapshot) -> DataFrame:
     return pairs.withColumnsRenamed({"item_a": "type_a", "item_b": "type_b"})
 
 
+def _with_facts(warehouse: Tables, batch: DataFrame) -> Tables:
+    """The warehouse as if the batch were all its facts."""
+    buyers = relevant_rows(warehouse.read(DIM_CUSTOMER.name), batch, DIM_CUSTOMER.key)
+    return Overlay(warehouse, {FACT_SALES.name: batch, DIM_CUSTOMER.name: buyers})
+
+
 def _before_and_after(store: Snapshot, lines: DataFrame) -> DataFrame:
     """The net quantity of each type in the orders that ``lines`` touch, without and with them."""
     added = (
