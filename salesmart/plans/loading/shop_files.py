@@ -10,7 +10,7 @@ from salesmart.operators.cleaning import nullify
 from salesmart.operators.joins import join_dimensions
 from salesmart.runtime.scratch import materialize
 from salesmart.schemas import ORDERS
-from salesmart.sources import order_files
+from salesmart.sources import csv_records, order_files
 from salesmart.sources.parquet_store import ParquetStore
 
 REJECTED_RECORDS = "rejected_records"
@@ -46,7 +46,7 @@ def audit_files(archive: DataFrame) -> DataFrame:
     expected = F.lit(list(ORDERS.headers.values()))
     parsed = archive.withColumns(
         {
-            "names": F.coalesce(order_files.header_names(csv_text.first_record(text)), F.array()),
+            "names": F.coalesce(csv_records.header_names(csv_text.first_record(text)), F.array()),
             "widths": F.transform(csv_text.records(text), lambda r: F.size(csv_text.fields(r))),
         }
     )

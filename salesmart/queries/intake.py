@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from salesmart.functions.text import percent_decode
 from salesmart.operators.cleaning import nullify
 from salesmart.operators.frames import computed_once, union_all
 from salesmart.operators.profiling import frequent_values
@@ -32,7 +33,7 @@ def read_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "order-files")
     order_files.unpack_archive(open_tables(spark, data_dir).read(ORDER_FILES), folder)
     records = shop_files.read_order_folder(folder, quarantine=new_store(spark, "quarantine"))
-    return records.withColumn("file_name", order_files.archived_name(F.col("file_name")))
+    return records.withColumn("file_name", percent_decode(F.col("file_name")))
 
 
 def order_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

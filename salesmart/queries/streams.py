@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from salesmart.functions.text import percent_decode
 from salesmart.plans.mining.features import ModelLines
 from salesmart.plans.mining.regression import SalesModel
 from salesmart.queries.workspace import new_store, open_tables
 from salesmart.schemas import CUSTOMERS, FACT_SALES, ORDER_FILES, ORDERS
-from salesmart.sources.order_files import archived_name
 from salesmart.sources.parquet_store import Snapshot
 from salesmart.sources.tables import Tables
 from salesmart.streaming import customers, orders, sales
@@ -24,7 +24,8 @@ from salesmart.streaming.runner import StreamSink
 def stream_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed order lines of every file that arrives in a drop folder."""
     output = _backfill(open_tables(spark, data_dir), [ORDER_FILES], orders.load_order_files)
-    return output.read(orders.FILE_LINES).withColumn("file_name", archived_name(F.col("file_name")))
+    lines = output.read(orders.FILE_LINES)
+    return lines.withColumn("file_name", percent_decode(F.col("file_name")))
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,114 @@
+"""Reading the CSV files that Spark's own source cannot: each with its own header, or very large.
+
+Spark applies one header to all files, and gives a file whose cells may hold line breaks to a
+single task. Here files are first cut into records, each with the ``path`` of its file, its
+``record_no`` from 1 and the file's ``header``. :func:`with_cells` then picks the cells out.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from salesmart.functions import csv_text
+from salesmart.functions.text import percent_decode, strip
+from salesmart.operators.joins import join_dimensions
+from salesmart.runtime.scratch import materialize
+
+_RECORDS_PER_RUN = 1000
+
+
+def split_texts(texts: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """The records of each whole ``csv_text``, with those of a long one spread over tasks."""
+    text = F.col("csv_text")
+    return (
+        _with_header(texts, csv_text.first_record(text), headers)
+        .select("path", "header", F.posexplode(csv_text.records(text)).alias("record_no", "record"))
+        .where(F.col("record_no") > 0)
+        .withColumn("record_no", F.col("record_no").cast("long"))
+        .repartition("path", F.floor(F.col("record_no") / _RECORDS_PER_RUN))
+    )
+
+
+def split_in_blocks(spark: SparkSession, paths: list[str], headers: Sequence[str]) -> DataFrame:
+    """The records of files of any size, read by many tasks; adds when the file was ``modified``.
+
+    This relies on sound quoting: after a stray quote, all lines up to the next one are one record.
+    Empty lines are left out but take a ``record_no``.
+    """
+    lines = spark.read.text(paths, lineSep="\n").select(
+        percent_decode(F.col("_metadata.file_path")).alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        "value",
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("block", "place", "value")))
+    joined = F.regexp_replace(F.array_join(in_order["value"], "\n"), r"\r\z", "").alias("record")
+    records = _number_records(lines).groupBy("path", "modified", "record_no").agg(joined)
+    records = materialize(records.where(F.col("record") != ""), "records")
+    firsts = records.groupBy("path").agg(F.min(F.struct("record_no", "record")).alias("first"))
+    layouts = _with_header(firsts, F.col("first.record"), headers).select(
+        "path", "header", F.col("first.record_no").alias("header_no")
+    )
+    return (
+        join_dimensions(records, {"path": materialize(layouts, "headers")}, ["record_no"])
+        .withColumn("record_no", F.col("record_no") - F.col("header_no"))
+        .where(F.col("record_no") > 0)
+        .drop("header_no")
+    )
+
+
+def with_cells(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn each record into its cells, one per header that it was split with, under ``names``.
+
+    A cell that the file or the record lacks is null. A record with more fields than its file's
+    header also keeps its text, as ``overlong``.
+    """
+    values, header = F.col("values"), F.col("header")
+    return records.withColumn("values", csv_text.fields(F.col("record"))).select(
+        *records.drop("header", "record").columns,
+        F.when(F.size(values) > header["width"], F.col("record")).alias("overlong"),
+        *[F.get(values, header["places"][n]).alias(name) for n, name in enumerate(names)],
+    )
+
+
+def header_names(first_record: Column) -> Column:
+    return F.transform(csv_text.fields(first_record), lambda name: strip(name))
+
+
+def _with_header(df: DataFrame, first_record: Column, headers: Sequence[str]) -> DataFrame:
+    """Add the ``header``: its ``width``, and the ``places`` of the wanted names, -1 if absent."""
+    wanted = F.lit(list(headers))
+    places = F.transform(wanted, lambda name: (F.array_position("_names", name) - 1).cast("int"))
+    header = F.struct(F.size("_names").alias("width"), places.alias("places"))
+    return df.withColumn("_names", header_names(first_record)).withColumn("header", header)
+
+
+def _number_records(lines: DataFrame) -> DataFrame:
+    """Add the ``record_no`` of each line. A line starts a record after an even number of quotes.
+
+    A block does not know whether it begins inside quotes, so it counts its record starts for both
+    cases. A running total over the few blocks of a file then settles which case holds.
+    """
+    block = ("path", "block")
+    in_block = Window.partitionBy(*block).orderBy("place")
+    quotes = F.regexp_count("value", F.lit('"'))
+    counted = lines.withColumn("parity", (F.sum(quotes).over(in_block) - quotes) % 2).withColumn(
+        "starts", F.array(*[F.count_if(F.col("parity") == case).over(in_block) for case in (0, 1)])
+    )
+
+    def in_earlier_blocks(amount: Column) -> Column:
+        return F.sum(amount).over(Window.partitionBy("path").orderBy("block")) - amount
+
+    true_starts = F.col("starts")[F.col("inside")]
+    offsets = (
+        counted.groupBy(*block)
+        .agg(F.sum(quotes).alias("quotes"), F.max("starts").alias("starts"))
+        .withColumn("inside", (in_earlier_blocks(F.col("quotes")) % 2).cast("int"))
+        .select(*block, "inside", in_earlier_blocks(true_starts).alias("offset"))
+    )
+    located = join_dimensions(counted, {block: materialize(offsets, "blocks")}, ["place"])
+    return located.withColumn("record_no", F.col("offset") + true_starts)

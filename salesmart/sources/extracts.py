@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from salesmart.functions.csv_text import fields
 from salesmart.operators.cleaning import project, trim_headers
@@ -14,8 +16,14 @@ from salesmart.operators.keys import surrogate_key
 from salesmart.runtime.parallel import concurrently
 from salesmart.runtime.sizes import spread
 from salesmart.schemas import DELIVERY, EXTRACTS, Extract
+from salesmart.sources import csv_records
 from salesmart.sources.tables import Tables
 
+# Spark's CSV source reads a file in one task if its cells may hold line breaks. A file larger than
+# this is read in blocks instead.
+ONE_TASK_BYTES = 1 << 30
+
+_RECORDS_PER_FILE = 1_000_000
 _DIALECT = {"header": True, "quote": '"', "escape": '"'}
 _RAGGED = "_ragged_record"
 
@@ -24,9 +32,8 @@ _RAGGED = "_ragged_record"
 class CsvFolder:
     """A folder with ``orders.csv``, ``customers.csv`` and ``products.csv``.
 
-    Each is one file, or a directory of files with the same header. Spark gives a file whose cells
-    may hold line breaks to a single task, so deliver a large extract as many files, or turn
-    ``line_breaks`` off if no cell has one.
+    Each is one file, or a directory of files with the same header. If no cell holds a line break,
+    turning ``line_breaks`` off makes a very large file much cheaper to read.
     """
 
     spark: SparkSession
@@ -57,7 +64,11 @@ class CsvFolder:
 
 
 def read_csv(
-    spark: SparkSession, path: str, extract: Extract, line_breaks: bool = True
+    spark: SparkSession,
+    path: str,
+    extract: Extract,
+    line_breaks: bool = True,
+    one_task_bytes: int = ONE_TASK_BYTES,
 ) -> DataFrame:
     """Read an extract into its declared schema, matching trimmed header names in any order.
 
@@ -66,29 +77,31 @@ def read_csv(
     file.
     """
     options = {**_DIALECT, "multiLine": line_breaks, "enforceSchema": False}
-    layout = spark.read.csv(path, **options).schema.add(_RAGGED, "string")
-    as_written = spark.read.csv(path, layout, columnNameOfCorruptRecord=_RAGGED, **options)
-    rows = trim_headers(as_written.withColumn("_file", F.col("_metadata")))
-    if absent := [name for name in extract.headers.values() if name not in rows.columns]:
+    layout = spark.read.csv(path, **options)
+    present = trim_headers(layout).columns
+    if absent := [name for name in extract.headers.values() if name not in present]:
         raise ValueError(f"{path} lacks the columns {absent}")
+    headers = {**{name: name for name in DELIVERY if name in present}, **extract.headers}
 
-    is_too_long = F.size(fields(F.col(_RAGGED))) > len(layout) - 1
-    complaint = F.concat(F.lit("a record has too many fields in "), "_file.file_path")
-    rows = rows.where(F.when(is_too_long, F.raise_error(complaint)).otherwise(True))
+    if line_breaks and _largest_file(spark, path) > one_task_bytes:
+        rows = _read_in_blocks(spark, path, headers)
+    else:
+        rows = _read_natively(spark, path, headers, layout.schema, options)
+    complaint = F.concat(F.lit("a record has too many fields in "), "path")
+    rows = rows.where(F.when(F.isnotnull("overlong"), F.raise_error(complaint)).otherwise(True))
 
-    if "received_at" not in rows.columns:
-        rows = rows.withColumn("received_at", F.col("_file.file_modification_time"))
-    if "line_no" not in rows.columns:
-        in_block = F.monotonically_increasing_id()
-        place = F.struct("_file.file_path", "_file.file_block_start", in_block)
-        rows = surrogate_key(rows.withColumn("_in_file", place), ["_in_file"], "line_no")
-    typed = rows.withColumns({name: rows[name].cast(kind) for name, kind in DELIVERY.items()})
-    return project(typed, {**{name: name for name in DELIVERY}, **extract.headers})
+    if "received_at" not in headers:
+        rows = rows.withColumnRenamed("modified", "received_at")
+    if "line_no" not in headers:
+        rows = surrogate_key(rows, ["path", "place"], "line_no")
+    delivery = [rows[name].cast(kind) for name, kind in DELIVERY.items()]
+    return rows.select(*delivery, *extract.cells)
 
 
 def write_csv(raw: DataFrame, path: str, extract: Extract) -> None:
     """Write a raw table so that :func:`read_csv` gives every cell back as it was."""
-    spread(raw).withColumnsRenamed(dict(extract.headers)).write.option("timeZone", "UTC").csv(
+    headed = spread(raw).withColumnsRenamed(dict(extract.headers))
+    headed.write.options(timeZone="UTC", maxRecordsPerFile=_RECORDS_PER_FILE).csv(
         path,
         quoteAll=True,
         ignoreLeadingWhiteSpace=False,
@@ -96,3 +109,29 @@ def write_csv(raw: DataFrame, path: str, extract: Extract) -> None:
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         **_DIALECT,
     )
+
+
+def _largest_file(spark: SparkSession, path: str) -> int:
+    return spark.read.load(path, "binaryFile").agg(F.max("length")).first()[0]
+
+
+def _read_natively(
+    spark: SparkSession, path: str, headers: Mapping[str, str], layout: StructType, options: dict
+) -> DataFrame:
+    """The cells, and each record's ``path``, ``modified``, ``place`` and ``overlong`` text."""
+    schema = StructType([*layout, StructField(_RAGGED, StringType())])
+    as_written = spark.read.csv(path, schema, columnNameOfCorruptRecord=_RAGGED, **options)
+    rows = trim_headers(as_written.withColumn("_file", F.col("_metadata")))
+    ragged = F.col(_RAGGED)
+    return project(rows, {**headers, "_file": "_file", _RAGGED: _RAGGED}).select(
+        *headers,
+        F.col("_file.file_path").alias("path"),
+        F.col("_file.file_modification_time").alias("modified"),
+        F.struct("_file.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.when(F.size(fields(ragged)) > len(layout), ragged).alias("overlong"),
+    )
+
+
+def _read_in_blocks(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
+    records = csv_records.split_in_blocks(spark, [path], list(headers.values()))
+    return csv_records.with_cells(records, list(headers)).withColumnRenamed("record_no", "place")

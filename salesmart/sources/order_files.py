@@ -8,20 +8,16 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions import csv_text
-from salesmart.functions.text import strip
-from salesmart.operators.joins import join_dimensions
 from salesmart.runtime import files
-from salesmart.runtime.scratch import materialize, settle
 from salesmart.schemas import ORDERS
+from salesmart.sources import csv_records
 
 # A larger file is not read as one value but in blocks, by as many tasks as it takes.
 WHOLE_FILE_BYTES = 32 << 20
 
-_RECORDS_PER_RUN = 1000
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -52,41 +48,21 @@ def read_records(listing: DataFrame) -> DataFrame:
     Also gives ``file_name``, ``record_no`` and, as ``overlong``, the text of a record that has more
     fields than its header. A cell that the header or the record lacks is null.
     """
-    records = split_records(listing.where(~F.col("is_large")))
+    headers = list(ORDERS.headers.values())
+    records = csv_records.split_texts(listing.where(~F.col("is_large")), headers)
     if large := [row.path for row in listing.where("is_large").select("path").collect()]:
-        records = records.unionByName(_split_large_files(listing.sparkSession, large))
-    values, header = F.col("values"), F.col("header")
-    return records.withColumn("values", csv_text.fields(F.col("record"))).select(
-        "file_name",
-        "record_no",
-        F.when(F.size(values) > header["width"], F.col("record")).alias("overlong"),
-        *[F.get(values, header["places"][n]).alias(cell) for n, cell in enumerate(ORDERS.cells)],
-    )
-
-
-def split_records(texts: DataFrame) -> DataFrame:
-    """Cut each ``csv_text`` into its data records, spreading those of a long file over tasks."""
-    text = F.col("csv_text")
-    return (
-        _with_header(texts, csv_text.first_record(text))
-        .select(
-            "file_name", "header", F.posexplode(csv_text.records(text)).alias("record_no", "record")
-        )
-        .where(F.col("record_no") > 0)
-        .withColumn("record_no", F.col("record_no").cast("long"))
-        .repartition("file_name", F.floor(F.col("record_no") / _RECORDS_PER_RUN))
-    )
-
-
-def header_names(header: Column) -> Column:
-    return F.transform(csv_text.fields(header), lambda name: strip(name))
+        without_globs = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in large]
+        in_blocks = csv_records.split_in_blocks(listing.sparkSession, without_globs, headers)
+        records = records.unionByName(in_blocks.drop("modified"))
+    named = records.select(F.substring_index("path", "/", -1).alias("file_name"), "*").drop("path")
+    return csv_records.with_cells(named, ORDERS.cells)
 
 
 def unpack_archive(archive: DataFrame, folder: str, subfolder: Column | None = None) -> None:
     """Write each ``csv_text`` of an archive table back out as a file, from the executors.
 
-    Characters that a path cannot hold, or that would hide the file, are percent-encoded;
-    :func:`archived_name` undoes that. A task that runs twice writes the same bytes twice.
+    Characters that a path cannot hold, or that would hide the file, are percent-encoded. A task
+    that runs twice writes the same bytes twice.
     """
     files.make_folder(archive.sparkSession, folder)
     location = re.sub("^s3a:", "s3:", files.qualified(archive.sparkSession, folder))
@@ -107,82 +83,10 @@ def unpack_archive(archive: DataFrame, folder: str, subfolder: Column | None = N
     contents.mapInArrow(write_files, "file_name string").count()
 
 
-def archived_name(file_name: Column) -> Column:
-    """The name that a percent-encoded file name stands for."""
-    return F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B")))
-
-
 def _with_text(listing: DataFrame, whole_file_bytes: int) -> DataFrame:
     """Two selections, so that the scan of the large files does not load their content."""
-    named = listing.withColumn("file_name", F.substring_index("path", "/", -1))
-    small = named.where(F.col("length") <= whole_file_bytes).select(
-        "file_name",
-        "path",
-        F.lit(False).alias("is_large"),
-        F.col("content").cast("string").alias("csv_text"),
-    )
-    large = named.where(F.col("length") > whole_file_bytes)
-    return small.union(large.select("file_name", "path", F.lit(True), F.lit(None)))
-
-
-def _with_header(df: DataFrame, first_record: Column) -> DataFrame:
-    """Add the ``header``: its ``width``, and the ``places`` of the order cells, -1 if absent."""
-    wanted = F.lit(list(ORDERS.headers.values()))
-    places = F.transform(wanted, lambda name: (F.array_position("_names", name) - 1).cast("int"))
-    header = F.struct(F.size("_names").alias("width"), places.alias("places"))
-    return df.withColumn("_names", header_names(first_record)).withColumn("header", header)
-
-
-def _split_large_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """What :func:`split_records` gives, for files that are read in blocks of lines.
-
-    This relies on sound quoting: after a stray quote, all lines up to the next one are one record.
-    """
-    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
-    lines = spark.read.text(literal_paths, lineSep="\n").select(
-        archived_name(F.col("_metadata.file_name")).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        "value",
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("block", "place", "value")))
-    joined = F.regexp_replace(F.array_join(in_order["value"], "\n"), r"\r\z", "")
-    records = _number_records(lines).groupBy("file_name", "record_no").agg(joined.alias("record"))
-    records = materialize(records.where(F.col("record") != ""), "records")
-    firsts = records.groupBy("file_name").agg(F.min(F.struct("record_no", "record")).alias("first"))
-    headers = _with_header(firsts, F.col("first.record")).select(
-        "file_name", "header", F.col("first.record_no").alias("header_no")
-    )
-    return (
-        join_dimensions(records, {"file_name": settle(headers, "headers")}, ["record_no"])
-        .withColumn("record_no", F.col("record_no") - F.col("header_no"))
-        .where(F.col("record_no") > 0)
-        .drop("header_no")
-    )
-
-
-def _number_records(lines: DataFrame) -> DataFrame:
-    """Add the ``record_no`` of each line. A line starts a record after an even number of quotes.
-
-    A block does not know whether it begins inside quotes, so it counts its record starts for both
-    cases. A running total over the few blocks of a file then settles which case holds.
-    """
-    block = ("file_name", "block")
-    in_block = Window.partitionBy(*block).orderBy("place")
-    quotes = F.regexp_count("value", F.lit('"'))
-    counted = lines.withColumn("parity", (F.sum(quotes).over(in_block) - quotes) % 2).withColumn(
-        "starts", F.array(*[F.count_if(F.col("parity") == case).over(in_block) for case in (0, 1)])
-    )
-
-    def in_earlier_blocks(amount: Column) -> Column:
-        return F.sum(amount).over(Window.partitionBy("file_name").orderBy("block")) - amount
-
-    true_starts = F.col("starts")[F.col("inside")]
-    offsets = (
-        counted.groupBy(*block)
-        .agg(F.sum(quotes).alias("quotes"), F.max("starts").alias("starts"))
-        .withColumn("inside", (in_earlier_blocks(F.col("quotes")) % 2).cast("int"))
-        .select(*block, "inside", in_earlier_blocks(true_starts).alias("offset"))
+    small = listing.where(F.col("length") <= whole_file_bytes).select(
+        "path", F.lit(False).alias("is_large"), F.col("content").cast("string").alias("csv_text")
     )
-    located = join_dimensions(counted, {block: settle(offsets, "blocks")}, ["place"])
-    return located.withColumn("record_no", F.col("offset") + true_starts)
+    large = listing.where(F.col("length") > whole_file_bytes)
+    return small.union(large.select("path", F.lit(True), F.lit(None)))

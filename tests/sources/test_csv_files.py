@@ -11,16 +11,22 @@ from salesmart.plans.loading import shop_files
 from salesmart.runtime.session import session_settings
 from salesmart.schemas import EXTRACTS, PRODUCTS
 from salesmart.sources import order_files
-from salesmart.sources.extracts import CsvFolder, read_csv
+from salesmart.sources.extracts import ONE_TASK_BYTES, CsvFolder, read_csv
 from salesmart.sources.tables import TableFolder
 from tests.support.frames import assert_same_rows, rows
 
 HEADER = "\ufeff Size ,Product ID,Coffee Type,Roast Type,Unit Price,Price per 100g,Profit,Note\r\n"
 
 
-def price_list(spark, folder, text):
-    (folder / "products.csv").write_bytes(text.encode())
-    return read_csv(spark, str(folder / "products.csv"), PRODUCTS)
+@pytest.fixture(params=[ONE_TASK_BYTES, 0], ids=["whole", "in blocks"])
+def price_list(request, spark, tmp_path):
+    def read(text):
+        path = tmp_path / "products.csv"
+        path.write_bytes(text.encode())
+        return read_csv(spark, str(path), PRODUCTS, one_task_bytes=request.param)
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "30"}):
+        yield read
 
 
 def test_extracts_survive_a_round_trip(spark, odd_dir, tmp_path):
@@ -31,8 +37,8 @@ def test_extracts_survive_a_round_trip(spark, odd_dir, tmp_path):
         assert_same_rows(*[side.toArrow() for side in sides])
 
 
-def test_plain_export_is_matched_by_header_and_numbered_in_file_order(spark, tmp_path):
-    read = price_list(spark, tmp_path, HEADER + '0.20,"Z\r\n1",Ara,L,1,2,3,x\r\n1.0,A2\r\n')
+def test_plain_export_is_matched_by_header_and_numbered_in_file_order(price_list):
+    read = price_list(HEADER + '0.20,"Z\r\n1",Ara,L,1,2,3,x\r\n1.0,A2\r\n')
     assert read.dtypes == [(f.name, f.dataType.simpleString()) for f in PRODUCTS.schema]
     found = rows(read, "line_no", "product_id", "size_kg", "profit")
     assert [(n, name.split(), *rest) for n, name, *rest in found] == [
@@ -41,11 +47,11 @@ def test_plain_export_is_matched_by_header_and_numbered_in_file_order(spark, tmp
     ]
 
 
-def test_a_missing_column_or_a_surplus_field_stops_the_load(spark, tmp_path):
+def test_a_missing_column_or_a_surplus_field_stops_the_load(price_list):
     with pytest.raises(ValueError, match="lacks the columns"):
-        price_list(spark, tmp_path, "Product ID\nA\n")
+        price_list("Product ID\nA\n")
     with pytest.raises(PySparkException, match="too many fields"):
-        price_list(spark, tmp_path, HEADER + "1,2,3,4,5,6,7,8,9\r\n").collect()
+        price_list(HEADER + "1,2,3,4,5,6,7,8,9\r\n").collect()
 
 
 def test_a_large_file_read_in_blocks_equals_the_file_read_whole(spark, tmp_path):
@@ -57,14 +63,17 @@ def test_a_large_file_read_in_blocks_equals_the_file_read_whole(spark, tmp_path)
             cell = "".join(draw.choices(pieces, k=draw.randint(0, 30)))
             writer.writerows([[cell, number, "surplus"][: draw.randint(1, 3)], []])
 
+    (tmp_path / "other shop").mkdir()
+    (tmp_path / "other shop" / "big [1].csv").write_text("Order ID\n" + "\n" * 999 + "same name")
+
     def records(**limit):
         found = order_files.read_records(order_files.list_folder(spark, str(tmp_path), **limit))
-        return [row[1:] for row in rows(found, "record_no", "file_name", "email", "order_id")]
+        return rows(found, "file_name", "order_id", "email", "overlong")
 
     whole = records()
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
         assert records(whole_file_bytes=100) == whole
-    assert len(whole) == 400
+    assert len(whole) == 401
 
 
 def test_records_with_surplus_fields_are_kept_with_their_file(spark, store, tmp_path):
