@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.joins import relevant_rows
 from salesmart.schemas import DELIVERY
 from salesmart.sources.parquet_store import Change, Snapshot
 
@@ -25,7 +26,7 @@ def unseen(store: Snapshot, delivery: DataFrame, lines: DataFrame) -> DataFrame:
         return lines
     first, last = delivery.agg(F.min("line_no"), F.max("line_no")).first()
     seen = store.read(SEEN_LINES).where(F.col("line_no").between(F.lit(first), F.lit(last)))
-    return lines.join(seen, list(DELIVERY), "left_anti")
+    return lines.join(relevant_rows(seen, delivery, "line_no"), list(DELIVERY), "left_anti")
 
 
 def record_seen(change: Change, lines: DataFrame) -> None:

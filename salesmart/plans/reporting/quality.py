@@ -76,16 +76,19 @@ def coercion_losses(raw_orders: DataFrame) -> DataFrame:
 
 
 def distinct_lines(raw_orders: DataFrame) -> DataFrame:
-    """One row per distinct set of cells, with how often it was keyed in and how often delivered."""
-    deliveries = nullify(raw_orders, ORDERS.cells).groupBy("line_no", *ORDERS.cells).count()
-    groups = deliveries.groupBy(*ORDERS.cells).agg(
+    """One row per distinct set of cells, with how often it was keyed in and how often delivered.
+
+    A SHA-256 digest stands in for the twelve cells in both shuffles.
+    """
+    ids = ["order_id", "customer_id", "product_id"]
+    digest = F.unhex(F.sha2(F.to_json(F.array(*ORDERS.cells)), 256)).alias("digest")
+    deliveries = nullify(raw_orders, ORDERS.cells).groupBy("line_no", digest, *ids).count()
+    groups = deliveries.groupBy("digest", *ids).agg(
         F.min("line_no").alias("first_line_no"),
         F.count("*").alias("line_count"),
         F.sum("count").alias("delivery_count"),
     )
-    return groups.select(
-        "first_line_no", "order_id", "customer_id", "product_id", "line_count", "delivery_count"
-    )
+    return groups.select("first_line_no", *ids, "line_count", "delivery_count")
 
 
 def lookup_misses(extracts: Tables) -> DataFrame:

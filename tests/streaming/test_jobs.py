@@ -42,22 +42,38 @@ def warehouse(spark, odd_dir):
     return TableFolder(spark, odd_dir)
 
 
-@pytest.mark.parametrize("published", [False, True])
-def test_a_batch_counts_once_wherever_the_job_dies(spark, store, feed, warehouse, published):
+@pytest.fixture(params=["before publishing", "after publishing"])
+def die_and_restart(request, spark, store):
     class Dying(ParquetStore):
         def _publish(self, change):
-            if published:
+            if request.param == "after publishing":
                 super()._publish(change)
             raise InterruptedError
 
+    def run(start_job):
+        with pytest.raises(StreamingQueryException):
+            start_job(StreamSink(Dying(spark, store.root))).awaitTermination()
+        start_job(StreamSink(store)).awaitTermination()
+
+    return run
+
+
+def test_a_batch_counts_once_wherever_the_job_dies(store, feed, warehouse, die_and_restart):
     stream = feed("fact_sales").deliver(fact(1, BUYER, ARABICA))
-    with pytest.raises(StreamingQueryException):
-        dying = StreamSink(Dying(spark, store.root))
-        sales.track_customers(stream, warehouse, dying).awaitTermination()
-    sales.track_customers(stream, warehouse, StreamSink(store)).awaitTermination()
+    die_and_restart(lambda sink: sales.track_customers(stream, warehouse, sink))
     assert rows(sales.customer_values(store.snapshot())) == [("TWIN", 10, 1, 10.0, "Casual")]
 
 
+def test_aggregation_state_is_intact_wherever_the_job_dies(store, feed, die_and_restart):
+    lines = feed("raw_orders")
+    stream = lines.deliver(order(1))
+    die_and_restart(lambda sink: orders.monitor_quality(stream, sink))
+    stream = lines.deliver(order(2, order_date="never"))
+    orders.monitor_quality(stream, StreamSink(store)).awaitTermination()
+    counts = orders.FEED_QUALITY.read(store.snapshot())
+    assert rows(counts, "total_rows", "bad_dates", "sound_rows") == [(2, 1, 1)]
+
+
 def test_lines_delivered_again_are_neither_counted_nor_quarantined_twice(store, feed):
     lines, refused = feed("raw_orders"), order(9, order_date="never")
     for batch in ([order(1), refused], [order(1), refused, order(2, received_at=after(days=8))]):
