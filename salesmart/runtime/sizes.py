@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 # A calendar or a price list is worth broadcasting even where automatic broadcasts are off.
 TINY_BYTES = 32 << 10
 
-# Spark gives a scan task at least 4 MiB of a file, which is several seconds of cell parsing.
+# Spark gives a scan task at least 4 MiB, so below this much per core half of them stay idle.
 _BYTES_PER_CORE = 2 << 20
-_WORTH_SPREADING = 512 << 10
 
 
 def is_small(df: DataFrame) -> bool:
@@ -22,13 +21,14 @@ def is_small(df: DataFrame) -> bool:
     return _estimated_bytes(df) <= max(limit, TINY_BYTES)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a modest table over the cores before it is written, so that its readers get them all.
+def spread(df: DataFrame, min_bytes: int = 1 << 20) -> DataFrame:
+    """Deal a modest stored table over all cores, ahead of work that is costly for its size.
 
-    A large table makes enough files as it is, and is not shuffled.
+    A large table has enough partitions as it is, and one under ``min_bytes`` is not worth it.
     """
-    enough = df.sparkSession.sparkContext.defaultParallelism * _BYTES_PER_CORE
-    return df.hint("rebalance") if _WORTH_SPREADING < _estimated_bytes(df) < enough else df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    is_modest = min_bytes < _estimated_bytes(df) < cores * _BYTES_PER_CORE
+    return df.repartition(cores) if is_modest else df
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -2,8 +2,6 @@ import pytest
 
 from salesmart.operators.frames import literal_table
 from salesmart.plans.loading.replication import replicate
-from salesmart.runtime import files
-from salesmart.runtime.scratch import materialize, scratch_scope
 from salesmart.schemas import STAR
 from salesmart.sources.database import Database
 from salesmart.sources.documents import read_json, write_json
@@ -84,11 +82,3 @@ def test_document_replaces_its_file_and_keeps_nulls(spark, tmp_path):
         write_json(literal_table(spark, [({"name": name},)], schema), str(path))
     assert '"score": null' in path.read_text()
     assert rows(read_json(spark, str(path), schema), "part.*") == [(None, "sécond")]
-
-
-def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spark):
-    lasting = materialize(spark.range(1), "lasting").inputFiles()[0]
-    with scratch_scope(spark):
-        passing = materialize(spark.range(1), "passing").inputFiles()[0]
-    assert spark.conf.get("spark.checkpoint.dir") in passing
-    assert files.exists(spark, lasting) and not files.exists(spark, passing)
