@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import functools
 import os
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pytest
@@ -27,6 +28,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and without a 30 December 2011, so that any reliance on the zone shows.
             "spark.sql.session.timeZone": "Pacific/Apia",
@@ -54,14 +56,27 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def result(spark, odd_dir):
-    """A query's result on the odd tables as a pandas frame, computed once for all tests."""
+def arrow_result(request, spark, odd_dir):
+    """A query's result on the odd tables, computed once for all tests.
 
-    @functools.cache
-    def compute(name: str):
-        return all_queries()[name](spark, odd_dir).toArrow()
+    Tiny jobs mostly wait for their plans, so a full run computes all results side by side first.
+    """
+    queries = all_queries()
+    with ThreadPoolExecutor(max_workers=5) as pool:
 
-    return lambda name: compute(name).to_pandas()
+        @functools.cache
+        def started(name: str):
+            return pool.submit(lambda: queries[name](spark, odd_dir).toArrow())
+
+        users = [test for test in request.session.items if "arrow_result" in test.fixturenames]
+        if len(users) > len(queries) / 2:
+            wait([started(name) for name in queries])
+        yield lambda name: started(name).result()
+
+
+@pytest.fixture(scope="session")
+def result(arrow_result):
+    return lambda name: arrow_result(name).to_pandas()
 
 
 @pytest.fixture(scope="session")

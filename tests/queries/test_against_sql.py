@@ -9,15 +9,18 @@ from tests.support.frames import assert_same_rows, duckdb_over
 STATED = [name for name in all_queries() if name in stated_names()]
 
 
+def stated(name, folder):
+    return duckdb_over(folder).sql(expected_sql(name)).to_arrow_table()
+
+
 def check(spark, name, folder):
-    expected = duckdb_over(folder).sql(expected_sql(name)).to_arrow_table()
-    assert_same_rows(all_queries()[name](spark, folder).toArrow(), expected)
-    return expected.num_rows
+    assert_same_rows(all_queries()[name](spark, folder).toArrow(), stated(name, folder))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_returns_what_its_sql_states(spark, odd_dir, name):
-    assert check(spark, name, odd_dir) > 0
+def test_query_returns_what_its_sql_states(arrow_result, odd_dir, name):
+    assert_same_rows(arrow_result(name), stated(name, odd_dir))
+    assert arrow_result(name).num_rows > 0
 
 
 @pytest.mark.parametrize(

@@ -4,7 +4,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from salesmart.queries import intake, streams
 from salesmart.queries.expected import expected_sql
 from salesmart.schemas import ORDER_FILES, ORDERS, SCHEMAS
 from tests.support.brute_force import csv_records, order_cells
@@ -26,12 +25,11 @@ def records(files):
     ]
 
 
-def test_each_file_is_read_by_its_own_header(spark, odd_dir, records):
-    read = intake.read_order_files(spark, odd_dir)
-    assert_same_rows(read.toArrow(), pa.Table.from_pylist(records))
+def test_each_file_is_read_by_its_own_header(arrow_result, records):
+    assert_same_rows(arrow_result("read_order_files"), pa.Table.from_pylist(records))
 
 
-def test_audit_describes_every_file(spark, odd_dir, files):
+def test_audit_describes_every_file(arrow_result, files):
     expected, originals, known = [], {}, set(ORDERS.headers.values())
     for file in sorted(files, key=lambda file: (file["received_at"], file["file_name"])):
         header, body = csv_records(file["csv_text"])
@@ -48,14 +46,13 @@ def test_audit_describes_every_file(spark, odd_dir, files):
             }
         )
         originals.setdefault(file["csv_text"], file["file_name"])
-    audit = intake.order_file_audit(spark, odd_dir)
-    assert_same_rows(audit.toArrow(), pa.Table.from_pylist(expected))
+    assert_same_rows(arrow_result("order_file_audit"), pa.Table.from_pylist(expected))
 
 
-def test_streamed_files_are_cleaned_like_the_order_extract(spark, odd_dir, records, tmp_path):
+def test_streamed_files_are_cleaned_like_the_order_extract(arrow_result, records, tmp_path):
     numbered = [{"line_no": n, "received_at": START, **cells} for n, cells in enumerate(records)]
     folder = write_tables(tmp_path, {**dict.fromkeys(SCHEMAS, []), ORDERS.table_name: numbered})
     lines = duckdb_over(folder).sql(expected_sql("conform_order_lines")).to_arrow_table()
     names = [records[line_no]["file_name"] for line_no in lines["line_no"].to_pylist()]
     expected = lines.drop_columns(["line_no", "date_id"]).append_column("file_name", [names])
-    assert_same_rows(streams.stream_order_files(spark, odd_dir).toArrow(), expected)
+    assert_same_rows(arrow_result("stream_order_files"), expected)

@@ -70,9 +70,8 @@ def test_model_sections(document, result, name, query):
     assert figures == result(query)[list(figures)].iloc[0].to_dict()
 
 
-def test_json_file_holds_the_same_document(spark, odd_dir, document):
-    (read_back,) = publishing.results_document(spark, odd_dir).collect()
-    assert read_back.asDict(recursive=True) == document
+def test_json_file_holds_the_same_document(arrow_result, document):
+    assert arrow_result("results_document").to_pylist(maps_as_pydicts="strict") == [document]
 
 
 def test_headline_figures_describe_the_newly_loaded_warehouse(result, ask):
