@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
 
@@ -20,12 +21,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from salesmart.llm.support.columns import ROW_KEY, look_up, row_key, sliced_udf, slices, unused_name
-from salesmart.llm.support.ragged import as_lists, bounds_of, from_lists, records, sums
+from salesmart.llm.support.columns import (
+    ROW_KEY,
+    look_up,
+    map_batches,
+    row_key,
+    sliced_udf,
+    unused_name,
+)
+from salesmart.llm.support.ragged import as_lists, bounds_of, from_lists, sums
 from salesmart.llm.support.sampling import cutoff_for_top
 from salesmart.llm.support.steps import stored
 from salesmart.llm.support.words import split_words, string_hashes
 
+# So many ids or words at a time are worked on.
+ID_SLICE = 1 << 18
+
 _LONGEST_BROADCAST_WORD = 32
 _RARE = -1
 _SELF_TEST = " It's  a\ttest,\nof 2 lines. "
@@ -60,10 +71,31 @@ class WordTokenizer:
         encoded = self._library.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encoded], pa.list_(pa.int32()))
 
-    def pieces(self) -> pa.Array:
-        """The piece of each id, at the position of that id."""
+    def piece_table(self) -> PieceTable:
         by_id = {number: piece for piece, number in self._library.get_vocab().items()}
-        return pa.array([by_id.get(number) for number in range(max(by_id) + 1)])
+        return PieceTable(pa.array([by_id.get(number) for number in range(max(by_id) + 2)]))
+
+
+@dataclass(frozen=True)
+class PieceTable:
+    """The piece of each id at the position of that id, and a null after the last."""
+
+    pieces: pa.Array
+
+    def decode(self, token_ids: Column | str) -> Column:
+        """The text of each array of ids: their pieces, special ones included, joined by spaces.
+
+        Ids that are null or unknown are skipped, and a null array gives an empty text.
+        """
+        return sliced_udf(self.join, "string", ID_SLICE)(token_ids)
+
+    def join(self, lists: pa.Array) -> pa.Array:
+        """Join ids to their pieces inside a task, which keeps their order without a shuffle."""
+        ids = lists.flatten().fill_null(-1).to_numpy().astype(np.uint32)
+        found = self.pieces.take(np.minimum(ids, len(self.pieces) - 1))
+        bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+        known = sums(found.is_valid().to_numpy(zero_copy_only=False), bounds)
+        return pc.binary_join(as_lists(found.drop_null(), bounds_of(known)), " ")
 
 
 def encode_documents(
@@ -98,40 +130,21 @@ def encode_documents(
     def assemble(layouts: pa.Array, rare: pa.Array) -> pa.Array:
         return _assemble(layouts, frequent_ids, rare)
 
-    ids = sliced_udf(assemble, "array<int>", 1 << 18)(layout, F.col(found)["ids"])
+    ids = sliced_udf(assemble, "array<int>", ID_SLICE)(layout, F.col(found)["ids"])
     return joined.withColumn("token_ids", ids).drop(key_name, layout, found)
 
 
-def decode(token_ids: Column | str, tokenizer: WordTokenizer) -> Column:
-    """The text of each array of ids: their pieces, special ones included, joined by spaces.
-
-    The ids are joined to the broadcast table of pieces inside the tasks, which keeps their order
-    without a shuffle. Ids that are null or unknown are skipped, and a null array gives no text.
-    """
-    pieces = tokenizer.pieces()
-    is_known = np.append(pieces.is_valid().to_numpy(zero_copy_only=False), False)
-
-    def join_pieces(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy().clip(-1, len(pieces))
-        bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-        known = is_known[ids]
-        return pc.binary_join(as_lists(pieces.take(ids[known]), bounds_of(sums(known, bounds))), " ")
-
-    return sliced_udf(join_pieces, "string")(token_ids)
-
-
 def word_table(docs: DataFrame, tokenizer: WordTokenizer, text: str = "text") -> DataFrame:
     """Each distinct ``word`` between ASCII white space, with its ``count`` and its ``ids``."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch[0], 8 << 20):
-                words, counts = split_words(batch[0][rows]).flat.value_counts().flatten()
-                yield pa.RecordBatch.from_struct_array(records(word=words, count=counts))
+            words, counts = split_words(batch[0]).flat.value_counts().flatten()
+            yield pa.record_batch([words, counts], ["word", "count"])
 
-    tallies = docs.select(text).mapInArrow(tally, "word string, count long")
+    tallies = map_batches(docs.select(text), tally, "word string, count long")
     counted = tallies.groupBy("word").agg(F.sum("count").alias("count"))
-    return counted.withColumn("ids", sliced_udf(tokenizer.encode, "array<int>", 1 << 17)("word"))
+    return counted.withColumn("ids", sliced_udf(tokenizer.encode, "array<int>", 1 << 15)("word"))
 
 
 class _WordNumbers:

@@ -16,17 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.jaccard.space import ShingleSpace
-from salesmart.llm.support.columns import sliced_udf, slices, with_fields
+from salesmart.llm.support.columns import map_batches, sliced_udf, slices, with_fields
 from salesmart.llm.support.ragged import as_lists, bounds_of, records
 from salesmart.llm.support.sampling import cutoff_for_top
 from salesmart.llm.support.steps import stored
 from salesmart.operators.joins import join_dimensions
 
-# The sketch of common shingles: its slots, the most that are filled, and the documents of one
-# batch in which a shingle must occur to be counted.
+# The sketch of common shingles has this many slots, of which at most so many are filled.
 _SLOTS = 1 << 23
 _MAX_COMMON = 1 << 19
-_MIN_IN_BATCH = 3
+
+# A task pools this many shingles at a time, and reports those that are in several documents.
+_POOL_SIZE = 1 << 21
+_MIN_IN_POOL = 3
 
 # A set gets one spare probe for this many shingles.
 _SHINGLES_PER_SPARE = 32
@@ -82,17 +84,24 @@ def shared_probes(nodes: DataFrame) -> DataFrame:
 def _commonness(texts: DataFrame, space: ShingleSpace) -> np.ndarray:
     """By slot of a shingle's hash, roughly the logarithm of its document count; 0 if rare."""
 
+    def repeats(pool: list[np.ndarray]) -> pa.RecordBatch:
+        found = np.concatenate(pool)
+        found.sort()
+        later = found[_MIN_IN_POOL - 1 :]
+        slots = later[later == found[: len(later)]] % _SLOTS
+        return pa.record_batch([*np.unique_counts(slots.view(np.int64))], ["slot", "count"])
+
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pool = []
         for batch in batches:
-            column = batch["text"]
-            found = np.concatenate([one for n in slices(column) for one in space.sets(column[n])])
-            found.sort()
-            later = found[_MIN_IN_BATCH - 1 :]
-            repeated = later[later == found[: len(later)]]
-            slots, counts = np.unique((repeated % _SLOTS).view(np.int64), return_counts=True)
-            yield pa.record_batch([slots, counts], ["slot", "count"])
-
-    tallies = texts.select("text").mapInArrow(tally, "slot long, count long")
+            pool += [np.concatenate(space.sets(batch[0][rows])) for rows in slices(batch[0])]
+            if sum(map(len, pool)) >= _POOL_SIZE:
+                yield repeats(pool)
+                pool = []
+        if pool:
+            yield repeats(pool)
+
+    tallies = map_batches(texts.select("text"), tally, "slot long, count long")
     level = (F.floor(F.log2(F.sum("count"))) + 1).alias("level")
     levels = stored(tallies.groupBy("slot").agg(level), "common-shingles")
     common = levels.where(F.col("level") > cutoff_for_top(levels, "level", _MAX_COMMON)).toArrow()

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.lookups import constant
-from salesmart.llm.support.columns import sliced_udf, slices, with_fields
+from salesmart.llm.support.columns import map_batches, sliced_udf, slices, with_fields
 from salesmart.llm.support.ragged import bounds_of, records, sums
 from salesmart.llm.support.steps import stored
 from salesmart.llm.support.words import code_points, run_hashes, scramble
@@ -124,7 +124,7 @@ def _count_ngrams(examples: DataFrame, orders: Sequence[int]) -> DataFrame:
                     columns = [pa.repeat(name, len(grams)), grams, counts]
                     yield pa.record_batch(columns, ["language", "gram", "count"])
 
-    tallies = examples.mapInArrow(tally, "language string, gram long, count long")
+    tallies = map_batches(examples, tally, "language string, gram long, count long")
     return tallies.groupBy("language", "gram").agg(F.sum("count").alias("count"))
 
 

@@ -6,6 +6,7 @@ Texts and token ids are reduced to digests, so that two runs are easy to compare
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +27,8 @@ from salesmart.llm.language import fit_language_filters
 from salesmart.llm.mixing import mix_to_weights
 from salesmart.llm.passages import remove_repeated_passages
 from salesmart.llm.sharding import assign_shards
-from salesmart.llm.support.columns import sliced_udf
+from salesmart.llm.support.columns import sliced_udf, with_fields
+from salesmart.llm.support.ragged import records
 
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
@@ -149,14 +151,19 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of their decoded text."""
     tokenizer = bpe.WordTokenizer(tokenizer_file(WORD_MODEL))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return bpe.encode_documents(docs, tokenizer).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        sliced_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", tokenizer), 256).alias("decoded_sha256"),
-    )
+    pieces = tokenizer.piece_table()
+
+    def digests(token_ids: pa.Array) -> pa.Array:
+        return records(
+            n_tokens=token_ids.value_lengths().cast(pa.int64()),
+            ids_sha256=_sha256(ids.values.to_numpy().astype("<u4") for ids in token_ids),
+            decoded_sha256=_sha256(text.as_buffer() for text in pieces.join(token_ids)),
+        )
+
+    fields = "struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>"
+    summary = sliced_udf(digests, fields, bpe.ID_SLICE)("token_ids")
+    return with_fields(bpe.encode_documents(docs, tokenizer), summary).drop("token_ids")
 
 
-def _id_digests(lists: pa.Array) -> pa.Array:
-    packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+def _sha256(contents: Iterable) -> pa.Array:
+    return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())

@@ -8,12 +8,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Working on text takes many times its size in memory, so a task takes this many bytes at a time.
 SLICE_SIZE = 1 << 20
 
+# A batch is held several times over, by the JVM outside its heap and by the Python worker.
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 ROW_KEY = "row_key"
 
 
@@ -38,11 +42,28 @@ def sliced_udf(
             columns = batch if isinstance(batch, tuple) else (batch,)
             for rows in slices(columns[0], size):
                 yield function(*[column[rows] for column in columns])
+        pa.default_memory_pool().release_unused()
 
+    _limit_batches(SparkSession.active())
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, return_type)
 
 
+def map_batches(
+    df: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """``mapInArrow`` on small batches, by a worker that hands its memory back afterwards."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    _limit_batches(df.sparkSession)
+    return df.mapInArrow(apply, schema)
+
+
 def unused_name(df: DataFrame, stem: str) -> str:
     taken = {name.lower() for name in df.columns}
     while stem in taken:
@@ -76,3 +97,9 @@ def look_up(df: DataFrame, key: Column, facts: DataFrame) -> tuple[DataFrame, st
     fields = [name for name in facts.columns if name != ROW_KEY]
     packed = facts.select(F.col(ROW_KEY).alias(key_name), F.struct(*fields).alias(found))
     return df.withColumn(key_name, key).join(packed, key_name, "left").drop(key_name), found
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Bound the bytes of the session's Arrow batches, unless the caller has chosen a bound."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, str(_BATCH_BYTES))
