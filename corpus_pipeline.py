@@ -71,7 +71,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     tokenizer = bpe.WordTokenizer(tokenizer_file(WORD_MODEL))
     checks = {
         "n_tokens": F.size("token_ids").cast("long"),
-        "decoded_sha256": F.sha2(bpe.decode("token_ids", tokenizer), 256),
+        "decoded_sha256": F.sha2(tokenizer.piece_table().decode("token_ids"), 256),
     }
     return bpe.encode_documents(docs, tokenizer).withColumns(checks)
 
