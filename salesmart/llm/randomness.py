@@ -14,8 +14,8 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.binding import let
 from salesmart.functions.lookups import constant
-from salesmart.llm.support.expressions import let
 
 # From the smallest alphabet to the largest. URL-safe Base64 is read as plain Base64.
 ALPHABETS = {

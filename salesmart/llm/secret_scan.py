@@ -12,8 +12,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.binding import let
 from salesmart.llm import randomness
-from salesmart.llm.support.expressions import let, running
+from salesmart.llm.support.expressions import running
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "random")

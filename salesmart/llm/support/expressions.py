@@ -1,4 +1,4 @@
-"""Building blocks for long column expressions."""
+"""Running totals over an array, in Spark SQL functions."""
 
 from __future__ import annotations
 
@@ -7,16 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from salesmart.functions.binding import let
+
 Combine = Callable[[Column, Column], Column]
 
 _BLOCK = 256
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often the body mentions it."""
-    return F.transform(F.array(value), lambda held: body(held))[0]
-
-
 def running(numbers: Column, combine: Combine) -> Column:
     """The running totals under ``combine`` of a non-empty array of integers, starting from 0.
 
