@@ -89,14 +89,15 @@ def _groups(rows: DataFrame, space: ShingleSpace, region_rows: int) -> DataFrame
     neighbours = stored(probes.shared_probes(nodes), "neighbours")
 
     # From here on, only the texts of documents that may have a link are moved.
-    sociable = nodes.select("node", ROW_KEY, "id", "copies", "size").join(neighbours, "node", "semi")
+    described = nodes.select("node", ROW_KEY, "id", "copies", "size")
+    sociable = described.join(neighbours, "node", "left_semi")
     first_copies = sociable.join(rows.drop("id"), ROW_KEY).dropDuplicates([ROW_KEY])
     texts = stored(first_copies.drop(ROW_KEY), "texts")
     members = regions.first_regions(neighbours, texts, space)
     members = regions.refine_regions(members, texts, space, region_rows)
     resolved = resolve_links(nodes, _join_regions(members, texts, space, region_rows))
 
-    keys = sets.select(ROW_KEY, "id", "size", F.when(can_link, sets.fingerprint).alias("fingerprint"))
+    keys = sets.withColumn("fingerprint", F.when(can_link, F.col("fingerprint")))
     grouped = join_dimensions(keys, {"fingerprint": resolved}, [ROW_KEY], "left").select(
         ROW_KEY,
         F.col("size").alias("n_shingles"),

@@ -39,7 +39,8 @@ def first_regions(neighbours: DataFrame, texts: DataFrame, space: ShingleSpace)
     settled = _measure(tried, texts, space).groupBy("node").agg(nearest)
     homes = stored(settled.select("node", "nearest.*"), "homes")
 
-    probes = stored(neighbours.join(homes, "node").select("node", "pivot", "shared.probe"), "probes")
+    residents = neighbours.join(homes, "node")
+    probes = stored(residents.select("node", "pivot", "shared.probe"), "probes")
     held = probes.withColumn("probe", F.explode("probe"))
     hosts = stored(held.groupBy("probe").agg(F.collect_set("pivot").alias("hosts")), "hosts")
     invited = join_dimensions(held, {"probe": hosts.where(F.size("hosts") > 1)}, ["node"])

@@ -82,7 +82,7 @@ def _sorted_distinct(values: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """All intersection sizes, as products of 0/1 matrices over the shingles that both sides have."""
+    """All intersection sizes, as products of 0/1 matrices over the shingles on both sides."""
     sets = [*left, *right]
     shingles, rows = np.concatenate(sets), owners([len(one) for one in sets])
     distinct, numbers = np.unique(shingles, return_inverse=True)

@@ -43,7 +43,7 @@ def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.col("text")
     sized = read_table(spark, data_dir, "documents").select(
         "doc_id",
-        (F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
+        (_byte_count(text) + ROW_OVERHEAD_BYTES).alias("size"),
         F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"),
     )
     return assign_shards(sized, SHARDS).select(
@@ -95,7 +95,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-word runs that an earlier one has."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     digest = F.sha2("kept_text", 256).alias("kept_sha256")
-    return remove_repeated_passages(docs, window=50).select("doc_id", "n_words", "n_removed", digest)
+    trimmed = remove_repeated_passages(docs, window=50)
+    return trimmed.select("doc_id", "n_words", "n_removed", digest)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +126,7 @@ def prefix_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     total = token_counts.total_tokens("prefix_tokens").cast("long")
     return counted.select(
         "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        _byte_count(F.col("text")).alias("n_bytes"),
         total.alias("n_tokens"),
         (total > CONTEXT_TOKENS).alias("over_limit"),
         token_counts.characters_within("prefix_tokens", CONTEXT_TOKENS).alias("chars_within_limit"),
@@ -165,5 +166,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_fields(bpe.encode_documents(docs, tokenizer), summary).drop("token_ids")
 
 
+def _byte_count(text: Column) -> Column:
+    return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
+
+
 def _sha256(contents: Iterable) -> pa.Array:
     return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())

@@ -125,7 +125,8 @@ def _serial_correlation(token: Column, alphabet: Column) -> Column:
     )
 
     def covariance(places: Column) -> Column:
-        products = F.zip_with(F.slice(places, 1, gaps), F.slice(places, 2, gaps), lambda a, b: a * b)
+        earlier, later = F.slice(places, 1, gaps), F.slice(places, 2, gaps)
+        products = F.zip_with(earlier, later, lambda one, other: one * other)
         return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
     return let(centred, covariance) / ((size * size - 1) / 12) / F.sqrt(gaps)

@@ -116,7 +116,7 @@ class PivotIndex:
         best = literal_table(asked.sparkSession, [], f"{_HITS}, rank_no int")
         turn = slice(0, _FIRST_REACH)
         while turn.start < len(self.directory.annuli):
-            floors = best.where(F.col("rank_no") == k).select("query", F.col("score").alias("floor"))
+            floors = best.where(F.col("rank_no") == k).selectExpr("query", "score AS floor")
             pending = asked.join(floors, "query", "left")
             floored = pending.withColumn("floor", F.coalesce("floor", F.lit(_LOWEST)))
             routed = stored(floored.withColumn("annuli", _route(self.directory, turn)), "routes")

@@ -65,7 +65,8 @@ def redact_secrets(
             return F.concat_ws(placeholder, F.transform(spans, lead_in), rest)
 
         reach = running(spans["end"], lambda so_far, end: F.greatest(so_far, end))
-        return F.when(F.size(spans) > 0, let(F.array_prepend(reach, 0), assemble)).otherwise(content)
+        redacted = let(F.array_prepend(reach, 0), assemble)
+        return F.when(F.size(spans) > 0, redacted).otherwise(content)
 
     return docs.withColumn(text, let(_secret_spans(docs, text, false_discovery_rate), rewrite))
 

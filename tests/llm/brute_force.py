@@ -65,9 +65,9 @@ def jaccard_groups(
         for shingle in found:
             holders[shingle].append(number)
     common = Counter(pair for numbers in holders.values() for pair in combinations(numbers, 2))
-    least = Fraction(similarity)
-    pairs = [(a, b) for (a, b), n in common.items() if n >= least * (len(sets[a]) + len(sets[b]) - n)]
-    return {number: (len(sets[number]), *rest) for number, rest in link_results(sets, pairs).items()}
+    least, size = Fraction(similarity), {number: len(found) for number, found in sets.items()}
+    pairs = [(a, b) for (a, b), n in common.items() if n >= least * (size[a] + size[b] - n)]
+    return {number: (size[number], *rest) for number, rest in link_results(sets, pairs).items()}
 
 
 def is_finite(vector: list | None) -> bool:
@@ -96,7 +96,7 @@ def top_products(vectors: list[tuple], queries: list[tuple], k: int) -> list[tup
     return found
 
 
-def without_repeats(texts: Mapping[int, str | None], window: int) -> dict[int, tuple[int, int, str]]:
+def without_repeats(texts: Mapping[int, str | None], window: int) -> dict[int, tuple]:
     """For each id, its number of words, the number removed and the kept text."""
     seen, results = set(), {}
     for number in sorted(texts):

@@ -34,7 +34,8 @@ def test_links_and_components_equal_brute_force(table, collect):
 
     vectors = table(records + repeated, VECTORS)
     found = collect(near_duplicate_vectors(vectors, within="label", recall=0.99999, tile_rows=40))
-    expected = brute_force.link_results(range(len(records)), brute_force.cosine_pairs(records, 0.98))
+    pairs = brute_force.cosine_pairs(records, 0.98)
+    expected = brute_force.link_results(range(len(records)), pairs)
     expected |= {-1: (2, -2), -2: (2, -2), None: (0, None)}
     assert {row["vec_id"]: (row["n_links"], row["component_id"]) for row in found} == expected
     assert len(found) == len(records) + len(repeated)

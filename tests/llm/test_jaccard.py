@@ -32,7 +32,8 @@ def test_links_and_components_equal_brute_force(table, collect):
     odd = [(None, "one"), (-1, "said twice"), (-1, "said twice")]
     found = collect(jaccard_groups(table([*texts.items(), *odd]), 3, 0.9, region_rows=16))
     expected = brute_force.jaccard_groups(texts, 3, "0.9") | {None: (1, 0, None), -1: (1, 1, -1)}
-    assert {r["doc_id"]: (r["n_shingles"], r["n_links"], r["component_id"]) for r in found} == expected
+    results = {r["doc_id"]: (r["n_shingles"], r["n_links"], r["component_id"]) for r in found}
+    assert results == expected
     assert len(found) == len(texts) + len(odd)
 
 

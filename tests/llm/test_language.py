@@ -36,7 +36,8 @@ def test_held_out_texts_are_identified_even_by_overfull_filters(table, collect,
 def test_more_languages_than_one_byte_holds_and_a_tie(table, collect):
     labelled = [(n, letter * 9, letter) for n, letter in enumerate(ascii_lowercase[:20])]
     filters = fit_language_filters(table([*labelled, (99, "a" * 9, "twin of a")], LABELLED))
-    assert all(r["lang_pred"] == r["lang"] for r in collect(filters.identify(table(labelled, LABELLED))))
+    rows = collect(filters.identify(table(labelled, LABELLED)))
+    assert [row["lang_pred"] for row in rows] == [name for *_, name in labelled]
 
 
 def test_without_examples_nothing_is_identified(table, collect):

@@ -37,10 +37,12 @@ def test_a_target_out_of_reach_is_met_as_nearly_as_the_rates_allow(table):
 
 def test_posteriors_are_right_on_held_out_texts_and_soft_on_unclear_ones(table, collect):
     draw = random.Random(2)
-    texts = [(n, " ".join(prose(draw, 40, name)), name) for n, name in enumerate([*SYLLABLES] * 100)]
+    domains = [*SYLLABLES] * 100
+    texts = [(n, " ".join(prose(draw, 40, name)), name) for n, name in enumerate(domains)]
     odd = [(None, None, "north"), (-1, "", None), (-2, "ka " * 200_000, None)]
     classifier = fit_domain_classifier(table(texts[:240] + odd, LABELLED), max_rows=150)
-    rows = {r["doc_id"]: r for r in collect(classifier.annotate(table(texts[240:] + odd, LABELLED)))}
+    annotated = classifier.annotate(table(texts[240:] + odd, LABELLED))
+    rows = {row["doc_id"]: row for row in collect(annotated)}
     for number, _, domain in texts[240:]:
         assert classifier.domains[np.argmax(rows[number]["posteriors"])] == domain
     assert [rows[number]["tokens"] for number in (None, -1, -2)] == [0, 0, 200_000]

@@ -10,7 +10,8 @@ from tests.llm.texts import edited, prose
 def corpus(draw):
     notice, long = prose(draw, 90), prose(draw, 20_000)
     texts = [long, edited(draw, long[:3000], 25), ["la"] * 200, ["la"] * 60, ["a", "b"] * 40]
-    texts += [prose(draw, 60, "east") * 2, notice[:49], notice[:50], [*notice[1:50], "x" + notice[50]]]
+    texts += [prose(draw, 60, "east") * 2, notice[:49], notice[:50]]
+    texts += [[*notice[1:50], "x" + notice[50]]]
     for _ in range(60):
         start = draw.randrange(30)
         quoted = notice[start : start + draw.randint(45, 70)]
@@ -37,7 +38,8 @@ def test_removal_equals_brute_force(table, collect, window):
     for row in found:
         words = brute_force.words(row["text"])
         for start, end, first_id in (repeat.values() for repeat in row["repeats"]):
-            assert first_id < row["doc_id"] and f" {' '.join(words[start:end])} " in spaced[first_id]
+            assert first_id < row["doc_id"]
+            assert f" {' '.join(words[start:end])} " in spaced[first_id]
 
 
 def test_no_documents(table, collect):

@@ -46,7 +46,7 @@ def sha256(content):
 def test_ring_shards(by_id, texts):
     found = by_id(queries.ring_shards, "doc_id", "size", "text_crc32", "shard")
     assert {number: row[:2] for number, row in found.items()} == {
-        number: (len(text.encode()) + 16, zlib.crc32(text.encode())) for number, text in texts.items()
+        n: (len(text.encode()) + 16, zlib.crc32(text.encode())) for n, text in texts.items()
     }
     loads = Counter(shard for *_, shard in found.values())
     assert sorted(loads) == list(range(40)) and max(loads.values()) - min(loads.values()) <= 1
@@ -75,7 +75,8 @@ def test_embedding_duplicates(by_id, embeddings):
 
 def test_repeated_passages(by_id, texts):
     expected = brute_force.without_repeats(texts, 50).items()
-    assert by_id(queries.repeated_passages) == {n: (*row[:2], sha256(row[2])) for n, row in expected}
+    digested = {number: (*row[:2], sha256(row[2])) for number, row in expected}
+    assert by_id(queries.repeated_passages) == digested
 
 
 def test_secret_spans(by_id, texts):
@@ -91,7 +92,8 @@ def test_prefix_token_counts(by_id, texts):
     library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
     for number, (size, tokens, is_over, fitting) in by_id(queries.prefix_token_counts).items():
         text = texts[number]
-        assert (size, tokens, is_over) == (len(text.encode()), len(library.encode(text)), tokens > 4096)
+        assert (size, tokens) == (len(text.encode()), len(library.encode(text)))
+        assert is_over == (tokens > 4096)
         assert len(library.encode(text[:fitting])) == min(tokens, 4096)
 
 

@@ -10,7 +10,8 @@ VECTORS = "vec_id long, embedding array<long>"
 
 def test_hits_equal_brute_force_and_far_annuli_stay_closed(table):
     draw = np.random.default_rng(12)
-    points = draw.integers(-90, 90, (8, 6))[draw.integers(0, 8, 600)] + draw.integers(-3, 4, (600, 6))
+    centres = draw.integers(-90, 90, (8, 6))
+    points = centres[draw.integers(0, 8, 600)] + draw.integers(-3, 4, (600, 6))
     vectors = [*points.tolist(), *[points[0].tolist()] * 300, [0] * 6, [], [50, 50]]
     usable = [(int(n), vector) for n, vector in zip(draw.permutation(len(vectors)), vectors)]
     unusable = [(None, [999] * 6), (-1, None), (-2, [999, None]), (-3, [2**62] * 6)]

@@ -13,12 +13,17 @@ from tests.support.frames import rows
 
 def test_each_pair_of_a_hot_group_meets_once_in_a_bounded_tile(spark):
     members = spark.range(200).selectExpr(
-        "id", "least(id div 10, 5) AS group", "1 AS weight", "id % 2 = 0 is_left", "id % 3 > 0 is_right"
+        "id",
+        "least(id div 10, 5) AS group",
+        "1 AS weight",
+        "id % 2 = 0 AS is_left",
+        "id % 3 > 0 AS is_right",
     )
 
     def pair_up(tile, left, right):
         one, other = np.meshgrid(tile["id"].take(left), tile["id"].take(right))
-        return pa.table({"one": one.ravel(), "other": other.ravel(), "tile": [len(tile)] * one.size})
+        sizes = [len(tile)] * one.size
+        return pa.table({"one": one.ravel(), "other": other.ravel(), "tile": sizes})
 
     met = rows(meet_in_tiles(members, pair_up, "one long, other long, tile long", 20, ["id"]))
     assert [row[:2] for row in met] == [

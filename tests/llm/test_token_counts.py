@@ -17,7 +17,8 @@ def test_every_prefix_has_the_count_of_encoding_it_alone(table, collect, library
     draw = random.Random(8)
     texts = [awkward(draw, draw.randrange(30)) for _ in range(300)]
     texts += [None, "", " " * 70, "=" * 90, "unbelievable misunderstandings", texts[0]]
-    counted = with_prefix_counts(table([(None, text) for text in texts]), tokenizer_file(PIECE_MODEL))
+    docs = table([(None, text) for text in texts])
+    counted = with_prefix_counts(docs, tokenizer_file(PIECE_MODEL))
     rows = collect(counted.withColumn("cut", truncate("text", "prefix_tokens", 5)))
     assert [row["text"] for row in rows] == texts
     for row in rows:

@@ -26,6 +26,7 @@ def edited(draw: random.Random, words: list[str], edits: int) -> list[str]:
 
 def awkward(draw: random.Random, length: int) -> str:
     """A text of the things that tokenizers stumble over."""
-    parts = [" ", "  ", "\n", "\t", "\x00", "\x0b", "\x1f", " ", "　", "▁", "́"]
-    parts += "a the ing under stand É İ ß Σ 's ' 1 42 . == <s> <|endoftext|> 日本 語 😀 \U000e0100".split()
+    parts = [" ", "  ", "\n", "\t", "\x00", "\x0b", "\x1f", "\xa0", "\u3000", "\u2581", "\u0301"]
+    parts += "a the ing under stand É İ ß Σ 's ' 1 42 . == <s> <|endoftext|>".split()
+    parts += ["日本", "語", "😀", "\U000e0100"]
     return "".join(draw.choices(parts, k=length))
