@@ -29,13 +29,13 @@ _FIELD_PATTERNS = {
 
 
 def to_day(cell: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
-    """The day that the cell names in the first format it has the shape of, else null.
+    """The day under the first format in which the cell names a real one, else null.
 
     Formats are made of ``yyyy``, ``MM``, ``M``, ``dd``, ``d``, ``HH``, ``mm``, ``ss`` and literal
     separators. Spark's own pattern parser goes through a zoned timestamp, which moves days that
     the session's zone skipped, so the fields are put in ISO order and cast instead.
     """
-    return F.coalesce(*[_in_iso_order(cell, form) for form in formats]).try_cast("date")
+    return F.coalesce(*[_in_iso_order(cell, form).try_cast("date") for form in formats])
 
 
 def date_key(day: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
+from salesmart.functions.binding import let
 from salesmart.functions.text import padded
 from salesmart.schemas import MONEY_TOTAL
 
@@ -21,10 +22,8 @@ _NUMBER = padded(r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?")
 # Nearly every number is of this form, which a cast reads as it stands.
 _EVERYDAY = padded(r"-?\d{1,18}+(?!\d)\.?\d{0,20}+")
 
-# The part of any other number that a cast may see: a zero without its exponent, an exponent
-# without the digits that would take minutes to apply, and a fraction cut at the scale of EXACT so
-# that it is only ever rounded once.
-_CASTABLE = r"[+-]?(?:[0.]++(?=[eE])|[\d.]++[eE][+-]?0*\d{1,4}|\d*+\.\d{0,20}|\d++)"
+_WHOLE_DIGITS = r"[^\d.]*+(\d*+)"
+_EXPONENT = r"[eE]([+-]?\d++)"
 
 
 def to_number(cell: Column, ignoring: str = "", kind: DataType = EXACT) -> Column:
@@ -32,15 +31,20 @@ def to_number(cell: Column, ignoring: str = "", kind: DataType = EXACT) -> Colum
 
     A number is ASCII digits with an optional sign, point and exponent, and is below 1e18 in
     magnitude. ``inf``, ``nan`` and ``1d``, which a cast to double lets through, are not numbers.
+
+    A double is the nearest to the whole text. An ``EXACT`` value rounds to fewer than 20 places,
+    and compares with such numbers other than 0, just as the whole text does, however long it is.
     """
     text = F.replace(cell, F.lit(ignoring)) if ignoring else cell
-    unusual = F.when(text.rlike(_NUMBER), F.regexp_extract(text, _CASTABLE, 0)).try_cast(EXACT)
-    return F.when(text.rlike(_EVERYDAY), text.try_cast(kind)).otherwise(unusual.cast(kind))
+    exact = F.when(text.rlike(_NUMBER), _at_exact_scale(text))
+    unusual = exact if kind == EXACT else F.when(exact.isNotNull(), text.try_cast(kind))
+    return F.when(text.rlike(_EVERYDAY), text.try_cast(kind)).otherwise(unusual)
 
 
 def percent_to_ratio(value: Column) -> Column:
-    """A hundredth of an exact value, taken at a scale where the product needs no rounding."""
-    return (F.floor(value, 16) * Decimal("0.01")).cast(EXACT)
+    """A hundredth of an ``EXACT`` value. Multiplying would round it, so the point is moved."""
+    moved = F.concat(value.cast("string"), F.lit("e-2"))
+    return F.when(moved.endswith("00e-2"), moved.try_cast(EXACT)).otherwise(_at_exact_scale(moved))
 
 
 def total(amount: Column | str) -> Column:
@@ -71,3 +75,26 @@ def at_least(numerator: Column, denominator: Column, threshold: float) -> Column
     """Whether a ratio of whole numbers reaches ``threshold``, without any rounding error."""
     bound = Fraction(str(threshold))
     return numerator * Decimal(bound.denominator) >= denominator * Decimal(bound.numerator)
+
+
+def _at_exact_scale(number: Column) -> Column:
+    """A well-formed number as ``EXACT``; null if it is too large.
+
+    A cast would round, and rounding again to cents could then go the wrong way. Instead the digits
+    beyond the scale are dropped, and unless they are all 0 the last place is made non-zero.
+    """
+
+    def scale(parts: Column) -> Column:
+        digits, kept = parts["digits"], parts["kept"]
+        marker = F.substr(digits, kept + 1).rlike("[1-9]").cast("int").cast("string")
+        scaled = F.concat(F.lit("0"), F.rpad(digits, kept, "0"))
+        marked = F.regexp_replace(scaled, r"\A(0*+[1-9]\d*)0\z", F.concat(F.lit("$1\\"), marker))
+        sign = F.regexp_extract(number, r"\A\s*+(-?)", 1)
+        return F.concat(sign, marked, F.lit(f"e-{EXACT.scale}")).try_cast(EXACT)
+
+    digits = F.regexp_replace(number, r"[eE].*|\D", "")
+    exponent = F.coalesce(F.regexp_extract(number, _EXPONENT, 1).try_cast("double"), F.lit(0))
+    places = F.length(F.regexp_extract(number, _WHOLE_DIGITS, 1)) + exponent + EXACT.scale
+    # Padding further than this makes any number but 0 too large all the same.
+    kept = F.greatest(F.least(places, F.length(number) + EXACT.precision), F.lit(0)).cast("int")
+    return let(F.struct(digits.alias("digits"), kept.alias("kept")), scale)

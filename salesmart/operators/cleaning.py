@@ -47,18 +47,25 @@ def parse_amount(df: DataFrame, column: str, default: int = 0, kind: DataType =
     return df.withColumn(column, F.coalesce(amount, F.lit(default)))
 
 
-def parse_percent(df: DataFrame, column: str, default: int = 0) -> DataFrame:
+def parse_percent(
+    df: DataFrame, column: str, default: int = 0, kind: DataType = EXACT
+) -> DataFrame:
     """Read a column as numbers that may have a percent sign. The sign does not scale them."""
-    return df.withColumn(column, F.coalesce(to_number(df[column], ignoring="%"), F.lit(default)))
+    value = to_number(df[column], ignoring="%", kind=kind)
+    return df.withColumn(column, F.coalesce(value, F.lit(default)))
 
 
-def normalize_ratio(df: DataFrame, column: str, above: int = 1) -> DataFrame:
+def normalize_ratio(
+    df: DataFrame, column: str, above: int = 1, exact: str | None = None
+) -> DataFrame:
     """Take values over ``above`` for percentages and divide them by 100.
 
-    Only the size tells a percentage from a ratio, so ``1%`` stays 1 and ``-5%`` stays -5.
+    Only the size tells a percentage from a ratio, so ``1%`` stays 1 and ``-5%`` stays -5. A column
+    of doubles is judged by the column ``exact``, which holds the same numbers unrounded.
     """
-    value = df[column]
-    return df.withColumn(column, F.when(value > above, percent_to_ratio(value)).otherwise(value))
+    value = df[exact or column]
+    scaled = F.when(value > above, percent_to_ratio(value))
+    return df.withColumn(column, scaled.otherwise(df[column]))
 
 
 def decode(df: DataFrame, column: str, names: Mapping, out: str) -> DataFrame:
