@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.frames import literal_table
-from salesmart.runtime.sizes import is_small, shuffle_width
+from salesmart.runtime.sizes import is_small, merge_group, shuffle_width
 
 JoinKey = str | tuple[str, ...]
 
@@ -73,18 +74,24 @@ def key_lookup(
 def _pieces_of_hot_keys(facts: DataFrame, keys: list[list[str]]) -> list[dict[int, int]]:
     """For each join key, the hashes of its hot values and how many pieces each needs.
 
-    One scan of the key columns feeds frequent-item sketches of fixed size. An error in their
-    counts changes only how evenly the work is spread, never the result of the join.
+    One scan of the key columns feeds frequent-item sketches of fixed size. They are merged in
+    groups, so that no task gets those of the whole scan. An error in their counts changes only how
+    evenly the work is spread, never the result of the join.
     """
     width = shuffle_width(facts.sparkSession)
     listed = min(_PIECES_PER_PARTITION * width, _MAX_HOT_KEYS)
     hashes = facts.select(*[F.xxhash64(*key).alias(f"key_{n}") for n, key in enumerate(keys)])
     sketches = [F.expr(f"approx_top_k({name}, {listed}, {8 * listed})") for name in hashes.columns]
-    rows, *commonest = hashes.coalesce(width).agg(F.count("*"), *sketches).first()
+    rows, tallies = 0, [Counter() for _ in keys]
+    groups = hashes.groupBy(merge_group(facts.sparkSession)).agg(F.count("*"), *sketches)
+    for _, group_rows, *commonest in groups.collect():
+        rows += group_rows
+        for tally, items in zip(tallies, commonest):
+            tally.update(dict(items))
     piece = rows // (_PIECES_PER_PARTITION * width) + 1
     return [
-        {key_hash: count // piece + 1 for key_hash, count in items if count > piece}
-        for items in commonest
+        {key_hash: count // piece + 1 for key_hash, count in tally.items() if count > piece}
+        for tally in tallies
     ]
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # A calendar or a price list is worth broadcasting even where automatic broadcasts are off.
 TINY_BYTES = 32 << 10
@@ -36,5 +39,10 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def merge_group(spark: SparkSession) -> Column:
+    """A key under which the tasks' summaries are merged first, ahead of one small last merge."""
+    return (F.spark_partition_id() % math.isqrt(shuffle_width(spark))).alias("_merge_group")
+
+
 def _estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
