@@ -9,8 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.functions.dates import DATE_FORMATS
 from salesmart.plans import jobs
-from salesmart.plans.loading import gate, incremental, replication
+from salesmart.plans.loading import gate, incremental, relational, replication, shop_files
 from salesmart.plans.reporting import reports
 from salesmart.queries.catalog import all_queries
 from salesmart.queries.workspace import open_tables
@@ -18,7 +19,7 @@ from salesmart.runtime.session import start_session
 from salesmart.schemas import STAR
 from salesmart.sources.database import Database
 from salesmart.sources.extracts import CsvFolder
-from salesmart.sources.order_files import watch_folder
+from salesmart.sources.order_files import list_folder, watch_folder
 from salesmart.sources.parquet_store import ParquetStore
 from salesmart.sources.tables import Store, Tables, read_query
 from salesmart.streaming.orders import load_order_files
@@ -36,6 +37,8 @@ _ARGUMENT_HELP = {
     "folder": "folder that shops drop order files into",
     "store": "folder for the cleaned lines and the stream's checkpoint",
     "interval": "such as '5 minutes'; without it, work off what has arrived and stop",
+    "date_formats": f"how order dates are written, in order; by default '{';'.join(DATE_FORMATS)}'",
+    "misfits": "folder for the rows that the database's constraints refuse",
     "text": "a Spark SQL query",
     "name": "one of the names that 'list' prints",
     "tables": "a warehouse, or a folder of <name>.parquet tables",
@@ -43,29 +46,52 @@ _ARGUMENT_HELP = {
 
 
 def refresh(
-    spark: SparkSession, extracts: str, warehouse: str, replica: str | None = None
+    spark: SparkSession,
+    extracts: str,
+    warehouse: str,
+    replica: str | None = None,
+    date_formats: str | None = None,
 ) -> DataFrame:
     """Rebuild the warehouse from CSV extracts, setting aside the records that do not fit."""
-    second = _store(spark, replica) if replica else None
-    return jobs.run_etl(CsvFolder(spark, extracts), ParquetStore(spark, warehouse), second)
+    stores = ParquetStore(spark, warehouse), _store(spark, replica) if replica else None
+    return jobs.run_etl(CsvFolder(spark, extracts), *stores, _formats(date_formats))
 
 
-def strict_refresh(spark: SparkSession, extracts: str, warehouse: str) -> DataFrame:
+def strict_refresh(
+    spark: SparkSession, extracts: str, warehouse: str, date_formats: str | None = None
+) -> DataFrame:
     """Rebuild the warehouse only if no record breaks a constraint; fail otherwise."""
-    verdict = gate.strict_load(CsvFolder(spark, extracts), ParquetStore(spark, warehouse))
+    store = ParquetStore(spark, warehouse)
+    verdict = gate.strict_load(CsvFolder(spark, extracts), store, _formats(date_formats))
     if faults := verdict.where("violations > 0").collect():
         listed = ", ".join(f"{row.violations} {row.source_name} {row.reason}" for row in faults)
         raise SystemExit(f"nothing was loaded: {listed}")
     return verdict
 
 
-def increment(spark: SparkSession, extracts: str, warehouse: str) -> DataFrame:
+def increment(
+    spark: SparkSession, extracts: str, warehouse: str, date_formats: str | None = None
+) -> DataFrame:
     """Add new extracts to the warehouse, keeping every stored key."""
     store = ParquetStore(spark, warehouse)
-    incremental.load_increment(CsvFolder(spark, extracts), store)
+    incremental.load_increment(CsvFolder(spark, extracts), store, _formats(date_formats))
+    return reports.load_report(store.snapshot())
+
+
+def append_files(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
+    """Add the shops' order files to the warehouse, once for each distinct content."""
+    store = ParquetStore(spark, warehouse)
+    shop_files.append_files(list_folder(spark, folder), store)
     return reports.load_report(store.snapshot())
 
 
+def create_database(spark: SparkSession, source: str, misfits: str) -> DataFrame:
+    """Create the star schema with its constraints in the configured database, and load it."""
+    database, quarantine = _database(spark), ParquetStore(spark, misfits)
+    relational.load_database(_tables(spark, source), database, quarantine)
+    return relational.describe_database(database, quarantine.snapshot())
+
+
 def replicate(spark: SparkSession, source: str, replica: str) -> DataFrame:
     """Make a second store equal to the warehouse."""
     second = _store(spark, replica)
@@ -86,11 +112,13 @@ def refresh_and_mine(
     published: str,
     document: str,
     replica: str | None = None,
+    date_formats: str | None = None,
 ) -> DataFrame:
     """Go from CSV extracts to published results; a restart does not load the same files again."""
     stores = ParquetStore(spark, warehouse), _store(spark, published)
     second = _store(spark, replica) if replica else None
-    return jobs.load_and_mine(CsvFolder(spark, extracts), *stores, document, second)
+    files = CsvFolder(spark, extracts)
+    return jobs.load_and_mine(files, *stores, document, second, _formats(date_formats))
 
 
 def watch(spark: SparkSession, folder: str, store: str, interval: str | None = None) -> None:
@@ -112,7 +140,19 @@ def query(spark: SparkSession, name: str, tables: str) -> DataFrame:
     return queries[name](spark, tables)
 
 
-_JOBS = (refresh, strict_refresh, increment, replicate, mine, refresh_and_mine, watch, sql, query)
+_JOBS = (
+    refresh,
+    strict_refresh,
+    increment,
+    append_files,
+    create_database,
+    replicate,
+    mine,
+    refresh_and_mine,
+    watch,
+    sql,
+    query,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -146,8 +186,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
-            prefix = "" if parameter.default is parameter.empty else "--"
-            command.add_argument(prefix + parameter.name, help=_ARGUMENT_HELP[parameter.name])
+            is_optional = parameter.default is not parameter.empty
+            flag = f"--{parameter.name.replace('_', '-')}" if is_optional else parameter.name
+            command.add_argument(flag, help=_ARGUMENT_HELP[parameter.name])
     return parser
 
 
@@ -155,9 +196,15 @@ def _tables(spark: SparkSession, place: str) -> Tables:
     return _store(spark, place).snapshot() if place == "jdbc" else open_tables(spark, place)
 
 
+def _formats(listed: str | None) -> Sequence[str]:
+    return listed.split(";") if listed else DATE_FORMATS
+
+
 def _store(spark: SparkSession, place: str) -> Store:
-    if place != "jdbc":
-        return ParquetStore(spark, place)
+    return _database(spark) if place == "jdbc" else ParquetStore(spark, place)
+
+
+def _database(spark: SparkSession) -> Database:
     if database := Database.from_settings(spark):
         return database
     raise SystemExit("set spark.salesmart.jdbc.url, and likewise any user and password")

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from salesmart.functions.text import strip
+
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
@@ -20,9 +22,9 @@ def records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def first_record(text: Column) -> Column:
-    """The first of :func:`records`, found without reading further; null if there is none."""
-    return F.regexp_substr(text, F.lit(_RECORD))
+def header_names(text: Column) -> Column:
+    """The trimmed fields of the first record, found without reading further; null without one."""
+    return F.transform(fields(F.regexp_substr(text, F.lit(_RECORD))), lambda name: strip(name))
 
 
 def fields(record: Column) -> Column:

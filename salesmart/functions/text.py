@@ -49,11 +49,6 @@ def strip(cell: Column) -> Column:
     return F.btrim(cell, F.lit(PADDING))
 
 
-def percent_decode(encoded: Column) -> Column:
-    """The text that a percent-encoded path stands for. A plus sign stays one."""
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-
-
 def padded(pattern: str) -> str:
     """A regular expression for whole cells that match ``pattern`` once they are stripped."""
     return rf"\A[{PADDING}]*+{pattern}[{PADDING}]*+\z"

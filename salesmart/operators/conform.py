@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -35,15 +35,22 @@ def conform(
     caller's own ``faults``.
     """
     present = {field.name: field.dataType for field in df.schema}
-    typed, refusal = {}, F.when(F.lit(False), _refusal("", ""))
+    typed, checks = {}, []
     for name, wanted in types.items():
-        checks = [faults[name]] if faults and name in faults else []
+        if faults and name in faults:
+            checks.append((name, faults[name]))
         if present[name] != wanted:
             typed[name], misfit = _cast(df[name], present[name], wanted)
-            checks.append(misfit)
-        for fault in checks:
-            refusal = refusal.when(fault.applies, _refusal(name, fault.reason))
-    return computed_once(df.withColumns({**typed, REFUSAL: refusal}), REFUSAL)
+            checks.append((name, misfit))
+    return computed_once(df.withColumns({**typed, REFUSAL: first_refusal(checks)}), REFUSAL)
+
+
+def first_refusal(checks: Iterable[tuple[str, Fault]]) -> Column:
+    """The value of ``REFUSAL`` for the first pair of column and fault that applies."""
+    refusal = F.when(F.lit(False), _refusal("", ""))
+    for name, fault in checks:
+        refusal = refusal.when(fault.applies, _refusal(name, fault.reason))
+    return refusal
 
 
 def accepted(conformed: DataFrame) -> DataFrame:

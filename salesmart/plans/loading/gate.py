@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import DATE_FORMATS
 from salesmart.operators import cleaning
 from salesmart.operators.conform import OUT_OF_RANGE, REFUSAL, TOO_LONG, refused
 from salesmart.operators.constraints import check_unique
@@ -25,24 +28,26 @@ _BLOCKING = {
 }
 
 
-def strict_load(extracts: Tables, warehouse: ParquetStore) -> DataFrame:
+def strict_load(
+    extracts: Tables, warehouse: ParquetStore, date_formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
     """Refresh the warehouse only if no record breaks a constraint; returns the counts and verdict.
 
     The ordinary refresh sets such records aside and lets an id's latest record win. This one
     treats two different records for an id as an error, like a database's unique constraint.
     """
-    counts = count_violations(extracts)
+    counts = count_violations(extracts, date_formats)
     allowed = not any(counts.values())
     if allowed:
-        refresh_warehouse(extracts, warehouse)
+        refresh_warehouse(extracts, warehouse, date_formats=date_formats)
     rows = [(source, reason, count, allowed) for (source, reason), count in counts.items()]
     schema = "source_name string, reason string, violations bigint, load_allowed boolean"
     return literal_table(extracts.spark, rows, schema)
 
 
-def count_violations(extracts: Tables) -> dict[tuple[str, str], int]:
+def count_violations(extracts: Tables, date_formats: Sequence[str]) -> dict[tuple[str, str], int]:
     """The number of records, or of ids in conflict, for each extract and blocking reason."""
-    orders = staging.stage_orders(extracts.read(ORDERS.table_name))
+    orders = staging.stage_orders(extracts.read(ORDERS.table_name), date_formats)
     customers = staging.stage_customers(extracts.read(CUSTOMERS.table_name))
     # Prices conflict as they were sent, even where they would round to the same cents.
     unrounded = {f"exact_{name}": F.col(name) for name in staging.PRODUCT_NUMBERS}

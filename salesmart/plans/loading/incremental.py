@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import DATE_FORMATS
 from salesmart.operators.frames import union_all
 from salesmart.operators.history import versions
 from salesmart.operators.keys import next_key
 from salesmart.operators.merge import upsert_changes
 from salesmart.plans.loading import integrity, ledger, staging, star
 from salesmart.runtime.parallel import concurrently
-from salesmart.runtime.scratch import materialize
+from salesmart.runtime.scratch import materialize, scratch_scope
 from salesmart.schemas import CUSTOMERS, DIM_DATE, FACT_SALES, ORDERS
 from salesmart.sources.parquet_store import Change, ParquetStore
 from salesmart.sources.tables import Tables
@@ -26,29 +28,38 @@ class _Merge(NamedTuple):
     rejects: DataFrame
 
 
-def load_increment(extracts: Tables, warehouse: ParquetStore) -> None:
+def load_increment(
+    extracts: Tables, warehouse: ParquetStore, date_formats: Sequence[str] = DATE_FORMATS
+) -> None:
     """Merge the dimensions and append each new order line once, as one version.
 
     Stored facts are neither rewritten nor compared with the new lines. Lines that were loaded
     before are skipped, so extracts may overlap and a stopped load can simply be run again.
     """
-    with warehouse.change() as change:
+    with scratch_scope(warehouse.spark), warehouse.change() as change:
         lines, *merges = concurrently(
             warehouse.spark,
-            partial(_number_new_lines, change, extracts),
+            partial(_number_new_lines, change, extracts, date_formats),
             *[partial(_merge_dimension, change, data, extracts) for data in star.MASTER_DATA],
         )
-        usable = staging.usable(lines)
-        new_days = star.dim_date(lines).join(change.read(DIM_DATE.name), DIM_DATE.key, "left_anti")
         rejects = union_all([staging.rejects(lines, ORDERS), *[merge.rejects for merge in merges]])
-        new_facts, *_ = concurrently(
+        concurrently(
             warehouse.spark,
-            lambda: change.append(FACT_SALES.name, star.fact_rows(usable, change)),
-            partial(change.append, DIM_DATE.name, new_days),
+            partial(append_facts, change, lines),
             partial(ledger.record_seen, change, lines),
             partial(ledger.quarantine, change, rejects),
         )
-        integrity.enforce_references(new_facts, change)
+
+
+def append_facts(change: Change, lines: DataFrame) -> None:
+    """Append the accepted ones of staged and numbered lines, and the days the calendar lacks."""
+    new_days = star.dim_date(lines).join(change.read(DIM_DATE.name), DIM_DATE.key, "left_anti")
+    new_facts, _ = concurrently(
+        change.spark,
+        lambda: change.append(FACT_SALES.name, star.fact_rows(staging.usable(lines), change)),
+        partial(change.append, DIM_DATE.name, new_days),
+    )
+    integrity.enforce_references(new_facts, change)
 
 
 def upsert_dimension(extracts: Tables, warehouse: ParquetStore, data: star.MasterData) -> DataFrame:
@@ -73,12 +84,12 @@ def _merge_dimension(change: Change, data: star.MasterData, extracts: Tables) ->
     changes = upsert_changes(change.read(table.name), incoming, table.key, table.natural_key)
     changes = materialize(changes, "changes")
     updated = changes.where(F.col("outcome") == "updated")
-    rewrite_rows(change, table.name, [table.key], stale=updated, fresh=changes.drop("outcome"))
+    rewrite_rows(change, table.name, table.key, stale=updated, fresh=changes.drop("outcome"))
     return _Merge(changes, staging.rejects(staged, data.extract))
 
 
-def _number_new_lines(change: Change, extracts: Tables) -> DataFrame:
+def _number_new_lines(change: Change, extracts: Tables, date_formats: Sequence[str]) -> DataFrame:
     raw = extracts.read(ORDERS.table_name)
-    staged = ledger.unseen(change, raw, staging.once(staging.stage_orders(raw)))
+    staged = ledger.unseen(change, raw, staging.once(staging.stage_orders(raw, date_formats)))
     first_id = next_key(change.read(FACT_SALES.name), FACT_SALES.key)
     return star.number_lines(staged, first_id)

@@ -22,10 +22,15 @@ def unique_columns(table: Table) -> list[str]:
     return [table.key, table.natural_key] if table.natural_key else [table.key]
 
 
-def orphan_keys(facts: DataFrame, warehouse: Tables) -> DataFrame:
+def orphan_keys(
+    facts: DataFrame,
+    warehouse: Tables,
+    dimensions: Sequence[Table] = DIMENSIONS,
+    row_id: str = FACT_SALES.key,
+) -> DataFrame:
     """The foreign keys of ``facts`` that point to no row of the warehouse's dimensions."""
-    dimensions = {table.key: warehouse.read(table.name) for table in DIMENSIONS}
-    return check_references(facts, dimensions, FACT_SALES.key)
+    by_key = {table.key: warehouse.read(table.name) for table in dimensions}
+    return check_references(facts, by_key, row_id)
 
 
 def enforce_unique_keys(warehouse: Tables, tables: Sequence[Table]) -> None:
@@ -39,9 +44,15 @@ def enforce_unique_keys(warehouse: Tables, tables: Sequence[Table]) -> None:
     _raise_for_any(union_all(checks))
 
 
-def enforce_references(facts: DataFrame, warehouse: Tables) -> None:
+def enforce_references(
+    facts: DataFrame,
+    warehouse: Tables,
+    dimensions: Sequence[Table] = DIMENSIONS,
+    row_id: str = FACT_SALES.key,
+) -> None:
     """Raise if a foreign key of ``facts`` points to no row of the warehouse's dimensions."""
-    _raise_for_any(labelled(orphan_keys(facts, warehouse), problem="points to no row"))
+    orphans = orphan_keys(facts, warehouse, dimensions, row_id)
+    _raise_for_any(labelled(orphans, problem="points to no row"))
 
 
 def audit_unique_keys(

@@ -10,32 +10,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import relevant_rows
-from salesmart.schemas import DELIVERY
+from salesmart.schemas import ORIGIN
 from salesmart.sources.parquet_store import Change, Snapshot
 
 SEEN_LINES = "seen_lines"
 REJECTED_ROWS = "rejected_rows"
 
 
+def identified(records: DataFrame) -> DataFrame:
+    """Fill the ``ORIGIN`` columns. A record that came numbered is known by its time and number."""
+    if "line_no" not in records.columns:
+        return records
+    numbered = (F.unix_micros("received_at"), F.col("line_no"))
+    return records.withColumns(
+        {
+            name: F.coalesce(name, value) if name in records.columns else value
+            for name, value in zip(ORIGIN, numbered)
+        }
+    )
+
+
 def unseen(store: Snapshot, delivery: DataFrame, lines: DataFrame) -> DataFrame:
     """The ``lines``, which were made from ``delivery``, that the store has not seen before.
 
-    Only the part of the ledger within the delivery's range of line numbers is read.
+    Only the part of the ledger within the delivery's range of origins is read. For numbered
+    records, that is the period in which they arrived.
     """
     if SEEN_LINES not in store:
         return lines
-    first, last = delivery.agg(F.min("line_no"), F.max("line_no")).first()
-    seen = store.read(SEEN_LINES).where(F.col("line_no").between(F.lit(first), F.lit(last)))
-    return lines.join(relevant_rows(seen, delivery, "line_no"), list(DELIVERY), "left_anti")
+    origins = identified(delivery)
+    first, last = origins.agg(F.min("origin"), F.max("origin")).first()
+    seen = store.read(SEEN_LINES).where(F.col("origin").between(F.lit(first), F.lit(last)))
+    return identified(lines).join(relevant_rows(seen, origins, "origin"), list(ORIGIN), "left_anti")
+
+
+def entries(lines: DataFrame) -> DataFrame:
+    """The rows by which ``SEEN_LINES`` remembers these lines."""
+    return identified(lines).select(*ORIGIN).sortWithinPartitions(*ORIGIN)
 
 
 def record_seen(change: Change, lines: DataFrame) -> None:
-    change.append(SEEN_LINES, lines.select(*DELIVERY).sortWithinPartitions("line_no"))
+    change.append(SEEN_LINES, entries(lines))
 
 
 def quarantine(change: Change, rejects: DataFrame) -> None:
     """Add the refused records that the quarantine table does not hold yet."""
+    rejects = identified(rejects)
     if REJECTED_ROWS in change:
-        identity = ["source_name", *DELIVERY]
-        rejects = rejects.join(change.read(REJECTED_ROWS), identity, "left_anti")
+        rejects = rejects.join(change.read(REJECTED_ROWS), ["source_name", *ORIGIN], "left_anti")
     change.append(REJECTED_ROWS, rejects)

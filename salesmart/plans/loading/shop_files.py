@@ -7,22 +7,56 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import csv_text
 from salesmart.operators.cleaning import nullify
+from salesmart.operators.conform import REFUSAL
+from salesmart.operators.frames import union_all
+from salesmart.operators.groups import top_rows
 from salesmart.operators.joins import join_dimensions
-from salesmart.runtime.scratch import materialize
-from salesmart.schemas import ORDERS
-from salesmart.sources import csv_records, order_files
-from salesmart.sources.parquet_store import ParquetStore
+from salesmart.operators.keys import next_key, surrogate_key
+from salesmart.plans.loading import incremental, staging
+from salesmart.runtime.parallel import concurrently
+from salesmart.runtime.scratch import materialize, scratch_scope
+from salesmart.schemas import FACT_SALES, ORDERS
+from salesmart.sources import order_files
+from salesmart.sources.parquet_store import ParquetStore, Snapshot
 
 REJECTED_RECORDS = "rejected_records"
+LOADED_FILES = "loaded_files"
+SALE_SOURCES = "sale_sources"
 TOO_MANY_FIELDS = "too_many_fields"
 
+_RECORD = ("file_name", "record_no")
 
-def read_order_folder(folder: str, quarantine: ParquetStore) -> DataFrame:
+
+def append_files(listing: DataFrame, warehouse: ParquetStore) -> None:
+    """Append the lines of the listed files as facts, once for each distinct file content.
+
+    ``LOADED_FILES`` keeps a digest of every content, so a file that is sent again, renamed or
+    touched adds nothing. ``SALE_SOURCES`` tells the file and record of each new sale, and
+    ``REJECTED_RECORDS`` keeps the others. All of it is published as one version.
+    """
+    spark = warehouse.spark
+    with scratch_scope(spark), warehouse.change() as change:
+        arrived = materialize(_new_contents(listing, change), "new-files")
+        read = order_files.read_records(arrived, ["file_name", "digest"])
+        records = materialize(staging.stage_orders(read), "records")
+        first_id = next_key(change.read(FACT_SALES.name), FACT_SALES.key)
+        refused_last = [F.isnotnull(REFUSAL), "digest", "record_no"]
+        lines = surrogate_key(aligned_records(records), refused_last, FACT_SALES.key, first_id)
+        sources = staging.usable(lines).select(*_RECORD, FACT_SALES.key)
+        concurrently(
+            spark,
+            lambda: incremental.append_facts(change, lines),
+            lambda: change.append(SALE_SOURCES, sources),
+            lambda: change.append(REJECTED_RECORDS, unusable_records(records)),
+            lambda: change.append(LOADED_FILES, arrived.drop("csv_text")),
+        )
+
+
+def read_order_cells(listing: DataFrame, quarantine: ParquetStore) -> DataFrame:
     """The order cells of all files as text, with missing cells as null.
 
     Records with too many fields, whose cells may have shifted, are set aside in ``quarantine``.
     """
-    listing = order_files.list_folder(quarantine.spark, folder)
     records = materialize(order_files.read_records(listing), "records")
     quarantine.replace({REJECTED_RECORDS: overlong_records(records)})
     return nullify(aligned_records(records), ORDERS.cells).drop("record_no")
@@ -34,7 +68,13 @@ def aligned_records(records: DataFrame) -> DataFrame:
 
 def overlong_records(records: DataFrame) -> DataFrame:
     reason, record = F.lit(TOO_MANY_FIELDS).alias("reason"), F.col("overlong").alias("record")
-    return records.dropna(subset="overlong").select("file_name", "record_no", reason, record)
+    return records.dropna(subset="overlong").select(*_RECORD, reason, record)
+
+
+def unusable_records(staged: DataFrame) -> DataFrame:
+    """The staged records that have too many fields or were refused, with their file and reason."""
+    refused = staging.rejects(aligned_records(staged), ORDERS, identity=_RECORD)
+    return union_all([refused, overlong_records(staged)])
 
 
 def audit_files(archive: DataFrame) -> DataFrame:
@@ -46,7 +86,7 @@ def audit_files(archive: DataFrame) -> DataFrame:
     expected = F.lit(list(ORDERS.headers.values()))
     parsed = archive.withColumns(
         {
-            "names": F.coalesce(csv_records.header_names(csv_text.first_record(text)), F.array()),
+            "names": F.coalesce(csv_text.header_names(text), F.array()),
             "widths": F.transform(csv_text.records(text), lambda r: F.size(csv_text.fields(r))),
         }
     )
@@ -73,3 +113,11 @@ def audit_files(archive: DataFrame) -> DataFrame:
         *shapes.drop("received_at", "digest").columns,
         F.nullif(F.col("original"), F.col("file_name")).alias("copy_of"),
     )
+
+
+def _new_contents(listing: DataFrame, store: Snapshot) -> DataFrame:
+    """The first file to arrive with each content that the store has not loaded."""
+    files = listing.withColumn("digest", F.sha2("csv_text", 256))
+    if LOADED_FILES in store:
+        files = files.join(store.read(LOADED_FILES).select("digest"), "digest", "left_anti")
+    return top_rows(files, ["received_at", "file_name"], 1, by=["digest"]).drop("rank_no")

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType
 
-from salesmart.functions.dates import date_key
-from salesmart.functions.numbers import EXACT
+from salesmart.functions.dates import DATE_FORMATS, date_key
+from salesmart.functions.numbers import EXACT, to_number
 from salesmart.functions.text import MISSING_TOKENS, null_if_missing
 from salesmart.operators import cleaning
 from salesmart.operators.conform import REFUSAL, Fault, accepted, conform, refused
@@ -25,6 +25,7 @@ from salesmart.schemas import (
     MEASURES,
     MONEY,
     ORDERS,
+    ORIGIN,
     PRODUCTS,
     Extract,
 )
@@ -40,6 +41,7 @@ _PLAIN_ORDER_NUMBERS = ("quantity", "size_kg", "unit_price", "sales_amount")
 
 # The cells as they were delivered. Staging keeps them for refused records only.
 _DELIVERED = "delivered"
+_EXACT_MARGIN = "exact_margin"
 
 _ORDER_TYPES = {
     "order_date": DateType(),
@@ -49,22 +51,28 @@ _CUSTOMER_TYPES = {name: DIM_CUSTOMER.types[name] for name in CUSTOMERS.cells}
 _PRODUCT_TYPES = {name: {**DIM_PRODUCT.types, "profit": MONEY}[name] for name in PRODUCTS.cells}
 
 
-def clean_orders(raw: DataFrame, number_type: DataType = EXACT) -> DataFrame:
+def clean_orders(
+    raw: DataFrame, number_type: DataType = EXACT, date_formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
     """Read order cells as dates and numbers. An unreadable profit or margin counts as 0."""
+    exact_margin = "profit_margin" if number_type == EXACT else _EXACT_MARGIN
     return (
-        raw.transform(cleaning.nullify, ["order_id", "customer_id", "product_id", "country"])
+        raw.withColumn(_EXACT_MARGIN, to_number(F.col("profit_margin"), ignoring="%"))
+        .transform(cleaning.nullify, ["order_id", "customer_id", "product_id", "country"])
         .transform(cleaning.nullify, ["email"], (*MISSING_TOKENS, NO_EMAIL))
-        .transform(cleaning.parse_dates, "order_date")
+        .transform(cleaning.parse_dates, "order_date", date_formats)
         .transform(cleaning.coerce_numeric, _PLAIN_ORDER_NUMBERS, number_type)
         .transform(cleaning.parse_amount, "profit", kind=number_type)
-        .transform(cleaning.parse_percent, "profit_margin")
-        .transform(cleaning.normalize_ratio, "profit_margin")
+        .transform(cleaning.parse_percent, "profit_margin", kind=number_type)
+        .transform(cleaning.normalize_ratio, "profit_margin", exact=exact_margin)
+        .drop(_EXACT_MARGIN)
     )
 
 
-def stage_orders(raw: DataFrame) -> DataFrame:
+def stage_orders(raw: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Order records in the fact table's types. One without a date is refused before all else."""
-    cleaned = clean_orders(_keep_delivered(raw, ORDERS)).drop("email", "size_kg")
+    records = _keep_delivered(raw, ORDERS)
+    cleaned = clean_orders(records, date_formats=date_formats).drop("email", "size_kg")
     undated = Fault(BAD_DATE, F.isnull("order_date"))
     staged = _conform(cleaned, _ORDER_TYPES, {"order_date": undated})
     return staged.withColumn("date_id", date_key(F.col("order_date")))
@@ -109,10 +117,9 @@ def order_lines(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     return once(usable(stage_orders(raw)).select("line_no", *columns))
 
 
-def rejects(
-    staged: DataFrame, extract: Extract, identity: Sequence[str] = tuple(DELIVERY)
-) -> DataFrame:
+def rejects(staged: DataFrame, extract: Extract, identity: Sequence[str] = ()) -> DataFrame:
     """Each refused record once: the column, reason and cell at fault, and all cells as JSON."""
+    identity = identity or [name for name in (*DELIVERY, *ORIGIN) if name in staged.columns]
     delivered = F.col(_DELIVERED)
     cells = F.map_from_arrays(F.lit(extract.cells), F.array(f"{_DELIVERED}.*"))
     return (

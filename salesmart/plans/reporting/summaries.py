@@ -11,7 +11,7 @@ from salesmart.plans.loading import ledger, staging
 from salesmart.plans.reporting.view import facts_with
 from salesmart.runtime.parallel import concurrently
 from salesmart.runtime.scratch import materialize
-from salesmart.schemas import DELIVERY, DIM_DATE
+from salesmart.schemas import DIM_DATE, ORIGIN
 from salesmart.sources.parquet_store import ParquetStore
 from salesmart.sources.tables import Tables
 from salesmart.sources.updates import KeyedTable
@@ -25,9 +25,10 @@ _SKETCH_BITS = 14
 
 
 def summarize_months(warehouse: Tables, store: ParquetStore) -> None:
-    """Start the monthly sales summary afresh from the warehouse's facts."""
+    """Start the monthly sales summary afresh from the warehouse's facts, with no line added."""
     with store.change() as change:
         change.drop(MONTHLY_SALES.name)
+        change.drop(ledger.SEEN_LINES)
         MONTHLY_SALES.upsert(change, _monthly_totals(facts_with(warehouse, DIM_DATE)))
 
 
@@ -37,8 +38,9 @@ def restate_months(raw_orders: DataFrame, store: ParquetStore) -> DataFrame:
     The summary needs a store of its own, since that store's ledger says which lines it counts.
     """
     before = store.snapshot()
-    lines = staging.order_lines(raw_orders, ["received_at", "order_date", "sales_amount"]).select(
-        *DELIVERY,
+    delivered = ledger.identified(raw_orders)
+    lines = staging.order_lines(delivered, [*ORIGIN, "order_date", "sales_amount"]).select(
+        *ORIGIN,
         F.year("order_date").alias("cal_year"),
         F.month("order_date").alias("cal_month"),
         "sales_amount",

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from salesmart.functions.text import percent_decode
 from salesmart.operators.cleaning import nullify
 from salesmart.operators.frames import computed_once, union_all
 from salesmart.operators.profiling import frequent_values
@@ -30,10 +29,10 @@ def orders_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the archived shop files as text, each file read by its own header."""
-    folder = scratch_path(spark, "order-files")
-    order_files.unpack_archive(open_tables(spark, data_dir).read(ORDER_FILES), folder)
-    records = shop_files.read_order_folder(folder, quarantine=new_store(spark, "quarantine"))
-    return records.withColumn("file_name", percent_decode(F.col("file_name")))
+    archive, folder = open_tables(spark, data_dir).read(ORDER_FILES), scratch_path(spark, "drop")
+    order_files.unpack_archive(archive, folder)
+    listing = order_files.as_archived(order_files.list_folder(spark, folder), archive)
+    return shop_files.read_order_cells(listing, quarantine=new_store(spark, "quarantine"))
 
 
 def order_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,27 +2,49 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.cleaning import nullify, parse_dates
 from salesmart.operators.frames import labelled, union_all
+from salesmart.operators.joins import join_dimensions
 from salesmart.operators.profiling import describe_columns
 from salesmart.plans import jobs
-from salesmart.plans.loading import incremental, integrity, ledger, refresh, star
+from salesmart.plans.loading import (
+    backfill,
+    incremental,
+    integrity,
+    ledger,
+    refresh,
+    shop_files,
+    staging,
+    star,
+)
 from salesmart.plans.reporting import summaries
 from salesmart.queries.workspace import as_csv, new_store, open_tables, working_copy
+from salesmart.runtime.scratch import materialize, scratch_path
 from salesmart.schemas import (
     CUSTOMERS,
     DIM_CUSTOMER,
     DIM_DATE,
     DIM_PRODUCT,
     FACT_SALES,
+    ORDER_FILES,
     ORDERS,
     REPLICA_SALES,
     STAR,
 )
+from salesmart.sources import order_files
 from salesmart.sources.tables import Tables
+from salesmart.streaming.orders import STREAMED_SALES
+
+# Year first, then the default formats, and day first only where month first names no real day.
+LENIENT_DATE_FORMATS = ("yyyy/MM/dd", "yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "M/d/yyyy", "d/M/yyyy")
+
+# The archived shop files are loaded in two runs: those received before this time, then all.
+_FIRST_RUN = datetime(2025, 1, 1, tzinfo=UTC)
 
 
 def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +88,16 @@ def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.snapshot().read(FACT_SALES.name)
 
 
+def refresh_with_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts, with their day, of a refresh that also reads year-first and day-first dates."""
+    extracts, warehouse = as_csv(open_tables(spark, data_dir)), new_store(spark, "warehouse")
+    jobs.run_etl(extracts, warehouse, date_formats=LENIENT_DATE_FORMATS)
+    stored = warehouse.snapshot()
+    days = {DIM_DATE.key: stored.read(DIM_DATE.name).select(DIM_DATE.key, "full_date")}
+    dated = join_dimensions(stored.read(FACT_SALES.name), days, [FACT_SALES.key])
+    return dated.select(*FACT_SALES.columns, "full_date")
+
+
 def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customers merged with the extract, each marked inserted, updated or unchanged."""
     source = open_tables(spark, data_dir)
@@ -92,6 +124,33 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.snapshot().read(FACT_SALES.name)
 
 
+def append_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts that the shop files add to the stored warehouse, each with its file and record."""
+    source, folder = open_tables(spark, data_dir), scratch_path(spark, "drop")
+    archive, warehouse = source.read(ORDER_FILES), working_copy(source, STAR)
+    is_early = F.col("received_at") < _FIRST_RUN
+    for arriving in (is_early, ~is_early):
+        order_files.unpack_archive(archive.where(arriving), folder)
+        listing = order_files.as_archived(order_files.list_folder(spark, folder), archive)
+        shop_files.append_files(listing, warehouse)
+    stored = warehouse.snapshot()
+    sources = stored.read(shop_files.SALE_SOURCES)
+    traced = sources.join(stored.read(FACT_SALES.name), FACT_SALES.key)
+    return traced.select(*sources.columns, *FACT_SALES.attributes)
+
+
+def backfill_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts loaded before the dimensions were merged, with their missing keys looked up again."""
+    source = open_tables(spark, data_dir)
+    raw, store = source.read(ORDERS.table_name), working_copy(source, star.LOOKED_UP)
+    lines = materialize(staging.once(staging.usable(staging.stage_orders(raw))), "lines")
+    store.replace({STREAMED_SALES: star.fact_rows(lines, source, row_id="line_no")})
+    for data in star.MASTER_DATA:
+        incremental.upsert_dimension(source, store, data)
+    backfill.backfill_keys(store, STREAMED_SALES, raw)
+    return backfill.with_outcomes(store.snapshot(), STREAMED_SALES)
+
+
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every successive state of each customer, with its period of validity."""
     raw = open_tables(spark, data_dir).read(CUSTOMERS.table_name)

@@ -21,19 +21,19 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardized_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four customer features as z-scores. The means and deviations are saved."""
-    buyers = _buyers(spark, data_dir)
-    scales = fit_scales(buyers, list(Z_SCORES))
-    new_store(spark, "models").replace({SCALES_TABLE: scales})
+    """The four customer features as z-scores, by the means and deviations as they were saved."""
+    buyers, models = _buyers(spark, data_dir), new_store(spark, "models")
+    models.replace({SCALES_TABLE: fit_scales(buyers, list(Z_SCORES))})
+    scales = models.snapshot().read(SCALES_TABLE)
     return standardize(buyers, scales, Z_SCORES).select("customer_id", *POINT)
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's cluster of three, and the distance to its centre. The model is saved."""
-    buyers = _buyers(spark, data_dir)
-    fitted = Segmentation.fit(buyers)
-    fitted.save(new_store(spark, "models"))
-    return fitted.assign(buyers).select("customer_id", "cluster_id", "distance")
+    """Each customer's cluster of three, and the distance to its centre, by the saved model."""
+    buyers, models = _buyers(spark, data_dir), new_store(spark, "models")
+    Segmentation.fit(buyers).save(models)
+    assigned = Segmentation.load(models.snapshot()).assign(buyers)
+    return assigned.select("customer_id", "cluster_id", "distance")
 
 
 def customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,13 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmart.functions.text import percent_decode
 from salesmart.plans.mining.features import ModelLines
 from salesmart.plans.mining.regression import SalesModel
 from salesmart.queries.workspace import new_store, open_tables
 from salesmart.schemas import CUSTOMERS, FACT_SALES, ORDER_FILES, ORDERS
-from salesmart.sources.parquet_store import Snapshot
+from salesmart.sources.parquet_store import ParquetStore, Snapshot
 from salesmart.sources.tables import Tables
 from salesmart.streaming import customers, orders, sales
 from salesmart.streaming.feeds import Replay, replay
@@ -24,8 +22,7 @@ from salesmart.streaming.runner import StreamSink
 def stream_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed order lines of every file that arrives in a drop folder."""
     output = _backfill(open_tables(spark, data_dir), [ORDER_FILES], orders.load_order_files)
-    lines = output.read(orders.FILE_LINES)
-    return lines.withColumn("file_name", percent_decode(F.col("file_name")))
+    return output.read(orders.FILE_LINES)
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +64,7 @@ def stream_late_customer_match(spark: SparkSession, data_dir: str) -> DataFrame:
     source = open_tables(spark, data_dir)
     job = partial(customers.match_late_customers, warehouse=source)
     output = _backfill(source, [ORDERS.table_name, CUSTOMERS.table_name], job)
-    return customers.final_matches(output)
+    return customers.close_matches(ParquetStore(spark, output.root))
 
 
 def stream_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from salesmart.runtime.scratch import scratch_path
 from salesmart.schemas import Table
+from salesmart.sources.database import Database
 from salesmart.sources.extracts import CsvFolder
 from salesmart.sources.parquet_store import ParquetStore
 from salesmart.sources.tables import TableFolder, Tables
@@ -23,6 +24,14 @@ def new_store(spark: SparkSession, label: str) -> ParquetStore:
     return ParquetStore(spark, scratch_path(spark, label))
 
 
+def open_database(spark: SparkSession, name: str) -> Database:
+    """The database in the session's ``spark.salesmart.jdbc.*`` settings.
+
+    Without them it is an embedded one of this name, which works in local mode only.
+    """
+    return Database.from_settings(spark) or Database.embedded(spark, name)
+
+
 def working_copy(source: Tables, tables: Iterable[Table]) -> ParquetStore:
     """A new warehouse that starts with these tables of ``source``."""
     warehouse = new_store(source.spark, "warehouse")

@@ -33,11 +33,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toString()
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last path in name order that matches a glob pattern."""
-    system, target = _locate(spark, pattern)
-    matches = system.globStatus(target)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under ``path``."""
+    system, target = _locate(spark, path)
+    return system.getContentSummary(target).getLength()
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    system, target = _locate(spark, path)
+    entries = system.listStatus(target)
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
 def read_text(spark: SparkSession, path: str) -> str:

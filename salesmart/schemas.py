@@ -144,6 +144,9 @@ STAR = (*DIMENSIONS, FACT_SALES)
 # Every delivered record carries its place in load order and its time of arrival.
 DELIVERY = {"line_no": LongType(), "received_at": TimestampType()}
 
+# A record from a plain file is known by a digest of the file's records and its number among them.
+ORIGIN = ("origin", "record_no")
+
 # Of two records with the same id, the one that is greater in these columns is the newer.
 RECENCY = ("received_at", "line_no")
 

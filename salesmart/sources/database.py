@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.operators.frames import literal_table
-from salesmart.schemas import STAR
+from salesmart.schemas import STAR, Table
+from salesmart.sources.database_schema import DECLARATION, Transaction, is_derby, transaction
 
 _SETTINGS_PREFIX = "spark.salesmart.jdbc."
 _ROWS_PER_CALL = "10000"
-_PRIMARY_KEYS = {table.name: table.key for table in STAR}
+_DECLARED = {table.name: table for table in STAR}
 
 
 @dataclass(frozen=True)
@@ -55,50 +58,97 @@ class Database:
     def read(self, name: str) -> DataFrame:
         """The whole table. A warehouse table is read in parallel ranges of its primary key."""
         reader = self._reader().option("dbtable", name)
-        key = _PRIMARY_KEYS.get(name)
-        if key is None:
+        table = _DECLARED.get(name)
+        if table is None:
             return reader.load()
-        column = self._quoted(key)
-        low, high = self.query(
-            f"SELECT MIN({column}) AS low_key, MAX({column}) AS high_key FROM {name}"
-        ).first()
-        if low is None:
-            return reader.load()
-        return reader.options(
-            partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self.connections
-        ).load()
+        with self._transaction() as database:
+            low, high = database.key_range(table)
+        if low is not None:
+            bounds = {"partitionColumn": table.key, "lowerBound": low, "upperBound": high}
+            reader = reader.options(numPartitions=self.connections, **bounds)
+        return reader.load().select(*table.columns)
 
     def query(self, sql: str) -> DataFrame:
         """The result of a query in the database's own dialect, computed by the database."""
         return self._reader().option("query", sql).load()
 
+    def declare(self, tables: Sequence[Table]) -> None:
+        """Drop the tables, last first, and create them with their lengths and enforced keys."""
+        with self._transaction() as database:
+            for table in reversed(tables):
+                database.drop(table.name)
+            for number, table in enumerate(tables):
+                database.create(table, referenced=tables[:number])
+
+    def declarations(self, tables: Sequence[Table]) -> DataFrame:
+        """The length, digits and kind of key of each column, as the database reports them."""
+        with self._transaction() as database:
+            rows = [row for table in tables for row in database.describe(table)]
+        return literal_table(self.spark, rows, DECLARATION)
+
+    def text_length(self, text: Column) -> Column:
+        """The length that counts against a column's limit. Derby counts UTF-16 units."""
+        if is_derby(self.options["url"]):
+            return F.octet_length(F.encode(text, "UTF-16BE")) / 2
+        return F.length(text)
+
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
-        """Empty the tables from last to first, then fill them from first to last.
+        """Give the tables new contents. A table is listed after those it points to.
 
-        That order keeps foreign keys intact. Tables are truncated rather than dropped, so
-        constraints, indexes and grants stay; absent ones are created.
+        Warehouse tables keep their constraints, indexes and grants, and change together in one
+        transaction. Any other table is dropped and created with the columns of its new rows.
         """
-        for name, df in reversed(list(tables.items())):
-            empty = literal_table(self.spark, [], df.schema.toNullable())
-            self._writer(name, empty).mode("overwrite").save()
-        self.append(tables)
+        self._load({name: df for name, df in tables.items() if name in _DECLARED}, empty_first=True)
+        for name, df in tables.items():
+            if name not in _DECLARED:
+                self._writer(name, df).mode("overwrite").save()
 
     def append(self, tables: Mapping[str, DataFrame]) -> None:
-        for name, df in tables.items():
-            self._writer(name, df).mode("append").save()
+        self._load(tables, empty_first=False)
+
+    def _load(self, tables: Mapping[str, DataFrame], empty_first: bool) -> None:
+        """Emptying from last to first and filling from first to last keeps foreign keys intact."""
+        self._create_absent(tables)
+        with self._staged(tables) as staging, self._transaction() as database:
+            if empty_first:
+                for name in reversed(list(tables)):
+                    database.execute(f"DELETE FROM {name}")
+            for name, df in tables.items():
+                database.copy_rows(staging[name], name, df.columns)
+
+    def _create_absent(self, tables: Mapping[str, DataFrame]) -> None:
+        """A copy must take whatever its source holds, so it gets no constraint but its key."""
+        with self._transaction() as database:
+            absent = [name for name in tables if not database.has(name)]
+        for name in absent:
+            schema = tables[name].schema.toNullable()
+            if name in _DECLARED:
+                schema[_DECLARED[name].key].nullable = False
+            self._writer(name, literal_table(self.spark, [], schema)).save()
+        with self._transaction() as database:
+            for name in _DECLARED.keys() & absent:
+                database.add_primary_key(_DECLARED[name])
+
+    @contextmanager
+    def _staged(self, tables: Mapping[str, DataFrame]) -> Iterator[dict[str, str]]:
+        """Tasks cannot share a transaction, so they write to tables that last for this block."""
+        staging = {name: f"staging_{uuid.uuid4().hex[:20]}" for name in tables}
+        try:
+            for name, df in tables.items():
+                self._writer(staging[name], df).save()
+            yield staging
+        finally:
+            with self._transaction() as database:
+                for name in staging.values():
+                    database.drop(name)
+
+    def _transaction(self) -> AbstractContextManager[Transaction]:
+        return transaction(self.spark, self.options)
 
     def _reader(self) -> DataFrameReader:
         defaults = {"fetchsize": _ROWS_PER_CALL}
         return self.spark.read.format("jdbc").options(**{**defaults, **self.options})
 
     def _writer(self, name: str, df: DataFrame) -> DataFrameWriter:
-        defaults = {
-            "batchsize": _ROWS_PER_CALL,
-            "numPartitions": self.connections,
-            "truncate": True,
-        }
+        defaults = {"batchsize": _ROWS_PER_CALL, "numPartitions": self.connections}
         return df.write.format("jdbc").options(**{**defaults, **self.options}, dbtable=name)
-
-    def _quoted(self, column: str) -> str:
-        uses_backticks = self.options["url"].startswith(("jdbc:mysql", "jdbc:mariadb"))
-        return f"`{column}`" if uses_backticks else f'"{column}"'

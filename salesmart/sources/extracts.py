@@ -12,17 +12,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from salesmart.functions.csv_text import fields
 from salesmart.operators.cleaning import project, trim_headers
+from salesmart.operators.joins import join_dimensions
 from salesmart.operators.keys import surrogate_key
 from salesmart.runtime.parallel import concurrently
+from salesmart.runtime.scratch import settle
 from salesmart.runtime.sizes import spread
-from salesmart.schemas import DELIVERY, EXTRACTS, Extract
-from salesmart.sources import csv_records
+from salesmart.schemas import DELIVERY, EXTRACTS, ORIGIN, Extract
 from salesmart.sources.tables import Tables
 
-# Spark's CSV source reads a file in one task if its cells may hold line breaks. A file larger than
-# this is read in blocks instead.
-ONE_TASK_BYTES = 1 << 30
-
 _RECORDS_PER_FILE = 1_000_000
 _DIALECT = {"header": True, "quote": '"', "escape": '"'}
 _RAGGED = "_ragged_record"
@@ -32,8 +29,8 @@ _RAGGED = "_ragged_record"
 class CsvFolder:
     """A folder with ``orders.csv``, ``customers.csv`` and ``products.csv``.
 
-    Each is one file, or a directory of files with the same header. If no cell holds a line break,
-    turning ``line_breaks`` off makes a very large file much cheaper to read.
+    Each is one file, or a directory of files with the same header and record ending. Spark reads a
+    file in one task unless ``line_breaks`` is turned off, which promises that no cell holds one.
     """
 
     spark: SparkSession
@@ -64,38 +61,35 @@ class CsvFolder:
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    extract: Extract,
-    line_breaks: bool = True,
-    one_task_bytes: int = ONE_TASK_BYTES,
+    spark: SparkSession, path: str, extract: Extract, line_breaks: bool = True
 ) -> DataFrame:
     """Read an extract into its declared schema, matching trimmed header names in any order.
 
-    Cells stay text. A missing header or a record with too many fields is an error. Without
-    ``line_no`` and ``received_at`` columns, records are numbered in file order and dated by their
-    file.
+    Cells stay text. A missing header or a record with too many fields is an error. Without a
+    ``received_at`` column, records are dated by their file. Without ``line_no`` they are numbered
+    in file order and get the ``ORIGIN`` columns, which no renaming or touching of files changes;
+    of files with the same records only the first then counts.
     """
     options = {**_DIALECT, "multiLine": line_breaks, "enforceSchema": False}
+    if line_breaks:
+        options["lineSep"] = _record_ending(spark, path)
     layout = spark.read.csv(path, **options)
     present = trim_headers(layout).columns
     if absent := [name for name in extract.headers.values() if name not in present]:
         raise ValueError(f"{path} lacks the columns {absent}")
     headers = {**{name: name for name in DELIVERY if name in present}, **extract.headers}
 
-    if line_breaks and _largest_file(spark, path) > one_task_bytes:
-        rows = _read_in_blocks(spark, path, headers)
-    else:
-        rows = _read_natively(spark, path, headers, layout.schema, options)
+    rows = _read_records(spark, path, headers, layout.schema, options)
     complaint = F.concat(F.lit("a record has too many fields in "), "path")
     rows = rows.where(F.when(F.isnotnull("overlong"), F.raise_error(complaint)).otherwise(True))
 
     if "received_at" not in headers:
         rows = rows.withColumnRenamed("modified", "received_at")
-    if "line_no" not in headers:
-        rows = surrogate_key(rows, ["path", "place"], "line_no")
-    delivery = [rows[name].cast(kind) for name, kind in DELIVERY.items()]
-    return rows.select(*delivery, *extract.cells)
+    columns = [*[F.col(name).cast(kind) for name, kind in DELIVERY.items()], *extract.cells]
+    if "line_no" in headers:
+        return rows.select(*columns)
+    numbered = surrogate_key(rows, ["path", "place"], "line_no")
+    return _with_origin(numbered, list(headers)).select(*columns, *ORIGIN)
 
 
 def write_csv(raw: DataFrame, path: str, extract: Extract) -> None:
@@ -111,11 +105,13 @@ def write_csv(raw: DataFrame, path: str, extract: Extract) -> None:
     )
 
 
-def _largest_file(spark: SparkSession, path: str) -> int:
-    return spark.read.load(path, "binaryFile").agg(F.max("length")).first()[0]
+def _record_ending(spark: SparkSession, path: str) -> str:
+    """How the header ends. Unless it is told, Spark changes the line breaks inside quotes."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
 
 
-def _read_natively(
+def _read_records(
     spark: SparkSession, path: str, headers: Mapping[str, str], layout: StructType, options: dict
 ) -> DataFrame:
     """The cells, and each record's ``path``, ``modified``, ``place`` and ``overlong`` text."""
@@ -132,6 +128,11 @@ def _read_natively(
     )
 
 
-def _read_in_blocks(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
-    records = csv_records.split_in_blocks(spark, [path], list(headers.values()))
-    return csv_records.with_cells(records, list(headers)).withColumnRenamed("record_no", "place")
+def _with_origin(numbered: DataFrame, cells: list[str]) -> DataFrame:
+    starts = numbered.groupBy("path").agg((F.min("line_no") - 1).alias("before"))
+    placed = join_dimensions(numbered, {"path": settle(starts, "files")}, ["line_no"])
+    counted = placed.withColumn("record_no", F.col("line_no") - F.col("before"))
+    record = F.xxhash64("record_no", F.to_json(F.struct(*cells)))
+    digests = counted.groupBy("path").agg(F.bit_xor(record).alias("origin"))
+    originals = digests.groupBy("origin").agg(F.min("path").alias("path"))
+    return join_dimensions(counted, {"path": settle(originals, "originals")}, ["line_no"])

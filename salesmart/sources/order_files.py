@@ -1,9 +1,14 @@
-"""The CSV files that shops drop into a folder, each with a header and a layout of its own."""
+"""The CSV files that shops drop into a folder, each with a header and a layout of its own.
+
+Spark's CSV source applies one header to all files, so each file is read as one value and cut up by
+:mod:`salesmart.functions.csv_text`. The rules are the same for files of every size. One that is too
+large for a single value, about 2 GB, fails the job.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -11,58 +16,58 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions import csv_text
 from salesmart.runtime import files
 from salesmart.schemas import ORDERS
-from salesmart.sources import csv_records
-
-# A larger file is not read as one value but in blocks, by as many tasks as it takes.
-WHOLE_FILE_BYTES = 32 << 20
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
+# The records of a long file are dealt to the tasks in runs of this many.
+_RECORDS_PER_RUN = 1000
+
 
-def list_folder(
-    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The files in a folder and its subfolders, for :func:`read_records`."""
-    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return _with_text(listing, whole_file_bytes)
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name``, ``received_at`` and ``csv_text`` of the files in and below a folder."""
+    return _with_text(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
 
 
-def watch_folder(
-    spark: SparkSession,
-    folder: str,
-    files_per_batch: int = 10_000,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
+def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """Like :func:`list_folder`, as a stream that gives each file once."""
     listing = spark.readStream.load(
         folder, "binaryFile", _LISTING, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
     )
-    return _with_text(listing, whole_file_bytes)
+    return _with_text(listing)
 
 
-def read_records(listing: DataFrame) -> DataFrame:
+def read_records(listing: DataFrame, identity: Sequence[str] = ("file_name",)) -> DataFrame:
     """The data records of the listed files, with the twelve order cells as they were written.
 
-    Also gives ``file_name``, ``record_no`` and, as ``overlong``, the text of a record that has more
-    fields than its header. A cell that the header or the record lacks is null.
+    Also gives the file's ``identity``, the ``record_no`` from 1 and, as ``overlong``, the text of a
+    record that has more fields than its header. A cell that the header or the record lacks is null.
     """
-    headers = list(ORDERS.headers.values())
-    records = csv_records.split_texts(listing.where(~F.col("is_large")), headers)
-    if large := [row.path for row in listing.where("is_large").select("path").collect()]:
-        without_globs = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in large]
-        in_blocks = csv_records.split_in_blocks(listing.sparkSession, without_globs, headers)
-        records = records.unionByName(in_blocks.drop("modified"))
-    named = records.select(F.substring_index("path", "/", -1).alias("file_name"), "*").drop("path")
-    return csv_records.with_cells(named, ORDERS.cells)
+    text, values = F.col("csv_text"), F.col("values")
+    wanted = F.lit(list(ORDERS.headers.values()))
+    places = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
+    records = (
+        listing.withColumn("names", csv_text.header_names(text))
+        .withColumns({"width": F.size("names"), "places": places})
+        .select("*", F.posexplode(csv_text.records(text)).alias("record_no", "record"))
+        .where(F.col("record_no") > 0)
+        .repartition(*identity, F.floor(F.col("record_no") / _RECORDS_PER_RUN))
+    )
+    return records.withColumn("values", csv_text.fields(F.col("record"))).select(
+        *identity,
+        F.col("record_no").cast("long"),
+        F.when(F.size(values) > F.col("width"), F.col("record")).alias("overlong"),
+        *[F.get(values, F.col("places")[n]).alias(name) for n, name in enumerate(ORDERS.cells)],
+    )
 
 
 def unpack_archive(archive: DataFrame, folder: str, subfolder: Column | None = None) -> None:
     """Write each ``csv_text`` of an archive table back out as a file, from the executors.
 
-    Characters that a path cannot hold, or that would hide the file, are percent-encoded. A task
-    that runs twice writes the same bytes twice.
+    A file is named by a digest of its name, which any file system can hold and none hides;
+    :func:`as_archived` undoes that. A task that runs twice writes the same bytes twice.
     """
     files.make_folder(archive.sparkSession, folder)
     location = re.sub("^s3a:", "s3:", files.qualified(archive.sparkSession, folder))
@@ -73,20 +78,29 @@ def unpack_archive(archive: DataFrame, folder: str, subfolder: Column | None = N
             for place in batch["place"].unique():
                 system.create_dir(f"{root}{place}")
             for place, name, text in zip(*batch.columns):
-                safe = re.sub("^[._]", lambda m: f"%{ord(m[0]):X}", quote(name.as_py(), safe=""))
-                with system.open_output_stream(f"{root}{place}/{safe}", compression=None) as out:
+                with system.open_output_stream(f"{root}{place}/{name}") as out:
                     out.write(text.as_buffer())
-            yield batch.select(["file_name"])
+            yield batch.select(["name"])
 
     place = F.lit("") if subfolder is None else F.concat(F.lit("/"), subfolder)
-    contents = archive.select(place.alias("place"), "file_name", "csv_text")
-    contents.mapInArrow(write_files, "file_name string").count()
+    contents = archive.select(place.alias("place"), _unpacked_name().alias("name"), "csv_text")
+    contents.mapInArrow(write_files, "name string").count()
+
+
+def as_archived(listing: DataFrame, archive: DataFrame) -> DataFrame:
+    """Give unpacked files the names and times of arrival that their archive has for them."""
+    labels = archive.select(_unpacked_name().alias("name"), "file_name", "received_at")
+    texts = listing.select(F.col("file_name").alias("name"), "csv_text")
+    return texts.join(labels, "name").drop("name")
+
+
+def _unpacked_name() -> Column:
+    return F.concat(F.sha2("file_name", 256), F.lit(".csv"))
 
 
-def _with_text(listing: DataFrame, whole_file_bytes: int) -> DataFrame:
-    """Two selections, so that the scan of the large files does not load their content."""
-    small = listing.where(F.col("length") <= whole_file_bytes).select(
-        "path", F.lit(False).alias("is_large"), F.col("content").cast("string").alias("csv_text")
+def _with_text(listing: DataFrame) -> DataFrame:
+    return listing.select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("received_at"),
+        F.col("content").cast("string").alias("csv_text"),
     )
-    large = listing.where(F.col("length") > whole_file_bytes)
-    return small.union(large.select("path", F.lit(True), F.lit(None)))

@@ -15,7 +15,8 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesmart.operators.frames import literal_table
@@ -25,6 +26,18 @@ from salesmart.schemas import FACT_SALES
 
 _log = logging.getLogger(__name__)
 
+# A table that is changed in place has a folder for each range of keys. Range numbers wrap around,
+# so that there is a bound on the folders whatever the keys are.
+RANGE_BITS = 24
+_MAX_RANGES = 4096
+_RANGE = "key_range"
+
+_FOLDERS_PER_MERGE = 8
+
+
+def key_range(key: str) -> Column:
+    return F.pmod(F.shiftright(F.coalesce(key, F.lit(0)), RANGE_BITS), _MAX_RANGES)
+
 
 class ConcurrentChange(RuntimeError):
     """Another job published a version after this change began."""
@@ -32,7 +45,7 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's schema as JSON, and its folders or files relative to the store's root."""
+    """A table's schema as JSON, and its folders relative to the store's root."""
 
     schema: dict
     paths: list[str]
@@ -79,9 +92,9 @@ class Change(Snapshot):
         """Leave the table out of this version, if it exists."""
         self.tables.pop(name, None)
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, ranged_by: str | None = None) -> DataFrame:
         """Give the table these rows and their schema; returns the rows as written."""
-        self.tables[name] = self._write(name, df)
+        self.tables[name] = self._write(name, df, ranged_by)
         if self.label:
             note = json.dumps(asdict(self.tables[name]))
             files.write_text(self.spark, self._draft_note(name), note, overwrite=True)
@@ -96,7 +109,7 @@ class Change(Snapshot):
         _log.info("%s: keeping %s from an earlier attempt", self.root, name)
         return True
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
+    def append(self, name: str, df: DataFrame, ranged_by: str | None = None) -> DataFrame:
         """Add rows by column name without touching stored ones; returns the rows as written."""
         if name not in self.tables:
             self.create(name, df.schema)
@@ -104,24 +117,50 @@ class Change(Snapshot):
         schema = StructType.fromJson(stored.schema)
         if unknown := sorted(set(df.columns) - set(schema.names)):
             raise ValueError(f"{name} has no columns {unknown}")
-        added = self._write(name, df.to(schema))
+        added = self._write(name, df.to(schema), ranged_by)
         self.tables[name] = StoredTable(stored.schema, stored.paths + added.paths)
         return added.read(self.spark, self.root)
 
-    def detach(self, name: str, file_names: set[str]) -> DataFrame:
-        """Take the named data files out of the table and return their rows, to be rewritten."""
+    def take_ranges(self, name: str, ranges: set[int]) -> DataFrame:
+        """Take out the folders that may hold these key ranges; returns their rows to rewrite."""
+
+        def may_hold(path: str) -> bool:
+            _, is_ranged, number = path.partition(f"/{_RANGE}=")
+            return not is_ranged or int(number) in ranges
+
+        return self._take(name, set(filter(may_hold, self.tables[name].paths)))
+
+    def merge_small_appends(
+        self, name: str, fold: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Merge the newest folders once together they have outgrown the oldest of them.
+
+        Older and larger folders are left alone. Both the number of folders and the number of times
+        that a row is written again then grow only with the logarithm of the table's size.
+        """
+        paths = self.tables[name].paths
+        if len(paths) < _FOLDERS_PER_MERGE:
+            return
+        sizes = [files.size(self.spark, f"{self.root}/{path}") for path in paths]
+        for first in range(len(paths) - _FOLDERS_PER_MERGE + 1):
+            if 2 * sizes[first] <= sum(sizes[first + 1 :]):
+                rows = self._take(name, set(paths[first:]))
+                self.append(name, fold(rows) if fold else rows.hint("rebalance"))
+                return
+
+    def _take(self, name: str, paths: set[str]) -> DataFrame:
         stored = self.tables[name]
-        kept, taken = [], []
-        for uri in sorted(self.read(name).inputFiles()):
-            *_, folder, file_name = uri.split("/")
-            (taken if file_name in file_names else kept).append(f"data/{name}/{folder}/{file_name}")
-        self.tables[name] = StoredTable(stored.schema, kept)
-        return StoredTable(stored.schema, taken).read(self.spark, self.root)
-
-    def _write(self, name: str, df: DataFrame) -> StoredTable:
-        path = f"data/{name}/{uuid.uuid4().hex}"
-        df.write.parquet(f"{self.root}/{path}")
-        return StoredTable(df.schema.toNullable().jsonValue(), [path])
+        self.tables[name] = StoredTable(stored.schema, [p for p in stored.paths if p not in paths])
+        return StoredTable(stored.schema, sorted(paths)).read(self.spark, self.root)
+
+    def _write(self, name: str, df: DataFrame, ranged_by: str | None) -> StoredTable:
+        path, schema = f"data/{name}/{uuid.uuid4().hex}", df.schema.toNullable().jsonValue()
+        folder = f"{self.root}/{path}"
+        if ranged_by is None:
+            df.write.parquet(folder)
+            return StoredTable(schema, [path])
+        df.withColumn(_RANGE, key_range(ranged_by)).write.partitionBy(_RANGE).parquet(folder)
+        return StoredTable(schema, [f"{path}/{n}" for n in files.subfolders(self.spark, folder)])
 
     def _draft_note(self, name: str) -> str:
         return f"{self.root}/drafts/{self.version}-{self.label}-{name}.json"
@@ -135,10 +174,10 @@ class ParquetStore:
     root: str
 
     def snapshot(self) -> Snapshot:
-        latest = files.last_match(self.spark, f"{self.root}/versions/[0-9]*.json")
-        if latest is None:
+        latest = self._latest_version()
+        if not latest:
             return Snapshot(self.spark, self.root)
-        saved = json.loads(files.read_text(self.spark, latest))
+        saved = json.loads(files.read_text(self.spark, self._manifest(latest)))
         tables = {name: StoredTable(**table) for name, table in saved.pop("tables").items()}
         return Snapshot(self.spark, self.root, tables=tables, **saved)
 
@@ -166,14 +205,25 @@ class ParquetStore:
         with self.change() as change:
             self._write_each(change.append, tables)
 
-    def _write_each(
-        self, write: Callable[[str, DataFrame], DataFrame], tables: Mapping[str, DataFrame]
-    ) -> None:
+    def _write_each(self, write: Callable[..., DataFrame], tables: Mapping[str, DataFrame]) -> None:
         """The facts go last, so that a fault in a dimension shows before the long write begins."""
         lesser = [name for name in tables if name != FACT_SALES.name]
         concurrently(self.spark, *[partial(write, name, tables[name]) for name in lesser])
         if FACT_SALES.name in tables:
-            write(FACT_SALES.name, tables[FACT_SALES.name])
+            write(FACT_SALES.name, tables[FACT_SALES.name], ranged_by=FACT_SALES.key)
+
+    def _manifest(self, version: int) -> str:
+        return f"{self.root}/versions/{version:012d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so strides that double and then halve need no listing."""
+        latest, stride = 0, 1
+        while files.exists(self.spark, self._manifest(latest + stride)):
+            latest, stride = latest + stride, 2 * stride
+        while stride := stride // 2:
+            if files.exists(self.spark, self._manifest(latest + stride)):
+                latest += stride
+        return latest
 
     def _publish(self, change: Change) -> None:
         saved = {
@@ -182,9 +232,8 @@ class ParquetStore:
             "progress": change.progress,
             "tables": {name: asdict(table) for name, table in change.tables.items()},
         }
-        path = f"{self.root}/versions/{change.version:012d}.json"
         try:
-            files.write_text(self.spark, path, json.dumps(saved))
+            files.write_text(self.spark, self._manifest(change.version), json.dumps(saved))
         except FileExistsError as error:
             raise ConcurrentChange(f"{self.root} already has version {change.version}") from error
         _log.info("%s: published version %d", self.root, change.version)

@@ -46,21 +46,6 @@ class TableFolder:
         return reader.parquet(f"{self.path}/{name}.parquet")
 
 
-@dataclass(frozen=True)
-class Overlay:
-    """The tables of ``base``, with some of them swapped for other rows."""
-
-    base: Tables
-    swapped: Mapping[str, DataFrame]
-
-    @property
-    def spark(self) -> SparkSession:
-        return self.base.spark
-
-    def read(self, name: str) -> DataFrame:
-        return self.swapped[name] if name in self.swapped else self.base.read(name)
-
-
 def read_query(tables: Tables, names: Iterable[str], sql: str) -> DataFrame:
     """Answer Spark SQL text in which the given tables go by their names.
 

@@ -2,79 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.groups import top_rows
-from salesmart.operators.joins import join_dimensions
-from salesmart.sources.parquet_store import Change, Snapshot
+from salesmart.sources.parquet_store import Change, Snapshot, key_range
 
 _VERSION = "_version"
 
 
-def rewrite_rows(
-    change: Change, name: str, key: Sequence[str], stale: DataFrame, fresh: DataFrame
-) -> None:
-    """Take out the rows whose key is in ``stale`` and add the ``fresh`` rows.
+def rewrite_rows(change: Change, name: str, key: str, stale: DataFrame, fresh: DataFrame) -> None:
+    """Take out the rows whose integer ``key`` is in ``stale`` and add the ``fresh`` rows.
 
-    Only the data files that hold a stale row are written again.
+    Only the key ranges that these rows fall in are written again, and once any part of the table
+    that was not laid out in ranges yet.
     """
-    stale_keys = {tuple(key): stale.select(*key)}
-    touched = set()
-    if change.tables[name].paths:
-        located = change.read(name).select(*key, "_metadata.file_name", "_metadata.row_index")
-        hits = join_dimensions(located, stale_keys, ["row_index"], "left_semi")
-        touched = {row.file_name for row in hits.select("file_name").distinct().collect()}
+    keys = stale.select(key).union(fresh.select(key))
+    touched = {number for (number,) in keys.select(key_range(key)).distinct().collect()}
     if touched:
-        neighbours = change.detach(name, touched).select("*", "_metadata.row_index")
-        kept = join_dimensions(neighbours, stale_keys, ["row_index"], "left_anti")
-        fresh = fresh.unionByName(kept.drop("row_index"))
-    change.append(name, fresh)
+        neighbours = change.take_ranges(name, touched)
+        kept = neighbours.join(stale.select(key), key, "left_anti")
+        merged = fresh.unionByName(kept).withColumn("_range", key_range(key))
+        change.append(name, merged.hint("rebalance", "_range").drop("_range"), ranged_by=key)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one current row per ``key``, for frequent small updates.
+    """An output table with one current row per ``key``, for frequent small updates.
 
     An update only appends its rows, and a read takes each key's last row in ``recency`` order,
-    which by default is the order of writing. After ``max_updates`` the table is folded down to
-    its current rows, which also bounds the number of rows that any key can have.
+    which by default is the order of writing. Superseded rows go when small appends are merged.
     """
 
     name: str
     key: tuple[str, ...]
     recency: tuple[str, ...] = (_VERSION,)
-    max_updates: int = 16
-
-    def read(self, snapshot: Snapshot, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching`` in its columns."""
-        rows = snapshot.read(self.name)
-        if matching is not None:
-            rows = join_dimensions(rows, {tuple(matching.columns): matching}, self.key, "left_semi")
-        newest_first = [F.desc(name) for name in self.recency]
-        return top_rows(rows, newest_first, 1, by=self.key).drop("rank_no", _VERSION)
-
-    def upsert(self, change: Change, rows: DataFrame) -> DataFrame:
-        """Write ``rows``, in which equal keys have equal values; returns them as written."""
-        if self.name in change and len(change.tables[self.name].paths) > self.max_updates:
-            change.replace(self.name, _stamped(self.read(change), change.version - 1))
-        return change.append(self.name, _stamped(rows, change.version)).drop(_VERSION)
-
-    def add(self, change: Change, increments: DataFrame) -> DataFrame:
-        """Add one row of increments per key to the stored totals; returns the changed totals."""
-        if self.name not in change:
-            return self.upsert(change, increments)
-        sums = [
-            F.sum(name).cast(data_type).alias(name)
-            for name, data_type in increments.dtypes
-            if name not in self.key
-        ]
-        stored = self.read(change, matching=increments.select(*self.key))
-        return self.upsert(change, stored.unionByName(increments).groupBy(*self.key).agg(*sums))
-
-
-def _stamped(rows: DataFrame, version: int) -> DataFrame:
-    return rows.withColumn(_VERSION, F.lit(version).cast("long"))
+
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        return self._current(snapshot.read(self.name)).drop(_VERSION)
+
+    def upsert(self, change: Change, rows: DataFrame) -> None:
+        change.append(self.name, rows.withColumn(_VERSION, F.lit(change.version).cast("long")))
+        change.merge_small_appends(self.name, self._current)
+
+    def add(self, change: Change, increments: DataFrame) -> None:
+        """Add one row of increments per key to the totals. It reads them, so keys must be few."""
+        if self.name in change:
+            sums = [
+                F.sum(name).cast(data_type).alias(name)
+                for name, data_type in increments.dtypes
+                if name not in self.key
+            ]
+            stored = self.read(change).join(increments, list(self.key), "left_semi")
+            increments = stored.unionByName(increments).groupBy(*self.key).agg(*sums)
+        self.upsert(change, increments)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        newest_first = [F.expr(order).desc() for order in self.recency]
+        return top_rows(rows, newest_first, 1, by=self.key).drop("rank_no")

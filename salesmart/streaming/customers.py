@@ -16,16 +16,18 @@ from salesmart.plans.loading import ledger, staging
 from salesmart.runtime.parallel import concurrently
 from salesmart.runtime.scratch import materialize
 from salesmart.schemas import CUSTOMERS, DELIVERY, DIM_CUSTOMER, RECENCY
-from salesmart.sources.parquet_store import Change, Snapshot
+from salesmart.sources.parquet_store import Change, ParquetStore, Snapshot
 from salesmart.sources.tables import Tables
 from salesmart.sources.updates import KeyedTable
 from salesmart.streaming.runner import StreamSink
 
 CURRENT_CUSTOMERS = KeyedTable("current_customers", ("customer_id",), recency=RECENCY)
-FIRST_ARRIVALS = KeyedTable("first_arrivals", ("customer_id",))
-LINE_MATCHES = KeyedTable("line_matches", ("line_no",))
+FIRST_ARRIVALS = KeyedTable("first_arrivals", ("customer_id",), ("-unix_micros(arrived_at)",))
+HELD_LINES = "held_lines"
+LINE_MATCHES = "line_matches"
 
 WAITING = "waiting"
+PATIENCE = timedelta(days=30)
 
 
 def upsert_customers(raw_customers: DataFrame, sink: StreamSink) -> StreamingQuery:
@@ -34,84 +36,69 @@ def upsert_customers(raw_customers: DataFrame, sink: StreamSink) -> StreamingQue
     The table ranks records by their own time, so one that comes late never hides a newer one.
     """
 
-    def apply_batch(change: Change, staged: DataFrame) -> None:
+    def apply_batch(change: Change, batch: DataFrame) -> None:
+        staged = materialize(staging.stage_customers(batch, require_id=True), "records")
         newest_first = [F.desc(name) for name in RECENCY]
         latest = top_rows(staging.usable(staged), newest_first, 1, by=["customer_id"])
         concurrently(
             change.spark,
             lambda: CURRENT_CUSTOMERS.upsert(change, latest.select(*CUSTOMERS.cells, *DELIVERY)),
-            lambda: ledger.quarantine(change, staging.rejects(staged, CUSTOMERS)),
+            lambda: change.append(ledger.REJECTED_ROWS, staging.rejects(staged, CUSTOMERS)),
         )
 
-    return sink.start(staging.stage_customers(raw_customers, require_id=True), apply_batch)
+    return sink.start(ledger.identified(raw_customers.dropDuplicates(list(DELIVERY))), apply_batch)
 
 
 def match_late_customers(
-    raw_orders: DataFrame,
-    raw_customers: DataFrame,
-    warehouse: Tables,
-    sink: StreamSink,
-    patience: timedelta = timedelta(days=30),
+    raw_orders: DataFrame, raw_customers: DataFrame, warehouse: Tables, sink: StreamSink
 ) -> StreamingQuery:
-    """Hold the lines of customers that the warehouse lacks until their first record arrives.
+    """Hold the lines of customers that the warehouse lacks, and note when each first arrives.
 
-    A line is ``known`` if the record came first, ``waited`` if it came within ``patience``,
-    ``unmatched`` if it came later, and ``waiting`` until then. A batch judges its new lines, and
-    the stored lines of just those customers whose first arrival it moves forward.
+    A batch only adds to those two tables. A record that comes out of order can change the outcome
+    of any number of old lines, so :func:`current_matches` derives the outcomes from both.
     """
     dated = raw_orders.where(to_day(F.col("order_date")).isNotNull())
     events = dated.select("customer_id", *DELIVERY, F.lit(True).alias("is_order")).union(
         raw_customers.select("customer_id", *DELIVERY, F.lit(False))
     )
+    identified = nullify(events, ["customer_id"]).dropna(subset="customer_id")
     stored_ids = warehouse.read(DIM_CUSTOMER.name).select("customer_id")
-    wait = F.unix_micros("arrived_at") - F.unix_micros("received_at")
-    outcome = (
-        F.when(wait.isNull(), WAITING)
-        .when(wait <= 0, "known")
-        .when(wait <= patience // timedelta(microseconds=1), "waited")
-        .otherwise("unmatched")
-    )
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        distinct = materialize(batch.distinct(), "events")
-        known = relevant_rows(stored_ids, distinct, "customer_id").distinct()
-        strangers = _first_arrivals(change, distinct).join(known, "customer_id", "left_anti")
-        strangers = materialize(strangers, "strangers")
-        news = strangers.where("is_news").drop("is_news")
-        lines = distinct.where("is_order").drop("is_order")
-        if LINE_MATCHES.name in change:
-            affected = LINE_MATCHES.read(change, matching=news.select("customer_id"))
-            lines = lines.union(affected.select(*lines.columns))
-        matched = join_dimensions(lines, {"customer_id": strangers.drop("is_news")}, ["line_no"])
+        new = materialize(batch, "events")
+        known = relevant_rows(stored_ids, new, "customer_id")
+        strangers = join_dimensions(new, {"customer_id": known}, ["line_no"], "left_anti")
+        arrivals = strangers.where(~F.col("is_order")).groupBy("customer_id")
+        earliest = arrivals.agg(F.min("received_at").alias("arrived_at"))
         concurrently(
             change.spark,
-            lambda: FIRST_ARRIVALS.upsert(change, news),
-            lambda: LINE_MATCHES.upsert(change, matched.withColumn("outcome", outcome)),
+            lambda: FIRST_ARRIVALS.upsert(change, earliest),
+            lambda: change.append(HELD_LINES, strangers.where("is_order").drop("is_order")),
         )
 
-    return sink.start(nullify(events, ["customer_id"]).dropna(subset="customer_id"), apply_batch)
+    return sink.start(identified.dropDuplicates(["is_order", *DELIVERY]), apply_batch)
 
 
-def final_matches(store: Snapshot) -> DataFrame:
-    """The outcomes once the streams have ended, when a line that still waits is unmatched."""
-    outcome = F.col("outcome")
-    return LINE_MATCHES.read(store).select(
+def current_matches(store: Snapshot, patience: timedelta = PATIENCE) -> DataFrame:
+    """Each held line's ``outcome`` and, where it was matched, ``customer_received_at``.
+
+    A line is ``known`` if the record came first, ``waited`` if it came within ``patience``,
+    ``unmatched`` if it came later, and ``waiting`` until then.
+    """
+    wait = F.unix_micros("arrived_at") - F.unix_micros("received_at")
+    in_time = wait <= patience // timedelta(microseconds=1)
+    outcome = F.when(wait.isNull(), WAITING).when(wait <= 0, "known").when(in_time, "waited")
+    arrivals = {"customer_id": FIRST_ARRIVALS.read(store)}
+    return join_dimensions(store.read(HELD_LINES), arrivals, ["line_no"], "left").select(
         "line_no",
         "customer_id",
-        F.when(outcome == WAITING, "unmatched").otherwise(outcome).alias("outcome"),
-        F.when(outcome.isin("known", "waited"), F.col("arrived_at")).alias("customer_received_at"),
+        outcome.otherwise("unmatched").alias("outcome"),
+        F.when(in_time, F.col("arrived_at")).alias("customer_received_at"),
     )
 
 
-def _first_arrivals(store: Snapshot, events: DataFrame) -> DataFrame:
-    """When each customer in ``events`` first arrived, if at all, and whether that ``is_news``."""
-    arrival = F.when(~F.col("is_order"), F.col("received_at"))
-    offered = events.groupBy("customer_id").agg(F.min(arrival).alias("offered_at"))
-    if FIRST_ARRIVALS.name in store:
-        stored = relevant_rows(FIRST_ARRIVALS.read(store), events, "customer_id")
-        both = offered.join(stored, "customer_id", "left")
-    else:
-        both = offered.withColumn("arrived_at", F.lit(None))
-    earliest = F.least("arrived_at", "offered_at")
-    is_news = ~earliest.eqNullSafe(F.col("arrived_at"))
-    return both.select("customer_id", earliest.alias("arrived_at"), is_news.alias("is_news"))
+def close_matches(store: ParquetStore, patience: timedelta = PATIENCE) -> DataFrame:
+    """Write ``LINE_MATCHES`` once the streams have ended; a line that still waits is unmatched."""
+    with store.change() as change:
+        matches = current_matches(change, patience).replace(WAITING, "unmatched", "outcome")
+        return change.replace(LINE_MATCHES, matches)

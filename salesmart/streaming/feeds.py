@@ -51,7 +51,8 @@ class Replay:
         dealt = spread(tables.read(name).withColumn("delivery", delivery))
         if name == ORDER_FILES:
             order_files.unpack_archive(dealt, waiting, F.format_string("delivery=%d", "delivery"))
-            return cls(order_files.watch_folder(spark, arrived), waiting, arrived)
+            listing = order_files.watch_folder(spark, arrived)
+            return cls(order_files.as_archived(listing, tables.read(name)), waiting, arrived)
         dealt.write.partitionBy("delivery").parquet(waiting)
         return cls(watch_table(spark, arrived, name), waiting, arrived)
 

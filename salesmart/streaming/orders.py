@@ -1,7 +1,7 @@
 """Streaming jobs over incoming order lines.
 
-A line may be delivered again, or arrive, any time later, so no watermark could bound the state of
-a streaming de-duplication. The jobs check each batch against the store's ledger instead.
+A line may be delivered again, or arrive, any time later, so the numbers of all lines stay in
+Spark's state store without a watermark. A batch looks up only its own.
 """
 
 from __future__ import annotations
@@ -16,14 +16,12 @@ from salesmart.functions.dates import to_day, utc_day
 from salesmart.functions.numbers import to_number, total_or_zero
 from salesmart.functions.text import all_filled
 from salesmart.operators.cleaning import nullify
-from salesmart.operators.frames import union_all
 from salesmart.operators.joins import join_dimensions, key_lookup
 from salesmart.plans.loading import ledger, shop_files, staging, star
 from salesmart.plans.mining.regression import SalesModel
 from salesmart.runtime.parallel import concurrently
 from salesmart.runtime.scratch import materialize
-from salesmart.runtime.session import session_settings
-from salesmart.schemas import DIM_CUSTOMER, DIM_PRODUCT, MEASURES, ORDERS
+from salesmart.schemas import DELIVERY, DIM_CUSTOMER, DIM_PRODUCT, MEASURES, ORDERS
 from salesmart.sources import order_files
 from salesmart.sources.parquet_store import Change
 from salesmart.sources.tables import Tables
@@ -43,11 +41,8 @@ def load_order_files(listing: DataFrame, sink: StreamSink) -> StreamingQuery:
     columns = ["file_name", "order_id", "order_date", "customer_id", "product_id", "country"]
 
     def apply_batch(change: Change, arrived: DataFrame) -> None:
-        texts = materialize(arrived, "files")
-        records = materialize(staging.stage_orders(order_files.read_records(texts)), "records")
-        staged = shop_files.aligned_records(records)
-        refused = staging.rejects(staged, ORDERS, identity=["file_name", "record_no"])
-        rejects = union_all([refused, shop_files.overlong_records(records)])
+        records = materialize(staging.stage_orders(order_files.read_records(arrived)), "records")
+        staged, rejects = shop_files.aligned_records(records), shop_files.unusable_records(records)
         concurrently(
             change.spark,
             lambda: change.append(FILE_LINES, staging.usable(staged).select(*columns, *MEASURES)),
@@ -128,9 +123,7 @@ def monitor_quality(raw_orders: DataFrame, sink: StreamSink) -> StreamingQuery:
             F.count_if(~F.greatest(*faults)).alias("sound_rows"),
         )
     )
-    # A query keeps the partitions it first started with, and commits each one in every batch.
-    with session_settings(raw_orders.sparkSession, {"spark.sql.shuffle.partitions": "4"}):
-        return sink.start(counts, FEED_QUALITY.upsert, output_mode="update")
+    return sink.start(counts, FEED_QUALITY.upsert, output_mode="update")
 
 
 def _for_new_lines(
@@ -139,13 +132,11 @@ def _for_new_lines(
     """Pass on the accepted lines that no earlier batch had, and quarantine the refused ones."""
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        staged = staging.once(staging.stage_orders(batch))
-        lines = materialize(ledger.unseen(change, batch, staged), "new-lines")
+        lines = materialize(staging.stage_orders(batch), "new-lines")
         concurrently(
             change.spark,
             lambda: apply_lines(change, staging.usable(lines)),
-            lambda: ledger.record_seen(change, lines),
             lambda: change.append(ledger.REJECTED_ROWS, staging.rejects(lines, ORDERS)),
         )
 
-    return sink.start(raw_orders, apply_batch)
+    return sink.start(ledger.identified(raw_orders.dropDuplicates(list(DELIVERY))), apply_batch)

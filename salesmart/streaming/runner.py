@@ -14,6 +14,15 @@ from salesmart.sources.parquet_store import Change, ParquetStore
 
 _log = logging.getLogger(__name__)
 
+# State that is never forgotten has to live on disk, and be checkpointed by its changes alone.
+# Spark takes these from the session as a query starts; a caller's own choice comes first.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamSink:
@@ -48,8 +57,13 @@ class StreamSink:
                 return
             with scratch_scope(store.spark), store.change() as change:
                 apply_batch(change, batch)
+                for name in list(change.tables):
+                    change.merge_small_appends(name)
                 change.progress[query_id] = number
 
+        for setting, value in _STATE_ON_DISK.items():
+            if stream.sparkSession.conf.get(setting, None) is None:
+                stream.sparkSession.conf.set(setting, value)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.outputMode(output_mode)

@@ -1,7 +1,7 @@
 """Streaming jobs over facts as they are appended to the warehouse.
 
-No customer or order may ever be forgotten, so the running totals live in the output tables and
-not in executor memory. A batch is totalled first and then touches only the keys it has.
+No customer or order may ever be forgotten, so their running totals stay in Spark's state store
+without a watermark. A batch touches, and writes out, only the keys that it has.
 """
 
 from __future__ import annotations
@@ -14,60 +14,69 @@ from salesmart.operators.joins import relevant_rows
 from salesmart.operators.mining import baskets
 from salesmart.plans.mining import customers
 from salesmart.plans.mining.market_basket import type_baskets
-from salesmart.plans.reporting.view import joined_lines
-from salesmart.runtime.parallel import concurrently
 from salesmart.runtime.scratch import materialize, settle
-from salesmart.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
+from salesmart.schemas import DIM_CUSTOMER, DIM_DATE, DIM_LOCATION, DIM_PRODUCT, Table
 from salesmart.sources.parquet_store import Change, Snapshot
-from salesmart.sources.tables import Overlay, Tables
+from salesmart.sources.tables import Tables
 from salesmart.sources.updates import KeyedTable
 from salesmart.streaming.runner import StreamSink
 
-_ORDER_TYPE = ("order_id", "coffee_type")
-
-CUSTOMER_TOTALS = KeyedTable("customer_totals", ("customer_id",))
-NET_QUANTITIES = KeyedTable("net_quantities", _ORDER_TYPE)
+ACCOUNT_TOTALS = KeyedTable("account_totals", (DIM_CUSTOMER.key,))
 TYPE_PAIRS = KeyedTable("type_pairs", ("item_a", "item_b"))
 
 
 def track_customers(facts: DataFrame, warehouse: Tables, sink: StreamSink) -> StreamingQuery:
-    """Keep each customer's running spend and line count; read them with :func:`customer_values`."""
+    """Keep each customer's running spend and line count; read them with :func:`customer_values`.
+
+    Lines are totalled per account first, so the busiest one is a single row in the customer join.
+    """
+    key = DIM_CUSTOMER.key
+    lines = _matching(facts, warehouse, DIM_DATE, DIM_LOCATION, DIM_PRODUCT)
+    ids = warehouse.read(DIM_CUSTOMER.name).select(key, "customer_id").dropna()
 
-    def apply_batch(change: Change, batch: DataFrame) -> None:
-        accounts = customers.account_spending(_with_facts(warehouse, batch))
-        added = customers.add_spending(accounts.dropna(subset="customer_id"), ["customer_id"])
-        CUSTOMER_TOTALS.add(change, materialize(added, "spending"))
+    def apply_batch(change: Change, totals: DataFrame) -> None:
+        changed = materialize(totals, "accounts")
+        ACCOUNT_TOTALS.upsert(change, changed.join(relevant_rows(ids, changed, key), key))
 
-    return sink.start(facts, apply_batch)
+    return sink.start(customers.spending(lines, [key]), apply_batch, output_mode="update")
 
 
 def customer_values(store: Snapshot) -> DataFrame:
     """Each customer's current totals, mean line and value label."""
     label = customers.value_label(F.col("total_spent"), F.col("total_orders"))
-    totals = customers.with_average(CUSTOMER_TOTALS.read(store))
-    return totals.withColumn("label", label).drop("amounts")
+    totals = customers.add_spending(ACCOUNT_TOTALS.read(store), ["customer_id"])
+    return customers.with_average(totals).withColumn("label", label).drop("amounts")
 
 
 def track_pairs(facts: DataFrame, warehouse: Tables, sink: StreamSink) -> StreamingQuery:
     """Keep the number of orders that hold each pair of coffee types; see :func:`current_pairs`.
 
     A batch takes back the pairs that its orders counted for so far and adds those they count for
-    now, so a late return lowers a count without the other orders being counted again.
+    now, so a late return lowers a count without the other orders being counted again. An order's
+    state has one quantity per type of the catalogue, so a new type needs a new checkpoint.
     """
+    catalogue = warehouse.read(DIM_PRODUCT.name)
+    typed = catalogue.select(DIM_PRODUCT.key, "coffee_type").dropna()
+    oldest_first = typed.groupBy("coffee_type").agg(F.min(DIM_PRODUCT.key).alias("key")).sort("key")
+    types = [row.coffee_type for row in oldest_first.collect()]
+    matched = _matching(facts, warehouse, DIM_DATE, DIM_LOCATION, DIM_CUSTOMER)
+    lines = matched.join(typed, DIM_PRODUCT.key).dropna(subset=["order_id", "quantity"])
+
+    sums = [F.sum(F.when(F.col("coffee_type") == name, F.col("quantity"))) for name in types]
+    nets = F.map_from_arrays(F.lit(types), F.array(*sums)).cast("map<string,bigint>").alias("nets")
+    per_order = lines.groupBy("order_id").agg(nets)
+    totals = per_order.select("order_id", F.explode("nets").alias("coffee_type", "net")).dropna()
+
+    # Before the batch, an order had its new totals less the batch's own lines.
+    before_and_after = totals.selectExpr(
+        "order_id", "coffee_type", "explode(array(-1, 1)) AS orders", "net AS quantity"
+    ).union(lines.selectExpr("order_id", "coffee_type", "-1", "-bigint(quantity)"))
 
-    def apply_batch(change: Change, batch: DataFrame) -> None:
-        lines = joined_lines(_with_facts(warehouse, batch))
-        quantities = _before_and_after(change, lines)
-        changed = quantities.where("after != before").selectExpr(*_ORDER_TYPE, "after AS quantity")
-        signed = quantities.selectExpr("*", "stack(2, -1, before, 1, after) AS (orders, quantity)")
-        tally = type_baskets(signed, warehouse.read(DIM_PRODUCT.name), by=["orders"])
-        concurrently(
-            change.spark,
-            lambda: NET_QUANTITIES.upsert(change, changed),
-            lambda: TYPE_PAIRS.add(change, settle(baskets.pair_counts(tally), "pair-moves")),
-        )
+    def apply_batch(change: Change, signed: DataFrame) -> None:
+        tally = type_baskets(materialize(signed, "quantities"), catalogue, by=["orders"])
+        TYPE_PAIRS.add(change, settle(baskets.pair_counts(tally), "pair-moves"))
 
-    return sink.start(facts, apply_batch)
+    return sink.start(before_and_after, apply_batch, output_mode="update")
 
 
 def current_pairs(store: Snapshot) -> DataFrame:
@@ -76,26 +85,8 @@ def current_pairs(store: Snapshot) -> DataFrame:
     return pairs.withColumnsRenamed({"item_a": "type_a", "item_b": "type_b"})
 
 
-def _with_facts(warehouse: Tables, batch: DataFrame) -> Tables:
-    """The warehouse as if the batch were all its facts."""
-    buyers = relevant_rows(warehouse.read(DIM_CUSTOMER.name), batch, DIM_CUSTOMER.key)
-    return Overlay(warehouse, {FACT_SALES.name: batch, DIM_CUSTOMER.name: buyers})
-
-
-def _before_and_after(store: Snapshot, lines: DataFrame) -> DataFrame:
-    """The net quantity of each type in the orders that ``lines`` touch, without and with them."""
-    added = (
-        lines.dropna(subset=[*_ORDER_TYPE, "quantity"])
-        .groupBy(*_ORDER_TYPE)
-        .agg(F.lit(0).cast("long").alias("before"), F.sum("quantity").alias("after"))
-    )
-    added = materialize(added, "added")
-    if NET_QUANTITIES.name not in store:
-        return added
-    stored = NET_QUANTITIES.read(store, matching=added.select("order_id"))
-    merged = (
-        added.union(stored.select(*_ORDER_TYPE, "quantity", "quantity"))
-        .groupBy(*_ORDER_TYPE)
-        .agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
-    )
-    return materialize(merged, "quantities")
+def _matching(facts: DataFrame, warehouse: Tables, *dimensions: Table) -> DataFrame:
+    for dimension in dimensions:
+        keys = warehouse.read(dimension.name).select(dimension.key)
+        facts = facts.join(keys, dimension.key, "left_semi")
+    return facts

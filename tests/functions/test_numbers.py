@@ -4,9 +4,14 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from salesmart.functions.numbers import at_least, mean_amount, to_number, wide
 from salesmart.operators.frames import literal_table
+from salesmart.plans.loading import staging
+from salesmart.schemas import ORDERS
+from tests.support.frames import rows
+from tests.support.records import order
 
 NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
@@ -33,9 +38,23 @@ def test_extreme_exponents_are_settled_at_once(spark):
 
 def test_a_value_is_rounded_only_once(spark):
     expected = {"1.005": Decimal("1.01"), "1.004" + "9" * 30: Decimal("1.00")}
+    expected |= {"-1004" + "9" * 30 + "e-33": Decimal("-1.00"), "0." + "0" * 40 + "7e41": 7}
     assert read(spark, expected, "decimal(10,2)") == expected
 
 
+def test_digits_far_behind_the_point_still_count(spark):
+    cells = {
+        "quantity": "2.4999999999999999999999e0",
+        "unit_price": "1e-25",
+        "profit_margin": "1.000000000000000000001",
+    }
+    records = [order(1, **cells).values(), order(2, profit_margin="1e-25%").values()]
+    raw = literal_table(spark, records, ORDERS.schema)
+    cleaned = staging.clean_orders(raw, DoubleType())
+    assert rows(cleaned, "unit_price", "profit_margin") == [(1e-25, 0.01), (10, 1e-25)]
+    assert rows(staging.stage_orders(raw), *cells) == [(1, 10, 0), (2, 0, Decimal("0.01"))]
+
+
 def test_random_cells_are_read_like_python_decimals(spark):
     def expected(cell):
         if NUMBER.fullmatch(cell.strip()) and Decimal(cell).copy_abs() < 10**18:

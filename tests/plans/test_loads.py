@@ -1,17 +1,31 @@
 """What loads do when they are repeated, stopped or given bad input."""
 
+import os
 from decimal import Decimal
 from itertools import count
 
 import pytest
 
-from salesmart.plans.loading import gate, incremental, integrity, ledger, refresh, replication, star
+from salesmart.plans.loading import (
+    backfill,
+    gate,
+    incremental,
+    integrity,
+    ledger,
+    refresh,
+    replication,
+    shop_files,
+    staging,
+    star,
+)
 from salesmart.plans.reporting.summaries import restate_months, summarize_months
-from salesmart.schemas import FACT_SALES, STAR
+from salesmart.schemas import CUSTOMERS, FACT_SALES, ORDERS, PRODUCTS, STAR
+from salesmart.sources.extracts import CsvFolder
+from salesmart.sources.order_files import list_folder
 from salesmart.sources.parquet_store import ParquetStore
 from salesmart.sources.tables import TableFolder
 from tests.support.frames import assert_same_rows, rows, values, write_tables
-from tests.support.records import after, customer, order, product
+from tests.support.records import after, as_csv, customer, order, product
 
 
 @pytest.fixture
@@ -78,6 +92,59 @@ def test_overlapping_increments_take_each_line_once(store, extracts):
     assert len(loaded[ledger.REJECTED_ROWS]) == 1
 
 
+def test_plain_files_load_once_whatever_is_added_or_touched(spark, store, tmp_path):
+    folder = tmp_path / "extracts"
+    (folder / "orders.csv").mkdir(parents=True)
+    (folder / "customers.csv").write_text(as_csv(CUSTOMERS, [customer(1, "C1")]))
+    (folder / "products.csv").write_text(as_csv(PRODUCTS, [product(1, "P1")]))
+    first = [*map(order, range(5)), order(5, order_date="never")]
+    (folder / "orders.csv" / "m.csv").write_text(as_csv(ORDERS, first))
+    refresh.refresh_warehouse(CsvFolder(spark, str(folder)), store)
+
+    (folder / "orders.csv" / "a.csv").write_text(as_csv(ORDERS, [order(9)]))
+    os.utime(folder / "orders.csv" / "m.csv", (0, 0))
+    incremental.load_increment(CsvFolder(spark, str(folder)), store)
+    loaded = values(store.snapshot().read("fact_sales"), "order_id")
+    assert loaded == ["O0", "O1", "O2", "O3", "O4", "O9"]
+    assert store.snapshot().read(ledger.REJECTED_ROWS).count() == 1
+
+
+def test_a_shop_file_that_is_renamed_or_sent_again_adds_nothing(spark, store, tmp_path):
+    refresh.create_warehouse(store)
+    text = as_csv(ORDERS, [order(1), order(2, order_date="never"), order(1)])
+    for name in ("first.csv", "renamed.csv"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / name).write_text(text)
+        shop_files.append_files(list_folder(spark, str(tmp_path / name)), store)
+    tables = store.snapshot()
+    assert rows(tables.read(shop_files.SALE_SOURCES)) == [("first.csv", 1, 1), ("first.csv", 3, 2)]
+    rejected = tables.read(shop_files.REJECTED_RECORDS)
+    assert rows(rejected, "record_no", "reason") == [(2, "bad_date")]
+    assert values(tables.read("dim_date"), "date_id") == [20240301]
+
+
+def test_a_refresh_reads_dates_by_the_first_format_that_names_a_day(store, extracts):
+    cells = ["2019/09/05", "4/5/2025", "31/12/2024", "2024-03-01"]
+    orders = extracts([order(number, order_date=cell) for number, cell in enumerate(cells)])
+    refresh.refresh_warehouse(orders, store, date_formats=["yyyy/MM/dd", "M/d/yyyy", "d/M/yyyy"])
+    for table in ("fact_sales", "dim_date"):
+        assert values(store.snapshot().read(table), "date_id") == [20190905, 20241231, 20250405]
+    assert values(store.snapshot().read(ledger.REJECTED_ROWS), "raw_value") == ["2024-03-01"]
+
+
+def test_a_second_backfill_changes_no_key(store, extracts):
+    delivery = extracts([order(1), order(2, customer_id="c1")])
+    raw = delivery.read("raw_orders")
+    refresh.create_warehouse(store)
+    lines = staging.usable(staging.stage_orders(raw))
+    store.replace({"sales": star.fact_rows(lines, store.snapshot(), row_id="line_no")})
+    incremental.upsert_dimension(delivery, store, star.CUSTOMER_DATA)
+    for changed in ([1], []):
+        backfill.backfill_keys(store, "sales", raw)
+        assert values(store.snapshot().read(backfill.LAST_BACKFILL), "line_no") == changed
+        assert rows(store.snapshot().read("sales"), "line_no", "customer_sk") == [(1, 1), (2, None)]
+
+
 def test_strict_load_writes_nothing_unless_all_is_sound(store, extracts):
     conflicting = extracts([order(1)], [customer(1, "C1"), customer(2, "C1", city="Cobh")])
     verdict = gate.strict_load(conflicting, store).where("violations > 0")
@@ -112,6 +179,9 @@ def test_restating_the_same_lines_again_changes_nothing(spark, store, sample_dir
     assert set(values(second, "outcome")) == {"unchanged"}
     assert values(second.where("cal_year = 2024"), "total_sales") == [Decimal(10)]
 
+    summarize_months(TableFolder(spark, sample_dir), store)
+    assert rows(restate_months(lines, store)) == rows(first)
+
 
 def test_repaired_replica_equals_the_source_and_needs_no_second_repair(spark, store, odd_dir):
     source = TableFolder(spark, odd_dir)

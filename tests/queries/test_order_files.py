@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from salesmart.queries.expected import expected_sql
-from salesmart.schemas import ORDER_FILES, ORDERS, SCHEMAS
+from salesmart.schemas import MEASURES, ORDER_FILES, ORDERS, SCHEMAS
 from tests.support.brute_force import csv_records, order_cells
 from tests.support.frames import assert_same_rows, duckdb_over, write_tables
 from tests.support.records import START
@@ -56,3 +56,16 @@ def test_streamed_files_are_cleaned_like_the_order_extract(arrow_result, records
     names = [records[line_no]["file_name"] for line_no in lines["line_no"].to_pylist()]
     expected = lines.drop_columns(["line_no", "date_id"]).append_column("file_name", [names])
     assert_same_rows(arrow_result("stream_order_files"), expected)
+
+
+def test_appended_facts_are_the_lines_of_the_first_file_with_each_content(result, ask, files):
+    latest_first = sorted(files, key=lambda f: (f["received_at"], f["file_name"]), reverse=True)
+    originals = {file["csv_text"]: file["file_name"] for file in latest_first}
+    appended, streamed = result("append_order_files"), result("stream_order_files")
+    expected = streamed[streamed.file_name.isin(originals.values())]
+    shared = ["file_name", "order_id", *MEASURES]
+    sides = [pa.Table.from_pandas(s[shared], preserve_index=False) for s in (appended, expected)]
+    assert_same_rows(*sides)
+    first_id = ask("SELECT max(sale_id) + 1 AS id FROM fact_sales").id[0]
+    assert sorted(appended.sale_id) == list(range(first_id, first_id + len(appended)))
+    assert not appended.duplicated(["file_name", "record_no"]).any()

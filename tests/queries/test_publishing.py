@@ -2,9 +2,17 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from salesmart.plans.loading.star import dim_location
+from salesmart.plans.mining.analyses import results_document
 from salesmart.queries import publishing
+from salesmart.queries.expected import expected_sql
+from salesmart.schemas import DIMENSIONS, SCHEMAS
+from salesmart.sources.tables import TableFolder
+from tests.support.frames import duckdb_over
 
 
 def parsed(metrics):
@@ -74,17 +82,29 @@ def test_json_file_holds_the_same_document(arrow_result, document):
     assert arrow_result("results_document").to_pylist(maps_as_pydicts="strict") == [document]
 
 
-def test_headline_figures_describe_the_newly_loaded_warehouse(result, ask):
-    (headline,) = result("raw_to_mining_results").itertuples()
-    (expected,) = ask("""
-        SELECT count(*) AS facts, count(customer_sk + product_sk + location_id) AS joined,
-               count(DISTINCT order_id)
-                   FILTER (customer_sk + location_id IS NOT NULL AND coffee_type IS NOT NULL) AS n
-        FROM $build_fact_sales LEFT JOIN $build_dim_product USING (product_sk)
-    """).itertuples(index=False)
-    assert (headline.fact_rows, headline.joined_lines, headline.total_orders) == expected
-    assert 0 < headline.silhouette_score <= 1
-    assert 25 < headline.accuracy_pct <= 100
+def test_headline_figures_are_those_of_mining_the_newly_loaded_warehouse(
+    spark, result, odd_dir, tmp_path
+):
+    raw = duckdb_over(odd_dir)
+    for name in ("dim_date", "dim_customer", "dim_product", "fact_sales"):
+        table = raw.sql(expected_sql(f"build_{name}")).to_arrow_table()
+        declared = table.select(SCHEMAS[name].names).cast(to_arrow_schema(SCHEMAS[name]))
+        pq.write_table(declared, tmp_path / f"{name}.parquet")
+    pq.write_table(dim_location(spark).toArrow(), tmp_path / "dim_location.parquet")
+    facts = pq.read_table(tmp_path / "fact_sales.parquet", columns=[d.key for d in DIMENSIONS])
+    mined = results_document(TableFolder(spark, str(tmp_path))).first()
+    assert result("raw_to_mining_results").to_dict("records") == [
+        {
+            "fact_rows": len(facts),
+            "joined_lines": len(facts.drop_null()),
+            "total_orders": mined.association.total_orders,
+            "multi_item_orders": mined.association.multi_item_orders,
+            "rules_found": mined.association.rules_found,
+            "silhouette_score": mined.clustering.silhouette_score,
+            "accuracy_pct": mined.classification.accuracy_pct,
+            "r2_pct": mined.regression.r2_pct,
+        }
+    ]
 
 
 def test_empty_warehouse_gives_undefined_figures(spark, empty_dir):

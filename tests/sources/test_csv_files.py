@@ -1,7 +1,6 @@
 """The files in these tests are made up, and some are malformed on purpose."""
 
-import csv
-import random
+import os
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,24 +8,22 @@ from pyspark.errors import PySparkException
 from salesmart.operators.cleaning import nullify
 from salesmart.plans.loading import shop_files
 from salesmart.runtime.session import session_settings
-from salesmart.schemas import EXTRACTS, PRODUCTS
+from salesmart.schemas import EXTRACTS, ORIGIN, PRODUCTS
 from salesmart.sources import order_files
-from salesmart.sources.extracts import ONE_TASK_BYTES, CsvFolder, read_csv
+from salesmart.sources.extracts import CsvFolder, read_csv
 from salesmart.sources.tables import TableFolder
-from tests.support.frames import assert_same_rows, rows
+from tests.support.frames import assert_same_rows, rows, values
 
 HEADER = "\ufeff Size ,Product ID,Coffee Type,Roast Type,Unit Price,Price per 100g,Profit,Note\r\n"
 
 
-@pytest.fixture(params=[ONE_TASK_BYTES, 0], ids=["whole", "in blocks"])
-def price_list(request, spark, tmp_path):
-    def read(text):
-        path = tmp_path / "products.csv"
-        path.write_bytes(text.encode())
-        return read_csv(spark, str(path), PRODUCTS, one_task_bytes=request.param)
+@pytest.fixture
+def price_list(spark, tmp_path):
+    def read(text, name="products.csv", **options):
+        (tmp_path / name).write_bytes(text.encode())
+        return read_csv(spark, str(tmp_path), PRODUCTS, **options)
 
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "30"}):
-        yield read
+    return read
 
 
 def test_extracts_survive_a_round_trip(spark, odd_dir, tmp_path):
@@ -37,16 +34,34 @@ def test_extracts_survive_a_round_trip(spark, odd_dir, tmp_path):
         assert_same_rows(*[side.toArrow() for side in sides])
 
 
-def test_plain_export_is_matched_by_header_and_numbered_in_file_order(price_list):
-    read = price_list(HEADER + '0.20,"Z\r\n1",Ara,L,1,2,3,x\r\n1.0,A2\r\n')
-    assert read.dtypes == [(f.name, f.dataType.simpleString()) for f in PRODUCTS.schema]
-    found = rows(read, "line_no", "product_id", "size_kg", "profit")
-    assert [(n, name.split(), *rest) for n, name, *rest in found] == [
-        (1, ["Z", "1"], "0.20", "3"),
-        (2, ["A2"], "1.0", None),
+@pytest.mark.parametrize("ending", ["\r\n", "\n"])
+def test_plain_export_is_matched_by_header_and_numbered_in_file_order(price_list, ending):
+    records = [HEADER.rstrip(), '0.20,"Z\r\n1",Ara,L,1,2,"3\n","x"', '1.0,Unit 5" Dock', ""]
+    read = price_list(ending.join(records))
+    assert read.drop(*ORIGIN).schema.simpleString() == PRODUCTS.schema.simpleString()
+    assert rows(read, "line_no", "product_id", "size_kg", "profit") == [
+        (1, "Z\r\n1", "0.20", "3\n"),
+        (2, 'Unit 5" Dock', "1.0", None),
     ]
 
 
+def test_a_file_without_line_breaks_is_read_in_pieces_and_in_order(spark, price_list):
+    text = HEADER + "".join(f'1,{number}" pot\r\n' for number in range(30))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        found = rows(price_list(text, line_breaks=False), "line_no", "product_id")
+    assert found == [(number + 1, f'{number}" pot') for number in range(30)]
+
+
+def test_a_plain_record_keeps_its_origin_whatever_happens_around_its_file(price_list, tmp_path):
+    text = HEADER + "1,A\r\n1,A\r\n"
+    before = rows(price_list(text), *ORIGIN)
+    os.utime(tmp_path / "products.csv", (0, 0))
+    (tmp_path / "again.csv").write_bytes(text.encode())
+    later = price_list(HEADER + "1,B\r\n", name="a.csv")
+    assert rows(later.where("product_id = 'A'"), *ORIGIN) == before
+    assert len(set(before)) == 2
+
+
 def test_a_missing_column_or_a_surplus_field_stops_the_load(price_list):
     with pytest.raises(ValueError, match="lacks the columns"):
         price_list("Product ID\nA\n")
@@ -54,32 +69,20 @@ def test_a_missing_column_or_a_surplus_field_stops_the_load(price_list):
         price_list(HEADER + "1,2,3,4,5,6,7,8,9\r\n").collect()
 
 
-def test_a_large_file_read_in_blocks_equals_the_file_read_whole(spark, tmp_path):
-    draw, pieces = random.Random(6), ['"', ",", "\n", "\r\n", "é", "text"]
-    with open(tmp_path / "big [1].csv", "w", encoding="utf-8-sig", newline="") as file:
-        writer = csv.writer(file)
-        writer.writerow(["Email", "Order ID"])
-        for number in range(400):
-            cell = "".join(draw.choices(pieces, k=draw.randint(0, 30)))
-            writer.writerows([[cell, number, "surplus"][: draw.randint(1, 3)], []])
-
-    (tmp_path / "other shop").mkdir()
-    (tmp_path / "other shop" / "big [1].csv").write_text("Order ID\n" + "\n" * 999 + "same name")
-
-    def records(**limit):
-        found = order_files.read_records(order_files.list_folder(spark, str(tmp_path), **limit))
-        return rows(found, "file_name", "order_id", "email", "overlong")
-
-    whole = records()
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        assert records(whole_file_bytes=100) == whole
-    assert len(whole) == 401
+def test_a_stray_quote_costs_no_record_of_a_large_shop_file(spark, tmp_path):
+    records = [f"{number},{'x' * 3500}" for number in range(10_000)]
+    records[9] = '9,x"y'
+    (tmp_path / "big [1].csv").write_text("\n".join(["Order ID,Email", *records]))
+    assert (tmp_path / "big [1].csv").stat().st_size > 33 << 20
+    read = order_files.read_records(order_files.list_folder(spark, str(tmp_path)))
+    assert values(read.selectExpr("int(order_id) AS number"), "number") == list(range(10_000))
 
 
 def test_records_with_surplus_fields_are_kept_with_their_file(spark, store, tmp_path):
     (tmp_path / "drop").mkdir()
     (tmp_path / "drop" / "a.csv").write_text("Order ID,Sales\nfits,1\nshifted,1,200\n")
-    read = shop_files.read_order_folder(str(tmp_path / "drop"), quarantine=store)
+    listing = order_files.list_folder(spark, str(tmp_path / "drop"))
+    read = shop_files.read_order_cells(listing, quarantine=store)
     assert rows(read, "order_id") == [("fits",)]
     kept = store.snapshot().read(shop_files.REJECTED_RECORDS)
     assert rows(kept) == [("a.csv", 2, "too_many_fields", "shifted,1,200")]

@@ -1,11 +1,12 @@
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from salesmart.operators.frames import literal_table
 from salesmart.plans.loading.replication import replicate
-from salesmart.schemas import STAR
+from salesmart.schemas import DIM_LOCATION, FACT_SALES, STAR
 from salesmart.sources.database import Database
 from salesmart.sources.documents import read_json, write_json
-from salesmart.sources.parquet_store import ConcurrentChange
+from salesmart.sources.parquet_store import RANGE_BITS, ConcurrentChange
 from salesmart.sources.tables import TableFolder, read_query
 from salesmart.sources.updates import KeyedTable, rewrite_rows
 from tests.support.frames import assert_same_rows, rows, values
@@ -39,22 +40,60 @@ def test_rows_are_appended_by_column_name(spark, store):
         store.append({"t": literal_table(spark, [(3,)], "other int")})
 
 
-def test_rewriting_rows_leaves_unaffected_files_alone(spark, store):
-    store.replace({"t": spark.range(0, 40, 1, 4)})
-    before = set(store.snapshot().read("t").inputFiles())
+def test_rewriting_rows_replaces_only_their_key_ranges(spark, store):
+    step = 1 << (RANGE_BITS - 1)
     with store.change() as change:
-        rewrite_rows(change, "t", ["id"], stale=spark.range(3), fresh=spark.range(40, 42))
-    assert values(change.read("t"), "id") == list(range(3, 42))
-    assert len(before & set(change.read("t").inputFiles())) == 3
+        change.replace("t", spark.range(0, 8 * step, step, 1), ranged_by="id")
+    before = set(change.tables["t"].paths)
+    with store.change() as change:
+        rewrite_rows(change, "t", "id", stale=spark.range(1), fresh=spark.range(1, 3))
+    assert values(change.read("t"), "id") == [1, 2, *range(step, 8 * step, step)]
+    assert (len(change.tables["t"].paths), len(before & set(change.tables["t"].paths))) == (4, 3)
 
 
-def test_keyed_totals_stay_right_when_the_table_is_folded(spark, store):
-    totals = KeyedTable("totals", ("key",), max_updates=2)
-    for step in range(5):
+def test_small_updates_are_merged_while_the_large_old_part_is_left_alone(spark, store):
+    table = KeyedTable("latest", ("id",))
+    with store.change() as change:
+        table.upsert(change, spark.range(0, 20_000, 1, 1).selectExpr("id", "xxhash64(id) AS n"))
+    (history,) = change.tables["latest"].paths
+    for step in range(18):
         with store.change() as change:
-            totals.add(change, literal_table(spark, [(9, 1), (step, 10)], "key int, n bigint"))
-    assert rows(totals.read(store.snapshot())) == [*[(step, 10) for step in range(5)], (9, 5)]
-    assert len(store.snapshot().tables["totals"].paths) <= 3
+            table.upsert(change, literal_table(spark, [(step % 2, step)], "id long, n long"))
+    snapshot = store.snapshot()
+    assert snapshot.version == 19
+    assert rows(table.read(snapshot).where("id < 2")) == [(0, 16), (1, 17)]
+    assert history in snapshot.tables["latest"].paths
+    assert len(snapshot.tables["latest"].paths) < 9
+
+
+def test_the_database_itself_enforces_lengths_and_keys(spark):
+    database = Database.embedded(spark, "constraints")
+    database.declare(STAR)
+
+    def places(*records):
+        return {"dim_location": literal_table(spark, records, DIM_LOCATION.schema)}
+
+    sound = [(1, "A", None, None), (2, "A ", None, None), (3, None, "", ""), (4, None, "", "")]
+    database.append(places(*sound))
+    dangling = literal_table(spark, [(1, *[None] * 4, 9, *[None] * 5)], FACT_SALES.schema)
+    for faulty in (
+        places((1, "B", None, None)),
+        places((5, "A", None, None)),
+        places((5, "B" * 51, None, None)),
+        {**places((5, "B", None, None)), "fact_sales": dangling},
+    ):
+        with pytest.raises(Py4JJavaError, match="constraint|truncation"):
+            database.append(faulty)
+    assert rows(database.read("dim_location")) == sound
+
+
+def test_a_results_table_is_recreated_with_its_new_columns(spark):
+    database, detail = Database.embedded(spark, "results"), "é\N{HOT BEVERAGE}" * 40_000
+    database.replace({"other": spark.range(1), "mining_results": spark.range(3)})
+    metrics = literal_table(spark, [(None, detail)], "metric_value string, detail string")
+    database.replace({"mining_results": metrics})
+    assert_same_rows(database.read("mining_results").toArrow(), metrics.toArrow())
+    assert rows(database.read("other")) == [(0,)]
 
 
 def test_database_keeps_every_value_and_a_second_copy_doubles_nothing(spark, odd_dir):

@@ -83,6 +83,17 @@ def test_lines_delivered_again_are_neither_counted_nor_quarantined_twice(store,
     assert values(store.snapshot().read(ledger.REJECTED_ROWS), "line_no") == [9]
 
 
+def test_a_batch_touches_only_its_own_keys_in_state_on_disk(store, feed):
+    lines = feed("raw_orders")
+    for batch in (map(order, range(1000)), map(order, range(995, 1005))):
+        query = orders.track_daily_sales(lines.deliver(*batch), StreamSink(store))
+        query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (1005, 5)
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert set(store.snapshot().tables) == {orders.DAILY_SALES.name, ledger.REJECTED_ROWS}
+
+
 def test_an_older_record_never_replaces_a_newer_one(store, feed):
     changes = feed("raw_customers")
     for record in (customer(1, "C1", city=None, received_at=after(days=1)), customer(2, "C1")):
@@ -101,7 +112,7 @@ def test_a_line_waits_for_its_customer_across_restarts(store, feed, warehouse):
     for record, outcome in arrivals:
         stream, sink = records.deliver(record), StreamSink(store)
         customers.match_late_customers(lines, stream, warehouse, sink).awaitTermination()
-        assert values(customers.LINE_MATCHES.read(store.snapshot()), "outcome") == [outcome]
+        assert values(customers.current_matches(store.snapshot()), "outcome") == [outcome]
 
 
 def test_a_late_return_takes_its_pair_back(store, feed, warehouse):

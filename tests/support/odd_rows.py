@@ -111,6 +111,8 @@ _FILES = {
     "only a header.csv": "\ufeffOrder ID,Sales\r\n",
     "_hidden 100% [a]+é.csv": "\n\n Sales ,Order Date,Sales,Note\n1,1/2/2024,2,x\n\n3\n4,5,6,7,8",
     "q.csv": '\ufeff"Order ID",Order Date\r\n"a,""b""\r\n\r\nc",2024-01-02\r\n"NA",""\r\n,\r\n',
+    "заказы" * 30 + ".csv": "Order Date\n2024-01-03",
+    "a.csv._COPYING_": "Order Date\n2024-01-04",
     "resent/a.csv.gz": "Order Date,Quantity\n2024-01-02,1\n2024-01-02,1\n \n",
     "resent/b.csv": "Order Date,Quantity\n2024-01-02,1\n2024-01-02,1\n \n",
 }

@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
+from salesmart.schemas import Extract
+
 START = datetime(2024, 3, 1, 12, tzinfo=UTC)
 
 
@@ -12,6 +14,11 @@ def after(**span: float) -> datetime:
     return START + timedelta(**span)
 
 
+def as_csv(extract: Extract, records: list[dict]) -> str:
+    """A plain file, with no columns but those that the source system exports."""
+    return "\n".join(",".join(map(row.get, extract.cells)) for row in [extract.headers, *records])
+
+
 def order(line_no: int, **cells: object) -> dict:
     return {
         "line_no": line_no,

@@ -6,7 +6,7 @@ from salesmart import cli
 from salesmart.plans import jobs
 from salesmart.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from tests.support.frames import rows
-from tests.support.records import customer, order, product
+from tests.support.records import as_csv, customer, order, product
 
 
 @pytest.fixture
@@ -18,17 +18,18 @@ def extracts(tmp_path):
         (PRODUCTS, [product(1, "P1")]),
     ]
     for extract, records in delivered:
-        lines = [",".join(map(row.get, extract.cells)) for row in [extract.headers, *records]]
-        (tmp_path / f"{extract.name}.csv").write_text("\n".join(lines))
+        (tmp_path / f"{extract.name}.csv").write_text(as_csv(extract, records))
     return str(tmp_path)
 
 
 def test_a_refreshed_warehouse_answers_queries_and_sql(spark, extracts, tmp_path, capsys):
     warehouse, replica, report = (str(tmp_path / name) for name in ("dw", "copy", "report"))
-    cli.main(["refresh", extracts, warehouse, "--replica", replica])
+    cli.main(["refresh", extracts, warehouse, "--replica", replica, "--date-formats", "yyyy-dd-MM"])
     cli.main(["--output", report, "query", "sales_by_year", replica])
     assert [str(cell) for cell in rows(spark.read.parquet(report))[0]] == ["2024", "2", "12.51"]
 
+    cli.main(["sql", warehouse, "SELECT month_name FROM dim_date"])
+    assert "January" in capsys.readouterr().out
     cli.main(["sql", warehouse, "SELECT coffee_name FROM dim_product"])
     assert "Arabica" in capsys.readouterr().out
 
