@@ -6,6 +6,7 @@ the last return the columns they were given, whatever those are called. An empty
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 from functools import partial
 
@@ -20,6 +21,7 @@ from salesmart.llm.language import fit_language_filters
 from salesmart.llm.mixing import mix_to_weights
 from salesmart.llm.secret_scan import redact_secrets
 from salesmart.llm.support.steps import stored_outcome
+from salesmart.runtime.session import start_session
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -93,6 +95,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(start_session("corpus pipeline"), arguments.tables).write.parquet(arguments.output)
+
+
 def _with_whole_row(docs: DataFrame) -> DataFrame:
     """Keep the row in a struct, where no result column can replace a column of it."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
