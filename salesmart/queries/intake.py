@@ -13,7 +13,7 @@ from salesmart.plans.loading import gate, ledger, shop_files, staging, star
 from salesmart.plans.reporting import quality
 from salesmart.queries.workspace import new_store, open_tables
 from salesmart.runtime.scratch import scratch_path
-from salesmart.schemas import MEASURES, ORDER_FILES, ORDERS
+from salesmart.schemas import MEASURES, ORDER_FILES, ORDERS, ORIGIN
 from salesmart.sources import order_files
 from salesmart.sources.extracts import read_csv, write_csv
 
@@ -63,7 +63,7 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     others = [staging.rejects(data.staged(extracts), data.extract) for data in star.MASTER_DATA]
     with new_store(spark, "quarantine").change() as change:
         ledger.quarantine(change, union_all([orders, *others]))
-    return change.read(ledger.REJECTED_ROWS).drop("received_at", "record")
+    return change.read(ledger.REJECTED_ROWS).drop("received_at", "record", *ORIGIN)
 
 
 def strict_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:

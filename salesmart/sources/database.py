@@ -146,7 +146,9 @@ class Database:
         return transaction(self.spark, self.options)
 
     def _reader(self) -> DataFrameReader:
-        defaults = {"fetchsize": _ROWS_PER_CALL}
+        # Spark stores text in Derby as CLOB, which Derby cannot compare.
+        can_filter = not is_derby(self.options["url"])
+        defaults = {"fetchsize": _ROWS_PER_CALL, "pushDownPredicate": can_filter}
         return self.spark.read.format("jdbc").options(**{**defaults, **self.options})
 
     def _writer(self, name: str, df: DataFrame) -> DataFrameWriter:
