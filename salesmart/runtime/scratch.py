@@ -70,7 +70,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
+    context.setCheckpointDir(TemporaryFolder(spark, f"file://{tempfile.gettempdir()}").path)
     return context.getCheckpointDir()
 
 
