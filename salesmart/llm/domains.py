@@ -20,6 +20,9 @@ from salesmart.llm.support.words import Words, split_words
 from salesmart.operators.groups import top_rows
 from salesmart.runtime.scratch import scratch_scope
 
+# A word tells something if it is this many standard deviations more frequent in a domain.
+_MIN_EXCESS = 2
+
 _EPOCHS = 150
 _LEARNING_RATE = 0.5
 
@@ -59,7 +62,7 @@ def fit_domain_classifier(
 ) -> DomainClassifier:
     """Learn from a hash sample of at most ``max_rows`` rows that have both text and domain.
 
-    Spark picks the ``words_per_domain`` words that speak most for each domain, and only their
+    Spark picks up to ``words_per_domain`` words that speak most for each domain, and only their
     presence in each sampled row is collected. Without such rows there are no domains.
     """
     examples = labelled.select(
@@ -96,7 +99,8 @@ def _telling_words(sample: DataFrame, sizes: Mapping[str, int], per_domain: int)
     prior = constant({name: size / total for name, size in sizes.items()}, "map<string,double>")
     expected = F.sum("count").over(Window.partitionBy("word")) * prior[F.col("domain")]
     rated = counts.count().withColumn("excess", (F.col("count") - expected) / F.sqrt(expected + 1))
-    best = top_rows(rated, [F.desc("excess"), "word"], per_domain, by=["domain"])
+    telling = rated.where(F.col("excess") > _MIN_EXCESS)
+    best = top_rows(telling, [F.desc("excess"), "word"], per_domain, by=["domain"])
     return pa.array(sorted({row.word for row in best.select("word").collect()}), pa.string())
 
 
