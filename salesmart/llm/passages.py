@@ -24,7 +24,7 @@ from salesmart.llm.support.columns import ROW_KEY, look_up, row_key, sliced_udf,
 from salesmart.llm.support.ragged import as_lists, bounds_of, from_lists, ranges, records, sums
 from salesmart.llm.support.steps import stored, stored_outcome
 from salesmart.llm.support.tiles import meet_in_tiles
-from salesmart.llm.support.words import Words, run_hashes, sliding, split_words
+from salesmart.llm.support.words import Words, run_hashes, scramble, sliding, split_words
 from salesmart.operators.frames import union_all
 from salesmart.operators.joins import join_dimensions
 
@@ -32,9 +32,10 @@ _POSITION_BITS = np.uint64(0xFFFFFFFF)
 
 
 class _Stretches(NamedTuple):
-    """The anchor, first word and number of words of each stretch, in text order."""
+    """The anchor, hash, first word and number of words of each stretch, in text order."""
 
     anchors: np.ndarray
+    hashes: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
 
@@ -79,7 +80,11 @@ def remove_repeated_passages(
 
 
 def _suspect_stretches(texts: DataFrame, window: int) -> DataFrame:
-    """The stretches whose anchor is in several documents. No other can hold a recurring window."""
+    """The stretches whose anchor is in several documents. No other can hold a recurring window.
+
+    A document gives each ``phrase`` once, with all its ``starts``. A text that repeats one word
+    has a stretch at every position, and would otherwise grow by the length of the window.
+    """
 
     def anchors(column: pa.Array) -> pa.Array:
         words = split_words(column)
@@ -90,11 +95,18 @@ def _suspect_stretches(texts: DataFrame, window: int) -> DataFrame:
         words = split_words(column)
         found = _stretches(words, window)
         is_wanted = pc.is_in(found.anchors, wanted.flatten()).to_numpy(zero_copy_only=False)
-        anchor, starts, lengths = (values[is_wanted] for values in found)
-        bounds = np.searchsorted(starts, words.bounds)
-        in_text = starts - np.repeat(words.bounds[:-1], np.diff(bounds))
-        phrases = words.phrases(starts, lengths)
-        return as_lists(records(anchor=anchor, start=in_text, phrase=phrases), bounds)
+        chosen = _Stretches(*(values[is_wanted] for values in found))
+        owner = np.searchsorted(words.bounds, chosen.starts, side="right") - 1
+        order = np.lexsort([chosen.hashes, owner])
+        is_new = np.diff(owner, prepend=-1) > 0
+        is_new[1:] |= np.diff(chosen.hashes[order]) != 0
+        firsts, groups = order[is_new], np.append(np.flatnonzero(is_new), len(order))
+        distinct = records(
+            anchor=chosen.anchors[firsts],
+            starts=as_lists(chosen.starts[order] - words.bounds[owner], groups),
+            phrase=words.phrases(chosen.starts[firsts], chosen.lengths[firsts]),
+        )
+        return as_lists(distinct, np.searchsorted(owner[is_new], np.arange(len(column) + 1)))
 
     listed = texts.select("id", sliced_udf(anchors, "array<long>")("text").alias("anchors"))
     entries = stored(listed, "anchors").select("id", F.explode("anchors").alias("anchor"))
@@ -102,7 +114,7 @@ def _suspect_stretches(texts: DataFrame, window: int) -> DataFrame:
     shared = stored(spread.where("is_shared").select("anchor"), "shared-anchors")
     suspects = join_dimensions(entries, {"anchor": shared}, ["id"], "left_semi")
     wanted = stored(suspects.groupBy("id").agg(F.collect_set("anchor").alias("wanted")), "suspects")
-    stretches = sliced_udf(cut, "array<struct<anchor: long, start: long, phrase: string>>")
+    stretches = sliced_udf(cut, "array<struct<anchor: long, starts: array<long>, phrase: string>>")
     chosen = texts.join(wanted, "id").withColumn("stretches", stretches("text", "wanted"))
     return chosen.select(ROW_KEY, "id", F.inline_outer("stretches")).dropna(subset="anchor")
 
@@ -151,20 +163,20 @@ def _stream_through_automata(
     placement = {
         "group": F.pmod("anchor", F.lit(shards)),
         "weight": size,
-        "is_left": F.col("start").isNull(),
-        "is_right": F.col("start").isNotNull(),
+        "is_left": F.col("starts").isNull(),
+        "is_right": F.col("starts").isNotNull(),
     }
     rows = union_all([stretches, passages]).withColumns(placement).drop("anchor")
     key_type = stretches.schema[ROW_KEY].dataType.simpleString()
     schema = f"{ROW_KEY} {key_type}, start long, end long, first_id long"
-    return meet_in_tiles(rows, _match, schema, shard_bytes, ["id", "start", "phrase"])
+    return meet_in_tiles(rows, _match, schema, shard_bytes, ["id", "phrase"])
 
 
 def _match(tile: pa.Table, passages: np.ndarray, stretches: np.ndarray) -> pa.Table:
     """Compile a shard's passages and run its stretches through the automaton."""
     # The spaces around a phrase make matches begin and end with whole words.
     phrases = [f" {phrase} " for phrase in tile["phrase"].to_pylist()]
-    ids, starts = tile["id"].to_pylist(), tile["start"].to_pylist()
+    ids, starts = tile["id"].to_pylist(), tile["starts"].to_pylist()
     automaton = ahocorasick.Automaton()
     for row in passages:
         automaton.add_word(phrases[row], (ids[row], phrases[row].count(" ") - 1))
@@ -173,8 +185,8 @@ def _match(tile: pa.Table, passages: np.ndarray, stretches: np.ndarray) -> pa.Ta
     for row in stretches:
         for last_character, (first_id, length) in automaton.iter(phrases[row]):
             if first_id < ids[row]:
-                end = starts[row] + phrases[row].count(" ", 0, last_character)
-                matches.append((row, end - length, end, first_id))
+                end = phrases[row].count(" ", 0, last_character)
+                matches += [(row, at + end - length, at + end, first_id) for at in starts[row]]
     rows, start, end, first = np.array(matches, np.int64).reshape(-1, 4).T
     keys = tile[ROW_KEY].take(rows)
     return pa.table({ROW_KEY: keys, "start": start, "end": end, "first_id": first})
@@ -189,8 +201,11 @@ def _stretches(words: Words, window: int) -> _Stretches:
     least = sliding(keys, window - anchor_length + 1, np.minimum)[windows]
     places = (least & _POSITION_BITS).view(np.int64)
     firsts = np.flatnonzero(np.diff(places, prepend=-1))
-    lengths = np.diff(firsts, append=len(windows)) + window - 1
-    return _Stretches(runs[places[firsts]].view(np.int64), windows[firsts], lengths)
+    starts, lengths = windows[firsts], np.diff(firsts, append=len(windows)) + window - 1
+    hashes = lengths.astype(np.uint64)
+    for offset in range(0, 2 * window, anchor_length):
+        hashes = scramble(hashes) + runs[starts + np.minimum(offset, lengths - anchor_length)]
+    return _Stretches(runs[places[firsts]].view(np.int64), hashes, starts, lengths)
 
 
 def _cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:

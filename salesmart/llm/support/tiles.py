@@ -60,5 +60,6 @@ def meet_in_tiles(
 
 
 def _parts(side: str, capacity: int) -> Column:
-    weight = F.sum(F.when(F.col(side), F.col("weight")))
+    """A row cannot be cut, so however heavy it is, it calls for less than a part of its own."""
+    weight = F.sum(F.when(F.col(side), F.least("weight", F.lit(capacity / 2))))
     return F.greatest(F.ceil(weight / capacity), F.lit(1))

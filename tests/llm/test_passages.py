@@ -9,7 +9,8 @@ from tests.llm.texts import edited, prose
 
 def corpus(draw):
     notice, long = prose(draw, 90), prose(draw, 20_000)
-    texts = [long, edited(draw, long[:3000], 25), ["la"] * 200, ["la"] * 60, ["a", "b"] * 40]
+    texts = [long, edited(draw, long[:3000], 25), ["la"] * 9000, ["la"] * 60]
+    texts += [["a", "b"] * 40, ["b", "a"] * 90, notice * 3]
     texts += [prose(draw, 60, "east") * 2, notice[:49], notice[:50]]
     texts += [[*notice[1:50], "x" + notice[50]]]
     for _ in range(60):
