@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.support.columns import row_key, sliced_udf, with_fields
-from salesmart.llm.support.ragged import as_lists, bounds_of, records
+from salesmart.llm.support.ragged import as_lists, bounds_of, from_lists, owners, records
 from salesmart.llm.support.sampling import bounded_sample
 from salesmart.llm.support.steps import stored, stored_outcome
 from salesmart.llm.support.tiles import meet_in_tiles
@@ -72,8 +72,10 @@ class _Directory:
     least: np.ndarray
     greatest: np.ndarray
 
-    def open_annuli(self, vectors: pa.Array, floors: pa.Array, turn: slice) -> pa.Array:
-        """Of each query's annuli at these places in its order, those that can reach its floor."""
+    def open_annuli(
+        self, vectors: pa.Array, floors: pa.Array, visited: pa.Array, reach: int
+    ) -> pa.Array:
+        """Of each query's ``reach`` nearest unvisited annuli, those that can reach its floor."""
         queries = as_matrix(vectors)
         to_pivots = self.sphere.distances(np.pad(unit_rows(queries), ((0, 0), (1, 0))))
         pivot, inner = np.divmod(self.least, _STRIDE)
@@ -81,7 +83,9 @@ class _Directory:
         outside_annulus = np.maximum(inner - away, away - self.greatest % _STRIDE)
         outside_cell = (away - to_pivots.min(axis=1, keepdims=True)) / 2
         gaps = np.maximum(outside_annulus, outside_cell)
-        chosen = np.argsort(gaps, axis=1, kind="stable")[:, turn]
+        done, counts = from_lists(visited)
+        gaps[owners(counts), np.searchsorted(self.annuli, done)] = np.nan
+        chosen = np.argsort(gaps, axis=1)[:, :reach]
         cosines = 1 - np.take_along_axis(gaps, chosen, axis=1) ** 2 / 2 + _ROUNDING_MARGIN
         ceilings = cosines * self.sphere.radius * np.linalg.norm(queries, axis=1, keepdims=True)
         is_open = ceilings >= floors.to_numpy()[:, None]
@@ -113,21 +117,26 @@ class PivotIndex:
         return best.select(query_id, F.col("rank_no").alias("rank"), "id", "score")
 
     def _expand(self, asked: DataFrame, k: int) -> DataFrame:
+        """Each round opens more annuli, under the floor of the k-th best score found so far."""
         best = literal_table(asked.sparkSession, [], f"{_HITS}, rank_no int")
-        turn = slice(0, _FIRST_REACH)
-        while turn.start < len(self.directory.annuli):
+        asked = asked.withColumn("visited", F.array().cast("array<long>"))
+        reach, unvisited = _FIRST_REACH, len(self.directory.annuli)
+        while unvisited > 0:
             floors = best.where(F.col("rank_no") == k).selectExpr("query", "score AS floor")
             pending = asked.join(floors, "query", "left")
             floored = pending.withColumn("floor", F.coalesce("floor", F.lit(_LOWEST)))
-            routed = stored(floored.withColumn("annuli", _route(self.directory, turn)), "routes")
-            visits = routed.withColumn("annulus", F.explode("annuli")).drop("annuli")
+            routed = stored(floored.withColumn("annuli", _route(self.directory, reach)), "routes")
+            visits = routed.withColumn("annulus", F.explode("annuli")).drop("annuli", "visited")
             opened = [row.annulus for row in visits.select("annulus").distinct().collect()]
             if not opened:
                 break
             hits = self._scan(visits, opened, k).unionByName(best.drop("rank_no"))
             best = stored(top_rows(hits, [F.desc("score"), "id"], k, by=["query"]), "best")
-            asked = routed.where(F.size("annuli") > 0).select(*asked.columns)
-            turn = slice(turn.stop, turn.stop * _GROWTH)
+            # A query that left one annulus closed would leave all farther ones closed too.
+            going_on = routed.where(F.size("annuli") == reach)
+            visited = F.concat("visited", "annuli").alias("visited")
+            asked = going_on.select("query", "id", "vector", visited)
+            reach, unvisited = reach * _GROWTH, unvisited - reach
         return best
 
     def _scan(self, visits: DataFrame, opened: list[int], k: int) -> DataFrame:
@@ -211,11 +220,11 @@ def _annulus_edges(sphere: _Sphere, sample: pa.ChunkedArray, annuli: int) -> np.
     return np.union1d(quantiles, np.arange(len(sphere.pivots)) * _STRIDE)
 
 
-def _route(directory: _Directory, turn: slice) -> Column:
-    def route(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-        return directory.open_annuli(vectors, floors, turn)
+def _route(directory: _Directory, reach: int) -> Column:
+    def route(vectors: pa.Array, floors: pa.Array, visited: pa.Array) -> pa.Array:
+        return directory.open_annuli(vectors, floors, visited, reach)
 
-    return sliced_udf(route, "array<long>", _SLICE)("vector", "floor")
+    return sliced_udf(route, "array<long>", _SLICE)("vector", "floor", "visited")
 
 
 def _best_in_tile(tile: pa.Table, queries: np.ndarray, entries: np.ndarray, k: int) -> pa.Table:

@@ -22,7 +22,8 @@ def test_hits_equal_brute_force_and_far_annuli_stay_closed(table):
     assert rows(hits) == brute_force.top_products([*usable, usable[1]], queries, 5)
 
     fifth = brute_force.top_products(usable, queries[:1], 5)[-1][-1]
-    opened = index.directory.open_annuli(pa.array([vectors[0]]), pa.array([fifth]), slice(None))
+    nothing = pa.array([[]], pa.list_(pa.int64()))
+    opened = index.directory.open_annuli(pa.array([vectors[0]]), pa.array([fifth]), nothing, 999)
     assert len(opened[0]) < len(index.directory.annuli) / 2
 
 
