@@ -32,6 +32,7 @@ from salesmart.llm.support.columns import (
 from salesmart.llm.support.ragged import as_lists, bounds_of, from_lists, sums
 from salesmart.llm.support.sampling import cutoff_for_top
 from salesmart.llm.support.steps import stored
+from salesmart.llm.support.varints import pack, unpack
 from salesmart.llm.support.words import split_words, string_hashes
 
 # So many ids or words at a time are worked on.
@@ -124,13 +125,15 @@ def encode_documents(
     rare_ids = stored(_look_up_rare(listed, table.where(~is_frequent)), "rare-word-ids")
 
     key_name, layout = unused_name(docs, "_row"), unused_name(docs, "_layout")
-    numbered = {key_name: key, layout: sliced_udf(numbering.layouts, "array<int>")(text)}
+    numbered = {key_name: key, layout: sliced_udf(numbering.layouts, "binary")(text)}
     joined, found = look_up(docs.withColumns(numbered).drop(text), F.col(key_name), rare_ids)
 
-    def assemble(layouts: pa.Array, rare: pa.Array) -> pa.Array:
-        return _assemble(layouts, frequent_ids, rare)
+    def assemble(layouts: pa.Array, rare: pa.Array, lengths: pa.Array) -> pa.Array:
+        by_word = as_lists(rare.flatten(), bounds_of(lengths.flatten().to_numpy()))
+        return _assemble(layouts, frequent_ids, by_word)
 
-    ids = sliced_udf(assemble, "array<int>", ID_SLICE)(layout, F.col(found)["ids"])
+    assembled = sliced_udf(assemble, "array<int>", ID_SLICE)
+    ids = assembled(layout, F.col(found)["ids"], F.col(found)["lengths"])
     return joined.withColumn("token_ids", ids).drop(key_name, layout, found)
 
 
@@ -156,9 +159,9 @@ class _WordNumbers:
         self._hashes, self._words = hashes[self._order], words
 
     def layouts(self, texts: pa.Array) -> pa.Array:
-        """Each text as the numbers of its words."""
+        """Each text as the packed numbers of its words. The commonest words take one byte."""
         words = split_words(texts)
-        return as_lists(self._numbers(words.flat), words.bounds)
+        return pack(self._numbers(words.flat) - _RARE, words.bounds)
 
     def rare_words(self, texts: pa.Array) -> pa.Array:
         """Each text's words that are not in the list, in order."""
@@ -177,20 +180,20 @@ class _WordNumbers:
 
 
 def _look_up_rare(listed: DataFrame, table: DataFrame) -> DataFrame:
-    """Per row, the ``ids`` of each of its rare ``words``, in their order."""
+    """Per row, the ``ids`` of its rare ``words`` in their order, and each word's ``lengths``."""
     occurrences = listed.select(ROW_KEY, F.posexplode_outer("words").alias("position", "word"))
     encoded = occurrences.join(table.select("word", "ids"), "word")
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
-    return encoded.groupBy(ROW_KEY).agg(in_order["ids"].alias("ids"))
+    by_row = encoded.groupBy(ROW_KEY).agg(in_order["ids"].alias("ids"))
+    return by_row.withColumns({"ids": F.flatten("ids"), "lengths": F.transform("ids", F.size)})
 
 
 def _assemble(layouts: pa.Array, frequent_ids: pa.Array, rare_ids: pa.Array) -> pa.Array:
     """Put the ids of frequent and rare words back at the positions of the words."""
-    numbers, counts = from_lists(layouts)
+    numbers, bounds = unpack(layouts)
+    numbers += _RARE
     is_rare = numbers == _RARE
-    rare = rare_ids.flatten().cast(frequent_ids.type)
-    pool = pa.concat_arrays([rare, frequent_ids.take(numbers[~is_rare])])
-    rare_so_far = np.cumsum(is_rare)
-    places = np.where(is_rare, rare_so_far - 1, len(rare) + np.arange(len(numbers)) - rare_so_far)
+    pool = pa.concat_arrays([rare_ids, frequent_ids.take(numbers[~is_rare])])
+    places = np.where(is_rare, np.cumsum(is_rare), len(rare_ids) + np.cumsum(~is_rare)) - 1
     ids, lengths = from_lists(pool.take(places))
-    return as_lists(ids, bounds_of(sums(lengths, bounds_of(counts))))
+    return as_lists(ids, bounds_of(lengths)[bounds])

@@ -6,6 +6,7 @@ import pyarrow as pa
 
 from salesmart.llm.support.links import connected_components
 from salesmart.llm.support.tiles import meet_in_tiles
+from salesmart.llm.support.varints import pack, unpack
 from salesmart.operators.frames import literal_table
 from tests.llm import brute_force
 from tests.support.frames import rows
@@ -40,3 +41,10 @@ def test_components_of_a_long_path_and_a_star(spark):
     pairs = [*pairwise(ids[:40]), *[(ids[40], other) for other in ids[40:90]], (ids[1], ids[0])]
     found = dict(connected_components(literal_table(spark, pairs, "id long, root long")).collect())
     assert found == {n: root for n, root in brute_force.components(ids, pairs).items() if n != root}
+
+
+def test_packed_numbers_come_back_unchanged():
+    numbers = np.array([0, 127, 128, 0, 16_383, 16_384, 2**21, 2**31 - 1], np.int32)
+    for bounds in ([0, 0, 3, 3, 8, 8], [0, 1], [0, 0]):
+        found = unpack(pack(numbers[: bounds[-1]], np.array(bounds)))
+        assert [part.tolist() for part in found] == [numbers[: bounds[-1]].tolist(), bounds]
