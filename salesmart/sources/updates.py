@@ -32,8 +32,8 @@ def rewrite_rows(change: Change, name: str, key: str, stale: DataFrame, fresh: D
 class KeyedTable:
     """An output table with one current row per ``key``, for frequent small updates.
 
-    An update only appends its rows, and a read takes each key's last row in ``recency`` order,
-    which by default is the order of writing. Superseded rows go when small appends are merged.
+    An update only appends its rows, and a read takes each key's greatest row by the ``recency``
+    expressions: by default the last written. Superseded rows go when small appends are merged.
     """
 
     name: str
