@@ -8,6 +8,7 @@ bounded size. Only the occurrences of the other words are shuffled.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,6 +28,7 @@ from salesmart.llm.support.columns import (
     map_batches,
     row_key,
     sliced_udf,
+    slices,
     unused_name,
 )
 from salesmart.llm.support.ragged import as_lists, bounds_of, from_lists, sums
@@ -44,16 +46,15 @@ _SELF_TEST = " It's  a\ttest,\nof 2 lines. "
 
 
 class WordTokenizer:
-    """A ``tokenizers`` file whose tokens never depend on white space, and that has no decoder.
+    """A ``tokenizers`` file of BPE with word ends and without a decoder; no other is accepted.
 
-    Another kind of file raises ``ValueError``. Truncation, padding and added tokens are turned off.
+    Truncation, padding and added tokens are turned off. The library is loaded only inside tasks.
     """
 
     def __init__(self, path: str):
-        self._definition = Path(path).read_text(encoding="utf-8")
-        whole = self.encode(pa.array([_SELF_TEST])).flatten()
-        by_word = self.encode(pa.array(_SELF_TEST.split())).flatten()
-        if whole != by_word or self._library.decoder is not None:
+        self._definition = Path(path).read_bytes()
+        parsed = json.loads(self._definition)
+        if parsed["decoder"] or not parsed["model"].get("end_of_word_suffix"):
             raise ValueError(f"{path} does not encode and decode word by word")
 
     def __getstate__(self) -> dict:
@@ -63,9 +64,12 @@ class WordTokenizer:
     def _library(self) -> Tokenizer:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        library = Tokenizer.from_str(self._definition)
+        library = Tokenizer.from_buffer(self._definition)
         library.no_truncation()
         library.no_padding()
+        trials = library.encode_batch([_SELF_TEST, *_SELF_TEST.split()], add_special_tokens=False)
+        if trials[0].ids != [number for word in trials[1:] for number in word.ids]:
+            raise ValueError("the tokenizer does not encode word by word")
         return library
 
     def encode(self, words: pa.Array) -> pa.Array:
@@ -73,7 +77,9 @@ class WordTokenizer:
         return pa.array([encoding.ids for encoding in encoded], pa.list_(pa.int32()))
 
     def piece_table(self) -> PieceTable:
-        by_id = {number: piece for piece, number in self._library.get_vocab().items()}
+        parsed = json.loads(self._definition)
+        by_id = {number: piece for piece, number in parsed["model"]["vocab"].items()}
+        by_id |= {token["id"]: token["content"] for token in parsed["added_tokens"]}
         return PieceTable(pa.array([by_id.get(number) for number in range(max(by_id) + 2)]))
 
 
@@ -154,7 +160,8 @@ class _WordNumbers:
     """Finds words in a list by their hashes, and confirms them by their text."""
 
     def __init__(self, words: pa.Array):
-        hashes = string_hashes(words)
+        parts = [string_hashes(words[rows]) for rows in slices(words)]
+        hashes = np.concatenate([np.empty(0, np.uint64), *parts])
         self._order = np.argsort(hashes).astype(np.int32)
         self._hashes, self._words = hashes[self._order], words
 

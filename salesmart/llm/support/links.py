@@ -62,23 +62,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     polylogarithmic number of rounds (Liu and Tarjan, "Simple concurrent labeling algorithms").
     """
     edges = _downhill(edges, F.col("id"), F.col("root"))
-    while True:
+    while not _are_stars(edges):
         parents = stored(edges.groupBy("id").agg(F.min("root").alias("parent")), "parents")
         lookups = {"id": parents, "root": parents.toDF("root", "above")}
         hooked = join_dimensions(edges, lookups, ["id", "root"], "left")
-        is_hook = F.col("root") == F.col("parent")
-        flagged = hooked.withColumn("moved", ~is_hook | F.col("above").isNotNull())
-        origin = F.when(is_hook, F.col("id")).otherwise(F.col("parent"))
-        rewired = _downhill(flagged, origin, F.coalesce("above", "root"), "moved")
-        state = stored(rewired.groupBy("id", "root").agg(F.max("moved").alias("moved")), "edges")
-        edges = state.drop("moved")
-        if not state.where("moved").count():
-            return edges
+        origin = F.when(F.col("root") == F.col("parent"), F.col("id")).otherwise(F.col("parent"))
+        edges = stored(_downhill(hooked, origin, F.coalesce("above", "root")), "edges")
+    return edges
 
 
-def _downhill(edges: DataFrame, one: Column, other: Column, *more: str) -> DataFrame:
+def _downhill(edges: DataFrame, one: Column, other: Column) -> DataFrame:
     ends = [F.greatest(one, other).alias("id"), F.least(one, other).alias("root")]
-    return edges.where(one != other).select(*ends, *more)
+    return edges.where(one != other).select(*ends).distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether no id has two roots, and no root has a root of its own."""
+    ends = edges.selectExpr("stack(2, id, 1, 0, root, 0, 1) AS (node, down, up)")
+    roles = ends.groupBy("node").agg((F.sum("down") + F.max("up")).alias("roles"))
+    return not roles.where("roles > 1").count()
 
 
 def _local_roots(one: np.ndarray, other: np.ndarray, count: int) -> np.ndarray:

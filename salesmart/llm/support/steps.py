@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.runtime.scratch import scratch_path, scratch_scope
@@ -27,6 +28,8 @@ def stored_outcome(spark: SparkSession, label: str, job: Callable[[], DataFrame]
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
+    # Arrow would otherwise hold on to the memory of models that earlier steps collected.
+    pa.default_memory_pool().release_unused()
     with session_settings(df.sparkSession, _FREE_SHUFFLE_FILES):
         df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
