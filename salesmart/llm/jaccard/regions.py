@@ -42,10 +42,12 @@ def first_regions(neighbours: DataFrame, texts: DataFrame, space: ShingleSpace)
     residents = neighbours.join(homes, "node")
     probes = stored(residents.select("node", "pivot", "shared.probe"), "probes")
     held = probes.withColumn("probe", F.explode("probe"))
-    hosts = stored(held.groupBy("probe").agg(F.collect_set("pivot").alias("hosts")), "hosts")
-    invited = join_dimensions(held, {"probe": hosts.where(F.size("hosts") > 1)}, ["node"])
+    hosts = held.groupBy("probe").agg(F.sort_array(F.collect_set("pivot")).alias("hosts"))
+    on_boundary = stored(hosts.where(F.size("hosts") > 1), "hosts")
+    invited = join_dimensions(held, {"probe": on_boundary}, ["node"]).groupBy("node", "pivot")
+    merged = invited.agg(F.array_distinct(F.flatten(F.collect_set("hosts"))).alias("hosts"))
     abroad = F.explode(F.array_remove("hosts", F.col("pivot"))).alias("pivot")
-    visits = _measure(invited.select("node", abroad).distinct(), texts, space)
+    visits = _measure(merged.select("node", abroad), texts, space)
     everyone = homes.withColumn("is_home", F.lit(True)).unionByName(
         stored(visits, "visits").withColumn("is_home", F.lit(False))
     )
