@@ -27,12 +27,15 @@ _WORTHWHILE = 0.75
 def first_regions(neighbours: DataFrame, texts: DataFrame, space: ShingleSpace) -> DataFrame:
     """Regions around pivots that are spread so that every node has one nearby.
 
-    Each node nominates the leader of its most crowded probe, so a group of near copies, however
-    large, gets only a few pivots. A node settles at the nearest pivot that leads one of its probes.
-    It visits another region if it shares a probe with a node at home there and lies in its window.
+    Each node nominates the leader of its most crowded probe, and settles at the nearest pivot that
+    leads one of its probes with at least half that crowd. So a group of near copies, however large,
+    is at home in only a few regions. A node visits another region if it shares a probe with a node
+    at home there and lies in the region's window.
     """
-    pivots = neighbours.select(F.col("shared")[0]["leader"].alias("pivot")).distinct()
-    leaders = F.explode(F.array_distinct("shared.leader")).alias("pivot")
+    top = F.col("shared")[0]
+    crowded = F.filter("shared", lambda probe: 2 * probe["crowd"] >= top["crowd"])
+    pivots = neighbours.select(top["leader"].alias("pivot")).distinct()
+    leaders = F.explode(F.array_distinct(crowded["leader"])).alias("pivot")
     nearby = neighbours.select("node", leaders)
     tried = join_dimensions(nearby, {"pivot": stored(pivots, "pivots")}, ["node"], "left_semi")
     nearest = F.min(F.struct("distance", "pivot")).alias("nearest")
