@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.frames import literal_table
-from salesmart.runtime.sizes import is_small, merge_group, shuffle_width
+from salesmart.runtime.sizes import estimated_bytes, is_small, merge_group, shuffle_width
 
 JoinKey = str | tuple[str, ...]
 
@@ -17,18 +17,25 @@ JoinKey = str | tuple[str, ...]
 _PIECES_PER_PARTITION = 4
 _MAX_HOT_KEYS = 2000
 
+# The hot keys of the latest tables, each under its plan, size and shuffle width.
+_recent_hot_keys: deque[tuple[tuple[int, int, int], list[dict[int, int]]]] = deque(maxlen=64)
+
 
 def join_dimensions(
     facts: DataFrame,
     dimensions: Mapping[JoinKey, DataFrame],
     spread_by: Sequence[str],
     how: str = "inner",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to each dimension on the column or columns it is listed under.
 
     A dimension that passes the size check is broadcast. Any other is shuffled, with the rows of
     hot keys, null included, spread over several tasks by ``spread_by``: columns that tell fact
     rows apart. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    A stream cannot be scanned for its hot keys. It takes those of ``skewed_like``, such as the
+    facts stored so far.
     """
     joined, large = facts, []
     for key, dimension in dimensions.items():
@@ -39,7 +46,8 @@ def join_dimensions(
             large.append((columns, dimension))
     if not large:
         return joined
-    hot_keys = _pieces_of_hot_keys(facts, [columns for columns, _ in large])
+    scanned = facts if skewed_like is None else skewed_like
+    hot_keys = _pieces_of_hot_keys(scanned, [columns for columns, _ in large])
     for (columns, dimension), pieces in zip(large, hot_keys):
         joined = _salted_join(joined, dimension, columns, pieces, spread_by, how)
     return joined
@@ -74,16 +82,28 @@ def key_lookup(
 def _pieces_of_hot_keys(facts: DataFrame, keys: list[list[str]]) -> list[dict[int, int]]:
     """For each join key, the hashes of its hot values and how many pieces each needs.
 
-    One scan of the key columns feeds frequent-item sketches of fixed size. They are merged in
-    groups, so that no task gets those of the whole scan. An error in their counts changes only how
-    evenly the work is spread, never the result of the join.
+    A table that is joined again is scanned again only if its size has changed. An error in the
+    counts changes only how evenly the work is spread, never the result of the join.
     """
     width = shuffle_width(facts.sparkSession)
-    listed = min(_PIECES_PER_PARTITION * width, _MAX_HOT_KEYS)
     hashes = facts.select(*[F.xxhash64(*key).alias(f"key_{n}") for n, key in enumerate(keys)])
+    table = (hashes.semanticHash(), estimated_bytes(hashes), width)
+    pieces = dict(_recent_hot_keys.copy()).get(table)
+    if pieces is None:
+        pieces = _scan_for_hot_keys(hashes, width)
+        _recent_hot_keys.append((table, pieces))
+    return pieces
+
+
+def _scan_for_hot_keys(hashes: DataFrame, width: int) -> list[dict[int, int]]:
+    """Feed each column to frequent-item sketches of fixed size, all in one scan.
+
+    They are merged in groups, so that no task gets those of the whole scan.
+    """
+    listed = min(_PIECES_PER_PARTITION * width, _MAX_HOT_KEYS)
     sketches = [F.expr(f"approx_top_k({name}, {listed}, {8 * listed})") for name in hashes.columns]
-    rows, tallies = 0, [Counter() for _ in keys]
-    groups = hashes.groupBy(merge_group(facts.sparkSession)).agg(F.count("*"), *sketches)
+    rows, tallies = 0, [Counter() for _ in sketches]
+    groups = hashes.groupBy(merge_group(hashes.sparkSession)).agg(F.count("*"), *sketches)
     for _, group_rows, *commonest in groups.collect():
         rows += group_rows
         for tally, items in zip(tallies, commonest):

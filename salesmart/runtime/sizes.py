@@ -21,7 +21,7 @@ def is_small(df: DataFrame) -> bool:
     side after joins and filters, so materialize a derived table before asking about it.
     """
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(df) <= max(limit, TINY_BYTES)
+    return estimated_bytes(df) <= max(limit, TINY_BYTES)
 
 
 def spread(df: DataFrame, min_bytes: int = 1 << 20) -> DataFrame:
@@ -30,7 +30,7 @@ def spread(df: DataFrame, min_bytes: int = 1 << 20) -> DataFrame:
     A large table has enough partitions as it is, and one under ``min_bytes`` is not worth it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    is_modest = min_bytes < _estimated_bytes(df) < cores * _BYTES_PER_CORE
+    is_modest = min_bytes < estimated_bytes(df) < cores * _BYTES_PER_CORE
     return df.repartition(cores) if is_modest else df
 
 
@@ -44,5 +44,6 @@ def merge_group(spark: SparkSession) -> Column:
     return (F.spark_partition_id() % math.isqrt(shuffle_width(spark))).alias("_merge_group")
 
 
-def _estimated_bytes(df: DataFrame) -> int:
+def estimated_bytes(df: DataFrame) -> int:
+    """The size that Spark's planner expects, which takes no job to find."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -1,9 +1,11 @@
 import random
 from itertools import groupby
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.operators import joins
 from salesmart.operators.constraints import check_references, check_unique
 from salesmart.operators.frames import literal_table
 from salesmart.operators.history import versions
@@ -37,6 +39,18 @@ def test_hot_and_null_keys_are_spread_over_tasks(skewed, dimension, as_if_large)
     assert max(values(per_task, "count")) < 6000 / 4
 
 
+def test_a_table_is_scanned_for_hot_keys_again_only_when_it_has_changed(
+    spark, skewed, dimension, as_if_large, tmp_path, monkeypatch
+):
+    scan, path = Mock(wraps=joins._scan_for_hot_keys), str(tmp_path / "facts")
+    monkeypatch.setattr(joins, "_scan_for_hot_keys", scan)
+    for appends in (1, 2):
+        skewed.write.parquet(path, mode="append")
+        for how in ("inner", "left"):
+            join_dimensions(spark.read.parquet(path), {"key": dimension}, ["id"], how)
+        assert scan.call_count == appends
+
+
 def test_a_dimension_is_broadcast_only_if_it_is_small(spark, skewed, dimension):
     assert "hashpartitioning" not in plan_of(join_dimensions(skewed, {"key": dimension}, ["id"]))
     huge = spark.range(10**12).toDF("key")
