@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmart.operators.joins import relevant_rows
+from salesmart.operators.joins import join_dimensions, relevant_rows
 from salesmart.operators.mining import baskets
 from salesmart.plans.mining import customers
 from salesmart.plans.mining.market_basket import type_baskets
 from salesmart.runtime.scratch import materialize, settle
-from salesmart.schemas import DIM_CUSTOMER, DIM_DATE, DIM_LOCATION, DIM_PRODUCT, Table
+from salesmart.schemas import DIM_CUSTOMER, DIM_DATE, DIM_LOCATION, DIM_PRODUCT, FACT_SALES, Table
 from salesmart.sources.parquet_store import Change, Snapshot
 from salesmart.sources.tables import Tables
 from salesmart.sources.updates import KeyedTable
@@ -86,7 +86,7 @@ def current_pairs(store: Snapshot) -> DataFrame:
 
 
 def _matching(facts: DataFrame, warehouse: Tables, *dimensions: Table) -> DataFrame:
-    for dimension in dimensions:
-        keys = warehouse.read(dimension.name).select(dimension.key)
-        facts = facts.join(keys, dimension.key, "left_semi")
-    return facts
+    """The lines that these dimensions know. The stored facts tell which keys need spreading."""
+    keys = {table.key: warehouse.read(table.name).select(table.key) for table in dimensions}
+    history = warehouse.read(FACT_SALES.name)
+    return join_dimensions(facts, keys, [FACT_SALES.key], "left_semi", skewed_like=history)

@@ -122,3 +122,13 @@ def test_a_late_return_takes_its_pair_back(store, feed, warehouse):
         stream = facts.deliver(fact(number, BUYER, product, order_id="A", quantity=quantity))
         sales.track_pairs(stream, warehouse, StreamSink(store)).awaitTermination()
         assert rows(sales.current_pairs(store.snapshot())) == pairs
+
+
+def test_lines_of_a_hot_account_are_salted_and_counted_once(store, feed, warehouse, as_if_large):
+    bought = enumerate([ARABICA, ROBUSTA] * 20)
+    hottest = warehouse.read("fact_sales").selectExpr("mode(customer_sk)").first()[0]
+    lines = [fact(n, hottest, product, order_id=str(n // 2)) for n, product in bought]
+    query = sales.track_pairs(feed("fact_sales").deliver(*lines), warehouse, StreamSink(store))
+    query.awaitTermination()
+    assert "_salt" in query._jsq.explainInternal(False)
+    assert rows(sales.current_pairs(store.snapshot())) == [("Ara", "Rob", 20)]
