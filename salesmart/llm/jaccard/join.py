@@ -65,9 +65,9 @@ def drop_near_duplicates(
     groups = _stored_groups(docs, shingle_words, similarity, text, id_column, region_rows)
     key = unused_name(docs, "_key")
     firsts = groups.where(F.col("component_id").eqNullSafe(F.col(ROW_KEY)["id"]))
-    keyed = docs.withColumn(key, row_key(id_column, text))
-    kept = keyed.join(firsts.select(F.col(ROW_KEY).alias(key)), key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    # Repeats of a row collapse before the shuffle, and the join reuses that shuffle.
+    distinct = docs.withColumn(key, row_key(id_column, text)).dropDuplicates([key])
+    return distinct.join(firsts.select(F.col(ROW_KEY).alias(key)), key, "left_semi").drop(key)
 
 
 def _stored_groups(

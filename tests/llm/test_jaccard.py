@@ -7,6 +7,7 @@ from salesmart.llm.jaccard.space import ShingleSpace
 from salesmart.operators.frames import literal_table
 from tests.llm import brute_force
 from tests.llm.texts import edited, prose
+from tests.support.frames import plan_of
 
 
 def corpus(draw):
@@ -50,5 +51,12 @@ def test_a_divided_region_keeps_every_node_with_those_it_links_to(spark):
     assert neighbours <= {(row.region, row.node) for row in refined}
 
 
+def test_repeated_rows_collapse_before_they_are_joined(table, collect, as_if_large):
+    kept = drop_near_duplicates(table([(1, "said often"), (2, "said often"), (None, None)] * 30))
+    plan = plan_of(kept)
+    assert plan.index("Join") < plan.index("Aggregate")
+    assert sorted((row["doc_id"] for row in collect(kept)), key=str) == [1, None]
+
+
 def test_no_documents(table, collect):
     assert collect(drop_near_duplicates(table([]))) == []
