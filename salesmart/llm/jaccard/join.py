@@ -88,9 +88,10 @@ def _groups(rows: DataFrame, space: ShingleSpace, region_rows: int) -> DataFrame
     nodes = stored(merged, "set-nodes")
     neighbours = stored(probes.shared_probes(nodes), "neighbours")
 
-    # From here on, only the texts of documents that may have a link are moved.
+    # From here on, only the texts of pivots and of documents that may have a link are moved.
     described = nodes.select("node", ROW_KEY, "id", "copies", "size")
-    sociable = described.join(neighbours, "node", "left_semi")
+    needed = neighbours.select("node").union(regions.nominated_pivots(neighbours))
+    sociable = described.join(needed, "node", "left_semi")
     first_copies = sociable.join(rows.drop("id"), ROW_KEY).dropDuplicates([ROW_KEY])
     texts = stored(first_copies.drop(ROW_KEY), "texts")
     members = regions.first_regions(neighbours, texts, space)

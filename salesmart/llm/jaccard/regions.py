@@ -24,6 +24,14 @@ _PIVOTS_PER_SPLIT = 8
 _WORTHWHILE = 0.75
 
 
+def nominated_pivots(neighbours: DataFrame) -> DataFrame:
+    """Each ``pivot`` that leads some node's most crowded probe.
+
+    A leader may have given up all its own probes, so a pivot need not be among ``neighbours``.
+    """
+    return neighbours.select(F.col("shared")[0]["leader"].alias("pivot")).distinct()
+
+
 def first_regions(neighbours: DataFrame, texts: DataFrame, space: ShingleSpace) -> DataFrame:
     """Regions around pivots that are spread so that every node has one nearby.
 
@@ -31,16 +39,20 @@ def first_regions(neighbours: DataFrame, texts: DataFrame, space: ShingleSpace)
     leads one of its probes with at least half that crowd. So a group of near copies, however large,
     is at home in only a few regions. A node visits another region if it shares a probe with a node
     at home there and lies in the region's window.
+
+    ``texts`` must hold all of ``neighbours`` and their :func:`nominated_pivots`.
     """
     top = F.col("shared")[0]
     crowded = F.filter("shared", lambda probe: 2 * probe["crowd"] >= top["crowd"])
-    pivots = neighbours.select(top["leader"].alias("pivot")).distinct()
+    pivots = nominated_pivots(neighbours)
     leaders = F.explode(F.array_distinct(crowded["leader"])).alias("pivot")
     nearby = neighbours.select("node", leaders)
     tried = join_dimensions(nearby, {"pivot": stored(pivots, "pivots")}, ["node"], "left_semi")
     nearest = F.min(F.struct("distance", "pivot")).alias("nearest")
     settled = _measure(tried, texts, space).groupBy("node").agg(nearest)
     homes = stored(settled.select("node", "nearest.*"), "homes")
+    if unsettled := neighbours.count() - homes.count():
+        raise RuntimeError(f"{unsettled} nodes have no home region, so their links would be lost")
 
     residents = neighbours.join(homes, "node")
     probes = stored(residents.select("node", "pivot", "shared.probe"), "probes")

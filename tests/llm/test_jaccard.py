@@ -1,8 +1,10 @@
 import random
 from fractions import Fraction
 
+import pytest
+
 from salesmart.llm.jaccard.join import drop_near_duplicates, jaccard_groups
-from salesmart.llm.jaccard.regions import refine_regions
+from salesmart.llm.jaccard.regions import first_regions, refine_regions
 from salesmart.llm.jaccard.space import ShingleSpace
 from salesmart.operators.frames import literal_table
 from tests.llm import brute_force
@@ -38,6 +40,26 @@ def test_links_and_components_equal_brute_force(table, collect):
     assert len(found) == len(texts) + len(odd)
 
 
+def test_a_link_is_found_although_a_long_document_quotes_both_ends(table, collect):
+    # Long words sort first, so the quote gives the long document probes that it leads and gives up.
+    quote = [f"uncommonword{number:02d}" for number in range(30)]
+    long = [*quote, *[f"w{number}" for number in range(1970)]]
+    texts = {1: " ".join(long), 2: " ".join(quote), 3: " ".join([*quote, "a"])}
+    first, second, third = (table([record]) for record in texts.items())
+    docs = first.union(second).union(third)
+    found = collect(jaccard_groups(docs, 3, 0.9))
+    results = {r["doc_id"]: (r["n_shingles"], r["n_links"], r["component_id"]) for r in found}
+    assert results == {1: (1998, 0, 1), 2: (28, 1, 2), 3: (29, 1, 2)}
+    assert sorted(row["doc_id"] for row in collect(drop_near_duplicates(docs))) == [1, 2]
+
+
+def test_a_node_left_without_a_region_is_an_error(spark):
+    texts = literal_table(spark, [(2, "one two three")], "node long, text string")
+    shared = "array(named_struct('crowd', 2L, 'probe', 7L, 'leader', 1L)) AS shared"
+    with pytest.raises(RuntimeError, match="no home region"):
+        first_regions(texts.selectExpr("node", shared), texts, ShingleSpace(3, Fraction(9, 10)))
+
+
 def test_a_divided_region_keeps_every_node_with_those_it_links_to(spark):
     words, nodes = prose(random.Random(11), 500), range(80)
     sliding = [(node, " ".join(words[3 * node : 3 * node + 100])) for node in nodes]
