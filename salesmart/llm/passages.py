@@ -122,8 +122,10 @@ def _suspect_stretches(texts: DataFrame, window: int) -> DataFrame:
 def _confirm_passages(stretches: DataFrame, window: int) -> DataFrame:
     """The ``anchor``, ``phrase`` and first ``id`` of passages that cover every recurring window.
 
-    Windows that lie in exactly the same distinct stretches are consecutive and never occur apart,
-    so they make one passage, which is cut from one of those stretches.
+    Windows that lie in exactly the same distinct stretches never occur apart, so they make one
+    passage, which is cut from one of those stretches. It runs from the first of them to the last.
+    Windows in between may have further holders, but all overlap at the anchor, so a stretch that
+    holds the outer two holds those between as well.
     """
 
     def fingerprints(phrases: pa.Array) -> pa.Array:
@@ -146,7 +148,8 @@ def _confirm_passages(stretches: DataFrame, window: int) -> DataFrame:
         F.min_by("offset", "stretch").alias("offset"),
     )
     recurring = tallied.where("id < last").groupBy("anchor", "stretch", "holders", "id")
-    extents = recurring.agg(F.min("offset").alias("offset"), F.count("*").alias("windows"))
+    spanned = F.max("offset") - F.min("offset") + 1
+    extents = recurring.agg(F.min("offset").alias("offset"), spanned.alias("windows"))
     words = F.slice(F.split("phrase", " "), F.col("offset") + 1, F.col("windows") + window - 1)
     sources = distinct.select("anchor", "stretch", "phrase")
     located = stored(extents, "extents").join(sources, ["anchor", "stretch"])

@@ -43,5 +43,18 @@ def test_removal_equals_brute_force(table, collect, window):
             assert f" {' '.join(words[start:end])} " in spaced[first_id]
 
 
+def test_a_passage_goes_whole_although_its_middle_is_quoted_elsewhere(table, collect):
+    # Only some passages have all their windows under one anchor, so there are many.
+    draw, texts = random.Random(16), []
+    for number in range(30):
+        passage = prose(draw, 70)
+        holders = [passage, passage]
+        holders.insert(number % 3, passage[7:62])
+        texts += [" ".join(words) for words in holders]
+    found = collect(remove_repeated_passages(table(list(enumerate(texts)))))
+    expected = brute_force.without_repeats(dict(enumerate(texts)), 50)
+    assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_text"]) for r in found} == expected
+
+
 def test_no_documents(table, collect):
     assert collect(remove_repeated_passages(table([]))) == []
