@@ -2,6 +2,7 @@
 
 A generated key is uniform and independent over the alphabet of its encoding; names, paths and
 dates are not. Three tests look for departures from that, and Fisher's method joins their p-values.
+Words and names rarely have a digit, so a token without one takes a fourth test, of its spelling.
 """
 
 from __future__ import annotations
@@ -24,14 +25,21 @@ ALPHABETS = {
     "base32": "234567" + ascii_uppercase,
     "base36": digits + ascii_lowercase,
     "upper base36": digits + ascii_uppercase,
+    "letters": ascii_uppercase + ascii_lowercase,
+    "letters and signs": "+/" + ascii_uppercase + ascii_lowercase,
     "base62": digits + ascii_uppercase + ascii_lowercase,
     "base64": "+/" + digits + ascii_uppercase + ascii_lowercase,
 }
 
+# These make up over half of the letters in most languages that are written in Latin script.
+_COMMON_LETTERS = "aehilnorstu"
+
 # P-values are tallied by grade: those of grade g are at most exp(-g / _GRADES_PER_NAT).
 _GRADES_PER_NAT = 32
 _SMALLEST_P = 1e-30
 
+_LENGTH_CLASSES = 32
+
 
 def p_value(token: Column) -> Column:
     """How likely a random token of this length and encoding is to look at least as patterned.
@@ -46,28 +54,35 @@ def p_value(token: Column) -> Column:
 
     def battery(plain: Column) -> Column:
         def surprise(encoding: Column) -> Column:
+            spelling = _log_upper_tail(_spelling(plain, encoding["alphabet"]))
             return -(
                 _log_upper_tail(_uniformity(plain, encoding["alphabet"]))
                 + _log_both_tails(_runs(plain, encoding["pairs"], encoding["triples"]))
                 + _log_both_tails(_serial_correlation(plain, encoding["alphabet"]))
+                + F.when(_lacks_digit(plain), spelling).otherwise(0.0)
             )
 
         fitting = F.filter(encodings, lambda encoding: F.btrim(plain, encoding["alphabet"]) == "")
         return let(fitting[0], surprise)
 
-    total = let(F.translate(token, "-_", "+/"), battery)
-    return let(total, lambda x: F.least(F.exp(-x) * (1 + x + x * x / 2), F.lit(1.0)))
+    def fisher(x: Column) -> Column:
+        fourth = F.when(_lacks_digit(token), x * x * x / 6).otherwise(0.0)
+        return F.least(F.exp(-x) * (1 + x + x * x / 2 + fourth), F.lit(1.0))
+
+    return let(let(F.translate(token, "-_", "+/"), battery), fisher)
 
 
 def fit_cutoffs(tokens: DataFrame, false_discovery_rate: float) -> dict[int, int]:
-    """For each length class, the grade from which a ``token`` is dismissed as not random.
+    """For each family of tokens, the grade from which a ``token`` is dismissed as not random.
 
     This is the Benjamini-Hochberg procedure over all distinct tokens: of those dismissed, an
     expected share of at most ``false_discovery_rate`` was random after all. Long tokens give far
-    smaller p-values than short ones, so each doubling of length is a family of its own.
+    smaller p-values than short ones, so each doubling of length is a family of its own. Tokens
+    without a digit have separate families: they are mostly words, and dismissing those would raise
+    the share of keys dismissed among the rest.
     """
     token = F.col("token")
-    graded = tokens.select(F.xxhash64(token), _length_class(token), _grade(token))
+    graded = tokens.select(F.xxhash64(token), _family(token), _grade(token))
     tally = graded.toDF("token", "family", "grade").distinct().groupBy("family", "grade").count()
     families: dict[int, Counter] = defaultdict(Counter)
     for family, grade, count in tally.collect():
@@ -84,12 +99,17 @@ def fit_cutoffs(tokens: DataFrame, false_discovery_rate: float) -> dict[int, int
 
 def looks_random(token: Column, cutoffs: Mapping[int, int]) -> Column:
     """Whether the battery fails to dismiss the token."""
-    by_class = constant([cutoffs.get(family) for family in range(32)], "array<int>")
-    return F.coalesce(_grade(token) < by_class[_length_class(token)], F.lit(True))
+    by_family = constant([cutoffs.get(n) for n in range(2 * _LENGTH_CLASSES)], "array<int>")
+    return F.coalesce(_grade(token) < by_family[_family(token)], F.lit(True))
+
+
+def _family(token: Column) -> Column:
+    length_class = F.length(F.bin(F.length(token))) - 1
+    return length_class + F.when(_lacks_digit(token), _LENGTH_CLASSES).otherwise(0)
 
 
-def _length_class(token: Column) -> Column:
-    return F.length(F.bin(F.length(token))) - 1
+def _lacks_digit(token: Column) -> Column:
+    return ~token.rlike("[0-9]")
 
 
 def _grade(token: Column) -> Column:
@@ -132,6 +152,18 @@ def _serial_correlation(token: Column, alphabet: Column) -> Column:
     return let(centred, covariance) / ((size * size - 1) / 12) / F.sqrt(gaps)
 
 
+def _spelling(token: Column, alphabet: Column) -> Column:
+    """The excess of the letters that words use most, as a normal score by Anscombe's arcsine."""
+
+    def common(symbols: Column) -> Column:
+        return F.regexp_count(symbols, F.lit(f"[{_COMMON_LETTERS}]"))
+
+    length = F.octet_length(token)
+    found = (common(token) + 3 / 8) / (length + 3 / 4)
+    expected = common(alphabet) / F.length(alphabet)
+    return F.sqrt(4 * length + 2) * (F.asin(F.sqrt(found)) - F.asin(F.sqrt(expected)))
+
+
 def _log_upper_tail(score: Column) -> Column:
     def tail(z: Column) -> Column:
         return F.when(z >= 0, _log_far_tail(z)).otherwise(F.log1p(-F.exp(_log_far_tail(-z))))

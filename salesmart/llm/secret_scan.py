@@ -27,10 +27,12 @@ _SHORTEST_ASSIGNED = 8
 _ACCESS_KEY = "AKIA[A-Z0-9]{12,}"
 _HEX = "[0-9a-f]{32,}"
 
-# What is tested for randomness: whole runs of 20 or more characters with a digit and a letter,
-# either without the signs of Base64 or with at least one of them.
+# What is tested for randomness: whole runs of 16 or more characters that mix at least two of
+# digits, capitals and small letters, either without the signs of Base64 or with one or more.
 _PLAIN, _SIGNED = "[A-Za-z0-9]", "[A-Za-z0-9+/_-]"
-_WHOLE_RUN = "(?<!{0})(?={0}{{20}})(?={0}*?[0-9])(?={0}*?[A-Za-z]){1}{0}+"
+_LONG_RUN = "(?<!{0})(?={0}{{16}})"
+_MIXED = "(?:(?={0}*?[0-9])(?={0}*?[A-Za-z])|(?={0}*?[A-Z])(?={0}*?[a-z]))"
+_WHOLE_RUN = _LONG_RUN + _MIXED + "{1}{0}+"
 _CANDIDATES = (_WHOLE_RUN.format(_PLAIN, ""), _WHOLE_RUN.format(_SIGNED, f"(?={_PLAIN}*[+/_-])"))
 
 
@@ -72,19 +74,19 @@ def redact_secrets(
 
 
 def _secret_spans(docs: DataFrame, text: str, false_discovery_rate: float) -> Column:
-    # Most prose has no digit, and looking for one is far quicker than looking for tokens.
-    with_digits = F.when(F.col(text).rlike("[0-9]"), F.col(text))
+    # Every candidate lies in a long run, so one search spares most prose all the others.
+    with_long_run = F.when(F.col(text).rlike(_LONG_RUN.format(_SIGNED)), F.col(text))
 
     def candidates(content: Column) -> Column:
         return F.concat(*[F.regexp_extract_all(content, F.lit(run), 0) for run in _CANDIDATES])
 
-    tokens = docs.select(F.explode(let(with_digits, candidates)).alias("token"))
+    tokens = docs.select(F.explode(let(with_long_run, candidates)).alias("token"))
     cutoffs = randomness.fit_cutoffs(tokens, false_discovery_rate)
     found = F.concat(
         _spans(F.col(text), "assign", _ASSIGNMENT, _assigned_length),
         _spans(F.col(text), "access", _ACCESS_KEY, F.length),
         _spans(F.col(text), "hex", _HEX, F.length),
-        let(with_digits, lambda content: _random_spans(content, cutoffs)),
+        let(with_long_run, lambda content: _random_spans(content, cutoffs)),
     )
 
     def named(span: Column) -> Column:
