@@ -28,7 +28,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 # Prose scores near 1, a text in two languages about a half, and random letters near 0.
 MIN_LANGUAGE_SCORE = 0.25
 
-# The share of tokens wanted from each grade of text.
+# Each grade's share of the token budget. For all but clean text it is a ceiling.
 GRADE_WEIGHTS = {"clean": 0.95, "low_quality": 0.04, "toxic": 0.01}
 
 
@@ -55,14 +55,16 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_grades(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the documents, without repeating any, until their tokens meet ``GRADE_WEIGHTS``.
+    """Thin out toxic and low-quality text to at most its ``GRADE_WEIGHTS``, repeating nothing.
 
+    The clean text sets the budget, so none of it goes because another grade is scarce.
     Grades are learned from the ``labels`` table. Texts without words go; without labels, no other.
     """
     labelled = graded_documents(docs, read_table(spark, sf_dir, "labels"), F.lit("clean"))
     classifier = fit_domain_classifier(labelled)
     profiled = classifier.annotate(_with_whole_row(docs)).drop("text")
-    return mix_to_weights(profiled, classifier.domains, GRADE_WEIGHTS).sample().select("row.*")
+    mixture = mix_to_weights(profiled, classifier.domains, GRADE_WEIGHTS, keep_whole="clean")
+    return mixture.sample().select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -46,6 +46,7 @@ def mix_to_weights(
     seed: int = 0,
     tolerance: float = 1e-4,
     max_steps: int = 60,
+    keep_whole: str | None = None,
 ) -> Mixture:
     """Fit rates from 0 to ``max_rate`` that give each domain its weight's share of ``budget``.
 
@@ -54,6 +55,9 @@ def mix_to_weights(
     size of the corpus. Fitting stops when no total moves by ``tolerance`` of the budget. Targets
     out of reach are met as nearly as possible; ``expected_tokens`` tells how nearly.
 
+    If the corpus has the domain named by ``keep_whole``, the default budget is instead the one that
+    takes all of it. The other weights are then ceilings: a domain with less gives what it has.
+
     A domain without a weight has weight 0. The weights of domains that the corpus lacks are shared
     among the others; if none is left, all documents get the same rate. A document without tokens
     or posteriors has rate 0. ``copies`` is the rate rounded up or down at random by a hash of the
@@ -71,7 +75,8 @@ def mix_to_weights(
 
     supply = totals(F.lit(1.0))
     wanted = np.array([weights.get(name, 0.0) for name in domains])
-    target = _targets(supply, wanted, budget, max_rate)
+    is_whole = np.array([name == keep_whole for name in domains], bool)
+    target = _targets(supply, wanted, budget, max_rate, is_whole)
     start = min(target.sum() / supply.sum() if supply.any() else 1.0, max_rate)
     steps, expected, moved = [], start * supply, np.inf
     while len(steps) < max_steps and moved > tolerance * target.sum():
@@ -91,12 +96,20 @@ def mix_to_weights(
 
 
 def _targets(
-    supply: np.ndarray, weights: np.ndarray, budget: float | None, max_rate: float
+    supply: np.ndarray,
+    weights: np.ndarray,
+    budget: float | None,
+    max_rate: float,
+    is_whole: np.ndarray,
 ) -> np.ndarray:
     if not supply.any():
         return supply
     present = weights * (supply > 0)
     shares = present / present.sum() if present.any() else supply / supply.sum()
+    if (whole := is_whole & (present > 0)).any():
+        if budget is None:
+            budget = min(max_rate, 1.0) * (supply[whole] / shares[whole]).item()
+        return np.minimum(shares * budget, max_rate * supply)
     if budget is None:
         scarcest = (supply[shares > 0] / shares[shares > 0]).min()
         budget = min(max_rate * scarcest, supply.sum())

@@ -35,6 +35,13 @@ def test_a_target_out_of_reach_is_met_as_nearly_as_the_rates_allow(table):
     assert mixture.expected_tokens == approx({"a": 50, "b": 20})
 
 
+def test_beside_a_domain_kept_whole_the_other_weights_are_ceilings(table):
+    records = [(n, tokens, np.eye(3)[n].tolist(), "") for n, tokens in enumerate([950, 300, 2])]
+    weights = {"a": 0.95, "b": 0.04, "c": 0.01}
+    mixture = mix_to_weights(table(records, PROFILES), "abc", weights, keep_whole="a")
+    assert mixture.expected_tokens == approx({"a": 950, "b": 40, "c": 2})
+
+
 def test_posteriors_are_right_on_held_out_texts_and_soft_on_unclear_ones(table, collect):
     draw = random.Random(2)
     domains = [*SYLLABLES] * 100

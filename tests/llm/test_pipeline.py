@@ -45,6 +45,17 @@ def test_the_decisions_of_every_stage_take_effect(spark, table, collect, tmp_pat
         assert (row["n_chars"], row["score"]) == (len(redacted), "own")
 
 
+def test_scarce_toxic_text_costs_no_clean_document(spark, table, collect, tmp_path):
+    draw = random.Random(17)
+    words = {number: prose(draw, 2000) + [f"fine{n}" for n in range(40)] for number in CLEAN}
+    words |= {number: ["vile", "foul", "nasty"] for number in TOXIC}
+    records = [(number, " ".join(found), "north") for number, found in words.items()]
+    folder = write_corpus(spark, table, tmp_path, records)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = {row["doc_id"] for row in collect(corpus_pipeline.mix_grades(spark, docs, folder))}
+    assert len(kept & set(CLEAN)) == len(CLEAN)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_an_empty_table_passes_every_stage(spark, table, tmp_path, name, stage):
     docs = table([], DOCUMENTS)
