@@ -110,8 +110,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         texts = F.transform(spans, lambda span: F.concat_ws(":", *[span[n] for n in fields]))
         return F.array_join(texts, ",")
 
-    kinds = secret_scan.PATTERN_KINDS
-    return secret_scan.find_secrets(read_table(spark, data_dir, "documents")).select(
+    docs, kinds = read_table(spark, data_dir, "documents"), secret_scan.PATTERN_KINDS
+    return secret_scan.find_secrets(docs, whole_matches=True).select(
         "doc_id",
         *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),

@@ -8,6 +8,7 @@ for the corpus-wide cut-offs and for the spans, and are never shuffled.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,15 +38,21 @@ _CANDIDATES = (_WHOLE_RUN.format(_PLAIN, ""), _WHOLE_RUN.format(_SIGNED, f"(?={_
 
 
 def find_secrets(
-    docs: DataFrame, text: str = "text", false_discovery_rate: float = 0.05
+    docs: DataFrame,
+    text: str = "text",
+    false_discovery_rate: float = 0.05,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``, the spans of ``kind``, ``start`` and ``end`` in code points, end exclusive.
 
     Spans are ordered by start and then as in ``KINDS``; they may overlap. A higher
     ``false_discovery_rate`` dismisses more tokens as not random: it reports fewer identifiers and
     misses more keys. A null or empty text has no spans, and repeated texts do not sway the tests.
+
+    An ``assign`` span is the assigned value; with ``whole_matches`` it starts at the keyword.
     """
-    return docs.withColumn("secrets", _secret_spans(docs, text, false_discovery_rate))
+    spans = _secret_spans(docs, text, false_discovery_rate, whole_matches)
+    return docs.withColumn("secrets", spans)
 
 
 def redact_secrets(
@@ -73,7 +80,9 @@ def redact_secrets(
     return docs.withColumn(text, let(_secret_spans(docs, text, false_discovery_rate), rewrite))
 
 
-def _secret_spans(docs: DataFrame, text: str, false_discovery_rate: float) -> Column:
+def _secret_spans(
+    docs: DataFrame, text: str, false_discovery_rate: float, whole_matches: bool = False
+) -> Column:
     # Every candidate lies in a long run, so one search spares most prose all the others.
     with_long_run = F.when(F.col(text).rlike(_LONG_RUN.format(_SIGNED)), F.col(text))
 
@@ -83,7 +92,7 @@ def _secret_spans(docs: DataFrame, text: str, false_discovery_rate: float) -> Co
     tokens = docs.select(F.explode(let(with_long_run, candidates)).alias("token"))
     cutoffs = randomness.fit_cutoffs(tokens, false_discovery_rate)
     found = F.concat(
-        _spans(F.col(text), "assign", _ASSIGNMENT, _assigned_length),
+        _spans(F.col(text), "assign", _ASSIGNMENT, partial(_assigned_length, whole=whole_matches)),
         _spans(F.col(text), "access", _ACCESS_KEY, F.length),
         _spans(F.col(text), "hex", _HEX, F.length),
         let(with_long_run, lambda content: _random_spans(content, cutoffs)),
@@ -96,8 +105,10 @@ def _secret_spans(docs: DataFrame, text: str, false_discovery_rate: float) -> Co
     return F.transform(F.sort_array(found), named)
 
 
-def _assigned_length(match: Column) -> Column:
+def _assigned_length(match: Column, whole: bool) -> Column:
     value = F.length(F.regexp_extract(match, _ASSIGNMENT, 2))
+    if whole:
+        return F.when(value >= _SHORTEST_ASSIGNED, F.length(match))
     return let(value, lambda length: F.when(length >= _SHORTEST_ASSIGNED, length))
 
 

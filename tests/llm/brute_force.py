@@ -109,9 +109,9 @@ def without_repeats(texts: Mapping[int, str | None], window: int) -> dict[int, t
     return results
 
 
-def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
+def pattern_spans(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, shortest) in SECRETS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest

@@ -81,13 +81,22 @@ def test_repeated_passages(by_id, texts):
 
 def test_secret_spans(by_id, texts):
     for number, (*counts, digest, listed) in by_id(queries.secret_spans).items():
-        spans = brute_force.pattern_spans(texts[number])
+        spans = brute_force.pattern_spans(texts[number], whole_matches=True)
         written = [":".join(map(str, span)) for span in spans]
         assert counts == [sum(span[0] == kind for span in spans) for kind in brute_force.SECRETS]
         assert digest == sha256(",".join(written))
         assert set(written) <= set(listed.split(",")) and bool(listed) == bool(written)
 
 
+def test_an_assignment_is_listed_from_its_keyword(spark, table, tmp_path):
+    # These credentials are made up for the test.
+    text = f"😀 Token = '{'0' * 32}' passwd=1234567 api_key:AKIA{'A' * 12}"
+    table([(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    row = queries.secret_spans(spark, str(tmp_path)).first()
+    expected = "assign:2:43,hex:11:43,assign:60:84,access:68:84"
+    assert tuple(row) == (1, 2, 1, 1, sha256(expected), expected)
+
+
 def test_prefix_token_counts(by_id, texts):
     library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
     for number, (size, tokens, is_over, fitting) in by_id(queries.prefix_token_counts).items():
