@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.text import all_filled
 from salesmart.operators.cleaning import nullify
+from salesmart.operators.frames import union_all
 from salesmart.operators.joins import join_dimensions, key_lookup
 from salesmart.plans.loading import integrity
 from salesmart.runtime.scratch import materialize, scratch_scope
@@ -19,18 +20,20 @@ LAST_BACKFILL = "last_backfill"
 _LATE = (DIM_CUSTOMER, DIM_PRODUCT)
 _KEYS = [table.key for table in _LATE]
 _IDS = [table.natural_key for table in _LATE]
+_GAINS = {key: f"gained_{key}" for key in _KEYS}
 
 
 def backfill_keys(store: ParquetStore, name: str, raw_orders: DataFrame) -> None:
     """Look up the null keys of a fact table that is keyed by ``line_no`` in the store's dimensions.
 
     The ids come from the order lines that the facts were loaded from. Nothing else changes, and an
-    id that is still unknown leaves its key null. The changed rows are kept as ``LAST_BACKFILL``.
+    id that is still unknown leaves its key null. The changed rows are kept as ``LAST_BACKFILL``,
+    with each key that they gained also as ``gained_<key>``.
     """
     with scratch_scope(store.spark), store.change() as change:
-        facts = change.read(name)
+        facts, lacks_key = change.read(name), ~all_filled(_KEYS)
         ids = nullify(raw_orders, _IDS).select("line_no", *_IDS).distinct()
-        unresolved = materialize(facts.where(~all_filled(_KEYS)).join(ids, "line_no"), "unresolved")
+        unresolved = materialize(facts.where(lacks_key).join(ids, "line_no"), "unresolved")
         lookups = {
             dim.natural_key: key_lookup(
                 change.read(dim.name), unresolved, dim.natural_key, dim.key
@@ -39,14 +42,26 @@ def backfill_keys(store: ParquetStore, name: str, raw_orders: DataFrame) -> None
         }
         looked_up = join_dimensions(unresolved, lookups, ["line_no"], "left")
         keys = {key: F.coalesce(key, f"found_{key}") for key in _KEYS}
-        gained = looked_up.where(F.array(*keys.values()) != F.array(*_KEYS)).withColumns(keys)
-        filled = change.replace(LAST_BACKFILL, gained.select(*facts.columns))
+        gains = {gain: F.when(F.isnull(key), F.col(f"found_{key}")) for key, gain in _GAINS.items()}
+        gained = looked_up.withColumns(gains).dropna("all", subset=list(gains)).withColumns(keys)
+        filled = change.replace(LAST_BACKFILL, gained.select(*facts.columns, *gains)).drop(*gains)
         integrity.enforce_references(filled, change, _LATE, row_id="line_no")
-        rewrite_rows(change, name, "line_no", stale=filled, fresh=filled)
+        rewrite_rows(change, name, "line_no", stale=filled, fresh=filled, among=lacks_key)
 
 
 def with_outcomes(store: Snapshot, name: str) -> DataFrame:
-    """The facts, each ``pending`` a key, ``completed`` by the last backfill, or else ``kept``."""
-    changed = store.read(LAST_BACKFILL).select("line_no", F.lit("completed").alias("outcome"))
+    """The facts, each ``pending`` a key, ``completed`` by the last backfill, or else ``kept``.
+
+    Late dimension rows get the greatest keys. A fact whose keys are all below the least gained
+    ones cannot have changed, so only the others are joined to the changed rows.
+    """
+    facts, last = store.read(name), store.read(LAST_BACKFILL)
+    gains = [gain if gain in last.columns else key for key, gain in _GAINS.items()]
+    may_be_completed = F.lit(False)
+    for key, least in zip(_KEYS, last.agg(*map(F.min, gains)).first()):
+        if least is not None:
+            may_be_completed |= all_filled(_KEYS) & (F.col(key) >= least)
+    changed = last.select("line_no", F.lit("completed").alias("outcome"))
+    compared = facts.where(may_be_completed).join(changed, "line_no", "left")
     outcome = F.when(all_filled(_KEYS), F.coalesce("outcome", F.lit("kept"))).otherwise("pending")
-    return store.read(name).join(changed, "line_no", "left").withColumn("outcome", outcome)
+    return union_all([compared, facts.where(~may_be_completed)]).withColumn("outcome", outcome)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions import dates
+from salesmart.operators.cleaning import nullify
 from salesmart.operators.conform import REFUSAL
 from salesmart.operators.frames import literal_table
 from salesmart.operators.joins import join_dimensions, key_lookup
@@ -22,6 +23,7 @@ from salesmart.schemas import (
     DIM_LOCATION,
     DIM_PRODUCT,
     FACT_SALES,
+    MEASURES,
     PRODUCTS,
     RECENCY,
     Extract,
@@ -32,6 +34,10 @@ from salesmart.vocabulary import LOCATIONS
 
 # The dimensions whose key an order line has to look up. The date key is computed instead.
 LOOKED_UP = (DIM_CUSTOMER, DIM_PRODUCT, DIM_LOCATION)
+_NATURAL_IDS = [dim.natural_key for dim in LOOKED_UP]
+
+# The columns of a staged order line that its fact is made from.
+LINE_COLUMNS = ("order_id", DIM_DATE.key, *_NATURAL_IDS, *MEASURES)
 
 
 @dataclass(frozen=True)
@@ -97,14 +103,21 @@ def number_lines(staged: DataFrame, first_id: int = 1) -> DataFrame:
     return surrogate_key(staged, refused_last, FACT_SALES.key, first_id)
 
 
-def fact_rows(lines: DataFrame, warehouse: Tables, row_id: str = FACT_SALES.key) -> DataFrame:
+def fact_rows(
+    lines: DataFrame,
+    warehouse: Tables,
+    row_id: str = FACT_SALES.key,
+    raw_orders: DataFrame | None = None,
+) -> DataFrame:
     """Order lines with dimension keys for their natural ids. A failed lookup gives a null key.
 
-    Each file is sorted by day, so that a report on a period can skip most of it.
+    Each file is sorted by day, so that a report on a period can skip most of it. ``lines`` need
+    not be stored if the ``raw_orders`` they come from are given: those are scanned for ids instead.
     """
+    ids = lines if raw_orders is None else nullify(raw_orders, _NATURAL_IDS)
     lookups = {
-        dim.natural_key: key_lookup(warehouse.read(dim.name), lines, dim.natural_key, dim.key)
+        dim.natural_key: key_lookup(warehouse.read(dim.name), ids, dim.natural_key, dim.key)
         for dim in LOOKED_UP
     }
-    keyed = join_dimensions(lines, lookups, spread_by=[row_id], how="left")
+    keyed = join_dimensions(lines, lookups, spread_by=[row_id], how="left", skewed_like=ids)
     return keyed.select(row_id, *FACT_SALES.attributes).sortWithinPartitions(DIM_DATE.key)

@@ -24,7 +24,7 @@ from salesmart.plans.loading import (
 )
 from salesmart.plans.reporting import summaries
 from salesmart.queries.workspace import as_csv, new_store, open_tables, working_copy
-from salesmart.runtime.scratch import materialize, scratch_path
+from salesmart.runtime.scratch import scratch_path
 from salesmart.schemas import (
     CUSTOMERS,
     DIM_CUSTOMER,
@@ -143,8 +143,8 @@ def backfill_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts loaded before the dimensions were merged, with their missing keys looked up again."""
     source = open_tables(spark, data_dir)
     raw, store = source.read(ORDERS.table_name), working_copy(source, star.LOOKED_UP)
-    lines = materialize(staging.once(staging.usable(staging.stage_orders(raw))), "lines")
-    store.replace({STREAMED_SALES: star.fact_rows(lines, source, row_id="line_no")})
+    lines = staging.order_lines(raw, star.LINE_COLUMNS)
+    store.replace({STREAMED_SALES: star.fact_rows(lines, source, "line_no", raw_orders=raw)})
     for data in star.MASTER_DATA:
         incremental.upsert_dimension(source, store, data)
     backfill.backfill_keys(store, STREAMED_SALES, raw)

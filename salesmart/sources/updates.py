@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.groups import top_rows
@@ -12,20 +12,34 @@ from salesmart.sources.parquet_store import Change, Snapshot, key_range
 
 _VERSION = "_version"
 
+# A task writes a file for each key range it holds. Beyond this many, a shuffle is the lesser cost.
+_FILES_PER_TASK = 32
 
-def rewrite_rows(change: Change, name: str, key: str, stale: DataFrame, fresh: DataFrame) -> None:
+
+def rewrite_rows(
+    change: Change,
+    name: str,
+    key: str,
+    stale: DataFrame,
+    fresh: DataFrame,
+    among: Column | None = None,
+) -> None:
     """Take out the rows whose integer ``key`` is in ``stale`` and add the ``fresh`` rows.
 
     Only the key ranges that these rows fall in are written again, and once any part of the table
-    that was not laid out in ranges yet.
+    that was not laid out in ranges yet. Rows that do not meet ``among`` stay without being joined.
     """
     keys = stale.select(key).union(fresh.select(key))
     touched = {number for (number,) in keys.select(key_range(key)).distinct().collect()}
     if touched:
         neighbours = change.take_ranges(name, touched)
-        kept = neighbours.join(stale.select(key), key, "left_anti")
-        merged = fresh.unionByName(kept).withColumn("_range", key_range(key))
-        change.append(name, merged.hint("rebalance", "_range").drop("_range"), ranged_by=key)
+        may_go = F.lit(True) if among is None else among.eqNullSafe(True)
+        kept = neighbours.where(may_go).join(stale.select(key), key, "left_anti")
+        merged = fresh.unionByName(kept).unionByName(neighbours.where(~may_go))
+        if len(touched) > _FILES_PER_TASK:
+            ranged = merged.withColumn("_range", key_range(key))
+            merged = ranged.hint("rebalance", "_range").drop("_range")
+        change.append(name, merged, ranged_by=key)
 
 
 @dataclass(frozen=True)

@@ -22,9 +22,9 @@ from salesmart.plans.reporting.summaries import restate_months, summarize_months
 from salesmart.schemas import CUSTOMERS, FACT_SALES, ORDERS, PRODUCTS, STAR
 from salesmart.sources.extracts import CsvFolder
 from salesmart.sources.order_files import list_folder
-from salesmart.sources.parquet_store import ParquetStore
+from salesmart.sources.parquet_store import Change, ParquetStore
 from salesmart.sources.tables import TableFolder
-from tests.support.frames import assert_same_rows, rows, values, write_tables
+from tests.support.frames import assert_same_rows, plan_of, rows, values, write_tables
 from tests.support.records import after, as_csv, customer, order, product
 
 
@@ -145,6 +145,37 @@ def test_a_second_backfill_changes_no_key(store, extracts):
         assert rows(store.snapshot().read("sales"), "line_no", "customer_sk") == [(1, 1), (2, None)]
 
 
+def test_a_backfill_shuffles_no_fact_that_had_its_keys(store, extracts, as_if_large, monkeypatch):
+    refresh.create_warehouse(store)
+    incremental.upsert_dimension(extracts([]), store, star.CUSTOMER_DATA)
+    incremental.upsert_dimension(extracts([]), store, star.PRODUCT_DATA)
+    orders = [order(1), order(1), order(2, customer_id="C2"), order(3, customer_id="C3")]
+    orders.append(order(4, customer_id="C2", product_id="P2"))
+    delivery = extracts(orders, [customer(2, "C2")])
+    raw = delivery.read("raw_orders")
+    lines = staging.order_lines(raw, star.LINE_COLUMNS)
+    store.replace({"sales": star.fact_rows(lines, store.snapshot(), "line_no", raw_orders=raw)})
+    incremental.upsert_dimension(delivery, store, star.CUSTOMER_DATA)
+    written, append = [], Change.append
+
+    def noted(change, name, df, **layout):
+        written.append(df)
+        return append(change, name, df, **layout)
+
+    monkeypatch.setattr(Change, "append", noted)
+    backfill.backfill_keys(store, "sales", raw)
+    outcomes = backfill.with_outcomes(store.snapshot(), "sales")
+    assert rows(outcomes, "line_no", "customer_sk", "product_sk", "outcome") == [
+        (1, 1, 1, "kept"),
+        (2, 2, 1, "completed"),
+        (3, None, 1, "pending"),
+        (4, 2, None, "pending"),
+    ]
+    (rewrite,) = map(plan_of, written)
+    assert "REBALANCE" not in rewrite and "isnull(customer_sk" in rewrite
+    assert "GreaterThanOrEqual(customer_sk,2)" in plan_of(outcomes, "formatted")
+
+
 def test_strict_load_writes_nothing_unless_all_is_sound(store, extracts):
     conflicting = extracts([order(1)], [customer(1, "C1"), customer(2, "C1", city="Cobh")])
     verdict = gate.strict_load(conflicting, store).where("violations > 0")
