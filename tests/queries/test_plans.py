@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from salesmart.operators import joins
 from salesmart.queries.catalog import all_queries
+from salesmart.runtime.session import session_settings
 from tests.support.frames import plan_of
 
 FOREIGN_KEYS = "date_id customer_sk product_sk location_id"
@@ -52,3 +54,12 @@ def test_number_of_shuffles(plan, name, shuffles):
 def test_lines_without_a_key_are_dropped_by_the_scan(plan):
     pushed = max(re.findall("PushedFilters: .*", plan("sales_view")), key=len)
     assert set(re.findall(r"IsNotNull\((\w+)\)", pushed)) == set(FOREIGN_KEYS.split())
+
+
+def test_facts_are_shuffled_to_their_customers_before_they_widen(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(joins, "is_small", lambda dimension: "customer_sk" not in dimension.columns)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        text = plan_of(all_queries()["sales_view"](spark, sample_dir), "formatted")
+    shuffled = " ".join(re.findall(r"^\(\d+\) Exchange\n(.*)", text, re.MULTILINE))
+    assert "sales_amount" in shuffled
+    assert not re.search("coffee_type|cal_year", shuffled)
